@@ -154,10 +154,15 @@ def reverse_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def in_both_directions(rows: DataFrame, flag: str = "backward") -> DataFrame:
+    """Each row twice: once with the column `flag` false and once with it true."""
+    return rows.withColumn(flag, F.explode(F.lit([False, True])))
+
+
 def both_ways(edges: DataFrame, flag: str | None = None) -> DataFrame:
     """Each edge and its reverse, in one scan. The column `flag`, if named, marks the reverse."""
     backward = F.col("_backward")
-    doubled = edges.withColumn("_backward", F.explode(F.lit([False, True]))).withColumns(
+    doubled = in_both_directions(edges, "_backward").withColumns(
         {
             "src": F.when(backward, F.col("dst")).otherwise(F.col("src")),
             "dst": F.when(backward, F.col("src")).otherwise(F.col("dst")),

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopwright.graph import Graph, both_ways
+from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.degrees import end_degrees
 from hopwright.plans.adjacency import Adjacency, adjacency_of
 from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
@@ -56,11 +56,8 @@ def _draw_pairs(spark: SparkSession, n_vertices: int, samples: int, seed: int) -
     """Two rows of `pair`, `backward` and `id` per sample: a start, and a different end."""
     start = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "pair"), F.lit(n_vertices))
     gap = 1 + F.pmod(F.xxhash64(F.lit(seed), F.lit("end"), "pair"), F.lit(n_vertices - 1))
-    return (
-        spark.range(samples)
-        .select(F.col("id").alias("pair"), F.explode(F.lit([False, True])).alias("backward"))
-        .withColumn("id", (start + F.when(F.col("backward"), gap).otherwise(0)) % n_vertices)
-    )
+    ends = in_both_directions(spark.range(samples).toDF("pair"))
+    return ends.withColumn("id", (start + F.when(F.col("backward"), gap).otherwise(0)) % n_vertices)
 
 
 def _search_edges(graph: Graph) -> DataFrame:

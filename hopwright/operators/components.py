@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.graph import Graph, both_ways
+from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.relaxation import activated, keep_best, outcome, relax, relaxation
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
@@ -94,13 +94,13 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     return checkpoint(relabelled.select("id", F.coalesce("merged", "label").alias("label")))
 
 
-def _own_labels(edges: DataFrame, *layers: str, seed: int = 0) -> DataFrame:
-    """Label each edge source by its hash, so that no order of ids makes labels spread slowly.
+def _own_labels(ties: DataFrame, seed: int = 0) -> DataFrame:
+    """Label each vertex by its hash, so that no order of ids makes labels spread slowly.
 
     For a given seed, the hash of a 64-bit number is one-to-one.
     """
-    sources = edges.select(*layers, F.col("src").alias("id")).distinct()
-    return sources.withColumn("label", F.xxhash64(F.lit(seed), "id"))
+    ids = ties.select(F.col("src").alias("id")).distinct()
+    return ids.withColumn("label", F.xxhash64(F.lit(seed), "id"))
 
 
 def _labels_both_ways(edges: DataFrame, seed: int) -> DataFrame:
@@ -108,7 +108,7 @@ def _labels_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     layered = both_ways(checkpoint_edges(edges), flag="backward")
     with adjacency_of(layered, ["backward"]) as adjacency:
         step = keep_best(adjacency, {"label": F.col("label")})
-        labels = relax(step, _own_labels(layered, "backward", seed=seed))
+        labels = relax(step, in_both_directions(_own_labels(layered, seed)))
     return labels.groupBy("id").agg(
         F.min(F.when(~F.col("backward"), F.col("label"))).alias("upstream"),
         F.min(F.when(F.col("backward"), F.col("label"))).alias("downstream"),

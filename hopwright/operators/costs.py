@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.graph import Graph, both_ways
+from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.degrees import in_degrees
 from hopwright.operators.negative_cycles import refuse_negative_cycles, usable_arcs
 from hopwright.operators.relaxation import (
@@ -184,7 +184,7 @@ def _costs_per_source(arcs: DataFrame, seeds: DataFrame, two_way: bool = False)
     lanes = Lanes(seeds, "source")
     states, layers = activated(lanes.pack(seeds, "cost")), []
     if two_way:
-        states, layers = states.withColumn("backward", F.explode(F.lit([False, True]))), ["backward"]
+        states, layers = in_both_directions(states), ["backward"]
     costs = settle_costs(arcs, states, plus_weight(*lanes.columns), layers, lanes.by, lanes.load)
     return lanes.unpack(costs, "cost")
 
