@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.functions.scores import share
 from hopwright.graph import Graph
 from hopwright.operators.relaxation import repeat
 from hopwright.plans.adjacency import adjacency_of
@@ -42,17 +41,18 @@ def embed_vertices(
 
         # The square roots of the symmetric normalization pair up between iterations.
         vectors = repeat(spread, spread(vectors, "sqrt(degree)"), iterations - 1)
-        vectors, means = checkpoint_and_measure(
-            _unit_length(vectors, axes), **{axis: F.avg(axis) for axis in axes}
-        )
+        means = F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)})")
+        vectors, seen = checkpoint_and_measure(_unit_length(vectors, axes), means=means)
 
     # What all vertices have in common says nothing about which of them are related.
-    centred = vectors.withColumns({axis: F.col(axis) - means[axis] for axis in axes})
+    centred = vectors.selectExpr(
+        "id", *(f"{axis} - {mean or 0}D AS {axis}" for axis, mean in zip(axes, seen["means"]))
+    )
     embedding = F.array(*axes).cast("array<float>").alias("embedding")
     return numbering.restore(_unit_length(centred, axes).select("id", embedding))
 
 
 def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-    scaled = (share(F.col(axis), F.col("length")).alias(axis) for axis in axes)
-    return vectors.withColumn("length", length).select("id", *scaled)
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    measured = vectors.selectExpr("*", f"greatest(sqrt({squares}), 1e-300D) AS length")
+    return measured.selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))

@@ -80,20 +80,30 @@ def shortest_costs(graph: Graph, source: Any) -> DataFrame:
 
 def cost_matrix(graph: Graph, sources: DataFrame) -> DataFrame:
     """`source`, `id` and the least `cost` between them, for each `id` in `sources`."""
-    return _costs_per_source(stored_arcs(graph), _source_seeds(sources))
+    lanes, costs = packed_costs(graph, sources)
+    return lanes.unpack(costs, "cost")
 
 
-def two_way_costs(graph: Graph, sources: DataFrame) -> DataFrame:
-    """Like `cost_matrix`, with further rows marked `backward` for the cost from `id` to `source`."""
-    arcs = checkpoint_edges(both_ways(usable_arcs(graph.known_edges), flag="backward"))
-    return _costs_per_source(arcs, _source_seeds(sources), two_way=True)
+def packed_costs(
+    graph: Graph, sources: DataFrame, two_way: bool = False
+) -> tuple[Lanes, DataFrame]:
+    """The lanes of the sources, and the least costs from them with one column per lane.
+
+    With `two_way`, further rows marked `backward` hold the costs to the sources.
+    """
+    seeds = _source_seeds(sources)
+    lanes = Lanes(seeds, "source")
+    states, offers = activated(lanes.pack(seeds, "cost")), plus_weight(*lanes.columns)
+    if two_way:
+        return lanes, _settle_both_ways(graph, states, offers, lanes.by, lanes.load)
+    return lanes, settle_costs(stored_arcs(graph), states, offers, by=lanes.by, load=lanes.load)
 
 
 def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
     """`id`, `cost_out` from `source`, `cost_back` to it, and `cost_total` where both exist."""
-    backward = F.col("backward")
+    seeds, backward = activated(at_zero_cost(graph.id_table(source))), F.col("backward")
     return (
-        two_way_costs(graph, graph.id_table(source))
+        _settle_both_ways(graph, seeds, plus_weight("cost"))
         .groupBy("id")
         .agg(
             F.min(F.when(~backward, F.col("cost"))).alias("cost_out"),
@@ -180,13 +190,15 @@ def _source_seeds(sources: DataFrame) -> DataFrame:
     return at_zero_cost(sources.selectExpr("id AS source", "id").dropna().distinct())
 
 
-def _costs_per_source(arcs: DataFrame, seeds: DataFrame, two_way: bool = False) -> DataFrame:
-    lanes = Lanes(seeds, "source")
-    states, layers = activated(lanes.pack(seeds, "cost")), []
-    if two_way:
-        states, layers = in_both_directions(states), ["backward"]
-    costs = settle_costs(arcs, states, plus_weight(*lanes.columns), layers, lanes.by, lanes.load)
-    return lanes.unpack(costs, "cost")
+def _settle_both_ways(
+    graph: Graph,
+    states: DataFrame,
+    offers: Mapping[str, Column],
+    by: Sequence[str] = (),
+    load: int = 1,
+) -> DataFrame:
+    arcs = both_ways(stored_arcs(graph), flag="backward")
+    return settle_costs(arcs, in_both_directions(states), offers, ["backward"], by, load)
 
 
 def _nearest(arcs: DataFrame, sources: DataFrame, length: Column) -> DataFrame:

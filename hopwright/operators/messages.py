@@ -14,14 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
+from hopwright.operators.relaxation import activated
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
+from hopwright.plans.lineage import (
+    checkpoint,
+    checkpoint_and_count,
+    checkpoint_and_measure,
+    checkpoint_edges,
+)
 from hopwright.plans.skew import HotKeys, salted_join
 
 Send = Callable[[Column, Column, Column], Column]
 Merge = Callable[[Column], Column]
 Update = Callable[[Column, Column], Column]
 
+# Each iteration joins the states with themselves, which inflates their estimated size.
+_ITERATIONS_PER_RESIZING = 4
+
 
 def aggregate_messages(graph: Graph, send: Send, merge: Merge) -> DataFrame:
     """Send once along every edge. Returns `id`, the merged `msg` and `n_messages` per receiver."""
@@ -58,27 +67,26 @@ def propagate(
     updated = F.when(received, update(F.col("state"), F.col("msg"))).otherwise(F.col("state"))
 
     edges = checkpoint_edges(graph.known_edges)
-    states = checkpoint(
-        graph.vertices.select("id", start.alias("state"), F.lit(True).alias("active"))
-    )
     with adjacency_of(edges) as adjacency:
         hot_receivers = HotKeys.probe(edges, ["dst"])
-        for _ in itertools.islice(itertools.count(), max_iterations):
+        states = checkpoint(activated(graph.vertices.select("id", start.alias("state"))))
+        for iteration in itertools.islice(itertools.count(1), max_iterations):
             outgoing = adjacency.follow(states.where("active")).select(
                 F.col("edge.dst").alias("id"),
                 vertex.alias("src"),
                 F.col("edge").withField("src", F.col("id")).alias("edge"),
             )
-            receivers = states.select("id", vertex.alias("dst"))
+            receivers = states.select("id", vertex.alias("dst")).hint("merge")
             triplets = salted_join(outgoing, receivers, ["id"], "inner", hot_receivers)
-            messages, n_receivers = checkpoint_and_count(_deliver(triplets, send, merge))
-            if n_receivers == 0:
-                break
-            states = checkpoint(
-                states.join(messages, "id", "left").select(
-                    "id", updated.alias("state"), received.alias("active")
-                )
+            delivered = states.join(_deliver(triplets, send, merge), "id", "left")
+            states, seen = checkpoint_and_measure(
+                delivered.select("id", updated.alias("state"), received.alias("active")),
+                n_active=F.count_if("active"),
             )
+            if seen["n_active"] == 0:
+                break
+            if iteration % _ITERATIONS_PER_RESIZING == 0:
+                states, _ = checkpoint_and_count(states)
     return states.select("id", "state")
 
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
@@ -108,13 +108,13 @@ def converge(links: DataFrame, ranks: DataFrame, tolerance: float, reset_prob: f
     with adjacency_of(links) as adjacency:
         while True:
             ranks, seen = checkpoint_and_measure(
-                advance(adjacency, ranks, resets, STRIDE, previous=F.col(RANK), **carried),
+                advance(adjacency, ranks, resets, STRIDE, previous=RANK, **carried),
                 low=F.least(F.min(change), F.lit(0.0)),
                 high=F.greatest(F.max(change), F.lit(0.0)),
             )
             if seen["high"] - seen["low"] <= tolerance * (1 - seen["high"]):
                 return ranks.select("id", RANK)
-            resets, carried = {RANK: reset_prob}, {"yardstick": F.col("yardstick")}
+            resets, carried = {RANK: reset_prob}, {"yardstick": "yardstick"}
 
 
 def transition_weights(graph: Graph) -> DataFrame:
@@ -134,34 +134,34 @@ def advance(
     ranks: DataFrame,
     resets: Mapping[str, float],
     iterations: int,
-    **carried: Column,
+    **carried: str,
 ) -> DataFrame:
     """The plan for some iterations on unscaled `ranks`, which has a row for every vertex.
 
-    `resets` gives each rank column its reset probability. The `carried` expressions are evaluated
-    on the input rows and appear beside the new ranks, without travelling along the edges.
+    `resets` gives each rank column its reset probability. The `carried` SQL expressions are
+    evaluated on the input rows and appear beside the new ranks, without travelling along edges.
     """
     check_reset_probs(*resets.values())
-    share = F.col("edge.copies") / F.col("degree")
-    receiver = F.col("edge.dst").alias("id")
-    # A vertex that no edge enters has no row between iterations; its rank is `p`.
-    new_ranks = [
-        (p + (1 - p) * F.sum(F.coalesce(name, F.lit(p)) * share)).alias(name)
-        for name, p in resets.items()
-    ]
-    receivers = ranks.select(*adjacency.keys, *resets)
+    receiver = F.expr("edge.dst AS id")
+    iterated, completed = [], []
+    for name, p in resets.items():
+        # A vertex that no edge enters has no row between iterations; its rank is `p`.
+        inflow = f"sum(coalesce({name}, {p}D) * (edge.copies / degree))"
+        iterated.append(F.expr(f"{p}D + (1 - {p}D) * {inflow} AS {name}"))
+        completed.append(F.expr(f"coalesce(max({name}), {p}D) AS {name}"))
+
+    receivers = ranks.selectExpr(*adjacency.keys, *resets)
     for _ in range(iterations):
         flows = adjacency.follow_all(receivers)
-        receivers = flows.groupBy(*adjacency.layers, receiver).agg(*new_ranks)
+        receivers = flows.groupBy(*adjacency.layers, receiver).agg(*iterated)
 
-    everyone = ranks.select(*adjacency.keys, *(value.alias(name) for name, value in carried.items()))
+    everyone = ranks.selectExpr(
+        *adjacency.keys, *(f"{value} AS {name}" for name, value in carried.items())
+    )
     return (
         receivers.unionByName(everyone, allowMissingColumns=True)
         .groupBy(*adjacency.keys)
-        .agg(
-            *(F.coalesce(F.max(name), F.lit(p)).alias(name) for name, p in resets.items()),
-            *(F.max(name).alias(name) for name in carried),
-        )
+        .agg(*completed, *(F.expr(f"max({name}) AS {name}") for name in carried))
     )
 
 

@@ -15,7 +15,7 @@ from hopwright.graph import Graph, both_ways
 from hopwright.plans.lineage import checkpoint
 from hopwright.plans.ordering import top_per_group, with_rows_before
 from hopwright.plans.settings import shuffle_partitions
-from hopwright.plans.skew import HotKeys, Lookup, salted_join
+from hopwright.plans.skew import Lookup, skewed_join
 
 # A vertex with more neighbours than this is a hub.
 HUB_DEGREE = 256
@@ -104,8 +104,7 @@ def _list_heads(listed: DataFrame, k: int) -> DataFrame:
         F.col("id").alias("src"), "subset", F.explode(places).alias("n_before")
     )
     entry = ["subset", "n_before"]
-    entries = members.select(*entry, F.col("id").alias("dst"))
-    offered = salted_join(requests, entries, entry, "inner", HotKeys.probe(requests, entry))
+    offered = skewed_join(requests, members.select(*entry, F.col("id").alias("dst")), entry)
     return offered.select("src", "dst", F.lit(0).alias("shared"))
 
 
@@ -113,6 +112,6 @@ def _through_hubs(unlisted: DataFrame, spokes: DataFrame) -> DataFrame:
     """Count, hub by hub, the pairs in which a vertex has too many hubs to be listed."""
     others = spokes.select("hub", F.col("id").alias("dst"), "n_hubs")
     partners = unlisted.select("hub", F.col("id").alias("src"))
-    pairs = salted_join(others, partners, ["hub"], "inner", HotKeys.probe(others, ["hub"]))
+    pairs = skewed_join(others, partners, ["hub"])
     found_once = (F.col("n_hubs") <= MAX_LISTED_HUBS) | (F.col("src") < F.col("dst"))
     return both_ways(pairs.where(found_once).select("src", "dst", F.lit(1).alias("shared")))

@@ -65,10 +65,10 @@ def sweep(
     with adjacency_of(graph.links, load=len(running)) as adjacency:
         began = time.monotonic()
         for budget in range(max_budgets):
-            before = {f"{name}_before": F.col(name) if budget else F.lit(0.0) for name in running}
+            before = {f"{name}_before": name if budget else "0D" for name in running}
             ranks, moments = checkpoint_and_measure(
                 advance(adjacency, ranks, running, step, **before),
-                **{name: _moments(F.col(name), F.col(f"{name}_before")) for name in running},
+                **{name: _moments(name, f"{name}_before") for name in running},
             )
             elapsed_ms = int(1000 * (time.monotonic() - began))
             for name, p in running.items():
@@ -151,18 +151,19 @@ def top_stability(
     )
 
 
-def _moments(rank: Column, before: Column) -> Column:
-    """The sums from which the distance of two vectors after rescaling follows, without a pass."""
-    change = rank - before
-    terms = {
-        "total": rank,
-        "total_before": before,
-        "change": change,
-        "change_squared": change * change,
-        "mixed": change * before,
-        "before_squared": before * before,
-    }
-    return F.struct(*(F.sum(term).alias(name) for name, term in terms.items()))
+def _moments(rank: str, before: str) -> Column:
+    """The sums that give the distance of two vectors after rescaling, without a second pass."""
+    change = f"({rank} - {before})"
+    return F.expr(
+        f"""struct(
+            sum({rank}) AS total,
+            sum({before}) AS total_before,
+            sum({change}) AS change,
+            sum({change} * {change}) AS change_squared,
+            sum({change} * {before}) AS mixed,
+            sum({before} * {before}) AS before_squared
+        )"""
+    )
 
 
 def _rescaled_distance(sums: Row, n_vertices: int) -> float:

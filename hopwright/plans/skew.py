@@ -15,8 +15,10 @@ from hopwright.plans.settings import broadcast_limit, shuffle_partitions
 
 SHARD = "_shard"
 
-_PROBE_FRACTION = 0.02
-_MIN_PROBED_ROWS_PER_SHARD = 20
+# A task gets through this many rows faster than the extra stage that splitting their key needs.
+MIN_HOT_ROWS = 50_000
+
+PROBE_FRACTION = 0.01
 
 
 class HotKeys:
@@ -37,12 +39,12 @@ class HotKeys:
     def probe(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Estimate the hot keys of `rows`, if any. The estimate affects balance, never results."""
         counts, seen = checkpoint_and_measure(
-            rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count(),
+            rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count(),
             total=F.sum("count"),
             largest=F.max("count"),
         )
         half_a_partition = (seen["total"] or 0) / shuffle_partitions(rows.sparkSession) / 2
-        limit = max(half_a_partition, _MIN_PROBED_ROWS_PER_SHARD)
+        limit = max(half_a_partition, MIN_HOT_ROWS * PROBE_FRACTION)
         return cls(counts, keys, limit) if (seen["largest"] or 0) > limit else None
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,6 +78,15 @@ def salted_join(
     return hot.scatter(rows, keys).join(hot.replicate(table, keys), [*keys, SHARD], how).drop(SHARD)
 
 
+def skewed_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `salted_join` that computes `rows` once and finds their hot keys by itself."""
+    rows, seen = checkpoint_and_measure(rows, n_rows=F.count("*"))
+    hot = HotKeys.probe(rows, keys) if seen["n_rows"] > MIN_HOT_ROWS else None
+    return salted_join(rows, table, keys, how, hot)
+
+
 class Lookup:
     """A table with one row per key, ready to be joined to rows of any skew.
 

@@ -19,7 +19,12 @@ snapshots AS (
 ),
 trace AS MATERIALIZED (
     SELECT *, delta_iter < 0.1 AS converged
-    FROM (SELECT p, k, sqrt(sum(change * change)) AS delta_iter FROM snapshots GROUP BY p, k)
+    FROM (
+        SELECT p, k, sqrt(coalesce(sum(change * change), 0)) AS delta_iter
+        FROM (SELECT p, unnest(range(5, 76, 5))::INT AS k FROM iterated_probs)
+        LEFT JOIN snapshots USING (p, k)
+        GROUP BY p, k
+    )
     QUALIFY k <= coalesce(min(k) FILTER (delta_iter < 0.1) OVER (PARTITION BY p), k)
 ),
 gaps AS (
@@ -202,6 +207,6 @@ placed AS (
 )
 SELECT p AS reset_prob,
     count(*) FILTER (place <= 20 AND id IN (SELECT id FROM top_ranks))::INT AS n_shared,
-    sqrt(sum(pow(placed.pagerank - ranks.pagerank, 2))) * (p <> 0.1)::INT AS distance
-FROM placed JOIN ranks USING (id) GROUP BY p
+    sqrt(coalesce(sum(pow(placed.pagerank - ranks.pagerank, 2)) FILTER (p <> 0.1), 0)) AS distance
+FROM varied_probs LEFT JOIN placed USING (p) LEFT JOIN ranks USING (id) GROUP BY p
 """

@@ -96,9 +96,11 @@ routes(id, path) USING KEY (id) AS (
 def rank_iterations(name: str, reset_probs: str, iterations: int, links: str = "links") -> str:
     """Define `name` (p, k, id, pagerank): the rescaled ranks of `vertices` after `k` iterations.
 
-    A self-link of share 0 keeps a vertex without incoming links in the recursion.
+    `<name>_probs` lists the values of `p`. A self-link of share 0 keeps
+    a vertex without incoming links in the recursion.
     """
     return f"""
+{name}_probs AS (SELECT unnest([{reset_probs}])::DOUBLE AS p),
 {name}_shares AS MATERIALIZED (
     SELECT src, dst, 1::DOUBLE / count(*) OVER (PARTITION BY src) AS share FROM {links}
     UNION ALL

@@ -26,19 +26,23 @@ def keyed(table: DataFrame, *keys: str) -> dict[Any, Any]:
     return result
 
 
-def assert_rows(table: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
-    """The table holds exactly these rows, in any order, up to floating-point noise."""
+def assert_rows(table: DataFrame, expected: Iterable[Sequence[Any]], noise: float = 0.0) -> None:
+    """The table holds exactly these rows, in any order.
+
+    Floating-point numbers must agree in nine digits, or within the absolute `noise`.
+    """
     actual, wanted = _ordered(table.collect()), _ordered(expected)
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
     for found, row in zip(actual, wanted):
-        assert len(found) == len(row) and all(map(_same, found, row)), f"{found} instead of {row}"
+        same = (_same(a, b, noise) for a, b in zip(found, row, strict=True))
+        assert all(same), f"{found} instead of {row}"
 
 
-def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(table: DataFrame, sql: str, data_dir: str, noise: float = 0.0) -> None:
     """The table has the columns and rows that `sql` gives over the tables in `data_dir`."""
     columns, rows = run_sql(sql, data_dir)
     assert table.columns == columns
-    assert_rows(table, rows)
+    assert_rows(table, rows, noise)
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple[Any, ...]]]:
@@ -58,7 +62,7 @@ def _ordered(rows: Iterable[Sequence[Any]]) -> list[tuple[Any, ...]]:
     return sorted(map(tuple, rows), key=order)
 
 
-def _same(found: Any, wanted: Any) -> bool:
+def _same(found: Any, wanted: Any, noise: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-13)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=noise)
     return found == wanted
