@@ -20,9 +20,12 @@ MIN_HOT_ROWS = 50_000
 
 PROBE_FRACTION = 0.01
 
+# Shards are placed by hash, so they have to be small for partitions to come out even.
+_SHARDS_PER_LIMIT = 4
+
 
 class HotKeys:
-    """The keys with more than `limit` rows, each split into shards of about that many.
+    """The keys with more than `limit` rows, each split into shards well below that size.
 
     `counts` has the key columns and `count`. Callers take `limit` as a share of a partition, so
     the hot keys number a small multiple of the partition count and are safe to broadcast.
@@ -32,7 +35,7 @@ class HotKeys:
         self._names = [f"_hot_{position}" for position in range(len(keys))]
         self._table = counts.where(F.col("count") > limit).select(
             *(F.col(key).alias(name) for key, name in zip(keys, self._names)),
-            F.ceil(F.col("count") / limit).cast("int").alias("_shards"),
+            F.ceil(F.col("count") / limit * _SHARDS_PER_LIMIT).cast("int").alias("_shards"),
         )
 
     @classmethod
@@ -54,7 +57,7 @@ class HotKeys:
         and a retried task assigns the same shards whatever order its rows come in.
         """
         plain = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType | T.StringType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.col("_shards"))
+        salt = F.pmod(F.hash(F.lit(0), *plain).cast("long") + F.spark_partition_id(), "_shards")
         return self._with_shard_count(rows, keys).withColumn(SHARD, salt).drop("_shards")
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
