@@ -4,13 +4,19 @@ A vertex's score is the chance that it lies inside a random shortest path betwee
 vertices. The number of paths needed for a given error does not grow with the graph. Each is found
 by a search from both ends that always advances the cheaper side, so it touches a small part of the
 graph and rarely opens a hub.
+
+A search keeps one row per `pair` and visited `id`:
+    backward: whether it was reached from the end of the pair instead of from its start.
+    open: whether it is on its side's latest level.
+    n_paths: its number of shortest paths from its side's end.
+    path: one of those, drawn fairly, without the vertex itself.
+    work: the number of edges that going on from it takes.
+    met: whether both sides have reached it; `n_paths` and `path` then cover both.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways, in_both_directions
@@ -35,34 +41,36 @@ def betweenness(graph: Graph, samples: int = SAMPLES, seed: int = 0) -> DataFram
 
     ends = _draw_pairs(graph.spark, numbering.n_vertices, samples, seed)
     visited = ends.selectExpr(
-        "*", "true AS open", "1D AS n_paths", "cast(array() AS array<bigint>) AS path", "1L AS work"
+        "*", "true AS open", "1D AS n_paths", "array()::array<bigint> AS path", "1L AS work"
     )
-    found = []
+    # These two have at most one row per sample, however large the graph is.
+    turns = ends.where("backward").selectExpr("pair", "backward AS turn")
+    status = turns.selectExpr("*", "NULL::array<bigint> AS path")
     with adjacency_of(_search_edges(graph), ["backward"]) as adjacency:
-        # A table of one row per sample, however large the graph.
-        turns = ends.where("backward").select("pair", "backward")
         while not turns.isEmpty():
-            visited = checkpoint(_advance(adjacency, visited, turns, seed))
-            status, _ = checkpoint_and_count(_status(visited, seed))
-            found.append(status.select("pair", F.explode("path").alias("id")))
-            turns = status.where("path IS NULL AND backward IS NOT NULL").select("pair", "backward")
-
-    inside = reduce(DataFrame.unionByName, found).join(ends, ["pair", "id"], "anti")
+            visited = checkpoint(_advance(adjacency, visited.join(F.broadcast(turns), "pair"), seed))
+            finished = status.where("path IS NOT NULL")
+            status, _ = checkpoint_and_count(
+                _status(visited, seed).unionByName(finished).repartition("pair")
+            )
+            turns = status.where("path IS NULL AND turn IS NOT NULL").drop("path")
+
+    inside = status.selectExpr("pair", "explode(path) AS id").join(ends, ["pair", "id"], "anti")
     scores = inside.groupBy("id").agg((F.count("*") / samples).alias("betweenness"))
     return numbering.restore(scores).fillna({"betweenness": 0.0})
 
 
 def _draw_pairs(spark: SparkSession, n_vertices: int, samples: int, seed: int) -> DataFrame:
     """Two rows of `pair`, `backward` and `id` per sample: a start, and a different end."""
-    start = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "pair"), F.lit(n_vertices))
-    gap = 1 + F.pmod(F.xxhash64(F.lit(seed), F.lit("end"), "pair"), F.lit(n_vertices - 1))
+    start = f"pmod(xxhash64({seed}, 'start', pair), {n_vertices})"
+    gap = f"1 + pmod(xxhash64({seed}, 'end', pair), {n_vertices - 1})"
     ends = in_both_directions(spark.range(samples).toDF("pair"))
-    return ends.withColumn("id", (start + F.when(F.col("backward"), gap).otherwise(0)) % n_vertices)
+    return ends.selectExpr("*", f"({start} + if(backward, {gap}, 0)) % {n_vertices} AS id")
 
 
 def _search_edges(graph: Graph) -> DataFrame:
-    """The edges in both directions, each with the `work` that going on from its `dst` takes."""
-    links = graph.links.where(F.col("src") != F.col("dst")).drop("copies")
+    """The edges in both directions, each with the `work` of its `dst`."""
+    links = graph.links.where("src != dst").drop("copies")
     edges = Lookup(end_degrees(links)).attach(
         both_ways(links, flag="backward"), {"dst": "id"}, ahead="out_degree", behind="in_degree"
     )
@@ -71,69 +79,58 @@ def _search_edges(graph: Graph) -> DataFrame:
     )
 
 
-def _lottery_ticket(weight: Column, seed: int, *identity: str) -> Column:
-    """An exponential draw: a row holds the smallest in proportion to its `weight`."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12)
-    return -F.log((bits + 0.5) / 2.0**52) / weight
+def _ticket(seed: int, identity: str) -> str:
+    """An exponential draw, so that a row holds the smallest in proportion to its `n_paths`."""
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, {identity}), 12) + 0.5D) / pow(2, 52)"
+    return f"-ln({uniform}) / n_paths"
 
 
-def _advance(adjacency: Adjacency, visited: DataFrame, turns: DataFrame, seed: int) -> DataFrame:
-    """Take one step on the side whose turn it is, and forget the pairs that have no turn.
-
-    A visited row knows its number of shortest paths from its side's end, and one of them, drawn
-    fairly, as `path` without the vertex itself. `open` marks a side's latest level. A vertex that
-    both sides have reached is marked `met` and holds their joined paths.
-    """
-    visited = visited.join(F.broadcast(turns.withColumnRenamed("backward", "turn")), "pair")
-    moves = F.col("open") & (F.col("backward") == F.col("turn"))
-    earlier = F.struct("backward", (F.col("open") & ~moves).alias("open"), "n_paths", "path", "work")
-    arrivals = adjacency.follow(visited.where(moves)).select(
+def _advance(adjacency: Adjacency, visited: DataFrame, seed: int) -> DataFrame:
+    """Take one step on the side whose `turn` it is."""
+    staying = visited.selectExpr(
         "pair",
-        F.col("edge.dst").alias("id"),
+        "id",
+        "struct(backward, open AND backward != turn AS open, n_paths, path, work) AS earlier",
+    )
+    arriving = adjacency.follow(visited.where("open AND backward = turn")).selectExpr(
+        "pair",
+        "edge.dst AS id",
         "backward",
         "n_paths",
-        F.array_append("path", F.col("id")).alias("path"),
+        "array_append(path, id) AS path",
         "edge.work",
-        _lottery_ticket(F.col("n_paths"), seed, "pair", "id", "edge.dst").alias("ticket"),
-    )
-    new = F.struct(
-        F.max("backward").alias("backward"),
-        F.lit(True).alias("open"),
-        F.sum("n_paths").alias("n_paths"),
-        F.min_by("path", "ticket").alias("path"),
-        F.max("work").alias("work"),
-    )
-    met = F.coalesce(F.col("earlier.backward") != F.col("new.backward"), F.lit(False))
-    joined = (
-        F.col("new")
-        .withField("n_paths", F.col("earlier.n_paths") * F.col("new.n_paths"))
-        .withField("path", F.concat("earlier.path", "new.path"))
+        f"{_ticket(seed, 'pair, id, edge.dst')} AS ticket",
     )
+    arrived = """struct(
+        max(backward) AS backward, true AS open, sum(n_paths) AS n_paths,
+        min_by(path, ticket) AS path, max(work) AS work
+    )"""
+    joined = """struct(
+        new.backward, new.open, earlier.n_paths * new.n_paths AS n_paths,
+        concat(earlier.path, new.path) AS path, new.work
+    )"""
     return (
-        visited.select("pair", "id", earlier.alias("earlier"))
-        .unionByName(arrivals, allowMissingColumns=True)
+        staying.unionByName(arriving, allowMissingColumns=True)
         .groupBy("pair", "id")
-        .agg(F.any_value("earlier", True).alias("earlier"), new.alias("new"))
-        .withColumns({"met": met, "row": F.when(met, joined).otherwise(F.coalesce("earlier", "new"))})
-        .select("pair", "id", "met", "row.*")
+        .agg(F.expr("any_value(earlier, true) AS earlier"), F.expr(f"{arrived} AS new"))
+        .selectExpr("*", "coalesce(earlier.backward != new.backward, false) AS met")
+        .selectExpr("pair", "id", "met", f"if(met, {joined}, coalesce(earlier, new)) AS state")
+        .selectExpr("pair", "id", "met", "state.*")
     )
 
 
 def _status(visited: DataFrame, seed: int) -> DataFrame:
-    """Per pair: the drawn `path` if the sides have met, and the cheaper side as `backward`.
+    """Per pair: the drawn `path` if the sides have met, and the cheaper side as `turn`.
 
-    The side is null if one of them has nowhere to go, which means that there is no path.
+    The turn is null if one side has nowhere to go, which means that there is no path.
     """
-    ticket = F.when(F.col("met"), _lottery_ticket(F.col("n_paths"), seed, "pair", "id"))
-    ahead, behind = (
-        F.sum(F.when(F.col("open") & (F.col("backward") == side), F.col("work")))
-        for side in (False, True)
-    )
+    ahead, behind = "sum(if(backward, 0, work))", "sum(if(backward, work, 0))"
+    ticket = f"if(met, {_ticket(seed, 'pair, id')}, NULL)"
     return (
         visited.where("open")
         .groupBy("pair")
         .agg(
-            F.min_by(F.array_append("path", F.col("id")), ticket).alias("path"),
-            F.when((ahead > 0) & (behind > 0), behind < ahead).alias("backward"),
+            F.expr(f"if({ahead} > 0 AND {behind} > 0, {behind} < {ahead}, NULL) AS turn"),
+            F.expr(f"min_by(array_append(path, id), {ticket}) AS path"),
         )
     )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways, in_both_directions
+from hopwright.operators.degrees import end_degrees
 from hopwright.operators.relaxation import activated, keep_best, outcome, relax, relaxation
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
-from hopwright.plans.skew import Lookup
+from hopwright.plans.skew import Lookup, skewed_join
 
 _ITERATIONS_PER_CONTRACTION = 10
 
@@ -51,7 +52,8 @@ def strong_components(graph: Graph) -> DataFrame:
             "src_upstream = dst_upstream AND src_downstream = dst_downstream"
             " AND src_upstream != src_downstream"
         )
-        edges, n_edges = checkpoint_and_count(undecided.select("src", "dst"))
+        remaining = _without_loose_ends(checkpoint(undecided.select("src", "dst")))
+        edges, n_edges = checkpoint_and_count(remaining)
         if n_edges == 0:
             break
 
@@ -70,45 +72,45 @@ def strong_components(graph: Graph) -> DataFrame:
 
 def _component_labels(edges: DataFrame) -> DataFrame:
     """`id` and a `label` shared by exactly its component, for the 64-bit ends of `edges`."""
-    edges = checkpoint_edges(edges)
-    ties = both_ways(edges)
-    with adjacency_of(ties) as adjacency:
+    with adjacency_of(both_ways(checkpoint_edges(edges))) as adjacency:
         step = keep_best(adjacency, {"label": F.col("label")})
-        run = relaxation(step, activated(_own_labels(ties)), _ITERATIONS_PER_CONTRACTION)
-        progress = outcome(run)
-    labels = progress.states.drop("active")
-    if progress.n_active == 0:
-        return labels
-
-    contracted, n_edges = checkpoint_and_count(
-        Lookup(labels)
-        .attach_to_ends(edges, "label")
-        .where(F.col("src_label") != F.col("dst_label"))
-        .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-        .distinct()
-    )
-    if n_edges == 0:
-        return labels
+        seeds = activated(_own_labels(adjacency.sources()))
+        progress = outcome(relaxation(step, seeds, _ITERATIONS_PER_CONTRACTION))
+        labels = progress.states.drop("active")
+        if progress.n_active == 0:
+            return labels
+        # Two neighbours can differ only if the one with the smaller label has yet to offer it.
+        offers = adjacency.follow(progress.states.where("active"))
+        contracted, _ = checkpoint_and_count(
+            skewed_join(offers.selectExpr("edge.dst AS id", "label AS src"), labels, ["id"])
+            .where(F.col("src") < F.col("label"))
+            .selectExpr("src", "label AS dst")
+            .distinct()
+        )
     merged = Lookup(_component_labels(contracted))
     relabelled = merged.attach(labels, {"label": "id"}, "left", merged="label")
     return checkpoint(relabelled.select("id", F.coalesce("merged", "label").alias("label")))
 
 
-def _own_labels(ties: DataFrame, seed: int = 0) -> DataFrame:
-    """Label each vertex by its hash, so that no order of ids makes labels spread slowly.
+def _own_labels(vertices: DataFrame, seed: int = 0) -> DataFrame:
+    """Label each `id` by its hash, so that no order of ids makes labels spread slowly.
 
     For a given seed, the hash of a 64-bit number is one-to-one.
     """
-    ids = ties.select(F.col("src").alias("id")).distinct()
-    return ids.withColumn("label", F.xxhash64(F.lit(seed), "id"))
+    return vertices.select("id").distinct().withColumn("label", F.xxhash64(F.lit(seed), "id"))
+
+
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """Drop the edges at vertices that lack a way in or a way out, and so lie on no cycle."""
+    passable = end_degrees(edges).where("in_degree > 0 AND out_degree > 0").select("id")
+    return Lookup(passable).attach_to_ends(edges, how="semi")
 
 
 def _labels_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     """`id` with the smallest label `upstream` and the smallest `downstream`, its own included."""
-    layered = both_ways(checkpoint_edges(edges), flag="backward")
-    with adjacency_of(layered, ["backward"]) as adjacency:
+    with adjacency_of(both_ways(edges, flag="backward"), ["backward"]) as adjacency:
         step = keep_best(adjacency, {"label": F.col("label")})
-        labels = relax(step, in_both_directions(_own_labels(layered, seed)))
+        labels = relax(step, in_both_directions(_own_labels(adjacency.sources(), seed)))
     return labels.groupBy("id").agg(
         F.min(F.when(~F.col("backward"), F.col("label"))).alias("upstream"),
         F.min(F.when(F.col("backward"), F.col("label"))).alias("downstream"),

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.plans.lineage import checkpoint_edges
-from hopwright.plans.settings import loop_settings, partitions_for
+from hopwright.plans.settings import held_settings, loop_settings, partitions_for
 from hopwright.plans.skew import SHARD, HotKeys
 
 # Below this many edges a list is walked faster than the extra shuffle that splitting it needs.
 MIN_HUB_DEGREE = 50_000
 MAX_HUB_SHARE_OF_PARTITION = 0.25
 
+# One sort then both groups the edges and leaves the lists in the order that the joins need.
+_GROUP_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 class Adjacency:
     """Out-edge lists that vertex states are joined to, once per iteration.
@@ -24,7 +27,7 @@ class Adjacency:
     receiver is, so the join moves no data. Only if there are hubs do the states take one more
     shuffle, which copies a hub's state to each shard of its list.
 
-    Each method returns the state columns, `edge` (a struct of `dst` and the edge's attributes)
+    Each `follow` method returns the state columns, `edge` (a struct of `dst` and the edge's attributes)
     and `degree`. It uses `states` once, so iterations can be chained in a plan of linear size.
     """
 
@@ -34,6 +37,10 @@ class Adjacency:
         self._lists = lists.hint("merge")
         self._hubs = hubs
 
+    def sources(self) -> DataFrame:
+        """The keys of the vertices that have out-edges."""
+        return self._lists.select(*self.keys).distinct()
+
     def follow(self, states: DataFrame) -> DataFrame:
         """One row for each state row and out-edge of its vertex."""
         return self._join(states, "inner").selectExpr("*", "explode(edges) AS edge")
@@ -91,13 +98,13 @@ def adjacency_of(
         degree = F.coalesce(F.max("hub_degree"), degree)
 
     with loop_settings(spark, partitions):
-        lists = (
-            edges.repartition(partitions, *list_keys)
-            .groupBy(*list_keys)
-            .agg(F.collect_list(edge).alias("edges"), degree.alias("degree"))
-            .sortWithinPartitions(*list_keys)
-            .persist()
-        )
+        with held_settings(spark, _GROUP_BY_SORTING):
+            lists = (
+                edges.repartition(partitions, *list_keys)
+                .groupBy(*list_keys)
+                .agg(F.collect_list(edge).alias("edges"), degree.alias("degree"))
+                .persist()
+            )
         try:
             yield Adjacency(lists, layers, hubs)
         finally:

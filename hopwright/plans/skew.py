@@ -23,6 +23,8 @@ PROBE_FRACTION = 0.01
 # Shards are placed by hash, so they have to be small for partitions to come out even.
 _SHARDS_PER_LIMIT = 4
 
+_HASHED_TYPES = (T.NumericType, T.StringType)
+
 
 class HotKeys:
     """The keys with more than `limit` rows, each split into shards well below that size.
@@ -32,10 +34,11 @@ class HotKeys:
     """
 
     def __init__(self, counts: DataFrame, keys: Sequence[str], limit: float) -> None:
-        self._names = [f"_hot_{position}" for position in range(len(keys))]
-        self._table = counts.where(F.col("count") > limit).select(
-            *(F.col(key).alias(name) for key, name in zip(keys, self._names)),
-            F.ceil(F.col("count") / limit * _SHARDS_PER_LIMIT).cast("int").alias("_shards"),
+        self._table = F.broadcast(
+            counts.where(F.col("count") > limit).select(
+                F.struct(*keys).alias("_hot_key"),
+                F.ceil(F.col("count") / limit * _SHARDS_PER_LIMIT).alias("_shards"),
+            )
         )
 
     @classmethod
@@ -56,21 +59,21 @@ class HotKeys:
         The salt mixes the row's values with its partition. That spreads identical copies too,
         and a retried task assigns the same shards whatever order its rows come in.
         """
-        plain = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType | T.StringType)]
+        plain = [f.name for f in rows.schema if isinstance(f.dataType, _HASHED_TYPES)]
         salt = F.pmod(F.hash(F.lit(0), *plain).cast("long") + F.spark_partition_id(), "_shards")
-        return self._with_shard_count(rows, keys).withColumn(SHARD, salt).drop("_shards")
+        return self._with_shards(rows, keys).select(*rows.columns, F.zeroifnull(salt).alias(SHARD))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each row to every shard of its key."""
-        shards = F.expr("explode(sequence(0, _shards - 1))")
-        return self._with_shard_count(rows, keys).withColumn(SHARD, shards).drop("_shards")
-
-    def _with_shard_count(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, self._names)]
-        return rows.join(F.broadcast(self._table), same_key, "left").select(
-            *rows.columns, F.expr("coalesce(_shards, 1) AS _shards")
+        return self._with_shards(rows, keys).selectExpr(
+            "* EXCEPT (_hot_key, _shards)",
+            f"explode(sequence(0, coalesce(_shards, 1) - 1)) AS {SHARD}",
         )
 
+    def _with_shards(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Inside a struct a null equals a null, so a null key can be hot too.
+        return rows.join(self._table, F.struct(*keys) == F.col("_hot_key"), "left")
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression makes building long plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's loops generate more classes than the default cache of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
