@@ -60,7 +60,7 @@ class Graph:
         return self.edges.sparkSession
 
     def one_row_per_id(self, *preference: Column) -> Graph:
-        """Drop vertices with a null id and keep, per id, the row that sorts first by `preference`."""
+        """Drop null ids and keep, per id, the vertex row that sorts first by `preference`."""
         row = F.min_by(F.struct(*self.vertices.columns), F.struct(*preference))
         listed = self.vertices.where(F.col("id").isNotNull())
         return Graph(listed.groupBy("id").agg(row.alias("row")).select("row.*"), self.edges)

@@ -33,6 +33,7 @@ def rank_study(spark: SparkSession, vertex_path: str, edge_path: str, output_dir
         "id",
         "name",
         "pagerank",
-        *(F.lit(size[name]).cast("long").alias(name) for name in ("vertex_count", "max_out_degree")),
+        F.lit(size["vertex_count"]).cast("long").alias("vertex_count"),
+        F.lit(size["max_out_degree"]).cast("long").alias("max_out_degree"),
     )
     return write_table(top_articles, f"{output_dir}/top_articles").orderBy("position")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
-from hopwright.operators.relaxation import repeat
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint_and_measure
+from hopwright.plans.loops import repeat
 
 
 def embed_vertices(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hopwright.functions.scores import comparable
 from hopwright.graph import Graph
 from hopwright.learning.evaluation import Evaluation
+from hopwright.operators.degrees import tie_degrees
 from hopwright.operators.suggestions import best_candidates
 from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
 from hopwright.plans.ordering import top_per_group
@@ -40,7 +41,8 @@ def predict_friendships(graph: Graph, k: int = 10) -> DataFrame:
         .join(ties.where(set_aside).withColumn("label", F.lit(1.0)), ["src", "dst"], "left")
         .fillna({"label": 0.0})
     )
-    scored = _shortlist(ties, ages, k).select("src", "dst", comparable(_fit(practice)).alias("score"))
+    score = comparable(_fit(practice)).alias("score")
+    scored = _shortlist(ties, ages, k).select("src", "dst", score)
     best = top_per_group(scored, ["src"], [F.desc("score"), "dst"], k)
     named = best.selectExpr("src AS id", "dst AS candidate", "position", "score")
     return graph.numbering.decode(checkpoint(named), "id", "candidate")
@@ -74,10 +76,9 @@ def learn_friendships(graph: Graph, hidden: Column, k: int = 10) -> Evaluation:
 
 def _shortlist(ties: DataFrame, ages: DataFrame, k: int) -> DataFrame:
     """`src`, `dst` and the features of each person's most promising candidates."""
-    degrees = ties.groupBy(F.col("src").alias("id")).agg(F.count("*").cast("double").alias("degree"))
     candidates = checkpoint(best_candidates(ties, SHORTLIST_FACTOR * k))
-    pairs = Lookup(degrees.join(ages, "id")).attach_to_ends(candidates, "degree", "age")
-    degree_product = F.col("src_degree") * F.col("dst_degree")
+    pairs = Lookup(tie_degrees(ties).join(ages, "id")).attach_to_ends(candidates, "degree", "age")
+    degree_product = F.col("src_degree").cast("double") * F.col("dst_degree")
     age_gap = F.abs(F.col("src_age") - F.col("dst_age"))
     features = {
         "log_common": F.log("n_common"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hopwright.functions.scores import share
 from hopwright.graph import Graph
-from hopwright.operators.pagerank import strides
-from hopwright.operators.relaxation import repeat
+from hopwright.operators.degrees import tie_degrees
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint
+from hopwright.plans.loops import iterate
 from hopwright.plans.skew import Lookup
 
 
@@ -32,8 +32,7 @@ def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
             votes = adjacency.follow(states).groupBy(receiver, "label").count()
             return votes.groupBy("id").agg(commonest)
 
-        for stride in strides(iterations):
-            labels = checkpoint(repeat(vote, labels, stride))
+        labels = iterate(vote, labels, iterations)
 
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     named = Lookup(numbering.decode(sizes.withColumn("community", F.col("label")), "community"))
@@ -49,13 +48,15 @@ def triangle_counts(graph: Graph) -> DataFrame:
     that the two ends of a tie have in common.
     """
     ties = graph.ties
-    degrees = Lookup(ties.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")))
+    degrees = Lookup(tie_degrees(ties))
     upward = checkpoint(
         degrees.attach_to_ends(ties, "degree")
         .where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
         .select("src", "dst")
     )
-    higher = Lookup(upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above")))
+    higher = Lookup(
+        upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above"))
+    )
     triangles = higher.attach_to_ends(upward, "above").select(
         "src", "dst", F.explode(F.array_intersect("src_above", "dst_above")).alias("apex")
     )

@@ -21,6 +21,11 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
 
 
+def tie_degrees(ties: DataFrame) -> DataFrame:
+    """`id` and `degree` in an undirected graph whose ties are listed once each way."""
+    return out_degrees(ties).withColumnRenamed("out_degree", "degree")
+
+
 def end_degrees(edges: DataFrame) -> DataFrame:
     """`id`, `out_degree` and `in_degree` of every edge end, in one scan and one shuffle."""
     return (

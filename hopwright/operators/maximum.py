@@ -27,7 +27,7 @@ def propagate_maximum(graph: Graph) -> DataFrame:
 
 
 def spread_maximum(edges: DataFrame, states: DataFrame) -> DataFrame:
-    """Finish a propagation over stored `edges`; the `active` rows have yet to pass their value on."""
+    """Finish a propagation over stored `edges`; `active` rows have yet to offer their value."""
     with adjacency_of(edges) as adjacency:
         step = keep_best(adjacency, {"value": F.col("value")}, F.max)
         return outcome(relaxation(step, states)).states.drop("active")

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
-from hopwright.operators.relaxation import activated, keep_best, repeat
+from hopwright.operators.relaxation import activated, keep_best
 from hopwright.plans.adjacency import Adjacency, adjacency_of
 from hopwright.plans.lineage import checkpoint_and_measure, checkpoint_edges
+from hopwright.plans.loops import repeat
 
 _STRIDE = 8
 

@@ -8,7 +8,6 @@ brings the mean back to 1.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -19,6 +18,7 @@ from hopwright.graph import Graph
 from hopwright.operators.degrees import out_degrees
 from hopwright.plans.adjacency import Adjacency, adjacency_of
 from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
+from hopwright.plans.loops import MAX_STRIDE, strides
 from hopwright.plans.numbering import count_copies
 from hopwright.plans.skew import Lookup
 
@@ -26,9 +26,6 @@ from hopwright.plans.skew import Lookup
 RESET_PROB = 0.1
 ITERATIONS = 35
 
-# Iterations between two checkpoints, at most.
-STRIDE = 12
-
 RANK = "pagerank"
 
 
@@ -108,7 +105,7 @@ def converge(links: DataFrame, ranks: DataFrame, tolerance: float, reset_prob: f
     with adjacency_of(links) as adjacency:
         while True:
             ranks, seen = checkpoint_and_measure(
-                advance(adjacency, ranks, resets, STRIDE, previous=RANK, **carried),
+                advance(adjacency, ranks, resets, MAX_STRIDE, previous=RANK, **carried),
                 low=F.least(F.min(change), F.lit(0.0)),
                 high=F.greatest(F.max(change), F.lit(0.0)),
             )
@@ -174,14 +171,6 @@ def run(
     return ranks
 
 
-def strides(iterations: int) -> list[int]:
-    """Split `iterations` into as few and as even strides as possible."""
-    if iterations < 0:
-        raise ValueError(f"The number of iterations cannot be {iterations}")
-    count = math.ceil(iterations / STRIDE)
-    return [(iterations + offset) // count for offset in range(count)]
-
-
 def rescaled(ranks: DataFrame, columns: Sequence[str] = (RANK,)) -> DataFrame:
     """Divide each rank column by its mean."""
     means = ranks.agg(*map(F.avg, columns)).first()

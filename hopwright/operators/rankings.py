@@ -1,4 +1,4 @@
-"""Reading a ranking: its top lists, where the top's rank comes from, and how it relates to degree."""
+"""Reading a ranking: top lists, where their rank comes from, and how rank relates to degree."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hopwright.functions.scores import best_first, comparable
 from hopwright.graph import Graph
 from hopwright.operators.pagerank import RANK, RESET_PROB, numbered_ranks
-from hopwright.plans.ordering import top, top_per_group, with_standing
 from hopwright.plans.lineage import checkpoint
+from hopwright.plans.ordering import top, top_per_group, with_standing
 from hopwright.plans.skew import Lookup
 
 TOP_COUNT = 20

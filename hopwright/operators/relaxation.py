@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from hopwright.plans.adjacency import Adjacency
 from hopwright.plans.lineage import checkpoint_and_measure
+from hopwright.plans.loops import Step, repeat
 
-# Iterations between two checkpoints. A long run takes longer strides, as it risks less by them.
+# Iterations between two checkpoints. The last stride overshoots, which matters less in a long run.
 SHORT_STRIDE = 5
 LONG_STRIDE = 10
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -79,13 +78,6 @@ def keep_best(
     return step
 
 
-def repeat(step: Step, states: DataFrame, times: int) -> DataFrame:
-    """Chain `times` iterations into one plan."""
-    for _ in range(times):
-        states = step(states)
-    return states
-
-
 def relaxation(
     step: Step, states: DataFrame, max_iterations: int | None = None
 ) -> Iterator[Progress]:

@@ -40,7 +40,7 @@ def arc_loads(graph: Graph, source: Any) -> DataFrame:
         .groupBy("dst")
         .agg(F.count("*").alias("n_routes"))
     )
-    last_arcs = routes.selectExpr("element_at(path, -2) AS src", "id AS dst", "last_weight AS weight")
+    last_arcs = routes.selectExpr("path[hops - 1] AS src", "id AS dst", "last_weight AS weight")
     return last_arcs.join(visits, "dst").select("src", "dst", "weight", "n_routes")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways
+from hopwright.operators.degrees import tie_degrees
 from hopwright.plans.lineage import checkpoint
 from hopwright.plans.ordering import top_per_group, with_rows_before
 from hopwright.plans.settings import shuffle_partitions
@@ -37,8 +38,8 @@ def suggest_neighbours(graph: Graph, k: int = 10) -> DataFrame:
 
 def best_candidates(ties: DataFrame, k: int) -> DataFrame:
     """`src`, `dst`, `n_common` and `position` over checkpointed, numbered two-way `ties`."""
-    degrees = Lookup(ties.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")))
-    has_hubs = not degrees.table.where(F.col("degree") > HUB_DEGREE).isEmpty()
+    degrees = Lookup(tie_degrees(ties), n_hubs=F.count_if(F.col("degree") > HUB_DEGREE))
+    has_hubs = degrees.measures["n_hubs"] > 0
     scored = _score_with_hubs(ties, degrees, k) if has_hubs else _count(_pair_up(ties), ties)
     return top_per_group(scored, ["src"], [F.desc("n_common"), "dst"], k)
 

@@ -127,7 +127,7 @@ def top_stability(
     baseline: float = RESET_PROB,
     k: int = 20,
 ) -> DataFrame:
-    """Per `reset_prob`: `n_shared` of its top `k` with those of `baseline`, and their `distance`."""
+    """Per `reset_prob`: `n_shared` of its top `k` with the `baseline`, and their `distance`."""
     resets = {f"rank_{index}": p for index, p in enumerate(sorted({*reset_probs, baseline}))}
     entries = [
         F.struct(F.lit(p).alias("reset_prob"), F.col(name).alias("rank"))

@@ -27,8 +27,8 @@ class Adjacency:
     receiver is, so the join moves no data. Only if there are hubs do the states take one more
     shuffle, which copies a hub's state to each shard of its list.
 
-    Each `follow` method returns the state columns, `edge` (a struct of `dst` and the edge's attributes)
-    and `degree`. It uses `states` once, so iterations can be chained in a plan of linear size.
+    Each `follow` method returns the state columns, `degree`, and `edge`: a struct of `dst` and the
+    edge's attributes. It uses `states` once, so iterations chain into a plan of linear size.
     """
 
     def __init__(self, lists: DataFrame, layers: Sequence[str], hubs: HotKeys | None) -> None:

@@ -59,8 +59,8 @@ class Lanes:
         """The inverse of `pack`; null cells give no row, and other columns are kept."""
         kept = [name for name in packed.columns if name not in (*self.by, *self.columns)]
         block = F.col("block") if self.by else F.lit(0).alias("block")
-        cells = packed.select(*kept, block, F.posexplode(F.array(*self.columns)).alias("lane", value))
-        filled = cells.where(F.col(value).isNotNull())
+        cell = F.posexplode(F.array(*self.columns)).alias("lane", value)
+        filled = packed.select(*kept, block, cell).where(F.col(value).isNotNull())
         slot = {"block": "block", "lane": "lane"}
         named = self._slots.attach(filled, slot, **{self._key: self._key})
         return named.select(self._key, *kept, value)

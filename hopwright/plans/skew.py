@@ -23,7 +23,8 @@ PROBE_FRACTION = 0.01
 # Shards are placed by hash, so they have to be small for partitions to come out even.
 _SHARDS_PER_LIMIT = 4
 
-_HASHED_TYPES = (T.NumericType, T.StringType)
+# Floating-point values stay out of a salt: a recomputed sum can differ in its last bits.
+_HASHED_TYPES = (T.IntegralType, T.StringType)
 
 
 class HotKeys:
@@ -102,7 +103,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, **metrics: Column) -> None:
-        sizes = {f"bytes_{f.name}": F.sum(_bytes_of(F.col(f.name), f.dataType)) for f in table.schema}
+        sizes = {
+            f"bytes_{field.name}": F.sum(_bytes_of(F.col(field.name), field.dataType))
+            for field in table.schema
+        }
         self.table, self.measures = checkpoint_and_measure(
             table, n_rows=F.count("*"), **sizes, **metrics
         )

@@ -65,8 +65,7 @@ counts AS (
         (SELECT count(*) FROM corners WHERE vertex = id) AS n_triangles
     FROM vertices
 )
-SELECT *,
-    CASE WHEN degree < 2 THEN 0 ELSE 2 * n_triangles::DOUBLE / degree / (degree - 1) END AS clustering
+SELECT *, if(degree < 2, 0, 2 * n_triangles::DOUBLE / degree / (degree - 1)) AS clustering
 FROM counts
 """
 

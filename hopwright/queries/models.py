@@ -27,7 +27,8 @@ def article_topic_model(
     """Every article's likeliest topic, tested on the tagged articles whose id ends in 0 or 5."""
     tags = read_table(spark, data_dir, "article_topics")
     result = learn_topics(read_link_graph(spark, data_dir), tags, _ending("id").isin("0", "5"))
-    return _summarized(result, output_dir, "topic-model").select("id", "held_out", "predicted_topic")
+    predictions = _summarized(result, output_dir, "topic-model")
+    return predictions.select("id", "held_out", "predicted_topic")
 
 
 def age_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -106,7 +106,7 @@ def rank_l2_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the ranks at reset probability 0.3 change every five iterations, until they settle."""
+    """The change of the ranks at reset probability 0.3 per five iterations, until it is small."""
     log = sweep.sweep(read_link_graph(spark, data_dir), [0.3])
     return log.select("iter", "max_iter", "delta_iter", "converged")
 

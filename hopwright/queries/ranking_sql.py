@@ -109,7 +109,9 @@ FROM ranks JOIN after USING (id) WHERE k = 35
 
 HUBS_AND_AUTHORITIES = f"""
 WITH RECURSIVE {LINK_GRAPH},
-moves AS MATERIALIZED (SELECT 0 AS half, src, dst FROM links UNION ALL SELECT 1, dst, src FROM links),
+moves AS MATERIALIZED (
+    SELECT 0 AS half, src, dst FROM links UNION ALL SELECT 1, dst, src FROM links
+),
 scores(k, id, score) AS (
     SELECT 0, id, 1::DOUBLE FROM vertices
     UNION ALL

@@ -85,13 +85,14 @@ def filtered_subgraph(
     """Store the friendships among persons over 30, and return those persons with their degrees."""
     graph = read_social_graph(spark, data_dir, attributes=True)
     subgraph = graph.subgraph(F.col("age") > 30, is_relationship(FRIEND))
-    return degrees.vertex_degrees(store_graph(subgraph, output_folder(spark, output_dir, "subgraph")))
+    stored = store_graph(subgraph, output_folder(spark, output_dir, "subgraph"))
+    return degrees.vertex_degrees(stored)
 
 
 def neighbour_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and the ages of each person's followers."""
-    follows = read_social_graph(spark, data_dir, attributes=True).where_edges(is_relationship(FOLLOW))
-    stats = neighbours.in_neighbour_stats(follows, "age")
+    graph = read_social_graph(spark, data_dir, attributes=True)
+    stats = neighbours.in_neighbour_stats(graph.where_edges(is_relationship(FOLLOW)), "age")
     return stats.withColumnRenamed("n_neighbours", "n_followers")
 
 

@@ -40,7 +40,9 @@ FROM degrees GROUP BY direction, degree
 """
 
 ID_PROBLEMS = """
-WITH ends AS (SELECT 'src' AS side, src AS id FROM relations UNION ALL SELECT 'dst', dst FROM relations)
+WITH ends AS (
+    SELECT 'src' AS side, src AS id FROM relations UNION ALL SELECT 'dst', dst FROM relations
+)
 SELECT
     CASE WHEN id IS NULL THEN 'null_id'
         WHEN count(DISTINCT (name, age)) = 1 THEN 'repeated_id'

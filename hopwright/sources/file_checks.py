@@ -88,8 +88,8 @@ def _tally(lines: DataFrame, **keys: Column) -> DataFrame:
     """The distinct lines with their key fields, their `copies`, and whether one `is_original`."""
     tallied = lines.groupBy("line").agg(F.count("*").alias("copies")).withColumns(keys)
     originals = tallied.where(has_tab()).groupBy(*keys).agg(F.min("line").alias("line"))
-    marked = tallied.join(originals.select("line", F.lit(True).alias("is_original")), "line", "left")
-    return marked.fillna({"is_original": False})
+    marks = originals.select("line", F.lit(True).alias("is_original"))
+    return tallied.join(marks, "line", "left").fillna({"is_original": False})
 
 
 def _findings(tallied: DataFrame, file: str, **checks: Column) -> DataFrame:

@@ -67,7 +67,7 @@ class LiveShortestCosts(FixpointJob):
 
 
 class LiveMaximum(FixpointJob):
-    """Keeps `id` and the largest `value` upstream. Ends missing from `vertices` start at `default`."""
+    """Keeps `id` and the largest `value` upstream. Ends not in `vertices` start at `default`."""
 
     def __init__(self, vertices: DataFrame, folder: str, default: Any) -> None:
         super().__init__(vertices.sparkSession, folder)

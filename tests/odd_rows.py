@@ -36,13 +36,14 @@ ODD_TABLES = {
         *((20, 21, -2), (21, 20, 1), (21, 22, 5)),
         *[(10, 4, 7)] * 12,
     ],
-    "node_labels": [(1, "100% A"), (2, ""), (3, "null"), (4, " [x], y "), (6, "\\"), (99, "Unused")],
+    "node_labels": [(1, "100% A"), (2, ""), (3, "null"), (4, " [x], y "), (6, "\\"), (99, "Spare")],
     "depots": [(1,), (1,), (2,), (3,), (404,)],
     "trip_stops": [
         *((1, 1, 1), (1, 2, 2), (1, 2, 2), (1, 9, 4), (2, 5, 404), (3, 1, None), (3, 2, 2)),
         *((4, 1, 1), (4, 2, 1), (4, 3, 9), (5, 1, 2), (5, 2, 2), (6, 1, 1), (6, 2, 7)),
         *((7, INT_MIN, 1), (7, -1, 10), (7, 0, 4), (7, 4095, 5), (7, 4096, 6), (7, INT_MAX, 8)),
-        *((8, 1, 8), (8, 5000, None), (8, 9000, 5), (9, 1, 6), (9, 2, None), (10, 1, 1), (10, 2, 2)),
+        *((8, 1, 8), (8, 5000, None), (8, 9000, 5), (9, 1, 6), (9, 2, None)),
+        *((10, 1, 1), (10, 2, 2)),
     ],
     "article_lines": [(line,) for line in _ARTICLE_LINES],
     "link_lines": [(line,) for line in _LINK_LINES],

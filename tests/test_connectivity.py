@@ -50,4 +50,5 @@ def test_the_friends_of_a_hub_are_not_paired_with_each_other(spark):
     n_fans = 50_000
     found = suggestions.suggest_neighbours(graph_of(spark, [(-1, n) for n in range(n_fans)]), k=2)
     assert found.count() == 2 * n_fans
-    assert_rows(found.where("id IN (1, 999)"), [(1, 1, 0, 1), (1, 2, 2, 1), (999, 1, 0, 1), (999, 2, 1, 1)])
+    assert_rows(found.where("id = 1"), [(1, 1, 0, 1), (1, 2, 2, 1)])
+    assert_rows(found.where("id = 999"), [(999, 1, 0, 1), (999, 2, 1, 1)])

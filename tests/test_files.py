@@ -72,7 +72,7 @@ def test_the_sweep_report_has_plain_decimals_in_sweep_order(spark, tmp_path):
 
 
 def test_a_report_is_ordered_across_its_files(spark, large, tmp_path):
-    rows = spark.range(200).selectExpr("199 - id AS id").selectExpr("id", "nullif(id, 7) || '' AS line")
+    rows = spark.range(199, -1, -1).selectExpr("id", "nullif(id, 7) || '' AS line")
     write_report(rows, str(tmp_path / "report"), order="id")
     assert len(list((tmp_path / "report").glob("part-*"))) > 1
     assert text_of(tmp_path / "report") == [str(n) for n in range(200) if n != 7]
@@ -95,7 +95,11 @@ def test_a_half_written_version_is_invisible_and_gets_replaced(spark, tmp_path):
 def test_feeds_can_be_merged_twice_and_out_of_order(spark, tmp_path):
     store = EdgeStore(spark, str(tmp_path))
     store.load(table(spark, "src STRING, dst STRING", [("a", "b"), ("a", "b"), ("a", "c")]))
-    newer = [event(5, 9, "remove", "a", "b"), event(6, 9, "add", "x", "y"), event(7, 9, "?", "a", "c")]
+    newer = [
+        event(5, 9, "remove", "a", "b"),
+        event(6, 9, "add", "x", "y"),
+        event(7, 9, "?", "a", "c"),
+    ]
     for feed in (newer, [event(8, 2, "add", "a", "b")], newer):
         store.merge(table(spark, "link_events", feed))
         assert_rows(store.edges(), [("a", "c", None), ("x", "y", 6)])
@@ -106,7 +110,7 @@ def test_a_merge_that_fails_leaves_the_old_table(spark, tmp_path):
     store = EdgeStore(spark, str(tmp_path / "store"))
     store.load(table(spark, "src STRING, dst STRING", [("a", "b")]))
     table(spark, "link_events", [event(1, 1, "remove", "a", "b")]).write.parquet(f"{tmp_path}/feed")
-    failing_id = F.when(F.col("op") == "remove", F.raise_error("stopped")).otherwise(F.col("event_id"))
+    failing_id = F.expr("if(op = 'remove', raise_error('stopped'), event_id)")
     with pytest.raises(Exception, match="stopped"):
         store.merge(spark.read.parquet(f"{tmp_path}/feed").withColumn("event_id", failing_id))
     assert_rows(EdgeStore(spark, str(tmp_path / "store")).edges(), [("a", "b", None)])

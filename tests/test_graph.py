@@ -1,7 +1,6 @@
 """The graph model."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from hopwright import Graph, GraphSchemaError
 from tests.build import graph_of, table
@@ -40,7 +39,8 @@ def test_a_default_for_an_unknown_attribute_is_refused(spark):
 
 
 def test_edges_with_an_unknown_end_are_not_known(spark, large):
-    edges = table(spark, "src STRING, dst STRING", [("a", "b"), ("a", "b"), ("a", "x"), (None, "a")])
+    rows = [("a", "b"), ("a", "b"), ("a", "x"), (None, "a")]
+    edges = table(spark, "src STRING, dst STRING", rows)
     graph = Graph(table(spark, "id STRING", [("a",), ("b",)]), edges)
     assert_rows(graph.known_edges, [("a", "b"), ("a", "b")])
     assert_rows(graph.reversed().known_edges, [("b", "a"), ("b", "a")])

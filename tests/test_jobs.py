@@ -32,7 +32,8 @@ def run(spark, tmp_path):
 
 
 def stored_progress(folder):
-    return {path.parent.name: path.stat().st_mtime_ns for path in folder.glob("progress/*/*/_SUCCESS")}
+    markers = folder.glob("progress/*/*/_SUCCESS")
+    return {marker.parent.name: marker.stat().st_mtime_ns for marker in markers}
 
 
 @pytest.mark.parametrize("words", [[], ["no-such-job"], ["max-value"], ["query", "no_such_query"]])
@@ -71,7 +72,8 @@ def test_the_property_graph_command(run):
 
 
 def test_the_query_command(spark, run):
-    assert_rows(spark.read.parquet(str(run("query", "graph_size_stats") / "result")), [(1, 0, None)])
+    output = run("query", "graph_size_stats")
+    assert_rows(spark.read.parquet(str(output / "result")), [(1, 0, None)])
 
 
 def test_the_rank_study_command(spark, tmp_path):
@@ -79,7 +81,8 @@ def test_the_rank_study_command(spark, tmp_path):
     (tmp_path / "e.txt").write_text("1\t2\n1\t3\n")
     files = ["--vertices", str(tmp_path / "v.txt"), "--edges", str(tmp_path / "e.txt")]
     main(["rank-study", *files, "--output", str(tmp_path)])
-    assert text_of(tmp_path / "summary") == ["vertex_count: 2", "edge_count: 2", "max_out_degree: 2"]
+    summary = text_of(tmp_path / "summary")
+    assert summary == ["vertex_count: 2", "edge_count: 2", "max_out_degree: 2"]
     report = [line.split("\t") for line in text_of(tmp_path / "sweep_report")]
     assert [len(fields) for fields in report] == [6] * 16
     assert (report[0][:3], report[-1][:3]) == (["0.7", "0", "5"], ["0.01", "1", "10"])

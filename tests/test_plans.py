@@ -80,8 +80,8 @@ def test_copies_of_one_row_are_spread_over_a_join(spark, large, hot_key):
 
 
 def test_a_lookup_broadcasts_only_the_columns_that_fit(spark, plan_of):
-    lookup = Lookup(spark.range(100).selectExpr("id", "id AS small", "array_repeat(id, 500) AS wide"))
-    rows = spark.range(10**5)
+    columns = ["id", "id AS small", "array_repeat(id, 500) AS wide"]
+    lookup, rows = Lookup(spark.range(100).selectExpr(*columns)), spark.range(10**5)
     with held_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         assert broadcast_limit(spark) == 16_384
         assert "BroadcastHashJoin" in plan_of(lookup.attach(rows, {"id": "id"}, found="small"))
@@ -96,11 +96,13 @@ def test_a_scan_reads_only_the_columns_it_needs(spark, small_data, plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("group", F.col("id") % 3)
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_per_group(rows, ["group"], ["id"], 2)))
+    plan = plan_of(top_per_group(rows, ["group"], ["id"], 2))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 def test_numbers_are_dense_and_follow_the_ids(spark, large):
-    ids = [f"v{number}" for number in range(50)] + ["", " ", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+    ids = [f"v{number}" for number in range(50)]
+    ids += ["", " ", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
     vertices = table(spark, "id STRING, name STRING", zip(ids, ids))
     assert_rows(Numbering(vertices).vertices, enumerate(sorted(ids)))
 

@@ -124,7 +124,8 @@ def comparisons(request, spark, small_data, tmp_path_factory):
         noise = 1e-10 if query in DIFFERENCES else 0.0
         assert_matches_sql(query(session, data_dir), SQL[query], data_dir, noise)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    cases = [item.callspec.params for item in items if item.module is request.module]
     selected = [case["query"] for case in cases if case["comparisons"] == dataset]
     with as_if_large(spark) if is_odd else nullcontext(), ThreadPoolExecutor(6) as pool:
         yield {query: pool.submit(compare, query) for query in selected}

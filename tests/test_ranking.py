@@ -23,7 +23,7 @@ def test_ranks_with_a_sink_a_self_loop_and_a_parallel_edge(spark):
 def test_a_probability_that_does_not_converge_is_no_baseline(spark):
     log = sweep(graph_of(spark, ACQUAINTANCES, isolated="g"), [0.5, 0.01, 0.7], max_budgets=3)
     rows = keyed(log.drop("elapsed_ms", "iter"), "reset_prob", "max_iter")
-    assert list(rows) == [(0.7, 5), (0.7, 10), (0.5, 5), (0.5, 10), (0.01, 5), (0.01, 10), (0.01, 15)]
+    assert list(rows) == [(p, n) for p in (0.7, 0.5, 0.01) for n in (5, 10)] + [(0.01, 15)]
     assert rows[0.7, 10] == pytest.approx((0.000329, 2.711696, True), abs=1e-6)
     assert rows[0.5, 10] == pytest.approx((0.006768, 0.560281, True), abs=1e-6)
     assert rows[0.01, 15][1:] == (0, False)
@@ -50,7 +50,8 @@ def test_the_recommended_settings_are_the_knee_of_effect_against_time(spark):
     )
 
     def recommended(rows, **options):
-        return choose_settings(rows, **options).where("recommended").select("reset_prob", "max_iter")
+        chosen = choose_settings(rows, **options).where("recommended")
+        return chosen.select("reset_prob", "max_iter")
 
     assert_rows(recommended(log), [(0.1, 20)])
     assert_rows(recommended(log, time_budget_ms=350), [(0.3, 15)])
@@ -59,7 +60,8 @@ def test_the_recommended_settings_are_the_knee_of_effect_against_time(spark):
 
 def test_the_tolerance_holds_on_the_sample_graph(spark, small_data):
     expected = brute_force.limit_ranks(*brute_force.link_graph(small_data))
-    assert keyed(ranking.pagerank_to_tolerance(spark, small_data)) == pytest.approx(expected, rel=1e-3)
+    ranks = ranking.pagerank_to_tolerance(spark, small_data)
+    assert keyed(ranks) == pytest.approx(expected, rel=1e-3)
 
 
 def test_the_tolerance_holds_where_a_closed_ring_fills_slowly(spark):

@@ -49,7 +49,8 @@ def test_ids_may_be_text_and_weights_fractions(spark):
 
 
 def test_a_long_descent_and_an_unreached_cycle_raise_no_alarm(spark):
-    arcs = [(n, n + 1, -1) for n in range(25)] + [(25, 0, 25), (90, 91, -5), (91, 90, 1), (91, 3, 1)]
+    arcs = [(n, n + 1, -1) for n in range(25)] + [(25, 0, 25)]
+    arcs += [(90, 91, -5), (91, 90, 1), (91, 3, 1)]
     assert keyed(costs.shortest_costs(graph_of(spark, arcs), 0)) == {n: -n for n in range(26)}
 
 
@@ -105,7 +106,9 @@ def test_more_sources_than_fit_one_row(spark):
 
 def test_a_trip_of_many_segments_keeps_its_order(spark):
     n_stops = 10_000
-    stops = spark.range(n_stops).selectExpr("1L AS trip_id", "int(3 * id) AS seq", "id % 3 AS node_id")
+    stops = spark.range(n_stops).selectExpr(
+        "1L AS trip_id", "int(3 * id) AS seq", "id % 3 AS node_id"
+    )
     labels = label_trips(stops, table(spark, "node_labels", [(0, "A"), (1, "")])).first()
     assert labels["labels"] == f"[{', '.join(['A', '', 'null'][n % 3] for n in range(n_stops))}]"
     arcs = table(spark, "arcs", [(0, 1, 1), (1, 2, 10), (2, 0, 100), (2, 0, 500)])
