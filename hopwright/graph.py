@@ -127,10 +127,14 @@ class Graph:
 
     @cached_property
     def known_edges(self) -> DataFrame:
-        """The edges whose two ends are vertices."""
+        """The edges whose two ends are vertices, cheap to scan more than once.
+
+        Those of a closed graph are used as they are, so store them first if they are costly.
+        """
         if self.closed:
             return self.edges
-        return Lookup(self.vertices.select("id")).attach_to_ends(self.edges, how="semi")
+        ids = Lookup(self.vertices.select("id"))
+        return checkpoint_edges(ids.attach_to_ends(self.edges, how="semi"))
 
     @cached_property
     def numbering(self) -> Numbering:

@@ -72,7 +72,7 @@ def strong_components(graph: Graph) -> DataFrame:
 
 def _component_labels(edges: DataFrame) -> DataFrame:
     """`id` and a `label` shared by exactly its component, for the 64-bit ends of `edges`."""
-    with adjacency_of(both_ways(checkpoint_edges(edges))) as adjacency:
+    with adjacency_of(both_ways(edges)) as adjacency:
         step = keep_best(adjacency, {"label": F.col("label")})
         seeds = activated(_own_labels(adjacency.sources()))
         progress = outcome(relaxation(step, seeds, _ITERATIONS_PER_CONTRACTION))
@@ -85,9 +85,8 @@ def _component_labels(edges: DataFrame) -> DataFrame:
             skewed_join(offers.selectExpr("edge.dst AS id", "label AS src"), labels, ["id"])
             .where(F.col("src") < F.col("label"))
             .selectExpr("src", "label AS dst")
-            .distinct()
         )
-    merged = Lookup(_component_labels(contracted))
+    merged = Lookup(_component_labels(checkpoint_edges(contracted.distinct())))
     relabelled = merged.attach(labels, {"label": "id"}, "left", merged="label")
     return checkpoint(relabelled.select("id", F.coalesce("merged", "label").alias("label")))
 

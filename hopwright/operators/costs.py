@@ -26,7 +26,6 @@ from hopwright.operators.relaxation import (
 )
 from hopwright.plans.adjacency import Adjacency, adjacency_of
 from hopwright.plans.lanes import Lanes
-from hopwright.plans.lineage import checkpoint_edges
 
 # A run that lasts this many iterations is checked for negative cycles, and again at each doubling.
 FIRST_CYCLE_CHECK = 20
@@ -58,24 +57,19 @@ def settle_costs(
     arcs: DataFrame,
     states: DataFrame,
     offers: Mapping[str, Column],
-    layers: Sequence[str] = (),
     by: Sequence[str] = (),
     load: int = 1,
+    layers: Sequence[str] = (),
 ) -> DataFrame:
-    """Relax `states` over checkpointed `arcs` until no cost can be lowered."""
+    """Relax `states` over stored `arcs` until no cost can be lowered."""
     with adjacency_of(arcs, layers, load) as adjacency:
         return outcome(cost_relaxation(adjacency, states, offers, by)).states.drop("active")
 
 
-def stored_arcs(graph: Graph) -> DataFrame:
-    """The graph's usable arcs, checkpointed."""
-    return checkpoint_edges(usable_arcs(graph.known_edges))
-
-
 def shortest_costs(graph: Graph, source: Any) -> DataFrame:
     """`id` and the least `cost` of a path from `source`."""
     seeds = activated(at_zero_cost(graph.id_table(source)))
-    return settle_costs(stored_arcs(graph), seeds, plus_weight("cost"))
+    return settle_costs(usable_arcs(graph.known_edges), seeds, plus_weight("cost"))
 
 
 def cost_matrix(graph: Graph, sources: DataFrame) -> DataFrame:
@@ -94,16 +88,15 @@ def packed_costs(
     seeds = _source_seeds(sources)
     lanes = Lanes(seeds, "source")
     states, offers = activated(lanes.pack(seeds, "cost")), plus_weight(*lanes.columns)
-    if two_way:
-        return lanes, _settle_both_ways(graph, states, offers, lanes.by, lanes.load)
-    return lanes, settle_costs(stored_arcs(graph), states, offers, by=lanes.by, load=lanes.load)
+    settle = _settle_both_ways if two_way else settle_costs
+    return lanes, settle(usable_arcs(graph.known_edges), states, offers, lanes.by, lanes.load)
 
 
 def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
     """`id`, `cost_out` from `source`, `cost_back` to it, and `cost_total` where both exist."""
     seeds, backward = activated(at_zero_cost(graph.id_table(source))), F.col("backward")
     return (
-        _settle_both_ways(graph, seeds, plus_weight("cost"))
+        _settle_both_ways(usable_arcs(graph.known_edges), seeds, plus_weight("cost"))
         .groupBy("id")
         .agg(
             F.min(F.when(~backward, F.col("cost"))).alias("cost_out"),
@@ -115,7 +108,7 @@ def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
 
 def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
     """`id`, the `source` that reaches it most cheaply (the smallest on ties), and the `cost`."""
-    return _nearest(stored_arcs(graph), sources, F.col("edge.weight"))
+    return _nearest(usable_arcs(graph.known_edges), sources, F.col("edge.weight"))
 
 
 def hop_distances(graph: Graph, sources: DataFrame) -> DataFrame:
@@ -141,7 +134,7 @@ def hop_limited_costs(graph: Graph, source: Any, max_hops: int) -> DataFrame:
         (F.col("walk.cost") + F.col("edge.weight")).alias("cost"),
         (F.col("walk.hops") + 1).alias("hops"),
     )
-    with adjacency_of(stored_arcs(graph)) as adjacency:
+    with adjacency_of(usable_arcs(graph.known_edges)) as adjacency:
         walks = relax(keep_best(adjacency, {"walk": longer}), seeds, max_hops)
     return walks.select("id", "walk.*")
 
@@ -155,7 +148,7 @@ def bottlenecks(graph: Graph, source: Any) -> DataFrame:
         "bottleneck", F.lit(None).cast(graph.edges.schema["weight"].dataType)
     )
     heaviest = F.greatest("bottleneck", "edge.weight")
-    with adjacency_of(stored_arcs(graph.where_edges(F.col("dst") != source))) as adjacency:
+    with adjacency_of(usable_arcs(graph.known_edges).where(F.col("dst") != source)) as adjacency:
         limits = relax(keep_best(adjacency, {"bottleneck": heaviest}), seeds)
     return limits.where(F.col("id") != source)
 
@@ -180,7 +173,7 @@ def closure_impact(graph: Graph, source: Any, hub: Any) -> DataFrame:
     offers = plus_weight("cost_before", "cost_after")
     offers["cost_after"] = F.when(F.col("edge.dst") != hub_id, offers["cost_after"])
     return (
-        settle_costs(stored_arcs(graph), activated(seeds), offers)
+        settle_costs(usable_arcs(graph.known_edges), activated(seeds), offers)
         .where((F.col("id") != hub_id) & ~after.eqNullSafe(before))
         .select("id", hub_id.alias("hub"), before, after)
     )
@@ -191,14 +184,14 @@ def _source_seeds(sources: DataFrame) -> DataFrame:
 
 
 def _settle_both_ways(
-    graph: Graph,
+    arcs: DataFrame,
     states: DataFrame,
     offers: Mapping[str, Column],
     by: Sequence[str] = (),
     load: int = 1,
 ) -> DataFrame:
-    arcs = both_ways(stored_arcs(graph), flag="backward")
-    return settle_costs(arcs, in_both_directions(states), offers, ["backward"], by, load)
+    layered = both_ways(arcs, flag="backward")
+    return settle_costs(layered, in_both_directions(states), offers, by, load, ["backward"])
 
 
 def _nearest(arcs: DataFrame, sources: DataFrame, length: Column) -> DataFrame:

@@ -9,7 +9,6 @@ from hopwright.functions.text import MAXIMUM_SENTENCE, sentence
 from hopwright.graph import Graph
 from hopwright.operators.relaxation import activated, keep_best, outcome, relax, relaxation
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint_edges
 
 
 def graph_maximum(vertices: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def graph_maximum(vertices: DataFrame) -> DataFrame:
 
 def propagate_maximum(graph: Graph) -> DataFrame:
     """`id` and the largest `value` among the vertex and all vertices with a path to it."""
-    edges = checkpoint_edges(graph.known_edges.select("src", "dst"))
+    edges = graph.known_edges.select("src", "dst")
     return spread_maximum(edges, activated(graph.vertices.select("id", "value")))
 
 
@@ -47,7 +46,7 @@ def maximum_origins(graph: Graph) -> DataFrame:
     )
     seeds = graph.vertices.select("id", F.when(F.isnotnull("value"), claim).alias("claim"))
     passed_on = F.col("claim").withField("hops", F.col("claim.hops") + 1)
-    with adjacency_of(checkpoint_edges(graph.known_edges.select("src", "dst"))) as adjacency:
+    with adjacency_of(graph.known_edges.select("src", "dst")) as adjacency:
         claims = relax(keep_best(adjacency, {"claim": passed_on}), seeds)
     value = (-F.col("claim.negated")).cast(value_type)
     return claims.select("id", value.alias("value"), "claim.origin", "claim.hops")

@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from hopwright.graph import Graph
 from hopwright.operators.relaxation import activated
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import (
-    checkpoint,
-    checkpoint_and_count,
-    checkpoint_and_measure,
-    checkpoint_edges,
-)
+from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from hopwright.plans.skew import HotKeys, salted_join
 
 Send = Callable[[Column, Column, Column], Column]
@@ -66,7 +61,7 @@ def propagate(
     received = F.col("n_messages").isNotNull()
     updated = F.when(received, update(F.col("state"), F.col("msg"))).otherwise(F.col("state"))
 
-    edges = checkpoint_edges(graph.known_edges)
+    edges = graph.known_edges
     with adjacency_of(edges) as adjacency:
         hot_receivers = HotKeys.probe(edges, ["dst"])
         states = checkpoint(activated(graph.vertices.select("id", start.alias("state"))))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hopwright.graph import Graph
 from hopwright.operators.relaxation import activated, keep_best
 from hopwright.plans.adjacency import Adjacency, adjacency_of
-from hopwright.plans.lineage import checkpoint_and_measure, checkpoint_edges
+from hopwright.plans.lineage import checkpoint_and_measure
 from hopwright.plans.loops import repeat
 
 _STRIDE = 8
@@ -35,7 +35,7 @@ def usable_arcs(edges: DataFrame) -> DataFrame:
 
 def unbounded_vertices(graph: Graph) -> DataFrame:
     """`id` and `unbounded`: whether the vertex is on a negative cycle or reachable from one."""
-    arcs = checkpoint_edges(usable_arcs(graph.known_edges))
+    arcs = usable_arcs(graph.known_edges)
     starts = arcs.where(F.col("weight") < 0).select(F.col("src").alias("id"))
     with adjacency_of(arcs) as adjacency:
         *_, (walks, _) = _search(adjacency, starts)
@@ -47,9 +47,7 @@ def refuse_negative_cycles(adjacency: Adjacency, reached: DataFrame) -> None:
     """Raise `NegativeCycleError` if there is a negative cycle among the `reached` vertices."""
     for _, witness in _search(adjacency, reached):
         if witness is not None:
-            raise NegativeCycleError(
-                f"A negative cycle leaves the cost of vertex {witness!r} without a minimum."
-            )
+            raise NegativeCycleError(f"Costs have no minimum: negative cycle near {witness!r}")
 
 
 def _walk(bounded: bool, cost: Column, hops: Column, anchor: Column) -> Column:
@@ -59,12 +57,12 @@ def _walk(bounded: bool, cost: Column, hops: Column, anchor: Column) -> Column:
 
 
 def _search(adjacency: Adjacency, starts: DataFrame) -> Iterator[tuple[DataFrame, object]]:
-    """Yield the walks at each checkpoint, with the id of an unbounded vertex once one is known."""
+    """Yield the walks at each checkpoint, with a vertex that a walk has looped at, if any."""
     bounded, cost, hops, anchor = (
         F.col(f"walk.{name}") for name in ("bounded", "cost", "hops", "anchor")
     )
     zero, no_anchor = F.lit(0).cast("long"), F.when(F.lit(False), F.col("id"))
-    unbounded = _walk(False, zero, zero, no_anchor)
+    unbounded = _walk(False, zero, zero, F.coalesce(anchor, "id"))
     looped = ~bounded | anchor.eqNullSafe(F.col("id"))
     extended = _walk(True, cost + F.col("edge.weight"), hops + 1, F.coalesce(anchor, "id"))
     step = keep_best(
@@ -84,7 +82,7 @@ def _search(adjacency: Adjacency, starts: DataFrame) -> Iterator[tuple[DataFrame
             repeat(step, walks, _STRIDE),
             n_rows=F.count("*"),
             n_active=F.count_if("active"),
-            witness=F.min(F.when(looped, F.col("id"))),
+            witness=F.min(F.when(looped, anchor)),
         )
         iterations += _STRIDE
         yield walks, seen["witness"]

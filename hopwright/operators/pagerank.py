@@ -116,7 +116,7 @@ def converge(links: DataFrame, ranks: DataFrame, tolerance: float, reset_prob: f
 
 def transition_weights(graph: Graph) -> DataFrame:
     """The known edges with the `weight` 1 / out-degree: the share of its source's rank in each."""
-    edges = checkpoint(graph.known_edges)
+    edges = graph.known_edges
     joined = Lookup(out_degrees(edges)).attach(edges, {"src": "id"}, _degree="out_degree")
     return joined.withColumn("weight", 1 / F.col("_degree")).drop("_degree")
 

@@ -16,7 +16,8 @@ from hopwright.functions.text import (
     sentence,
 )
 from hopwright.graph import Graph
-from hopwright.operators.costs import at_zero_cost, plus_weight, settle_costs, stored_arcs
+from hopwright.operators.costs import at_zero_cost, plus_weight, settle_costs
+from hopwright.operators.negative_cycles import usable_arcs
 from hopwright.operators.relaxation import activated, keep_best, relax
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint_edges
@@ -73,7 +74,7 @@ def _routes(graph: Graph, source: Any) -> DataFrame:
 
     Those are about one per vertex, so paths are never sent along the bulk of the arcs.
     """
-    arcs = stored_arcs(graph)
+    arcs = usable_arcs(graph.known_edges)
     start = at_zero_cost(graph.id_table(source))
     costs = Lookup(settle_costs(arcs, activated(start), plus_weight("cost")))
     tight_arcs = checkpoint_edges(

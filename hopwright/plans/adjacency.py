@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopwright.plans.lineage import checkpoint_edges
 from hopwright.plans.settings import held_settings, loop_settings, partitions_for
-from hopwright.plans.skew import SHARD, HotKeys
+from hopwright.plans.skew import SHARD, HotKeys, KeyCounts
 
 # Below this many edges a list is walked faster than the extra shuffle that splitting it needs.
 MIN_HUB_DEGREE = 50_000
@@ -19,6 +19,9 @@ MAX_HUB_SHARE_OF_PARTITION = 0.25
 # One sort then both groups the edges and leaves the lists in the order that the joins need.
 _GROUP_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
+# No list is empty, and the outer form spares every iteration a filter that checks for that.
+_EACH_EDGE = "explode_outer(edges) AS edge"
+
 
 class Adjacency:
     """Out-edge lists that vertex states are joined to, once per iteration.
@@ -43,11 +46,11 @@ class Adjacency:
 
     def follow(self, states: DataFrame) -> DataFrame:
         """One row for each state row and out-edge of its vertex."""
-        return self._join(states, "inner").selectExpr("*", "explode(edges) AS edge")
+        return self._join(states, "inner").selectExpr("*", _EACH_EDGE)
 
     def follow_all(self, states: DataFrame) -> DataFrame:
         """One row for each edge; the state columns are null where its source has no state."""
-        return self._join(states, "right").selectExpr("*", "explode(edges) AS edge")
+        return self._join(states, "right").selectExpr("*", _EACH_EDGE)
 
     def follow_active(self, states: DataFrame) -> DataFrame:
         """The out-edges of the rows marked `active`, and every state row with a null `edge`.
@@ -72,8 +75,8 @@ def adjacency_of(
     Whatever is needed after the block must be checkpointed inside it.
 
     Args:
-        edges: `src`, `dst` and any attributes, read from `checkpoint_edges`. A `copies` column
-            makes a row count as that many edges in `degree`.
+        edges: `src`, `dst` and any attributes, read from files or from `checkpoint_edges`. A
+            `copies` column makes a row count as that many edges in `degree`.
         layers: columns that tell independent graphs apart, so that one loop serves them all.
         load: about how many numbers an edge carries per iteration; partitions shrink to match.
     """
@@ -83,19 +86,17 @@ def adjacency_of(
     edge = F.struct(*(name for name in edges.columns if name not in keys))
     degree = F.sum("copies") if "copies" in edges.columns else F.count("*")
 
-    counts = edges.groupBy(*keys).agg(F.count("*").alias("count"), degree.alias("hub_degree"))
-    n_edges, largest = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
-    partitions = partitions_for(spark, n_edges * load)
-    limit = max(MIN_HUB_DEGREE / load, MAX_HUB_SHARE_OF_PARTITION * n_edges / partitions)
-
-    hubs, list_keys = None, keys
-    if largest > limit:
-        # At most partitions / MAX_HUB_SHARE_OF_PARTITION vertices can be over the limit.
-        hub_counts = checkpoint_edges(counts.where(F.col("count") > limit))
-        hubs, list_keys = HotKeys(hub_counts, keys, limit), [*keys, SHARD]
-        hub_degrees = F.broadcast(hub_counts.drop("count"))
-        edges = hubs.scatter(edges, keys).join(hub_degrees, keys, "left")
-        degree = F.coalesce(F.max("hub_degree"), degree)
+    counts = KeyCounts(edges, keys)
+    partitions = partitions_for(spark, counts.total * load)
+    fair_share = counts.total / partitions
+    hubs = counts.over(max(MIN_HUB_DEGREE / load, MAX_HUB_SHARE_OF_PARTITION * fair_share))
+    list_keys = keys
+    if hubs is not None:
+        one_row_per_hub = checkpoint_edges(
+            hubs.select(edges, keys).groupBy(*keys).agg(degree.alias("hub_degree"))
+        )
+        edges = hubs.scatter(edges, keys).join(F.broadcast(one_row_per_hub), keys, "left")
+        degree, list_keys = F.coalesce(F.max("hub_degree"), degree), [*keys, SHARD]
 
     with loop_settings(spark, partitions):
         with held_settings(spark, _GROUP_BY_SORTING):

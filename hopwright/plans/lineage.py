@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hopwright.plans.settings import held_settings, shared_folder
 
@@ -23,13 +24,18 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFram
     return stored, observation.get
 
 
-def checkpoint_edges(edges: DataFrame) -> DataFrame:
-    """Checkpoint a table that a loop is going to cache and then use many times in one plan.
+def without_layout(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, the checkpoint of a shuffled table records no partitioning.
 
-    Spark recognizes a cached table on its second use only if the checkpoint under it records no
-    partitioning, which is the case for the output of an adaptive plan.
+    Tables that a loop's cached edges derive from need that. Otherwise Spark recognizes the cache
+    only at its first use in a plan.
     """
-    with held_settings(edges.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+    return held_settings(spark, {"spark.sql.adaptive.enabled": "true"})
+
+
+def checkpoint_edges(edges: DataFrame) -> DataFrame:
+    """Checkpoint edges that a loop is going to cache."""
+    with without_layout(edges.sparkSession):
         return checkpoint(edges)
 
 

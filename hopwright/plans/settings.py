@@ -48,7 +48,7 @@ def loop_settings(spark: SparkSession, partitions: int) -> AbstractContextManage
     return held_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
+def partitions_for(spark: SparkSession, n_rows: float) -> int:
     """Enough partitions to use the cluster's cores and to keep each one within memory."""
     worth_a_task = math.ceil(n_rows / MIN_ROWS_PER_PARTITION)
     fits_memory = math.ceil(n_rows / MAX_ROWS_PER_PARTITION)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopwright.plans.lineage import checkpoint_and_measure
+from hopwright.plans.lineage import checkpoint_and_measure, without_layout
 from hopwright.plans.settings import broadcast_limit, shuffle_partitions
 
 SHARD = "_shard"
@@ -27,32 +27,53 @@ _SHARDS_PER_LIMIT = 4
 _HASHED_TYPES = (T.IntegralType, T.StringType)
 
 
+class KeyCounts:
+    """How many rows each key has, estimated from a sample. It steers balance, never results.
+
+    Attributes:
+        table: `_hot_key`, a struct of the key columns, and its estimated number of `rows`.
+        total: the estimated number of all rows.
+        largest: the estimate for the commonest key.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        sampled = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
+        estimates = sampled.select(
+            F.struct(*keys).alias("_hot_key"), (F.col("count") / PROBE_FRACTION).alias("rows")
+        )
+        with without_layout(rows.sparkSession):
+            self.table, seen = checkpoint_and_measure(
+                estimates, total=F.sum("rows"), largest=F.max("rows")
+            )
+        self.total: float = seen["total"] or 0
+        self.largest: float = seen["largest"] or 0
+
+    def over(self, limit: float) -> HotKeys | None:
+        """The keys with more than `limit` rows, if there are any."""
+        return HotKeys(self.table, limit) if self.largest > limit else None
+
+
 class HotKeys:
     """The keys with more than `limit` rows, each split into shards well below that size.
 
-    `counts` has the key columns and `count`. Callers take `limit` as a share of a partition, so
-    the hot keys number a small multiple of the partition count and are safe to broadcast.
+    `limit` is a share of a partition, so the hot keys number at most a small multiple of the
+    partition count and are safe to broadcast.
     """
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str], limit: float) -> None:
-        self._table = F.broadcast(
-            counts.where(F.col("count") > limit).select(
-                F.struct(*keys).alias("_hot_key"),
-                F.ceil(F.col("count") / limit * _SHARDS_PER_LIMIT).alias("_shards"),
-            )
-        )
+    def __init__(self, counts: DataFrame, limit: float) -> None:
+        shards = F.ceil(F.col("rows") / limit * _SHARDS_PER_LIMIT).alias("_shards")
+        self._table = F.broadcast(counts.where(F.col("rows") > limit).select("_hot_key", shards))
 
-    @classmethod
-    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """Estimate the hot keys of `rows`, if any. The estimate affects balance, never results."""
-        counts, seen = checkpoint_and_measure(
-            rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count(),
-            total=F.sum("count"),
-            largest=F.max("count"),
-        )
-        half_a_partition = (seen["total"] or 0) / shuffle_partitions(rows.sparkSession) / 2
-        limit = max(half_a_partition, MIN_HOT_ROWS * PROBE_FRACTION)
-        return cls(counts, keys, limit) if (seen["largest"] or 0) > limit else None
+    @staticmethod
+    def probe(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """The keys that would fill more than half a partition in the next shuffle, if any."""
+        counts = KeyCounts(rows, keys)
+        half_a_partition = counts.total / shuffle_partitions(rows.sparkSession) / 2
+        return counts.over(max(half_a_partition, MIN_HOT_ROWS))
+
+    def select(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._join(rows, keys, "semi")
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Assign each row to one shard of its key.
@@ -62,18 +83,18 @@ class HotKeys:
         """
         plain = [f.name for f in rows.schema if isinstance(f.dataType, _HASHED_TYPES)]
         salt = F.pmod(F.hash(F.lit(0), *plain).cast("long") + F.spark_partition_id(), "_shards")
-        return self._with_shards(rows, keys).select(*rows.columns, F.zeroifnull(salt).alias(SHARD))
+        return self._join(rows, keys).select(*rows.columns, F.zeroifnull(salt).alias(SHARD))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each row to every shard of its key."""
-        return self._with_shards(rows, keys).selectExpr(
+        return self._join(rows, keys).selectExpr(
             "* EXCEPT (_hot_key, _shards)",
             f"explode(sequence(0, coalesce(_shards, 1) - 1)) AS {SHARD}",
         )
 
-    def _with_shards(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         # Inside a struct a null equals a null, so a null key can be hot too.
-        return rows.join(self._table, F.struct(*keys) == F.col("_hot_key"), "left")
+        return rows.join(self._table, F.struct(*keys) == F.col("_hot_key"), how)
 
 
 def salted_join(

@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hopwright.graph import both_ways
 from hopwright.operators.degrees import end_degrees
 from hopwright.operators.pagerank import advance, pagerank, start_ranks
-from hopwright.operators.relaxation import activated, keep_best, repeat
+from hopwright.operators.relaxation import activated, keep_best
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lanes import Lanes
 from hopwright.plans.lineage import checkpoint
+from hopwright.plans.loops import repeat
 from hopwright.plans.numbering import Numbering
 from hopwright.plans.ordering import top_per_group, with_rows_before, with_standing
 from hopwright.plans.settings import broadcast_limit, held_settings, partitions_for, shared_folder
@@ -140,3 +142,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_edges_from_files_are_cached_for_every_iteration(spark, small_data, large, plan_of):
+    arcs = both_ways(read_table(spark, small_data, "arcs"), flag="backward")
+    with adjacency_of(arcs, ["backward"], load=100) as adjacency:
+        step = keep_best(adjacency, {"label": F.col("label")})
+        states = checkpoint(activated(adjacency.sources().withColumn("label", F.col("id"))))
+        plan = plan_of(repeat(step, states, 3))
+    assert "_shard" in plan
+    assert plan.count("InMemoryTableScan") == 3

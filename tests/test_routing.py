@@ -66,7 +66,7 @@ def test_a_long_descent_and_an_unreached_cycle_raise_no_alarm(spark):
 )
 def test_a_negative_cycle_fails_the_search(spark, search):
     graph = graph_of(spark, [(1, 2, 10**9), (2, 3, 4), (3, 4, -6), (4, 2, 1), (4, 5, 10**9)])
-    with pytest.raises(NegativeCycleError):
+    with pytest.raises(NegativeCycleError, match="near [234]$"):
         search(graph)
 
 
