@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
 from hopwright.operators.degrees import size_stats
-from hopwright.operators.pagerank import pagerank
 from hopwright.operators.rankings import top_ranked
-from hopwright.operators.sweep import sweep
+from hopwright.operators.sweep import sweep_and_rank
 from hopwright.sources.graph_files import article_graph, load_file, parse_edges, parse_vertices
 from hopwright.sources.outputs import write_summary, write_sweep_report, write_table
 
@@ -26,9 +25,9 @@ def rank_study(spark: SparkSession, vertex_path: str, edge_path: str, output_dir
     size = size_stats(Graph(vertices, edges)).first().asDict()
     write_summary(spark, [f"{name}: {n}" for name, n in size.items()], f"{output_dir}/summary")
 
-    graph = article_graph(vertices, edges)
-    write_sweep_report(sweep(graph), f"{output_dir}/sweep_report")
-    top_articles = top_ranked(pagerank(graph)).select(
+    log, ranks = sweep_and_rank(article_graph(vertices, edges))
+    write_sweep_report(log, f"{output_dir}/sweep_report")
+    top_articles = top_ranked(ranks).select(
         "position",
         "id",
         "name",

@@ -1,4 +1,4 @@
-"""Judging a model on rows that it never saw, beside the baseline that it has to beat."""
+"""Scoring a model on rows that it never saw, beside the baseline that it has to beat."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ from hopwright.graph import Graph
 from hopwright.learning.evaluation import Evaluation, evaluate
 from hopwright.operators.pagerank import RANK
 from hopwright.operators.personalized import restart_walk
+from hopwright.operators.rankings import sole_tags
 from hopwright.plans.lineage import checkpoint
 
 RESET_PROB = 0.15
@@ -29,14 +30,8 @@ def learn_topics(graph: Graph, tags: DataFrame, held_out: Column) -> Evaluation:
         The accuracy, and predictions with `id`, `topic`, `held_out` and `predicted_topic`.
     """
     numbering = graph.numbering
-    labelled = checkpoint(
-        numbering.encode(
-            tags.groupBy("id")
-            .agg(F.min("topic").alias("topic"), F.max("topic").alias("last_topic"))
-            .where(F.col("topic") == F.col("last_topic"))
-            .select("id", "topic", held_out.alias("held_out"))
-        )
-    )
+    marked = sole_tags(tags, "topic").withColumn("held_out", held_out)
+    labelled = checkpoint(numbering.encode(marked))
     training = labelled.where(~F.col("held_out")).select("topic", "id")
     commonest = training.groupBy("topic").count().orderBy(F.desc("count"), "topic").first()
     guess = F.lit(commonest and commonest["topic"]).cast(tags.schema["topic"].dataType)

@@ -1,4 +1,4 @@
-"""Close-knit groups in the undirected simple graph: label communities and triangles."""
+"""Close-knit groups in the undirected simple graph: communities, triangles and cores."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from hopwright.functions.scores import share
 from hopwright.graph import Graph
 from hopwright.operators.degrees import tie_degrees
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint
-from hopwright.plans.loops import iterate
+from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
+from hopwright.plans.loops import iterate, repeat
 from hopwright.plans.skew import Lookup
 
+_CORE_STRIDE = 4
+
 
 def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
     """The vertices with their `community` and its `size`.
@@ -71,3 +73,63 @@ def triangle_counts(graph: Graph) -> DataFrame:
         .fillna(0, ["degree", "n_triangles"])
         .withColumn("clustering", share(F.col("n_triangles"), neighbour_pairs))
     )
+
+
+def community_quality(graph: Graph, communities: DataFrame) -> DataFrame:
+    """Measure the groups in `communities` (`id`, `community`), which must cover every vertex.
+
+    Returns per `community` its `size`, its `n_inside` and `n_leaving` ties, its `conductance`
+    (the share of its tie ends that lead out), and its part of the graph's `modularity`.
+    """
+    members = Lookup(graph.numbering.encode(communities.select("id", "community")))
+    ends = members.attach_to_ends(graph.ties, "community").selectExpr(
+        "src_community AS community", "src_community = dst_community AS inside"
+    )
+    counts, seen = checkpoint_and_measure(
+        members.table.unionByName(ends, allowMissingColumns=True)
+        .groupBy("community")
+        .agg(
+            F.count("id").alias("size"),
+            F.count("inside").alias("n_ends"),
+            F.count_if("inside").alias("n_inner_ends"),
+        ),
+        n_ends=F.sum("n_ends"),
+    )
+    n_ends, n_inner_ends, all_ends = F.col("n_ends"), F.col("n_inner_ends"), F.lit(seen["n_ends"])
+    return counts.select(
+        "community",
+        "size",
+        (n_inner_ends / 2).cast("long").alias("n_inside"),
+        (n_ends - n_inner_ends).alias("n_leaving"),
+        share(n_ends - n_inner_ends, n_ends).alias("conductance"),
+        (share(n_inner_ends, all_ends) - share(n_ends, all_ends) ** 2).alias("modularity"),
+    )
+
+
+def core_numbers(graph: Graph) -> DataFrame:
+    """The vertices with their `core`: the largest k for which they are in the k-core.
+
+    The k-core is what remains once vertices with fewer than k neighbours are removed, again and
+    again. Instead of peeling, every vertex starts at its degree and repeatedly takes the largest h
+    that h of its neighbours reach (Montresor, De Pellegrini and Miorandi). Equal values are counted
+    before they meet, so even a hub has at most sqrt(2 * E) rows.
+    """
+    receiver = F.expr("edge.dst AS id")
+    n_at_least = "sum(count) OVER (PARTITION BY id ORDER BY core DESC) AS n_at_least"
+    h_index = F.expr("max(least(core, n_at_least)) AS core")
+
+    cores, total = tie_degrees(graph.ties).withColumnRenamed("degree", "core"), -1
+    with adjacency_of(graph.ties) as adjacency:
+
+        def step(states: DataFrame) -> DataFrame:
+            counts = adjacency.follow(states).groupBy(receiver, "core").count()
+            return counts.selectExpr("id", "core", n_at_least).groupBy("id").agg(h_index)
+
+        while True:
+            cores, seen = checkpoint_and_measure(
+                repeat(step, cores, _CORE_STRIDE), total=F.sum("core")
+            )
+            # Values never rise, so an unchanged sum means that none has changed.
+            if seen["total"] == total:
+                return graph.numbering.restore(cores).fillna({"core": 0})
+            total = seen["total"]

@@ -28,21 +28,51 @@ def connected_components(graph: Graph) -> DataFrame:
         labels = _component_labels(graph.known_edges.select("src", "dst"))
     else:
         labels = graph.numbering.decode(_component_labels(graph.links.drop("copies")), "id")
-    alone = {"component": F.coalesce("component", "id"), "size": F.coalesce("size", F.lit(1))}
-    return graph.per_vertex(_named_groups(labels)).withColumns(alone)
+    return _named_groups(graph.vertices.select("id"), labels)
 
 
 def strong_components(graph: Graph) -> DataFrame:
     """The vertices with `component` (its smallest id), `size` and `is_trap`.
 
     A trap is a component that has edges, none of which leaves it.
+    """
+    numbering, members = graph.numbering, _strong_members(graph)
+    traps = Lookup(
+        members.attach_to_ends(graph.links, "component")
+        .groupBy(F.col("src_component").alias("component"))
+        .agg(F.every(F.col("src_component") == F.col("dst_component")).alias("is_trap"))
+        .where("is_trap")
+    )
+    flagged = traps.attach(members.table, {"component": "component"}, "left", is_trap="is_trap")
+    return numbering.restore(numbering.decode(flagged.fillna({"is_trap": False}), "component"))
+
+
+def bow_tie(graph: Graph) -> DataFrame:
+    """The vertices with their `region` around the largest strong component (Broder et al.).
+
+    That component is the `core`; of several, the one with the smallest id. Rank enters it from
+    `in`, drains from it to `out`, and is exchanged with it in neither direction by `apart`.
+    """
+    numbering = graph.numbering
+    centre = _strong_members(graph).table.orderBy(F.desc("size"), "id").limit(1)
+    seeds = in_both_directions(checkpoint(centre.selectExpr("id", "true AS reached")))
+    edges = both_ways(graph.links.drop("copies"), flag="backward")
+    with adjacency_of(edges, ["backward"]) as adjacency:
+        reached = relax(keep_best(adjacency, {"reached": F.col("reached")}), seeds)
+    region = F.when(F.count("*") == 2, "core").when(F.bool_or("backward"), "in").otherwise("out")
+    regions = reached.groupBy("id").agg(region.alias("region"))
+    return numbering.restore(regions).fillna({"region": "apart"})
+
+
+def _strong_members(graph: Graph) -> Lookup:
+    """`id`, `component` and `size` of every vertex, by vertex number.
 
     Each pass gives a vertex the smallest label that reaches it and the smallest that it reaches.
     Where the two agree, the vertex is in that label's component. All members of a component have
     the same two labels, so only edges between such vertices enter the next pass.
     """
-    numbering, links = graph.numbering, graph.links
-    edges, found = links.where(F.col("src") != F.col("dst")).drop("copies"), []
+    edges, found = graph.links.where(F.col("src") != F.col("dst")).drop("copies"), []
+    edges, _ = checkpoint_and_count(_without_loose_ends(edges))
     while True:
         labels = Lookup(_labels_both_ways(edges, seed=len(found)))
         agree = F.col("upstream") == F.col("downstream")
@@ -55,19 +85,7 @@ def strong_components(graph: Graph) -> DataFrame:
         remaining = _without_loose_ends(checkpoint(undecided.select("src", "dst")))
         edges, n_edges = checkpoint_and_count(remaining)
         if n_edges == 0:
-            break
-
-    alone = {"component": F.coalesce("component", "id"), "size": F.coalesce("size", F.lit(1))}
-    grouped = _named_groups(reduce(DataFrame.unionByName, found))
-    members = Lookup(numbering.ids.join(grouped, "id", "left").withColumns(alone))
-    traps = Lookup(
-        members.attach_to_ends(links, "component")
-        .groupBy(F.col("src_component").alias("component"))
-        .agg(F.every(F.col("src_component") == F.col("dst_component")).alias("is_trap"))
-        .where("is_trap")
-    )
-    flagged = traps.attach(members.table, {"component": "component"}, "left", is_trap="is_trap")
-    return numbering.restore(numbering.decode(flagged.fillna({"is_trap": False}), "component"))
+            return Lookup(_named_groups(graph.numbering.ids, reduce(DataFrame.unionByName, found)))
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
@@ -116,10 +134,15 @@ def _labels_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _named_groups(labels: DataFrame) -> DataFrame:
-    """`id`, the smallest id with its label as `component`, and their number as `size`."""
+def _named_groups(ids: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `id` with the smallest id of its label as `component`, and their number as `size`.
+
+    An id without a label is alone in its component.
+    """
     groups = Lookup(
         labels.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("size"))
     )
     named = groups.attach(labels, {"label": "label"}, component="component", size="size")
-    return named.drop("label")
+    return ids.join(named, "id", "left").selectExpr(
+        "id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size"
+    )

@@ -57,21 +57,18 @@ def propagate(
     Returns:
         `id` and `state` of every vertex.
     """
-    vertex = F.struct("id", "state")
     received = F.col("n_messages").isNotNull()
     updated = F.when(received, update(F.col("state"), F.col("msg"))).otherwise(F.col("state"))
 
-    edges = graph.known_edges
+    edges = graph.known_edges.selectExpr("src", "dst", "struct(*) AS row")
     with adjacency_of(edges) as adjacency:
         hot_receivers = HotKeys.probe(edges, ["dst"])
         states = checkpoint(activated(graph.vertices.select("id", start.alias("state"))))
         for iteration in itertools.islice(itertools.count(1), max_iterations):
-            outgoing = adjacency.follow(states.where("active")).select(
-                F.col("edge.dst").alias("id"),
-                vertex.alias("src"),
-                F.col("edge").withField("src", F.col("id")).alias("edge"),
+            outgoing = adjacency.follow(states.where("active")).selectExpr(
+                "edge.dst AS id", "struct(id, state) AS src", "edge.row AS edge"
             )
-            receivers = states.select("id", vertex.alias("dst")).hint("merge")
+            receivers = states.selectExpr("id", "struct(id, state) AS dst").hint("merge")
             triplets = salted_join(outgoing, receivers, ["id"], "inner", hot_receivers)
             delivered = states.join(_deliver(triplets, send, merge), "id", "left")
             states, seen = checkpoint_and_measure(

@@ -62,3 +62,30 @@ def rank_against_degree(graph: Graph) -> DataFrame:
     placed = with_standing(placed, F.col("in_degree"), "degree_position")
     gain = F.col("degree_position") - F.col("rank_position")
     return graph.numbering.restore(placed.withColumn("gain", gain))
+
+
+def rank_flow_between(graph: Graph, tags: DataFrame, tag: str) -> DataFrame:
+    """Summarize the graph by tag: `src_<tag>`, `dst_<tag>`, `n_links` and the rank `flow` on them.
+
+    A vertex without a tag, or with several different ones, is in the null group.
+    """
+    links, numbering = graph.links, graph.numbering
+    degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("copies").alias("degree"))
+    vertices = (
+        numbered_ranks(graph, {RANK: RESET_PROB})
+        .join(degrees, "id", "left")
+        .join(numbering.encode(sole_tags(tags, tag)), "id", "left")
+        .select("id", tag, (F.col(RANK) / F.col("degree")).alias("per_link"))
+    )
+    return (
+        Lookup(vertices)
+        .attach_to_ends(links, tag, "per_link")
+        .groupBy(f"src_{tag}", f"dst_{tag}")
+        .agg(F.sum("copies").alias("n_links"), F.expr("sum(copies * src_per_link) AS flow"))
+    )
+
+
+def sole_tags(tags: DataFrame, tag: str) -> DataFrame:
+    """`id` and `tag` of the ids that have exactly one distinct non-null tag."""
+    sole = F.when(F.min(tag) == F.max(tag), F.min(tag))
+    return tags.groupBy("id").agg(sole.alias(tag)).dropna()

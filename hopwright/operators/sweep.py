@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hopwright.functions.scores import best_first, euclidean_distance
 from hopwright.graph import Graph
-from hopwright.operators.pagerank import RESET_PROB, advance, numbered_ranks, start_ranks
+from hopwright.operators.pagerank import (
+    ITERATIONS,
+    RANK,
+    RESET_PROB,
+    advance,
+    numbered_ranks,
+    rescaled,
+    run,
+    start_ranks,
+)
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint_and_measure
 from hopwright.plans.ordering import top_per_group
@@ -44,11 +52,13 @@ def sweep(
     step: int = BUDGET_STEP,
     max_budgets: int = MAX_BUDGETS,
     epsilon: float = EPSILON,
+    on_ranks: Callable[[float, int, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Trace the convergence of each reset probability, one row per probability and budget.
 
-    All probabilities are columns of one run that is never restarted, and a column is dropped
-    once it has converged.
+    All probabilities are columns of one run that is never restarted, and a column stops travelling
+    along the edges once it has converged. `on_ranks` is told each row's probability, iterations
+    and unscaled ranks by vertex number.
 
     Returns:
         `reset_prob`; `iter`, the budget's index; `max_iter`, its iterations; `elapsed_ms` since
@@ -57,31 +67,33 @@ def sweep(
         rows is the distance to the next larger probability that converged (to zeros if none).
     """
     descending = sorted(map(float, set(reset_probs)), reverse=True)
-    running = {f"rank_{index}": p for index, p in enumerate(descending)}
+    columns = {f"rank_{index}": p for index, p in enumerate(descending)}
     n_vertices = graph.numbering.n_vertices
-    ranks = start_ranks(graph.numbering.ids, running)
-    trace, converged = [], {}
+    ranks = start_ranks(graph.numbering.ids, columns)
+    trace, settled = [], {}
 
-    with adjacency_of(graph.links, load=len(running)) as adjacency:
+    with adjacency_of(graph.links, load=len(columns)) as adjacency:
         began = time.monotonic()
         for budget in range(max_budgets):
-            before = {f"{name}_before": name if budget else "0D" for name in running}
+            running = {name: p for name, p in columns.items() if name not in settled}
+            if not running:
+                break
+            carried = {name: name for name in settled}
+            carried |= {f"{name}_before": name if budget else "0D" for name in running}
             ranks, moments = checkpoint_and_measure(
-                advance(adjacency, ranks, running, step, **before),
+                advance(adjacency, ranks, running, step, **carried),
                 **{name: _moments(name, f"{name}_before") for name in running},
             )
-            elapsed_ms = int(1000 * (time.monotonic() - began))
+            iterations, elapsed_ms = step * (budget + 1), int(1000 * (time.monotonic() - began))
             for name, p in running.items():
                 delta = _rescaled_distance(moments[name], n_vertices)
-                trace.append((p, budget, step * (budget + 1), elapsed_ms, delta))
+                trace.append((p, budget, iterations, elapsed_ms, delta))
                 if delta < epsilon:
-                    scale = n_vertices / (moments[name].total or 1)
-                    converged[p] = ranks.select("id", (F.col(name) * scale).alias("rank"))
-            running = {name: p for name, p in running.items() if p not in converged}
-            if not running:
-                break
+                    settled[name] = F.col(name) * (n_vertices / (moments[name].total or 1))
+                if on_ranks:
+                    on_ranks(p, iterations, ranks.selectExpr("id", f"{name} AS {RANK}"))
 
-    gaps = _gaps_between(converged)
+    gaps = _gaps(ranks, {p: settled[name] for name, p in columns.items() if name in settled})
     log = [
         (p, *rest, delta, gaps[p] if delta < epsilon else 0.0, delta < epsilon)
         for p, *rest, delta in sorted(trace, key=lambda entry: -entry[0])
@@ -89,6 +101,24 @@ def sweep(
     return graph.spark.createDataFrame(log, LOG_SCHEMA)
 
 
+def sweep_and_rank(
+    graph: Graph, reset_prob: float = RESET_PROB, iterations: int = ITERATIONS
+) -> tuple[DataFrame, DataFrame]:
+    """The standard `sweep` and `pagerank`, which repeats no iteration that the sweep has run."""
+    done, ranks = 0, start_ranks(graph.numbering.ids, [RANK])
+
+    def remember(p: float, n_iterations: int, snapshot: DataFrame) -> None:
+        nonlocal done, ranks
+        if p == reset_prob and n_iterations <= iterations:
+            done, ranks = n_iterations, snapshot
+
+    log = sweep(graph, on_ranks=remember)
+    if done < iterations:
+        with adjacency_of(graph.links) as adjacency:
+            ranks = run(adjacency, ranks, {RANK: reset_prob}, iterations - done)
+    return log, graph.numbering.restore(rescaled(ranks))
+
+
 def choose_settings(log: DataFrame, time_budget_ms: int | None = None) -> DataFrame:
     """Summarize a sweep log per probability and mark one row as `recommended`.
 
@@ -139,9 +169,11 @@ def top_stability(
     )
     tops = top_per_group(ranks, ["reset_prob"], best_first("rank"), k)
     in_base_top = F.bool_or(F.col("reset_prob") == baseline).over(Window.partitionBy("id"))
+    leaders = tops.select("reset_prob", in_base_top.alias("shared"))
     asked = graph.spark.range(1).select(F.explode(F.lit(list(reset_probs))).alias("reset_prob"))
     return (
-        _stacked(asked, ranks, tops.select("reset_prob", in_base_top.alias("shared")))
+        asked.unionByName(ranks, allowMissingColumns=True)
+        .unionByName(leaders, allowMissingColumns=True)
         .where(F.col("reset_prob").isin(*reset_probs))
         .groupBy("reset_prob")
         .agg(
@@ -184,17 +216,9 @@ def _rescaled_distance(sums: Row, n_vertices: int) -> float:
     return math.sqrt(max(squared, 0.0))
 
 
-def _gaps_between(converged: Mapping[float, DataFrame]) -> dict[float, float]:
-    """The distance of each probability's ranks to those of the next larger one, in one job."""
-    if not converged:
+def _gaps(ranks: DataFrame, vectors: Mapping[float, Column]) -> dict[float, float]:
+    """The distance of each vector to the one before it, and of the first to zeros."""
+    if not vectors:
         return {}
-    descending = sorted(converged, reverse=True)
-    names = [f"rank_{index}" for index in range(len(descending))]
-    tables = [converged[p].withColumnRenamed("rank", name) for p, name in zip(descending, names)]
-    side_by_side = _stacked(*tables).groupBy("id").agg(*(F.max(n).alias(n) for n in names))
-    gaps = side_by_side.agg(*map(euclidean_distance, names, [F.lit(0.0), *names])).first()
-    return dict(zip(descending, gaps))
-
-
-def _stacked(*tables: DataFrame) -> DataFrame:
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+    distances = map(euclidean_distance, vectors.values(), [F.lit(0.0), *vectors.values()])
+    return dict(zip(vectors, ranks.agg(*distances).first()))

@@ -25,6 +25,11 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(read_link_graph(spark, data_dir))
 
 
+def link_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each article is in the link graph's core, leads into it, out of it, or neither."""
+    return components.bow_tie(read_link_graph(spark, data_dir))
+
+
 def link_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links lead from the nearest start article to each article."""
     sources = read_table(spark, data_dir, "rank_sources")
@@ -52,6 +57,17 @@ def label_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.label_communities(friends)
 
 
+def community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each circle of friends is set off from the rest: conductance and modularity."""
+    friends = read_social_graph(spark, data_dir).where_edges(is_relationship(FRIEND))
+    return communities.community_quality(friends, communities.label_communities(friends))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in a densely related group each person sits; many loose followers add nothing."""
+    return communities.core_numbers(read_social_graph(spark, data_dir))
+
+
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles at every person, and how close-knit their neighbourhood is."""
     return communities.triangle_counts(read_social_graph(spark, data_dir))

@@ -33,8 +33,7 @@ reached(id, hops, source) USING KEY (id) AS (
 SELECT id, hops, source FROM vertices LEFT JOIN reached USING (id)
 """
 
-LABEL_COMMUNITIES = f"""
-WITH RECURSIVE {SOCIAL_GRAPH},
+_ADOPTED_LABELS = """
 voters AS MATERIALIZED (SELECT src, dst FROM friends UNION ALL SELECT id, id FROM vertices),
 adopted(k, id, label) AS (
     SELECT 0, id, id FROM vertices
@@ -45,8 +44,28 @@ adopted(k, id, label) AS (
         WHERE k < 5 GROUP BY k, dst, label
     )
     GROUP BY k, dst
+),
+members AS MATERIALIZED (SELECT id, label AS community FROM adopted WHERE k = 5)"""
+
+LABEL_COMMUNITIES = f"""
+WITH RECURSIVE {SOCIAL_GRAPH}, {_ADOPTED_LABELS}
+SELECT id, community, count(*) OVER (PARTITION BY community) AS size FROM members
+"""
+
+COMMUNITY_QUALITY = f"""
+WITH RECURSIVE {SOCIAL_GRAPH}, {_ADOPTED_LABELS},
+counts AS (
+    SELECT a.community, count(DISTINCT a.id) AS size,
+        count(*) FILTER (a.community = b.community AND src < dst) AS n_inside,
+        count(*) FILTER (a.community <> b.community) AS n_leaving,
+        greatest((SELECT count(*) FROM friends), 1)::DOUBLE AS all_ends
+    FROM members a LEFT JOIN friends ON src = a.id LEFT JOIN members b ON b.id = dst
+    GROUP BY a.community
 )
-SELECT id, label AS community, count(*) OVER (PARTITION BY label) AS size FROM adopted WHERE k = 5
+SELECT community, size, n_inside, n_leaving,
+    n_leaving::DOUBLE / greatest(2 * n_inside + n_leaving, 1) AS conductance,
+    2 * n_inside / all_ends - pow((2 * n_inside + n_leaving) / all_ends, 2) AS modularity
+FROM counts
 """
 
 TRIANGLE_COUNTS = f"""

@@ -99,6 +99,12 @@ def rank_vs_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.rank_against_degree(read_link_graph(spark, data_dir))
 
 
+def topic_rank_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links lead from each topic to each topic, and how much rank they carry."""
+    tags = read_table(spark, data_dir, "article_topics")
+    return rankings.rank_flow_between(read_link_graph(spark, data_dir), tags, "topic")
+
+
 def rank_l2_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between the articles' ranks after 5 and after 10 iterations."""
     graph = read_link_graph(spark, data_dir)

@@ -180,6 +180,20 @@ SELECT *,
 FROM scores
 """
 
+RANK_FLOW_BETWEEN_TOPICS = f"""
+WITH RECURSIVE {RANKED_ARTICLES},
+topics AS (
+    SELECT id, min(topic) AS topic FROM article_topics GROUP BY id HAVING count(DISTINCT topic) = 1
+),
+flows AS (
+    SELECT src, dst, pagerank / count(*) OVER (PARTITION BY src) AS flow
+    FROM links JOIN ranks ON id = src
+)
+SELECT a.topic AS src_topic, b.topic AS dst_topic, count(*) AS n_links, sum(flow) AS flow
+FROM flows LEFT JOIN topics a ON a.id = src LEFT JOIN topics b ON b.id = dst
+GROUP BY a.topic, b.topic
+"""
+
 RANK_DISTANCE = f"""
 WITH RECURSIVE {LINK_GRAPH}, {rank_iterations("iterated", "0.1", 10)}
 SELECT sqrt(coalesce(sum(pow(a.pagerank - b.pagerank, 2)), 0)) AS distance

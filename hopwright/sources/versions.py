@@ -26,10 +26,7 @@ class Versions:
 
     def numbers(self) -> list[int]:
         """The complete versions, oldest first."""
-        context = self._spark.sparkContext
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self._path}/v[0-9]*/_SUCCESS")
-        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        return sorted(int(marker.getPath().getParent().getName()[1:]) for marker in found or ())
+        return self._complete("[0-9]*")
 
     def latest(self) -> int | None:
         """The newest complete version, if there is one."""
@@ -37,7 +34,7 @@ class Versions:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a version, unless it is complete already. A half-written one is replaced."""
-        if number not in self.numbers():
+        if not self._complete(str(number)):
             rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self.folder(number))
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -60,3 +57,10 @@ class Versions:
     def read_all(self) -> DataFrame:
         """The rows of all complete versions together."""
         return self.read(self.numbers())
+
+    def _complete(self, pattern: str) -> list[int]:
+        """The complete versions whose number matches a glob, on any Hadoop file system."""
+        context = self._spark.sparkContext
+        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self._path}/v{pattern}/_SUCCESS")
+        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
+        return sorted(int(marker.getPath().getParent().getName()[1:]) for marker in found or ())

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hopwright.operators.link_changes import (
     ADD,
@@ -16,19 +14,11 @@ from hopwright.operators.link_changes import (
     is_valid_event,
     latest_decisions,
 )
-from hopwright.plans.settings import held_settings
+from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
 from hopwright.streaming.base import UpsertJob
 
 MAX_DELAY = timedelta(hours=24)
 
-# The ids of all events ever seen do not fit the heap, so they are kept on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class LiveLinkState(UpsertJob):
     """Keeps the latest valid event of every changed link; invalid events are quarantined."""
@@ -49,27 +39,18 @@ class DailyLinkActivity(UpsertJob):
     not depend on how events fall into batches. Timestamps have no zone and mean UTC.
     """
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        with held_settings(stream.sparkSession, _STATE_ON_DISK):
-            return super().start(stream.dropDuplicates(["event_id"]), **trigger)
-
     def process(self, batch: DataFrame, number: int) -> None:
         is_late = F.col("received_ts") > F.col("event_ts") + MAX_DELAY
         reason = F.when(~is_valid_event(), "invalid").when(is_late, "late")
-        events = batch.withColumn("reason", reason).persist()
-        try:
-            # The state of the repeat filter advances only if the batch is read, even on a replay.
-            events.count()
-            counted = events.where(F.isnull("reason")).select(
-                F.col("event_ts").cast("date").alias("day"),
-                "dst",
-                (F.col("op") == ADD).cast("long").alias("n_added"),
-                (F.col("op") == REMOVE).cast("long").alias("n_removed"),
-            )
-            self._rejects.write(events.where(F.isnotnull("reason")), number)
-            self._upsert(self.combine(counted), number)
-        finally:
-            events.unpersist()
+        events = checkpoint(self._first_arrivals(batch, number).withColumn("reason", reason))
+        counted = events.where(F.isnull("reason")).select(
+            F.col("event_ts").cast("date").alias("day"),
+            "dst",
+            (F.col("op") == ADD).cast("long").alias("n_added"),
+            (F.col("op") == REMOVE).cast("long").alias("n_removed"),
+        )
+        self._rejects.write(events.where(F.isnotnull("reason")), number)
+        self._upsert(self.combine(counted), number)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return (
@@ -77,3 +58,21 @@ class DailyLinkActivity(UpsertJob):
             .agg(F.sum("n_added").alias("n_added"), F.sum("n_removed").alias("n_removed"))
             .withColumn("net", F.col("n_added") - F.col("n_removed"))
         )
+
+    def _first_arrivals(self, batch: DataFrame, number: int) -> DataFrame:
+        """The distinct events of the batch that no earlier batch had, however long ago.
+
+        Event ids are filed by the day of their `received_ts`. A repeat is an exact copy, so only
+        the days that occur in the batch are searched. A batch that is filed twice does no harm.
+        """
+        ledger = f"{self.folder}/seen"
+        events, seen = checkpoint_and_measure(
+            batch.distinct().withColumn("filed", F.col("received_ts").cast("date")),
+            days=F.collect_set("filed"),
+        )
+        if seen["days"]:
+            entries = events.select("filed", "event_id", F.lit(number).alias("batch"))
+            entries.hint("rebalance", "filed").write.parquet(ledger, "append", partitionBy="filed")
+            filed = self.spark.read.parquet(*(f"{ledger}/filed={day}" for day in seen["days"]))
+            events = events.join(filed.where(F.col("batch") < number), "event_id", "anti")
+        return events.drop("filed")

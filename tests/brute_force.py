@@ -125,3 +125,15 @@ def suggestions(edges, k):
         shared = Counter(other for friend in own for other in friends[friend] - own - {vertex})
         best = sorted(shared, key=lambda other: (-shared[other], other))[:k]
         yield from ((vertex, place, other, shared[other]) for place, other in enumerate(best, 1))
+
+
+def core_numbers(ids, edges):
+    """Core numbers by removing a vertex of least degree until none is left."""
+    simple = [edge[:2] for edge in edges if edge[0] != edge[1]]
+    neighbours = targets_of([*simple, *(edge[::-1] for edge in simple)])
+    left, cores, core = set(ids), {}, 0
+    while left:
+        degree, vertex = min((len(neighbours[v] & left), v) for v in left)
+        cores[vertex] = core = max(core, degree)
+        left.remove(vertex)
+    return cores

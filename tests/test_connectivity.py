@@ -5,6 +5,7 @@ import random
 import pytest
 
 from hopwright.operators import suggestions
+from hopwright.operators.communities import core_numbers
 from hopwright.operators.components import connected_components, strong_components
 from hopwright.queries import connectivity
 from tests import brute_force
@@ -35,6 +36,23 @@ def test_strong_components_of_the_sample_graph(spark, small_data):
     assert keyed(connectivity.strong_components(spark, small_data)) == expected
 
 
+def test_the_regions_around_the_core(spark, small_data):
+    ids, links = brute_force.link_graph(small_data)
+    components = brute_force.strong_components(ids, links)
+    centre = max(ids, key=lambda vertex: components[vertex][1])
+    after = brute_force.distances(brute_force.targets_of(links), centre)
+    before = brute_force.distances(brute_force.targets_of(link[::-1] for link in links), centre)
+    names = {(True, True): "core", (True, False): "in", (False, True): "out"}
+    expected = {v: names.get((v in before, v in after), "apart") for v in ids}
+    assert keyed(connectivity.link_bow_tie(spark, small_data)) == expected
+
+
+def test_core_numbers_equal_those_from_peeling(spark, large):
+    edges = random_edges(4, 80, 120) + random_edges(5, 12, 50) + [(0, n) for n in range(40, 140)]
+    found = core_numbers(graph_of(spark, edges, isolated=range(141)))
+    assert keyed(found) == brute_force.core_numbers(range(141), edges)
+
+
 @pytest.mark.parametrize("max_listed_hubs", [2, 6])
 def test_suggestions_are_exact_around_hubs(spark, large, monkeypatch, max_listed_hubs):
     monkeypatch.setattr(suggestions, "HUB_DEGREE", 12)

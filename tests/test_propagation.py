@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from hopwright import Graph
 from hopwright.operators.maximum import graph_maximum, maximum_origins, propagate_maximum
 from hopwright.operators.messages import aggregate_messages, propagate
 from hopwright.sources.tables import valued_graph
@@ -60,3 +61,11 @@ def test_only_receivers_send_again_and_parallel_edges_each_send(spark, large):
 
     assert keyed(run(0)) == {1: 1, 2: 1, 3: 1, 4: 1}
     assert keyed(run(2)) == {1: 1, 2: 5, 3: 11, 4: 1}
+
+
+def test_edges_may_have_an_id_of_their_own(spark):
+    edges = table(spark, "id STRING, src INT, dst INT", [("x", 1, 2), ("y", 1, 2), ("z", 2, 3)])
+    last_edges = propagate(
+        Graph.from_edges(edges), F.lit(""), lambda src, edge, dst: edge["id"], F.max, F.greatest, 1
+    )
+    assert keyed(last_edges) == {1: "", 2: "y", 3: "z"}

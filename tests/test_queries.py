@@ -78,6 +78,7 @@ SQL = {
     ranking.top_articles_per_topic: ranking_sql.TOP_ARTICLES_PER_TOPIC,
     ranking.top_rank_contributors: ranking_sql.TOP_CONTRIBUTORS,
     ranking.rank_vs_in_degree: ranking_sql.RANK_AND_DEGREE_PLACES,
+    ranking.topic_rank_flow: ranking_sql.RANK_FLOW_BETWEEN_TOPICS,
     ranking.rank_l2_distance: ranking_sql.RANK_DISTANCE,
     ranking.pagerank_convergence: ranking_sql.CONVERGENCE_TRACE,
     ranking.pagerank_sweep: ranking_sql.LINK_GRAPH_SWEEP,
@@ -86,6 +87,7 @@ SQL = {
     connectivity.connected_components: connectivity_sql.CONNECTED_COMPONENTS,
     connectivity.link_hop_distances: connectivity_sql.HOP_DISTANCES,
     connectivity.label_communities: connectivity_sql.LABEL_COMMUNITIES,
+    connectivity.community_quality: connectivity_sql.COMMUNITY_QUALITY,
     connectivity.triangle_counts: connectivity_sql.TRIANGLE_COUNTS,
     connectivity.friend_suggestions: connectivity_sql.FRIEND_SUGGESTIONS,
     streams.stream_edge_file_ingest: loading_sql.EDGE_TABLE,
