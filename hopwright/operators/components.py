@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.degrees import end_degrees
-from hopwright.operators.relaxation import activated, keep_best, outcome, relax, relaxation
+from hopwright.operators.relaxation import KeepBest, activated, outcome, relax, relaxation
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
 from hopwright.plans.skew import Lookup, skewed_join
@@ -58,7 +58,7 @@ def bow_tie(graph: Graph) -> DataFrame:
     seeds = in_both_directions(checkpoint(centre.selectExpr("id", "true AS reached")))
     edges = both_ways(graph.links.drop("copies"), flag="backward")
     with adjacency_of(edges, ["backward"]) as adjacency:
-        reached = relax(keep_best(adjacency, {"reached": F.col("reached")}), seeds)
+        reached = relax(KeepBest(adjacency, {"reached": F.col("reached")}), seeds)
     region = F.when(F.count("*") == 2, "core").when(F.bool_or("backward"), "in").otherwise("out")
     regions = reached.groupBy("id").agg(region.alias("region"))
     return numbering.restore(regions).fillna({"region": "apart"})
@@ -91,7 +91,7 @@ def _strong_members(graph: Graph) -> Lookup:
 def _component_labels(edges: DataFrame) -> DataFrame:
     """`id` and a `label` shared by exactly its component, for the 64-bit ends of `edges`."""
     with adjacency_of(both_ways(edges)) as adjacency:
-        step = keep_best(adjacency, {"label": F.col("label")})
+        step = KeepBest(adjacency, {"label": F.col("label")})
         seeds = activated(_own_labels(adjacency.sources()))
         progress = outcome(relaxation(step, seeds, _ITERATIONS_PER_CONTRACTION))
         labels = progress.states.drop("active")
@@ -126,7 +126,7 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
 def _labels_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     """`id` with the smallest label `upstream` and the smallest `downstream`, its own included."""
     with adjacency_of(both_ways(edges, flag="backward"), ["backward"]) as adjacency:
-        step = keep_best(adjacency, {"label": F.col("label")})
+        step = KeepBest(adjacency, {"label": F.col("label")})
         labels = relax(step, in_both_directions(_own_labels(adjacency.sources(), seed)))
     return labels.groupBy("id").agg(
         F.min(F.when(~F.col("backward"), F.col("label"))).alias("upstream"),

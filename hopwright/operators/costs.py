@@ -17,14 +17,14 @@ from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.degrees import in_degrees
 from hopwright.operators.negative_cycles import refuse_negative_cycles, usable_arcs
 from hopwright.operators.relaxation import (
+    KeepBest,
     Progress,
     activated,
-    keep_best,
     outcome,
     relax,
     relaxation,
 )
-from hopwright.plans.adjacency import Adjacency, adjacency_of
+from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lanes import Lanes
 
 # A run that lasts this many iterations is checked for negative cycles, and again at each doubling.
@@ -41,34 +41,33 @@ def plus_weight(*columns: str) -> dict[str, Column]:
     return {column: F.col(column) + F.col("edge.weight") for column in columns}
 
 
-def cost_relaxation(
-    adjacency: Adjacency, states: DataFrame, offers: Mapping[str, Column], by: Sequence[str] = ()
-) -> Iterator[Progress]:
+def cost_relaxation(rule: KeepBest, states: DataFrame, warm: bool = False) -> Iterator[Progress]:
     """A relaxation that raises on a negative cycle instead of circling it forever."""
     next_check = FIRST_CYCLE_CHECK
-    for progress in relaxation(keep_best(adjacency, offers, by=by), states):
+    for progress in relaxation(rule, states, warm=warm):
         if progress.n_active and progress.iterations >= next_check:
-            refuse_negative_cycles(adjacency, progress.states)
+            refuse_negative_cycles(rule.adjacency, progress.states)
             next_check *= 2
         yield progress
 
 
 def settle_costs(
     arcs: DataFrame,
-    states: DataFrame,
+    seeds: DataFrame,
     offers: Mapping[str, Column],
     by: Sequence[str] = (),
     load: int = 1,
     layers: Sequence[str] = (),
 ) -> DataFrame:
-    """Relax `states` over stored `arcs` until no cost can be lowered."""
+    """Start from `seeds` and relax over stored `arcs` until no cost can be lowered."""
     with adjacency_of(arcs, layers, load) as adjacency:
-        return outcome(cost_relaxation(adjacency, states, offers, by)).states.drop("active")
+        run = cost_relaxation(KeepBest(adjacency, offers, by=by), activated(seeds))
+        return outcome(run).states.drop("active")
 
 
 def shortest_costs(graph: Graph, source: Any) -> DataFrame:
     """`id` and the least `cost` of a path from `source`."""
-    seeds = activated(at_zero_cost(graph.id_table(source)))
+    seeds = at_zero_cost(graph.id_table(source))
     return settle_costs(usable_arcs(graph.known_edges), seeds, plus_weight("cost"))
 
 
@@ -87,14 +86,14 @@ def packed_costs(
     """
     seeds = _source_seeds(sources)
     lanes = Lanes(seeds, "source")
-    states, offers = activated(lanes.pack(seeds, "cost")), plus_weight(*lanes.columns)
+    packed, offers = lanes.pack(seeds, "cost"), plus_weight(*lanes.columns)
     settle = _settle_both_ways if two_way else settle_costs
-    return lanes, settle(usable_arcs(graph.known_edges), states, offers, lanes.by, lanes.load)
+    return lanes, settle(usable_arcs(graph.known_edges), packed, offers, lanes.by, lanes.load)
 
 
 def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
     """`id`, `cost_out` from `source`, `cost_back` to it, and `cost_total` where both exist."""
-    seeds, backward = activated(at_zero_cost(graph.id_table(source))), F.col("backward")
+    seeds, backward = at_zero_cost(graph.id_table(source)), F.col("backward")
     return (
         _settle_both_ways(usable_arcs(graph.known_edges), seeds, plus_weight("cost"))
         .groupBy("id")
@@ -108,7 +107,7 @@ def round_trip_costs(graph: Graph, source: Any) -> DataFrame:
 
 def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
     """`id`, the `source` that reaches it most cheaply (the smallest on ties), and the `cost`."""
-    return _nearest(usable_arcs(graph.known_edges), sources, F.col("edge.weight"))
+    return _nearest(usable_arcs(graph.known_edges), sources)
 
 
 def hop_distances(graph: Graph, sources: DataFrame) -> DataFrame:
@@ -117,7 +116,8 @@ def hop_distances(graph: Graph, sources: DataFrame) -> DataFrame:
     Weights play no role. Sources that are no vertices are ignored.
     """
     numbering = graph.numbering
-    nearest = _nearest(graph.links, numbering.encode(sources), F.lit(1))
+    steps = graph.links.selectExpr("src", "dst", "1 AS weight")
+    nearest = _nearest(steps, numbering.encode(sources))
     hops = nearest.select("id", F.col("cost").cast("int").alias("hops"), "source")
     return numbering.restore(numbering.decode(hops, "source"))
 
@@ -135,7 +135,7 @@ def hop_limited_costs(graph: Graph, source: Any, max_hops: int) -> DataFrame:
         (F.col("walk.hops") + 1).alias("hops"),
     )
     with adjacency_of(usable_arcs(graph.known_edges)) as adjacency:
-        walks = relax(keep_best(adjacency, {"walk": longer}), seeds, max_hops)
+        walks = relax(KeepBest(adjacency, {"walk": longer}), seeds, max_hops)
     return walks.select("id", "walk.*")
 
 
@@ -149,7 +149,7 @@ def bottlenecks(graph: Graph, source: Any) -> DataFrame:
     )
     heaviest = F.greatest("bottleneck", "edge.weight")
     with adjacency_of(usable_arcs(graph.known_edges).where(F.col("dst") != source)) as adjacency:
-        limits = relax(keep_best(adjacency, {"bottleneck": heaviest}), seeds)
+        limits = relax(KeepBest(adjacency, {"bottleneck": heaviest}), seeds)
     return limits.where(F.col("id") != source)
 
 
@@ -173,7 +173,7 @@ def closure_impact(graph: Graph, source: Any, hub: Any) -> DataFrame:
     offers = plus_weight("cost_before", "cost_after")
     offers["cost_after"] = F.when(F.col("edge.dst") != hub_id, offers["cost_after"])
     return (
-        settle_costs(usable_arcs(graph.known_edges), activated(seeds), offers)
+        settle_costs(usable_arcs(graph.known_edges), seeds, offers)
         .where((F.col("id") != hub_id) & ~after.eqNullSafe(before))
         .select("id", hub_id.alias("hub"), before, after)
     )
@@ -185,17 +185,16 @@ def _source_seeds(sources: DataFrame) -> DataFrame:
 
 def _settle_both_ways(
     arcs: DataFrame,
-    states: DataFrame,
+    seeds: DataFrame,
     offers: Mapping[str, Column],
     by: Sequence[str] = (),
     load: int = 1,
 ) -> DataFrame:
     layered = both_ways(arcs, flag="backward")
-    return settle_costs(layered, in_both_directions(states), offers, by, load, ["backward"])
+    return settle_costs(layered, in_both_directions(seeds), offers, by, load, ["backward"])
 
 
-def _nearest(arcs: DataFrame, sources: DataFrame, length: Column) -> DataFrame:
+def _nearest(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     seeds = _source_seeds(sources).select("id", F.struct("cost", "source").alias("claim"))
-    farther = F.col("claim").withField("cost", F.col("claim.cost") + length)
-    claims = settle_costs(arcs, activated(seeds), {"claim": farther})
-    return claims.select("id", "claim.source", "claim.cost")
+    farther = F.col("claim").withField("cost", F.col("claim.cost") + F.col("edge.weight"))
+    return settle_costs(arcs, seeds, {"claim": farther}).select("id", "claim.source", "claim.cost")

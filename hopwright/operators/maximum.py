@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopwright.functions.text import MAXIMUM_SENTENCE, sentence
 from hopwright.graph import Graph
-from hopwright.operators.relaxation import activated, keep_best, outcome, relax, relaxation
+from hopwright.operators.relaxation import KeepBest, relax
 from hopwright.plans.adjacency import adjacency_of
 
 
@@ -21,15 +21,13 @@ def graph_maximum(vertices: DataFrame) -> DataFrame:
 
 def propagate_maximum(graph: Graph) -> DataFrame:
     """`id` and the largest `value` among the vertex and all vertices with a path to it."""
-    edges = graph.known_edges.select("src", "dst")
-    return spread_maximum(edges, activated(graph.vertices.select("id", "value")))
+    with adjacency_of(graph.known_edges.select("src", "dst")) as adjacency:
+        return relax(keep_largest_value(adjacency), graph.vertices.select("id", "value"))
 
 
-def spread_maximum(edges: DataFrame, states: DataFrame) -> DataFrame:
-    """Finish a propagation over stored `edges`; `active` rows have yet to offer their value."""
-    with adjacency_of(edges) as adjacency:
-        step = keep_best(adjacency, {"value": F.col("value")}, F.max)
-        return outcome(relaxation(step, states)).states.drop("active")
+def keep_largest_value(adjacency: Adjacency) -> KeepBest:
+    """The rule of the propagation: a vertex offers its value as it is."""
+    return KeepBest(adjacency, {"value": F.col("value")}, largest=True)
 
 
 def maximum_origins(graph: Graph) -> DataFrame:
@@ -47,6 +45,6 @@ def maximum_origins(graph: Graph) -> DataFrame:
     seeds = graph.vertices.select("id", F.when(F.isnotnull("value"), claim).alias("claim"))
     passed_on = F.col("claim").withField("hops", F.col("claim.hops") + 1)
     with adjacency_of(graph.known_edges.select("src", "dst")) as adjacency:
-        claims = relax(keep_best(adjacency, {"claim": passed_on}), seeds)
+        claims = relax(KeepBest(adjacency, {"claim": passed_on}), seeds)
     value = (-F.col("claim.negated")).cast(value_type)
     return claims.select("id", value.alias("value"), "claim.origin", "claim.hops")

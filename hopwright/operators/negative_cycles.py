@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
-from hopwright.operators.relaxation import activated, keep_best
+from hopwright.operators.relaxation import KeepBest, activated
 from hopwright.plans.adjacency import Adjacency, adjacency_of
 from hopwright.plans.lineage import checkpoint_and_measure
 from hopwright.plans.loops import repeat
@@ -65,7 +65,7 @@ def _search(adjacency: Adjacency, starts: DataFrame) -> Iterator[tuple[DataFrame
     unbounded = _walk(False, zero, zero, F.coalesce(anchor, "id"))
     looped = ~bounded | anchor.eqNullSafe(F.col("id"))
     extended = _walk(True, cost + F.col("edge.weight"), hops + 1, F.coalesce(anchor, "id"))
-    step = keep_best(
+    step = KeepBest(
         adjacency,
         {"walk": F.when(looped, unbounded).otherwise(extended)},
         only_if=looped | (cost + F.zeroifnull("edge.weight") < 0),

@@ -5,14 +5,16 @@ every vertex keeps the best of its state and its offers. That is one aggregation
 combine, so a vertex that receives a third of all offers costs no more than any other.
 
 A state table has the key columns, the value columns and `active`. Vertices that nothing has
-reached have no row.
+reached have no row. Once most rows of a large table are at rest they are set aside, and only the
+rows that change afterwards are shuffled and checkpointed.
 """
 
 from __future__ import annotations
 
 import operator
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,17 +22,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.plans.adjacency import Adjacency
-from hopwright.plans.lineage import checkpoint_and_measure
+from hopwright.plans.lineage import cached_by_key, checkpoint_and_measure
 from hopwright.plans.loops import Step, repeat
 
 # Iterations between two checkpoints. The last stride overshoots, which matters less in a long run.
 SHORT_STRIDE = 5
 LONG_STRIDE = 10
 
+# Setting rows aside takes a shuffle, which pays from this many rows with at most this share active.
+MIN_ROWS_TO_SET_ASIDE = 250_000
+MAX_ACTIVE_SHARE_TO_SET_ASIDE = 0.03
+
+
+class KeepBest:
+    """One iteration, as a function from a state table to the next.
+
+    Args:
+        adjacency: the edges.
+        offers: per value column, its offer as an expression over the sender's row and `edge`.
+            The columns are independent of each other, and a null offer is no offer.
+        largest: keep the largest value instead of the smallest.
+        by: further key columns, for several state rows per vertex.
+        only_if: a filter on the offering rows and on the staying rows, whose `edge` is null.
+    """
+
+    def __init__(
+        self,
+        adjacency: Adjacency,
+        offers: Mapping[str, Column],
+        largest: bool = False,
+        by: Sequence[str] = (),
+        only_if: Column | None = None,
+    ) -> None:
+        self.adjacency = adjacency
+        self.keys = [*adjacency.layers, *by, "id"]
+        self._names, self._only_if = list(offers), only_if
+        self._receiver = [*self.keys[:-1], F.expr("coalesce(edge.dst, id) AS id")]
+        best, self._better_of = (F.max, "greatest") if largest else (F.min, "least")
+
+        stays, values, changes = F.isnull("edge"), [], []
+        for name, offer in offers.items():
+            own = F.when(stays, F.col(name))
+            winner = best(own.otherwise(offer))
+            values.append(winner.alias(name))
+            changes.append(~winner.eqNullSafe(best(own)))
+        self._aggregates = [*values, reduce(operator.or_, changes).alias("active")]
+
+    def __call__(self, states: DataFrame) -> DataFrame:
+        rows = self.adjacency.follow_active(states)
+        if self._only_if is not None:
+            rows = rows.where(self._only_if)
+        return rows.groupBy(*self._receiver).agg(*self._aggregates)
+
+    def improving_on(self, resting: DataFrame) -> Step:
+        """The same iteration on a table of only the rows that improve on those in `resting`."""
+        resting = resting.selectExpr(*self.keys, *(f"{n} AS resting_{n}" for n in self._names))
+        best = {name: f"{self._better_of}({name}, resting_{name})" for name in self._names}
+        is_better = " OR ".join(f"NOT {value} <=> resting_{name}" for name, value in best.items())
+        columns = [*self.keys, *(f"{value} AS {name}" for name, value in best.items()), "active"]
+
+        def step(changed: DataFrame) -> DataFrame:
+            compared = self(changed).join(resting.hint("merge"), self.keys, "left")
+            return compared.where(is_better).selectExpr(*columns)
+
+        return step
+
 
 @dataclass(frozen=True)
 class Progress:
-    """A checkpointed state table and how far the loop has come."""
+    """A whole state table that reads only checkpoints, and how far the loop has come."""
 
     states: DataFrame
     iterations: int
@@ -42,58 +102,35 @@ def activated(seeds: DataFrame) -> DataFrame:
     return seeds.withColumn("active", F.lit(True))
 
 
-def keep_best(
-    adjacency: Adjacency,
-    offers: Mapping[str, Column],
-    best: Callable[[Column], Column] = F.min,
-    by: Sequence[str] = (),
-    only_if: Column | None = None,
-) -> Step:
-    """Build one iteration.
-
-    Args:
-        adjacency: the edges.
-        offers: per value column, its offer as an expression over the sender's row and `edge`.
-            The columns are independent of each other, and a null offer is no offer.
-        best: `F.min` or `F.max`.
-        by: further key columns, for several state rows per vertex.
-        only_if: a filter on the offering rows and the staying rows, whose `edge` is null.
-    """
-    stays = F.col("edge").isNull()
-    keys = [*adjacency.layers, *by, F.coalesce("edge.dst", "id").alias("id")]
-    values, changes = [], []
-    for name, offer in offers.items():
-        own = F.when(stays, F.col(name))
-        winner = best(own.otherwise(offer))
-        values.append(winner.alias(name))
-        changes.append(~winner.eqNullSafe(best(own)))
-    active = reduce(operator.or_, changes).alias("active")
-
-    def step(states: DataFrame) -> DataFrame:
-        rows = adjacency.follow_active(states)
-        if only_if is not None:
-            rows = rows.where(only_if)
-        return rows.groupBy(*keys).agg(*values, active)
-
-    return step
-
-
 def relaxation(
-    step: Step, states: DataFrame, max_iterations: int | None = None
+    rule: KeepBest, states: DataFrame, max_iterations: int | None = None, warm: bool = False
 ) -> Iterator[Progress]:
-    """Iterate until no row is active or the limit is reached, yielding at each checkpoint."""
-    iterations = 0
-    while True:
-        stride = SHORT_STRIDE if iterations < 2 * LONG_STRIDE else LONG_STRIDE
-        if max_iterations is not None:
-            stride = min(stride, max_iterations - iterations)
-        states, seen = checkpoint_and_measure(
-            repeat(step, states, stride), n_active=F.count_if("active")
-        )
-        iterations += stride
-        yield Progress(states, iterations, seen["n_active"])
-        if seen["n_active"] == 0 or iterations == max_iterations:
-            return
+    """Iterate until no row is active or the limit is reached, yielding at each checkpoint.
+
+    With `warm`, the states are an earlier result, and may be set aside before the first iteration.
+    """
+    step, moving, resting = rule, states, None
+    iterations, stride = 0, 0 if warm else SHORT_STRIDE
+    with ExitStack() as cache:
+        while True:
+            if max_iterations is not None:
+                stride = min(stride, max_iterations - iterations)
+            moving, seen = checkpoint_and_measure(
+                repeat(step, moving, stride), n_rows=F.count("*"), n_active=F.count_if("active")
+            )
+            iterations += stride
+            states = moving if resting is None else _overlaid(resting, moving, rule.keys)
+            finished = seen["n_active"] == 0 or iterations == max_iterations
+            if stride or finished:
+                yield Progress(states, iterations, seen["n_active"])
+            if finished:
+                return
+
+            stride = SHORT_STRIDE if iterations < 2 * LONG_STRIDE else LONG_STRIDE
+            if _mostly_at_rest(**seen):
+                cache.close()
+                resting = cache.enter_context(cached_by_key(states.drop("active"), rule.keys))
+                step, moving = rule.improving_on(resting), moving.where("active")
 
 
 def outcome(run: Iterable[Progress]) -> Progress:
@@ -101,6 +138,15 @@ def outcome(run: Iterable[Progress]) -> Progress:
     return deque(run, maxlen=1).pop()
 
 
-def relax(step: Step, seeds: DataFrame, max_iterations: int | None = None) -> DataFrame:
+def relax(rule: KeepBest, seeds: DataFrame, max_iterations: int | None = None) -> DataFrame:
     """Start from `seeds`, run to the end, and return the keys and values."""
-    return outcome(relaxation(step, activated(seeds), max_iterations)).states.drop("active")
+    return outcome(relaxation(rule, activated(seeds), max_iterations)).states.drop("active")
+
+
+def _mostly_at_rest(n_rows: int, n_active: int) -> bool:
+    return n_rows >= MIN_ROWS_TO_SET_ASIDE and n_active <= MAX_ACTIVE_SHARE_TO_SET_ASIDE * n_rows
+
+
+def _overlaid(resting: DataFrame, moving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    unchanged = resting.join(moving, list(keys), "anti").withColumn("active", F.lit(False))
+    return moving.unionByName(unchanged)

@@ -18,7 +18,7 @@ from hopwright.functions.text import (
 from hopwright.graph import Graph
 from hopwright.operators.costs import at_zero_cost, plus_weight, settle_costs
 from hopwright.operators.negative_cycles import usable_arcs
-from hopwright.operators.relaxation import activated, keep_best, relax
+from hopwright.operators.relaxation import KeepBest, relax
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lineage import checkpoint_edges
 from hopwright.plans.skew import Lookup
@@ -76,7 +76,7 @@ def _routes(graph: Graph, source: Any) -> DataFrame:
     """
     arcs = usable_arcs(graph.known_edges)
     start = at_zero_cost(graph.id_table(source))
-    costs = Lookup(settle_costs(arcs, activated(start), plus_weight("cost")))
+    costs = Lookup(settle_costs(arcs, start, plus_weight("cost")))
     tight_arcs = checkpoint_edges(
         costs.attach_to_ends(arcs, "cost")
         .where(F.col("src_cost") + F.col("weight") == F.col("dst_cost"))
@@ -92,7 +92,7 @@ def _routes(graph: Graph, source: Any) -> DataFrame:
         F.col("edge.weight").alias("last_weight"),
     )
     with adjacency_of(tight_arcs) as adjacency:
-        routes = relax(keep_best(adjacency, {"route": longer}), seeds)
+        routes = relax(KeepBest(adjacency, {"route": longer}), seeds)
     return routes.select("id", "route.cost", "route.hops", "route.path", "route.last_weight")
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from hopwright.plans.settings import held_settings, shared_folder
+from hopwright.plans.settings import held_settings, shared_folder, shuffle_partitions
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,3 +52,17 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
         return checkpoint(rows.select("*")), n_rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_by_key(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Checkpoint `rows`, and cache them inside a `with` block, ready for joins on `keys`."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Coalescing moves no row here, but the checkpoint forgets its layout; see `without_layout`.
+    stored = checkpoint(rows.coalesce(2 * partitions))
+    cached = stored.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()

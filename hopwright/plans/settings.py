@@ -50,9 +50,9 @@ def loop_settings(spark: SparkSession, partitions: int) -> AbstractContextManage
 
 def partitions_for(spark: SparkSession, n_rows: float) -> int:
     """Enough partitions to use the cluster's cores and to keep each one within memory."""
-    worth_a_task = math.ceil(n_rows / MIN_ROWS_PER_PARTITION)
-    fits_memory = math.ceil(n_rows / MAX_ROWS_PER_PARTITION)
-    return max(2, fits_memory, min(worth_a_task, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = cores * math.ceil(n_rows / MAX_ROWS_PER_PARTITION / cores)
+    return max(2, min(full_waves, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

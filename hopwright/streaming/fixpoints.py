@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
-from hopwright.operators.costs import at_zero_cost, plus_weight, settle_costs
-from hopwright.operators.maximum import spread_maximum
+from hopwright.operators.costs import at_zero_cost, cost_relaxation, plus_weight
+from hopwright.operators.maximum import keep_largest_value
 from hopwright.operators.negative_cycles import usable_arcs
 from hopwright.operators.pagerank import RANK, RESET_PROB, converge, rescaled
+from hopwright.operators.relaxation import KeepBest, outcome, relaxation
+from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.numbering import Numbering, count_copies
 from hopwright.sources.graph_files import malformed, parse_edges
 from hopwright.streaming.base import StreamJob
@@ -63,7 +65,10 @@ class LiveShortestCosts(FixpointJob):
     def refresh(self, previous: DataFrame | None, new: DataFrame, edges: DataFrame) -> DataFrame:
         if previous is None:
             previous = at_zero_cost(Graph.from_edges(edges).id_table(self._source))
-        return settle_costs(edges, _wake_sources(previous, new), plus_weight("cost"))
+        with adjacency_of(edges) as adjacency:
+            rule = KeepBest(adjacency, plus_weight("cost"))
+            run = cost_relaxation(rule, _wake_sources(previous, new), warm=True)
+            return outcome(run).states.drop("active")
 
 
 class LiveMaximum(FixpointJob):
@@ -80,7 +85,10 @@ class LiveMaximum(FixpointJob):
     def refresh(self, previous: DataFrame | None, new: DataFrame, edges: DataFrame) -> DataFrame:
         known = self._vertices if previous is None else previous
         vertices = Graph(known, new).with_default_vertices(value=self._default).vertices
-        return spread_maximum(edges, _wake_sources(vertices.select("id", "value"), new))
+        states = _wake_sources(vertices.select("id", "value"), new)
+        with adjacency_of(edges) as adjacency:
+            run = relaxation(keep_largest_value(adjacency), states, warm=True)
+            return outcome(run).states.drop("active")
 
 
 class LiveRanks(FixpointJob):

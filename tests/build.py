@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopwright import Graph
+from hopwright.operators import relaxation
 from hopwright.plans import adjacency, skew
 from hopwright.plans.settings import held_settings
 from hopwright.sources.tables import SCHEMAS, table_path
@@ -31,11 +32,14 @@ LARGE_SETTINGS = {
 
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Nothing fits a broadcast, tables span partitions, and a few rows make a key hot."""
+    """Nothing fits a broadcast, a few rows make a key hot, and loops set rows aside early."""
     with pytest.MonkeyPatch.context() as patch, held_settings(spark, LARGE_SETTINGS):
         patch.setattr(adjacency, "MIN_HUB_DEGREE", 2)
         patch.setattr(skew, "MIN_HOT_ROWS", 2)
         patch.setattr(skew, "PROBE_FRACTION", 1.0)
+        patch.setattr(relaxation, "SHORT_STRIDE", 3)
+        patch.setattr(relaxation, "MIN_ROWS_TO_SET_ASIDE", 4)
+        patch.setattr(relaxation, "MAX_ACTIVE_SHARE_TO_SET_ASIDE", 0.7)
         yield
 
 

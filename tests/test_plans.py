@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopwright.graph import both_ways
 from hopwright.operators.degrees import end_degrees
 from hopwright.operators.pagerank import advance, pagerank, start_ranks
-from hopwright.operators.relaxation import activated, keep_best
+from hopwright.operators.relaxation import KeepBest, activated
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lanes import Lanes
 from hopwright.plans.lineage import checkpoint
@@ -50,7 +50,7 @@ def test_a_rank_iteration_shuffles_once_and_reads_cached_edges(spark, plan_of):
 def test_a_relaxation_iteration_shuffles_once_and_reads_cached_edges(spark, plan_of):
     graph = graph_of(spark, random_edges(2, 30, 90))
     with adjacency_of(graph.links) as adjacency:
-        step = keep_best(adjacency, {"label": F.col("label")})
+        step = KeepBest(adjacency, {"label": F.col("label")})
         states = checkpoint(step(activated(graph.numbering.ids.withColumn("label", F.col("id")))))
         plan = plan_of(repeat(step, states, 3))
     assert plan.count("ENSURE_REQUIREMENTS") == 3
@@ -147,7 +147,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_edges_from_files_are_cached_for_every_iteration(spark, small_data, large, plan_of):
     arcs = both_ways(read_table(spark, small_data, "arcs"), flag="backward")
     with adjacency_of(arcs, ["backward"], load=100) as adjacency:
-        step = keep_best(adjacency, {"label": F.col("label")})
+        step = KeepBest(adjacency, {"label": F.col("label")})
         states = checkpoint(activated(adjacency.sources().withColumn("label", F.col("id"))))
         plan = plan_of(repeat(step, states, 3))
     assert "_shard" in plan

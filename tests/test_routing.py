@@ -70,6 +70,12 @@ def test_a_negative_cycle_fails_the_search(spark, search):
         search(graph)
 
 
+def test_hop_distances_along_a_long_chain(spark, large):
+    graph = graph_of(spark, [(n, n + 1, -1) for n in range(33)] + [(33, 0, None)], isolated=[50])
+    distances = costs.hop_distances(graph, table(spark, "depots", [(0,), (404,)]))
+    assert keyed(distances) == {50: (None, None), **{n: (n, 0) for n in range(34)}}
+
+
 def test_a_hop_limit_makes_a_negative_cycle_harmless(spark):
     graph = graph_of(spark, [(1, 2, 1), (2, 1, -2), (2, 3, 0)])
     assert keyed(costs.hop_limited_costs(graph, 1, 4)) == {1: (-2, 4), 2: (0, 3), 3: (0, 4)}
@@ -92,7 +98,7 @@ def test_unbounded_vertices_of_the_sample_graph(spark, small_data):
     assert {vertex for vertex, flag in flags.items() if flag} == brute_force.unbounded(arcs)
 
 
-def test_more_sources_than_fit_one_row(spark):
+def test_more_sources_than_fit_one_row(spark, large):
     arcs = with_harmless_negatives(random_edges(5, 20, 50, range(1, 9)), seed=5)
     graph, ids = graph_of(spark, arcs), brute_force.ends_of(arcs)
     expected = {(s, v): route[0] for s in ids for v, route in brute_force.routes(arcs, s).items()}

@@ -88,7 +88,7 @@ def test_an_arc_counts_once_its_source_is_reached(spark, tmp_path):
     assert keyed(job.table())[4] == 1
 
 
-def test_the_maximum_follows_new_arcs(spark, tmp_path):
+def test_the_maximum_follows_new_arcs(spark, large, tmp_path):
     job = LiveMaximum(table(spark, "nodes", [(1, 9), (2, None), (3, -4)]), str(tmp_path), default=1)
     deliver(job, "arcs", [(2, 3, None), (3, 4, 1)])
     assert keyed(job.table()) == {1: 9, 2: None, 3: -4, 4: 1}
