@@ -70,12 +70,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hopwright", description="Graph analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in COMMANDS.items():
-        purpose = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=purpose, description=purpose)
+        command = commands.add_parser(
+            name,
+            help=_purpose(job),
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         if job is run_query:
-            command.add_argument(
-                "name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s"
-            )
+            queries = named_queries()
+            command.add_argument("name", choices=queries, metavar="NAME", help="see below")
+            command.epilog = "\n".join(f"{key}: {_purpose(run)}" for key, run in queries.items())
         for parameter in inspect.signature(job).parameters:
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]
@@ -90,3 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hopwright").setLevel(logging.INFO)
     COMMANDS[command](start_session(f"hopwright {command}"), **options).show(truncate=100)
+
+
+def _purpose(function: Callable[..., DataFrame]) -> str:
+    return inspect.getdoc(function).splitlines()[0]

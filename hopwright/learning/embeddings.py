@@ -19,7 +19,7 @@ from hopwright.plans.loops import repeat
 
 
 def embed_vertices(
-    graph: Graph, dimensions: int = 32, iterations: int = 4, seed: int = 0
+    graph: Graph, dimensions: int = 32, iterations: int = 8, seed: int = 0
 ) -> DataFrame:
     """The vertices with an `embedding` of length 1, to be compared by dot product.
 

@@ -148,6 +148,7 @@ def choose_settings(log: DataFrame, time_budget_ms: int | None = None) -> DataFr
         .withColumns({"shift": part_of_range(F.col("moved")), "effort": part_of_range(elapsed)})
         .withColumn("recommended", F.row_number().over(preference) == 1)
         .drop("iter", "position", "moved")
+        .orderBy(F.desc("reset_prob"))
     )
 
 

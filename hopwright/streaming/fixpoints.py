@@ -1,7 +1,7 @@
 """Jobs that keep the result of an iterative algorithm current while edges are inserted.
 
 Each batch adds its edges to a stored edge table and continues from the previous batch's result,
-which takes fewer iterations than starting over. It then publishes a complete new result.
+so the smaller a batch is, the less is left to do. It then publishes a complete new result.
 """
 
 from __future__ import annotations
