@@ -8,6 +8,7 @@ brings the mean back to 1.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -90,26 +91,26 @@ def pagerank_to_tolerance(
 
 
 def converge(links: DataFrame, ranks: DataFrame, tolerance: float, reset_prob: float) -> DataFrame:
-    """Iterate from any `ranks` until, once rescaled, each is provably within `tolerance`.
-
-    Let the yardstick be the ranks after one stride from all zeros. The limit is the sum of the
-    yardstick carried through 0, 1, 2, ... further strides, and the error is the same sum over the
-    latest change. So if that change lies between `low` and `high` times the yardstick at every
-    vertex, then so does every relative error, whatever the size or shape of the graph.
-    """
+    """Iterate from any positive `ranks` until, rescaled, each is provably within `tolerance`."""
     if tolerance <= 0:
         raise ValueError(f"The tolerance must be positive, not {tolerance}")
-    change = (F.col(RANK) - F.col("previous")) / F.col("yardstick")
+    rank, yardstick = F.col(RANK), F.col("yardstick")
+    change = F.abs(rank - F.col("previous"))
+    measures = {
+        "largest_change": F.max(change / yardstick),
+        "beyond_yardstick": F.max(1 - yardstick / rank),
+        "total_change": F.sum(change) / F.sum(rank),
+    }
+    # The first stride also computes the yardstick: the ranks after one stride from all zeros.
     ranks = ranks.withColumn("yardstick", F.lit(0.0))
     resets, carried = {RANK: reset_prob, "yardstick": reset_prob}, {}
     with adjacency_of(links) as adjacency:
         while True:
             ranks, seen = checkpoint_and_measure(
-                advance(adjacency, ranks, resets, MAX_STRIDE, previous=RANK, **carried),
-                low=F.least(F.min(change), F.lit(0.0)),
-                high=F.greatest(F.max(change), F.lit(0.0)),
+                advance(adjacency, ranks, resets, MAX_STRIDE, previous=RANK, **carried), **measures
             )
-            if seen["high"] - seen["low"] <= tolerance * (1 - seen["high"]):
+            is_empty = seen["total_change"] is None
+            if is_empty or _error_bound(reset_prob, **seen) <= tolerance:
                 return ranks.select("id", RANK)
             resets, carried = {RANK: reset_prob}, {"yardstick": "yardstick"}
 
@@ -182,3 +183,21 @@ def check_reset_probs(*reset_probs: float) -> None:
     for reset_prob in reset_probs:
         if not 0 < reset_prob <= 1:
             raise ValueError(f"A reset probability must be above 0 and at most 1, not {reset_prob}")
+
+
+def _error_bound(
+    reset_prob: float, largest_change: float, beyond_yardstick: float, total_change: float
+) -> float:
+    """The most that any rescaled rank can differ from its limit, as a share of that limit.
+
+    The limit is the yardstick plus what becomes of it in 1, 2, ... further strides, and the error
+    is what becomes of the latest change in them. So if no change is more than `largest_change`
+    times the yardstick, no error is more than that share of the limit beyond the yardstick, in a
+    graph of any size or shape. Rescaling adds the error of the total, which shrinks geometrically.
+    """
+    if largest_change >= 0.5:
+        return math.inf
+    survives = (1 - reset_prob) ** MAX_STRIDE
+    of_a_rank = beyond_yardstick * largest_change / (1 - largest_change)
+    of_the_total = total_change * survives / (1 - survives)
+    return (of_a_rank + of_the_total) / (1 - of_a_rank)

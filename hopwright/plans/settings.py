@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import re
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -74,9 +76,12 @@ def shared_folder(spark: SparkSession) -> str:
     private to one machine, so a missing setting is an error there.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if in_use is None or posixpath.normpath(urlparse(named).path or "/") not in in_use:
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hopwright-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hopwright-"))
     return context.getCheckpointDir()

@@ -1,9 +1,11 @@
 """The named commands, and the runs that can be stopped and resumed."""
 
+from pathlib import Path
+
 import pytest
 
 from hopwright import GraphSchemaError
-from hopwright.cli import main
+from hopwright.cli import main, named_queries
 from hopwright.jobs.property_graph import property_graph_build
 from hopwright.jobs.resumable import resumable_costs, resumable_pagerank
 from hopwright.operators.pagerank import pagerank
@@ -43,6 +45,11 @@ def test_a_missing_or_unknown_name_is_refused(words):
     assert refusal.value.code == 2
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_the_max_value_command(run):
     assert text_of(run("max-value") / "summary") == ["6 is the maximum value in the graph"]
 

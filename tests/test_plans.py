@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopwright.graph import both_ways
 from hopwright.operators.degrees import end_degrees
 from hopwright.operators.pagerank import advance, pagerank, start_ranks
-from hopwright.operators.relaxation import KeepBest, activated
+from hopwright.operators.relaxation import KeepBest, activated, relaxation
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lanes import Lanes
 from hopwright.plans.lineage import checkpoint
@@ -138,6 +138,26 @@ def test_a_loop_leaves_the_session_as_it_found_it(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_loop_survives_the_loss_of_everything_cached(spark, large):
+    graph = graph_of(spark, [(n, n + 1) for n in range(10)])
+    seeds = activated(graph.id_table(0).withColumn("hops", F.lit(0)))
+    with adjacency_of(graph.edges) as adjacency:
+        for progress in relaxation(KeepBest(adjacency, {"hops": F.col("hops") + 1}), seeds):
+            spark.catalog.clearCache()
+    assert keyed(progress.states.drop("active")) == {n: n for n in range(11)}
+
+
+def test_checkpoints_go_to_the_folder_that_the_session_names():
+    folders = ["file:/elsewhere/1"]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=lambda folder: folders.append(f"{folder}2"),
+    )
+    spark = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(spark) == shared_folder(spark) == "hdfs:///shared/2"
+    assert len(folders) == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
