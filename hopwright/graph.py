@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopwright.plans.lineage import checkpoint_edges
+from hopwright.plans.lineage import cheap_to_reread, checkpoint_edges
 from hopwright.plans.numbering import Numbering, count_copies
 from hopwright.plans.skew import Lookup
 
@@ -127,12 +127,9 @@ class Graph:
 
     @cached_property
     def known_edges(self) -> DataFrame:
-        """The edges whose two ends are vertices, cheap to scan more than once.
-
-        Those of a closed graph are used as they are, so store them first if they are costly.
-        """
+        """The edges whose two ends are vertices, cheap to scan more than once."""
         if self.closed:
-            return self.edges
+            return cheap_to_reread(self.edges)
         ids = Lookup(self.vertices.select("id"))
         return checkpoint_edges(ids.attach_to_ends(self.edges, how="semi"))
 

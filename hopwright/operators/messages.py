@@ -39,6 +39,7 @@ def propagate(
     merge: Merge,
     update: Update,
     max_iterations: int | None = None,
+    reads_receiver: bool = True,
 ) -> DataFrame:
     """Repeat send, merge and update until no message is sent or the limit is reached.
 
@@ -53,6 +54,8 @@ def propagate(
         merge: the merge rule.
         update: gives a receiver's new state from its state and its merged message.
         max_iterations: the limit, or None to go on for as long as messages are sent.
+        reads_receiver: pass False if the send rule does not use the `state` of `dst`. Edges then
+            need not be shuffled to their receivers, and only merged messages move.
 
     Returns:
         `id` and `state` of every vertex.
@@ -62,14 +65,17 @@ def propagate(
 
     edges = graph.known_edges.selectExpr("src", "dst", "struct(*) AS row")
     with adjacency_of(edges) as adjacency:
-        hot_receivers = HotKeys.probe(edges, ["dst"])
+        hot_receivers = HotKeys.probe(edges, ["dst"]) if reads_receiver else None
         states = checkpoint(activated(graph.vertices.select("id", start.alias("state"))))
         for iteration in itertools.islice(itertools.count(1), max_iterations):
             outgoing = adjacency.follow(states.where("active")).selectExpr(
                 "edge.dst AS id", "struct(id, state) AS src", "edge.row AS edge"
             )
-            receivers = states.selectExpr("id", "struct(id, state) AS dst").hint("merge")
-            triplets = salted_join(outgoing, receivers, ["id"], "inner", hot_receivers)
+            if reads_receiver:
+                receivers = states.selectExpr("id", "struct(id, state) AS dst").hint("merge")
+                triplets = salted_join(outgoing, receivers, ["id"], "inner", hot_receivers)
+            else:
+                triplets = outgoing.selectExpr("src", "edge", "struct(id) AS dst")
             delivered = states.join(_deliver(triplets, send, merge), "id", "left")
             states, seen = checkpoint_and_measure(
                 delivered.select("id", updated.alias("state"), received.alias("active")),

@@ -47,24 +47,23 @@ def arc_loads(graph: Graph, source: Any) -> DataFrame:
 
 def cost_report(costs: DataFrame, labels: DataFrame, source: Any) -> DataFrame:
     """Add to `id` and `cost` a `line` that states the cost, with names from `labels`."""
-    names = Lookup(labels)
     cost = F.col("cost")
-    line = sentence(COST_SENTENCE, _label_of(names, source), F.col("label"), cost, about=cost)
-    labelled = names.attach(costs, {"id": "id"}, "left", label="label")
+    line = sentence(COST_SENTENCE, _label_of(labels, source), F.col("label"), cost, about=cost)
+    labelled = costs.join(labels.select("id", "label"), "id", "left")
     return labelled.select(*costs.columns, line.alias("line"))
 
 
 def route_report(routes: DataFrame, labels: DataFrame, source: Any) -> DataFrame:
     """Add to the result of `shortest_paths` a `line` that spells out the route and its cost."""
-    names = Lookup(labels)
     stops = routes.select("id", F.posexplode("path").alias("place", "stop"))
     spelled = (
-        names.attach(stops, {"stop": "id"}, "left", label="label")
+        Lookup(labels.select("id", "label"))
+        .attach(stops, {"stop": "id"}, "left", label="label")
         .groupBy("id")
         .agg(collect_in_order("label", "place").alias("labels"))
     )
     cost, stop_labels = F.col("cost"), F.col("labels")
-    ends = (_label_of(names, source), F.element_at(stop_labels, -1))
+    ends = (_label_of(labels, source), F.element_at(stop_labels, -1))
     line = sentence(ROUTE_SENTENCE, *ends, bracketed(join_labels(stop_labels)), cost, about=cost)
     return routes.join(spelled, "id", "left").select(*routes.columns, line.alias("line"))
 
@@ -96,6 +95,6 @@ def _routes(graph: Graph, source: Any) -> DataFrame:
     return routes.select("id", "route.cost", "route.hops", "route.path", "route.last_weight")
 
 
-def _label_of(names: Lookup, vertex_id: Any) -> Column:
-    found = names.table.where(F.col("id") == vertex_id).agg(F.min("label")).first()[0]
+def _label_of(labels: DataFrame, vertex_id: Any) -> Column:
+    found = labels.where(F.col("id") == vertex_id).agg(F.min("label")).first()[0]
     return F.lit(found).cast("string")

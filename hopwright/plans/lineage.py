@@ -40,6 +40,12 @@ def checkpoint_edges(edges: DataFrame) -> DataFrame:
         return checkpoint(edges)
 
 
+def cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """`rows` as they are if producing them takes only a scan, and their checkpoint otherwise."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return checkpoint_edges(rows) if "Exchange " in plan else rows
+
+
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `rows` with their true size, and count them.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopwright.plans.lineage import checkpoint_and_measure, without_layout
+from hopwright.plans.lineage import cheap_to_reread, checkpoint_and_measure, without_layout
 from hopwright.plans.settings import broadcast_limit, shuffle_partitions
 
 SHARD = "_shard"
@@ -109,10 +109,9 @@ def salted_join(
 def skewed_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A `salted_join` that computes `rows` once and finds their hot keys by itself."""
-    rows, seen = checkpoint_and_measure(rows, n_rows=F.count("*"))
-    hot = HotKeys.probe(rows, keys) if seen["n_rows"] > MIN_HOT_ROWS else None
-    return salted_join(rows, table, keys, how, hot)
+    """A `salted_join` that finds the hot keys of `rows` by itself."""
+    rows = cheap_to_reread(rows)
+    return salted_join(rows, table, keys, how, HotKeys.probe(rows, keys))
 
 
 class Lookup:
@@ -141,32 +140,31 @@ class Lookup:
         `on` maps columns of `rows` to the table's key columns. Each keyword names a new column
         and the table column that fills it: `attach(edges, {"dst": "id"}, dst_age="age")`.
         """
-        return self._join(rows, on, how, columns, skewed_like=rows)
+        side = self._renamed({**on, **columns})
+        if self._fits_broadcast(*on.values(), *columns.values()):
+            return rows.join(F.broadcast(side), list(on), how)
+        return skewed_join(rows, side.hint("merge"), list(on), how)
 
     def attach_to_ends(self, edges: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Join a table keyed by `id` to both ends of `edges`, as `src_<name>` and `dst_<name>`."""
-        joined = edges
+        fits = self._fits_broadcast("id", *columns)
+        joined = edges = edges if fits else cheap_to_reread(edges)
         for end in ("dst", "src"):
-            named = {f"{end}_{column}": column for column in columns}
-            joined = self._join(joined, {end: "id"}, how, named, skewed_like=edges)
+            side = self._renamed({end: "id", **{f"{end}_{column}": column for column in columns}})
+            if fits:
+                joined = joined.join(F.broadcast(side), end, how)
+            else:
+                hot = HotKeys.probe(edges, [end])
+                joined = salted_join(joined, side.hint("merge"), [end], how, hot)
         added = [name for name in joined.columns if name not in edges.columns]
         return joined.select(*edges.columns, *added)
 
-    def _join(
-        self,
-        rows: DataFrame,
-        on: Mapping[str, str],
-        how: str,
-        columns: Mapping[str, str],
-        skewed_like: DataFrame,
-    ) -> DataFrame:
-        wanted = {**on, **columns}
-        side = self.table.select(*(F.col(old).alias(new) for new, old in wanted.items()))
-        size = sum(self.measures[f"bytes_{column}"] or 0 for column in wanted.values())
-        if size <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(side), list(on), how)
-        hot = HotKeys.probe(skewed_like, list(on))
-        return salted_join(rows, side.hint("merge"), list(on), how, hot)
+    def _fits_broadcast(self, *columns: str) -> bool:
+        size = sum(self.measures[f"bytes_{column}"] or 0 for column in columns)
+        return size <= broadcast_limit(self.table.sparkSession)
+
+    def _renamed(self, columns: Mapping[str, str]) -> DataFrame:
+        return self.table.select(*(F.col(old).alias(new) for new, old in columns.items()))
 
 
 def _bytes_of(value: Column, data_type: T.DataType) -> Column:

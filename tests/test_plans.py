@@ -12,7 +12,7 @@ from hopwright.operators.pagerank import advance, pagerank, start_ranks
 from hopwright.operators.relaxation import KeepBest, activated, relaxation
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lanes import Lanes
-from hopwright.plans.lineage import checkpoint
+from hopwright.plans.lineage import cheap_to_reread, checkpoint
 from hopwright.plans.loops import repeat
 from hopwright.plans.numbering import Numbering
 from hopwright.plans.ordering import top_per_group, with_rows_before, with_standing
@@ -96,6 +96,12 @@ def test_a_scan_reads_only_the_columns_it_needs(spark, small_data, plan_of):
     assert plan.count("Exchange") == 1
 
 
+def test_only_rows_that_took_a_shuffle_are_stored_for_rereading(spark, small_data, plan_of):
+    scanned = read_table(spark, small_data, "arcs").where("weight > 0")
+    assert cheap_to_reread(scanned) is scanned
+    assert "Exchange" not in plan_of(cheap_to_reread(scanned.distinct()))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("group", F.col("id") % 3)
     plan = plan_of(top_per_group(rows, ["group"], ["id"], 2))

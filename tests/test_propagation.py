@@ -1,5 +1,6 @@
 """Maximum propagation and message passing with the caller's rules."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hopwright import Graph
@@ -51,12 +52,19 @@ def test_propagation_ends_when_nothing_is_sent(spark):
     assert keyed(depths) == {n: n for n in range(10)}
 
 
-def test_only_receivers_send_again_and_parallel_edges_each_send(spark, large):
+@pytest.mark.parametrize("reads_receiver", [True, False])
+def test_only_receivers_send_again_and_parallel_edges_each_send(spark, large, reads_receiver):
     graph = graph_of(spark, [(1, 2)] * 4 + [(2, 3), (3, 3)], isolated=[4])
 
     def run(limit):
         return propagate(
-            graph, F.lit(1), lambda src, edge, dst: src["state"], F.sum, lambda a, b: a + b, limit
+            graph,
+            start=F.lit(1),
+            send=lambda src, edge, dst: src["state"],
+            merge=F.sum,
+            update=lambda state, message: state + message,
+            max_iterations=limit,
+            reads_receiver=reads_receiver,
         )
 
     assert keyed(run(0)) == {1: 1, 2: 1, 3: 1, 4: 1}
