@@ -21,7 +21,7 @@ from hopwright.plans.skew import Lookup, skewed_join
 # A vertex with more neighbours than this is a hub.
 HUB_DEGREE = 256
 
-# A vertex is listed under every subset of its hubs, which stops paying beyond this many.
+# A vertex is listed under every subset of this many of its hubs, the largest ones.
 MAX_LISTED_HUBS = 6
 
 
@@ -70,19 +70,18 @@ def _count(pairs: DataFrame, ties: DataFrame) -> DataFrame:
 def _score_with_hubs(ties: DataFrame, degrees: Lookup, k: int) -> DataFrame:
     sized = checkpoint(degrees.attach_to_ends(ties, "degree"))
     from_hub = F.col("src_degree") > HUB_DEGREE
-    spokes = sized.where(from_hub).selectExpr("src AS hub", "dst AS id", "dst_degree AS degree")
-    hub_counts = Lookup(spokes.groupBy("id").agg(F.count("*").alias("n_hubs")))
-    spokes = checkpoint(hub_counts.attach(spokes, {"id": "id"}, n_hubs="n_hubs"))
-    is_listed = F.col("n_hubs") <= MAX_LISTED_HUBS
+    spokes = sized.where(from_hub).selectExpr(
+        "src AS hub", "src_degree AS hub_degree", "dst AS id", "dst_degree AS degree"
+    )
     listed = Lookup(
-        spokes.where(is_listed)
+        top_per_group(spokes, ["id"], [F.desc("hub_degree"), "hub"], MAX_LISTED_HUBS)
         .groupBy("id", "degree")
         .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
     )
     pairs = (
         _pair_up(sized.where(~from_hub))
         .unionByName(_list_heads(listed.table, k))
-        .unionByName(_through_hubs(spokes.where(~is_listed), spokes))
+        .unionByName(_through_unlisted_hubs(listed.attach(spokes, {"id": "id"}, hubs="hubs")))
     )
     shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("src_hubs", "dst_hubs")))
     return listed.attach_to_ends(checkpoint(_count(pairs, ties)), "hubs", how="left").select(
@@ -109,10 +108,10 @@ def _list_heads(listed: DataFrame, k: int) -> DataFrame:
     return offered.select("src", "dst", F.lit(0).alias("shared"))
 
 
-def _through_hubs(unlisted: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Count, hub by hub, the pairs in which a vertex has too many hubs to be listed."""
-    others = spokes.select("hub", F.col("id").alias("dst"), "n_hubs")
-    partners = unlisted.select("hub", F.col("id").alias("src"))
-    pairs = skewed_join(others, partners, ["hub"])
-    found_once = (F.col("n_hubs") <= MAX_LISTED_HUBS) | (F.col("src") < F.col("dst"))
-    return both_ways(pairs.where(found_once).select("src", "dst", F.lit(1).alias("shared")))
+def _through_unlisted_hubs(spokes: DataFrame) -> DataFrame:
+    """One row with `shared` = 1 for each pair and common hub that either is not listed under."""
+    spokes = checkpoint(spokes.selectExpr("hub", "id", "array_contains(hubs, hub) AS is_listed"))
+    unlisted = spokes.where("NOT is_listed").selectExpr("hub", "id AS src")
+    pairs = skewed_join(spokes.withColumnRenamed("id", "dst"), unlisted, ["hub"])
+    once_each = pairs.where("is_listed OR src < dst")
+    return both_ways(once_each.selectExpr("src", "dst", "1 AS shared"))

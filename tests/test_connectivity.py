@@ -53,7 +53,7 @@ def test_core_numbers_equal_those_from_peeling(spark, large):
     assert keyed(found) == brute_force.core_numbers(range(141), edges)
 
 
-@pytest.mark.parametrize("max_listed_hubs", [2, 6])
+@pytest.mark.parametrize("max_listed_hubs", [1, 2, 6])
 def test_suggestions_are_exact_around_hubs(spark, large, monkeypatch, max_listed_hubs):
     monkeypatch.setattr(suggestions, "HUB_DEGREE", 12)
     monkeypatch.setattr(suggestions, "MAX_LISTED_HUBS", max_listed_hubs)
