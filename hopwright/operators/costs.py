@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.degrees import in_degrees
 from hopwright.operators.negative_cycles import refuse_negative_cycles, usable_arcs
-from hopwright.operators.relaxation import (
-    KeepBest,
-    Progress,
-    activated,
-    outcome,
-    relax,
-    relaxation,
-)
+from hopwright.operators.relaxation import KeepBest, Progress, activated, outcome, relax, relaxation
 from hopwright.plans.adjacency import adjacency_of
 from hopwright.plans.lanes import Lanes
 

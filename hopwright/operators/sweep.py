@@ -124,14 +124,18 @@ def choose_settings(log: DataFrame, time_budget_ms: int | None = None) -> DataFr
 
     A lower probability lets the links count for more, but takes longer to converge. `shift` is
     the share of the whole movement of the ranks that a probability achieves, and `effort` its
-    share of the extra time. The recommendation is the knee of that curve: the converged
+    share of the extra run time. The recommendation is the knee of that curve: the converged
     probability within the time budget whose shift exceeds its effort the most. If there is none,
     it is the one whose ranks were closest to converging.
+
+    `estimated_ms` prices a probability's iterations at the sweep's mean time per iteration, so a
+    slow moment on the cluster cannot move the knee. The log is small, and so are these windows.
     """
     in_sweep_order, overall = Window.orderBy(F.desc("reset_prob")), Window.partitionBy()
-    elapsed = F.col("elapsed_ms")
+    budget = F.col("max_iter")
+    ms_per_iteration = F.max("elapsed_ms").over(overall) / F.max(budget).over(overall)
     has_baseline = F.count_if("converged").over(in_sweep_order) > 1
-    in_time = F.lit(True) if time_budget_ms is None else elapsed <= time_budget_ms
+    in_time = F.lit(True) if time_budget_ms is None else F.col("estimated_ms") <= time_budget_ms
 
     def part_of_range(value: Column) -> Column:
         value = F.when(F.col("converged"), value)
@@ -143,11 +147,12 @@ def choose_settings(log: DataFrame, time_budget_ms: int | None = None) -> DataFr
     preference = Window.orderBy(merit.desc_nulls_last(), unsettled, "reset_prob")
     return (
         top_per_group(log, ["reset_prob"], [F.desc("iter")], 1)
+        .withColumn("estimated_ms", F.ceil(budget * ms_per_iteration))
         .withColumn("moved", F.when(has_baseline, F.col("delta_reset")).otherwise(0.0))
         .withColumn("moved", F.sum("moved").over(in_sweep_order))
-        .withColumns({"shift": part_of_range(F.col("moved")), "effort": part_of_range(elapsed)})
+        .withColumns({"shift": part_of_range(F.col("moved")), "effort": part_of_range(budget)})
         .withColumn("recommended", F.row_number().over(preference) == 1)
-        .drop("iter", "position", "moved")
+        .drop("iter", "elapsed_ms", "position", "moved")
         .orderBy(F.desc("reset_prob"))
     )
 
