@@ -115,9 +115,14 @@ class _Stock:
         self.steps_left -= 1
         if room in waste and not self._is_dominated(chosen, room):
             yield chosen
-        usable = room - waste.start
+        usable, needed = room - waste[0], room - waste[-1]
+        smallest = (self._present & -self._present).bit_length() - 1
         size = self._largest(min(limit, usable))
-        while size and self.steps_left > 0:
+        while size and size * (usable // smallest) >= needed and self.steps_left > 0:
+            if usable - smallest < size < needed:
+                # It would leave too much room, and yet too little for any other size.
+                size = self._largest(usable - smallest)
+                continue
             for copies in range(min(self._counts[size], usable // size), 0, -1):
                 self._add(size, -copies)
                 longer = chosen + [size] * copies
