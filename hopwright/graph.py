@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopwright.plans.lineage import cheap_to_reread, checkpoint_edges
+from hopwright.plans.lineage import checkpoint_edges
 from hopwright.plans.numbering import Numbering, count_copies
 from hopwright.plans.skew import Lookup
 
@@ -29,7 +29,8 @@ class Graph:
         vertices: `id` and any attributes.
         edges: `src`, `dst` and any attributes. `id`, `src` and `dst` have one type.
         closed: the caller's promise that both ends of every edge are vertices. It saves the joins
-            that would check this.
+            that would check this, and the copy of their result. Algorithms then read the edges
+            several times, so they should come from files or a checkpoint.
     """
 
     vertices: DataFrame
@@ -129,7 +130,7 @@ class Graph:
     def known_edges(self) -> DataFrame:
         """The edges whose two ends are vertices, cheap to scan more than once."""
         if self.closed:
-            return cheap_to_reread(self.edges)
+            return self.edges
         ids = Lookup(self.vertices.select("id"))
         return checkpoint_edges(ids.attach_to_ends(self.edges, how="semi"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
 from hopwright.operators.degrees import end_degrees
+from hopwright.plans.skew import Lookup
 
 
 def audit(graph: Graph) -> DataFrame:
@@ -43,8 +44,13 @@ def audit(graph: Graph) -> DataFrame:
 
 def missing_targets(graph: Graph) -> DataFrame:
     """Edge targets that are no vertex: `id`, its `n_links`, and `n_sources` that they come from."""
+    targets = graph.edges.select(F.col("dst").alias("id")).distinct()
+    # Inside a struct, a null target is found again like any other.
+    missing = targets.join(graph.vertices, "id", "anti").select(F.struct("id").alias("target"))
+    links = graph.edges.select("src", F.struct(F.col("dst").alias("id")).alias("target"))
     return (
-        graph.edges.groupBy(F.col("dst").alias("id"))
+        Lookup(missing)
+        .attach(links, {"target": "target"}, "semi")
+        .groupBy(F.col("target.id").alias("id"))
         .agg(F.count("*").alias("n_links"), F.count_distinct("src").alias("n_sources"))
-        .join(graph.vertices, "id", "anti")
     )

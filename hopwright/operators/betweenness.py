@@ -48,7 +48,7 @@ def betweenness(graph: Graph, samples: int = SAMPLES, seed: int = 0) -> DataFram
     status = turns.selectExpr("*", "NULL::array<bigint> AS path")
     with adjacency_of(_search_edges(graph), ["backward"]) as adjacency:
         while not turns.isEmpty():
-            searching = visited.join(F.broadcast(turns), "pair")
+            searching = adjacency.adopt(visited).join(F.broadcast(turns), "pair")
             visited = checkpoint(_advance(adjacency, searching, seed))
             finished = status.where("path IS NOT NULL")
             status, _ = checkpoint_and_count(

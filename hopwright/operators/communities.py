@@ -34,7 +34,7 @@ def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
             votes = adjacency.follow(states).groupBy(receiver, "label").count()
             return votes.groupBy("id").agg(commonest)
 
-        labels = iterate(vote, labels, iterations)
+        labels = adjacency.hand_back(iterate(vote, labels, iterations))
 
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     named = Lookup(numbering.decode(sizes.withColumn("community", F.col("label")), "community"))

@@ -25,9 +25,9 @@ def connected_components(graph: Graph) -> DataFrame:
     chains thus take a logarithmic number of iterations.
     """
     if dict(graph.vertices.dtypes)["id"] == "bigint":
-        labels = _component_labels(graph.known_edges.select("src", "dst"))
+        labels = component_labels(graph.known_edges.select("src", "dst"))
     else:
-        labels = graph.numbering.decode(_component_labels(graph.links.drop("copies")), "id")
+        labels = graph.numbering.decode(component_labels(graph.links.drop("copies")), "id")
     return _named_groups(graph.vertices.select("id"), labels)
 
 
@@ -88,7 +88,7 @@ def _strong_members(graph: Graph) -> Lookup:
             return Lookup(_named_groups(graph.numbering.ids, reduce(DataFrame.unionByName, found)))
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """`id` and a `label` shared by exactly its component, for the 64-bit ends of `edges`."""
     with adjacency_of(both_ways(edges)) as adjacency:
         step = KeepBest(adjacency, {"label": F.col("label")})
@@ -99,12 +99,13 @@ def _component_labels(edges: DataFrame) -> DataFrame:
             return labels
         # Two neighbours can differ only if the one with the smaller label has yet to offer it.
         offers = adjacency.follow(progress.states.where("active"))
+        offers = offers.selectExpr("edge.dst AS id", "label AS src")
         contracted, _ = checkpoint_and_count(
-            skewed_join(offers.selectExpr("edge.dst AS id", "label AS src"), labels, ["id"])
+            skewed_join(offers, labels, ["id"], costly=True)
             .where(F.col("src") < F.col("label"))
             .selectExpr("src", "label AS dst")
         )
-    merged = Lookup(_component_labels(checkpoint_edges(contracted.distinct())))
+    merged = Lookup(component_labels(checkpoint_edges(adjacency.hand_back(contracted).distinct())))
     relabelled = merged.attach(labels, {"label": "id"}, "left", merged="label")
     return checkpoint(relabelled.select("id", F.coalesce("merged", "label").alias("label")))
 

@@ -8,6 +8,7 @@ bits. Unless it says otherwise, an operator returns rows for reached vertices on
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +35,26 @@ def plus_weight(*columns: str) -> dict[str, Column]:
     return {column: F.col(column) + F.col("edge.weight") for column in columns}
 
 
+def empty_walks(sources: DataFrame) -> DataFrame:
+    """`id` and `walk` of the sources: a `cost` and a number of `hops`, which decides among ties."""
+    walk = F.struct("cost", F.lit(0).alias("hops"))
+    return at_zero_cost(sources).select("id", walk.alias("walk"))
+
+
+def longer_walk() -> Column:
+    """The offer of a `walk`: one arc more."""
+    return F.struct(
+        (F.col("walk.cost") + F.col("edge.weight")).alias("cost"),
+        (F.col("walk.hops") + 1).alias("hops"),
+    )
+
+
 def cost_relaxation(rule: KeepBest, states: DataFrame, warm: bool = False) -> Iterator[Progress]:
     """A relaxation that raises on a negative cycle instead of circling it forever."""
+    has_negative_weight = cache(partial(rule.adjacency.has_edge, F.col("edge.weight") < 0))
     next_check = FIRST_CYCLE_CHECK
     for progress in relaxation(rule, states, warm=warm):
-        if progress.n_active and progress.iterations >= next_check:
+        if progress.n_active and progress.iterations >= next_check and has_negative_weight():
             refuse_negative_cycles(rule.adjacency, progress.states)
             next_check *= 2
         yield progress
@@ -120,15 +136,9 @@ def hop_limited_costs(graph: Graph, source: Any, max_hops: int) -> DataFrame:
 
     The limit makes negative cycles harmless.
     """
-    seeds = at_zero_cost(graph.id_table(source)).select(
-        "id", F.struct("cost", F.lit(0).alias("hops")).alias("walk")
-    )
-    longer = F.struct(
-        (F.col("walk.cost") + F.col("edge.weight")).alias("cost"),
-        (F.col("walk.hops") + 1).alias("hops"),
-    )
+    seeds = empty_walks(graph.id_table(source))
     with adjacency_of(usable_arcs(graph.known_edges)) as adjacency:
-        walks = relax(KeepBest(adjacency, {"walk": longer}), seeds, max_hops)
+        walks = relax(KeepBest(adjacency, {"walk": longer_walk()}), seeds, max_hops)
     return walks.select("id", "walk.*")
 
 

@@ -21,9 +21,12 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError(f"At least one iteration is needed, not {iterations}")
-    links = graph.links
+    links, n_vertices = graph.links, graph.numbering.n_vertices
     hubs = graph.numbering.ids.withColumn("score", F.lit(1.0))
-    with adjacency_of(links) as forward, adjacency_of(reverse_edges(links)) as backward:
+    with (
+        adjacency_of(links, n_vertices=n_vertices) as forward,
+        adjacency_of(reverse_edges(links), n_vertices=n_vertices) as backward,
+    ):
         for iteration in range(1, iterations):
             hubs = _pass_on(backward, _pass_on(forward, hubs))
             if iteration % _ITERATIONS_PER_RESCALING == 0:

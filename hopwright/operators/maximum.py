@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.functions.text import MAXIMUM_SENTENCE, sentence
 from hopwright.graph import Graph
 from hopwright.operators.relaxation import KeepBest, relax
-from hopwright.plans.adjacency import adjacency_of
+from hopwright.plans.adjacency import Adjacency, adjacency_of
+from hopwright.plans.lineage import checkpoint_and_measure
 
 
 def graph_maximum(vertices: DataFrame) -> DataFrame:
@@ -19,10 +23,23 @@ def graph_maximum(vertices: DataFrame) -> DataFrame:
     )
 
 
+def maximum_with_default(listed: Graph, default: Any) -> DataFrame:
+    """`graph_maximum` where every edge end that is not listed has the value `default`.
+
+    The edges are read only if no listed value reaches the default.
+    """
+    largest, seen = checkpoint_and_measure(
+        listed.vertices.agg(F.max("value").alias("value")), value=F.max("value")
+    )
+    if seen["value"] is None or seen["value"] < default:
+        unlisted = Graph.from_edges(listed.edges).vertices.join(listed.vertices, "id", "anti")
+        largest = largest.union(unlisted.select(F.lit(default)))
+    return graph_maximum(largest)
+
+
 def propagate_maximum(graph: Graph) -> DataFrame:
     """`id` and the largest `value` among the vertex and all vertices with a path to it."""
-    with adjacency_of(graph.known_edges.select("src", "dst")) as adjacency:
-        return relax(keep_largest_value(adjacency), graph.vertices.select("id", "value"))
+    return _spread(graph, graph.vertices.select("id", "value"), keep_largest_value)
 
 
 def keep_largest_value(adjacency: Adjacency) -> KeepBest:
@@ -44,7 +61,13 @@ def maximum_origins(graph: Graph) -> DataFrame:
     )
     seeds = graph.vertices.select("id", F.when(F.isnotnull("value"), claim).alias("claim"))
     passed_on = F.col("claim").withField("hops", F.col("claim.hops") + 1)
-    with adjacency_of(graph.known_edges.select("src", "dst")) as adjacency:
-        claims = relax(KeepBest(adjacency, {"claim": passed_on}), seeds)
+    claims = _spread(graph, seeds, lambda adjacency: KeepBest(adjacency, {"claim": passed_on}))
     value = (-F.col("claim.negated")).cast(value_type)
     return claims.select("id", value.alias("value"), "claim.origin", "claim.hops")
+
+
+def _spread(graph: Graph, seeds: DataFrame, rule: Callable[[Adjacency], KeepBest]) -> DataFrame:
+    """Relax from a seed at every vertex, in as many partitions as those or the edges need."""
+    seeds, seen = checkpoint_and_measure(seeds, n_vertices=F.count("*"))
+    with adjacency_of(graph.known_edges.select("src", "dst"), **seen) as adjacency:
+        return relax(rule(adjacency), seeds)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hopwright.graph import Graph
 from hopwright.operators.relaxation import activated
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from hopwright.plans.lineage import checkpoint_and_count, checkpoint_and_measure
 from hopwright.plans.skew import HotKeys, salted_join
 
 Send = Callable[[Column, Column, Column], Column]
@@ -64,9 +64,12 @@ def propagate(
     updated = F.when(received, update(F.col("state"), F.col("msg"))).otherwise(F.col("state"))
 
     edges = graph.known_edges.selectExpr("src", "dst", "struct(*) AS row")
-    with adjacency_of(edges) as adjacency:
+    seeds, size = checkpoint_and_measure(
+        activated(graph.vertices.select("id", start.alias("state"))), n_vertices=F.count("*")
+    )
+    with adjacency_of(edges, **size) as adjacency:
         hot_receivers = HotKeys.probe(edges, ["dst"]) if reads_receiver else None
-        states = checkpoint(activated(graph.vertices.select("id", start.alias("state"))))
+        states = adjacency.adopt(seeds)
         for iteration in itertools.islice(itertools.count(1), max_iterations):
             outgoing = adjacency.follow(states.where("active")).selectExpr(
                 "edge.dst AS id", "struct(id, state) AS src", "edge.row AS edge"
@@ -85,7 +88,7 @@ def propagate(
                 break
             if iteration % _ITERATIONS_PER_RESIZING == 0:
                 states, _ = checkpoint_and_count(states)
-    return states.select("id", "state")
+    return adjacency.hand_back(states.select("id", "state"))
 
 
 def _deliver(triplets: DataFrame, send: Send, merge: Merge) -> DataFrame:

@@ -39,7 +39,7 @@ def in_neighbour_stats(graph: Graph, attribute: str) -> DataFrame:
     vertices = Lookup(graph.vertices.select("id", attribute))
     pairs = graph.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     stats = (
-        vertices.attach(pairs, {"src": "id"}, seen=attribute)
+        vertices.attach(pairs, {"src": "id"}, costly=True, seen=attribute)
         .groupBy(F.col("dst").alias("id"))
         .agg(
             F.count("*").alias("n_neighbours"),

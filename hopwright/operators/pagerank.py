@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ def numbered_ranks(
     graph: Graph, resets: Mapping[str, float], iterations: int = ITERATIONS
 ) -> DataFrame:
     """Ranks by vertex number, with one column per entry of `resets`, from a single loop."""
-    with adjacency_of(graph.links, load=len(resets)) as adjacency:
+    with link_adjacency(graph, load=len(resets)) as adjacency:
         ranks = run(adjacency, start_ranks(graph.numbering.ids, resets), resets, iterations)
     return rescaled(ranks, list(resets))
 
@@ -50,7 +51,7 @@ def pagerank_snapshots(graph: Graph, reset_prob: float, budgets: Sequence[int])
     """What `pagerank` gives for each of the ascending iteration `budgets`, from a single run."""
     resets = {RANK: reset_prob}
     ranks, snapshots = start_ranks(graph.numbering.ids, resets), []
-    with adjacency_of(graph.links) as adjacency:
+    with link_adjacency(graph) as adjacency:
         for done, budget in zip([0, *budgets], budgets):
             ranks = run(adjacency, ranks, resets, budget - done)
             snapshots.append(ranks)
@@ -72,7 +73,8 @@ def pagerank_per_layer(
     numbering, resets = graph.numbering, {RANK: reset_prob}
     edges = numbering.encode_edges(graph.edges.where(F.col(layer).isin(*values)))
     vertices = numbering.ids.withColumn(layer, F.explode(F.lit(list(values))))
-    with adjacency_of(count_copies(edges, [layer], copies), [layer]) as adjacency:
+    links, n_states = count_copies(edges, [layer], copies), numbering.n_vertices * len(values)
+    with adjacency_of(links, [layer], n_vertices=n_states) as adjacency:
         ranks = run(adjacency, start_ranks(vertices, resets), resets, iterations)
     one_mean_per_value = F.broadcast(ranks.groupBy(layer).agg(F.avg(RANK).alias("mean")))
     return numbering.restore(
@@ -86,12 +88,6 @@ def pagerank_to_tolerance(
     graph: Graph, tolerance: float, reset_prob: float = RESET_PROB
 ) -> DataFrame:
     """The vertices with a `pagerank` that is within the relative `tolerance` of the limit."""
-    start = start_ranks(graph.numbering.ids, [RANK])
-    return graph.numbering.restore(rescaled(converge(graph.links, start, tolerance, reset_prob)))
-
-
-def converge(links: DataFrame, ranks: DataFrame, tolerance: float, reset_prob: float) -> DataFrame:
-    """Iterate from any positive `ranks` until, rescaled, each is provably within `tolerance`."""
     if tolerance <= 0:
         raise ValueError(f"The tolerance must be positive, not {tolerance}")
     rank, yardstick = F.col(RANK), F.col("yardstick")
@@ -102,16 +98,16 @@ def converge(links: DataFrame, ranks: DataFrame, tolerance: float, reset_prob: f
         "total_change": F.sum(change) / F.sum(rank),
     }
     # The first stride also computes the yardstick: the ranks after one stride from all zeros.
-    ranks = ranks.withColumn("yardstick", F.lit(0.0))
+    ranks = start_ranks(graph.numbering.ids, [RANK]).withColumn("yardstick", F.lit(0.0))
     resets, carried = {RANK: reset_prob, "yardstick": reset_prob}, {}
-    with adjacency_of(links) as adjacency:
+    with link_adjacency(graph) as adjacency:
         while True:
             ranks, seen = checkpoint_and_measure(
                 advance(adjacency, ranks, resets, MAX_STRIDE, previous=RANK, **carried), **measures
             )
             is_empty = seen["total_change"] is None
             if is_empty or _error_bound(reset_prob, **seen) <= tolerance:
-                return ranks.select("id", RANK)
+                return graph.numbering.restore(rescaled(ranks.select("id", RANK)))
             resets, carried = {RANK: reset_prob}, {"yardstick": "yardstick"}
 
 
@@ -122,6 +118,11 @@ def transition_weights(graph: Graph) -> DataFrame:
     return joined.withColumn("weight", 1 / F.col("_degree")).drop("_degree")
 
 
+def link_adjacency(graph: Graph, load: int = 1) -> AbstractContextManager[Adjacency]:
+    """The adjacency of a graph's numbered links, for a loop with a row for every vertex."""
+    return adjacency_of(graph.links, load=load, n_vertices=graph.numbering.n_vertices)
+
+
 def start_ranks(ids: DataFrame, columns: Sequence[str] | Mapping[str, float]) -> DataFrame:
     """The ranks before the first iteration."""
     return ids.withColumns({column: F.lit(1.0) for column in columns})
@@ -169,7 +170,7 @@ def run(
     """Run `iterations` on unscaled `ranks`, with a checkpoint after each stride."""
     for stride in strides(iterations):
         ranks = checkpoint(advance(adjacency, ranks, resets, stride))
-    return ranks
+    return adjacency.hand_back(ranks)
 
 
 def rescaled(ranks: DataFrame, columns: Sequence[str] = (RANK,)) -> DataFrame:

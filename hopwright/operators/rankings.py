@@ -26,7 +26,7 @@ def top_ranked_per_tag(
     """`top_ranked` among the ids of each non-null value of `tags[tag]`."""
     columns = {name: name for name in ranks.columns if name != "id"}
     members = tags.select(tag, "id").dropna().distinct()
-    tagged = Lookup(ranks).attach(members, {"id": "id"}, **columns)
+    tagged = Lookup(ranks).attach(members, {"id": "id"}, costly=True, **columns)
     return top_per_group(tagged, [tag], best_first(RANK), k)
 
 

@@ -55,9 +55,10 @@ def _reach_by_hops(graph: Graph, max_hops: int, precision: int) -> Iterator[Data
     own = distinct_sketch("id", precision).alias("sketch")
     states = activated(graph.numbering.ids.groupBy("id").agg(own, F.count("*").alias("reach")))
     backwards = reverse_edges(graph.links.drop("copies"))
-    with adjacency_of(backwards, load=2**precision // 32) as adjacency:
+    load, n_vertices = max(2**precision // 32, 1), graph.numbering.n_vertices
+    with adjacency_of(backwards, load=load, n_vertices=n_vertices) as adjacency:
         for hops in range(max_hops + 1):
             if hops:
                 grown = adjacency.follow_active(states).groupBy(receiver).agg(*united)
                 states = checkpoint(grown.select("id", "sketch", reach, changed))
-            yield states.select("id", F.lit(hops).alias("hops"), "reach")
+            yield adjacency.hand_back(states).select("id", F.lit(hops).alias("hops"), "reach")

@@ -109,7 +109,7 @@ def relaxation(
 
     With `warm`, the states are an earlier result, and may be set aside before the first iteration.
     """
-    step, moving, resting = rule, states, None
+    step, moving, resting = rule, rule.adjacency.adopt(states), None
     iterations, stride = 0, 0 if warm else SHORT_STRIDE
     with ExitStack() as cache:
         while True:
@@ -122,7 +122,7 @@ def relaxation(
             states = moving if resting is None else _overlaid(resting, moving, rule.keys)
             finished = seen["n_active"] == 0 or iterations == max_iterations
             if stride or finished:
-                yield Progress(states, iterations, seen["n_active"])
+                yield Progress(rule.adjacency.hand_back(states), iterations, seen["n_active"])
             if finished:
                 return
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,10 @@ from hopwright.functions.text import (
     sentence,
 )
 from hopwright.graph import Graph
-from hopwright.operators.costs import at_zero_cost, plus_weight, settle_costs
+from hopwright.operators.costs import empty_walks, longer_walk, settle_costs
 from hopwright.operators.negative_cycles import usable_arcs
-from hopwright.operators.relaxation import KeepBest, relax
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint_edges
+from hopwright.plans.lineage import checkpoint, checkpoint_edges
 from hopwright.plans.skew import Lookup
 
 
@@ -29,20 +29,27 @@ def shortest_paths(graph: Graph, source: Any) -> DataFrame:
 
     A route has the least cost, then the fewest arcs, then the smallest sequence of ids.
     """
-    return _routes(graph, source).drop("last_weight")
+    return reduce(DataFrame.unionByName, _route_levels(graph, source)).drop("last_weight")
 
 
 def arc_loads(graph: Graph, source: Any) -> DataFrame:
-    """`src`, `dst`, `weight` and `n_routes` of each arc that a route from `source` uses."""
-    routes = _routes(graph, source).where(F.col("hops") > 0)
-    # Routes form a tree, so all routes that visit a vertex enter it by the same arc.
-    visits = (
-        routes.select(F.explode("path").alias("dst"))
-        .groupBy("dst")
-        .agg(F.count("*").alias("n_routes"))
-    )
-    last_arcs = routes.selectExpr("path[hops - 1] AS src", "id AS dst", "last_weight AS weight")
-    return last_arcs.join(visits, "dst").select("src", "dst", "weight", "n_routes")
+    """`src`, `dst`, `weight` and `n_routes` of each arc that a route from `source` uses.
+
+    Routes form a tree, so an arc carries one route for each vertex of the subtree below it. Those
+    sizes are summed level by level from the leaves.
+    """
+    loads: list[DataFrame] = []
+    for level in reversed(_route_levels(graph, source)):
+        arcs = level.selectExpr(
+            "get(path, hops - 1) AS src", "id AS dst", "last_weight AS weight", "1L AS n_routes"
+        )
+        if loads:
+            below = loads[-1].selectExpr("src AS dst", "n_routes")
+            totals = arcs.unionByName(below, allowMissingColumns=True).groupBy("dst")
+            summed = totals.agg(F.max("src"), F.max("weight"), F.sum("n_routes"))
+            arcs = checkpoint(summed.toDF("dst", "src", "weight", "n_routes"))
+        loads.append(arcs)
+    return reduce(DataFrame.unionByName, loads).where(F.isnotnull("src"))
 
 
 def cost_report(costs: DataFrame, labels: DataFrame, source: Any) -> DataFrame:
@@ -57,7 +64,7 @@ def route_report(routes: DataFrame, labels: DataFrame, source: Any) -> DataFrame
     """Add to the result of `shortest_paths` a `line` that spells out the route and its cost."""
     stops = routes.select("id", F.posexplode("path").alias("place", "stop"))
     spelled = (
-        Lookup(labels.select("id", "label"))
+        Lookup(labels.select("id", "label"), stored=True)
         .attach(stops, {"stop": "id"}, "left", label="label")
         .groupBy("id")
         .agg(collect_in_order("label", "place").alias("labels"))
@@ -68,31 +75,33 @@ def route_report(routes: DataFrame, labels: DataFrame, source: Any) -> DataFrame
     return routes.join(spelled, "id", "left").select(*routes.columns, line.alias("line"))
 
 
-def _routes(graph: Graph, source: Any) -> DataFrame:
-    """Settle the costs first, then grow paths over the arcs that lie on a cheapest path.
+def _route_levels(graph: Graph, source: Any) -> list[DataFrame]:
+    """The routes of 0, 1, 2, ... arcs, each with the `last_weight` that it ends with.
 
-    Those are about one per vertex, so paths are never sent along the bulk of the arcs.
+    Costs and hops are settled first. Paths then grow over the arcs that lie on a best path, which
+    are about one per vertex, and only the newest level moves.
     """
-    arcs = usable_arcs(graph.known_edges)
-    start = at_zero_cost(graph.id_table(source))
-    costs = Lookup(settle_costs(arcs, start, plus_weight("cost")))
+    arcs, start = usable_arcs(graph.known_edges), empty_walks(graph.id_table(source))
+    walks = settle_costs(arcs, start, {"walk": longer_walk()}).select("id", "walk.*")
+    best = Lookup(walks, stored=True, depth=F.max("hops"))
     tight_arcs = checkpoint_edges(
-        costs.attach_to_ends(arcs, "cost")
-        .where(F.col("src_cost") + F.col("weight") == F.col("dst_cost"))
-        .drop("src_cost")
-    )
-    seeds = start.selectExpr(
-        "id", "struct(0 AS hops, array(id) AS path, cost, NULL AS last_weight) AS route"
+        best.attach_to_ends(arcs, "cost", "hops")
+        .where("src_cost + weight = dst_cost AND src_hops + 1 = dst_hops")
+        .select("src", "dst", "weight", "dst_cost")
     )
     longer = F.struct(
-        (F.col("route.hops") + 1).alias("hops"),
-        F.array_append("route.path", F.col("edge.dst")).alias("path"),
+        F.array_append("path", F.col("edge.dst")).alias("path"),
         F.col("edge.dst_cost").alias("cost"),
+        (F.col("hops") + 1).alias("hops"),
         F.col("edge.weight").alias("last_weight"),
     )
+    levels = [start.selectExpr("id", "walk.*", "array(id) AS path", "NULL AS last_weight")]
     with adjacency_of(tight_arcs) as adjacency:
-        routes = relax(KeepBest(adjacency, {"route": longer}), seeds)
-    return routes.select("id", "route.cost", "route.hops", "route.path", "route.last_weight")
+        for _ in range(best.measures["depth"]):
+            offers = adjacency.follow(levels[-1]).groupBy(F.col("edge.dst").alias("id"))
+            routes = offers.agg(F.min(longer).alias("route")).select("id", "route.*")
+            levels.append(checkpoint(routes))
+    return list(map(adjacency.hand_back, levels))
 
 
 def _label_of(labels: DataFrame, vertex_id: Any) -> Column:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopwright.plans.lanes import MAX_LANES
 from hopwright.plans.lineage import checkpoint_edges
-from hopwright.plans.settings import held_settings, loop_settings, partitions_for
+from hopwright.plans.settings import loop_session, moved_to, partitions_for, session_with
 from hopwright.plans.skew import SHARD, HotKeys, KeyCounts
 
 # Below this many edges a list is walked faster than the extra shuffle that splitting it needs.
@@ -32,13 +33,30 @@ class Adjacency:
 
     Each `follow` method returns the state columns, `degree`, and `edge`: a struct of `dst` and the
     edge's attributes. It uses `states` once, so iterations chain into a plan of linear size.
+
+    The rows that they return belong to the loop's private session; see `hand_back`.
     """
 
-    def __init__(self, lists: DataFrame, layers: Sequence[str], hubs: HotKeys | None) -> None:
+    def __init__(
+        self, lists: DataFrame, layers: Sequence[str], hubs: HotKeys | None, caller: SparkSession
+    ) -> None:
         self.layers = list(layers)
         self.keys = [*layers, "id"]
         self._lists = lists.hint("merge")
         self._hubs = hubs
+        self._caller = caller
+
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """`rows` under the loop's settings."""
+        return moved_to(self._lists.sparkSession, rows)
+
+    def hand_back(self, rows: DataFrame) -> DataFrame:
+        """Checkpointed `rows` of the loop, in the session that the edges came from."""
+        return moved_to(self._caller, rows)
+
+    def has_edge(self, condition: Column) -> bool:
+        """Whether any `edge` meets the condition."""
+        return not self._lists.selectExpr(_EACH_EDGE).where(condition).isEmpty()
 
     def sources(self) -> DataFrame:
         """The keys of the vertices that have out-edges."""
@@ -61,6 +79,7 @@ class Adjacency:
         return self._join(states, "left").selectExpr("*", edges_then_self)
 
     def _join(self, states: DataFrame, how: str) -> DataFrame:
+        states = self.adopt(states)
         if self._hubs is None:
             return states.join(self._lists, self.keys, how)
         return self._hubs.replicate(states, self.keys).join(self._lists, [*self.keys, SHARD], how)
@@ -68,9 +87,9 @@ class Adjacency:
 
 @contextmanager
 def adjacency_of(
-    edges: DataFrame, layers: Sequence[str] = (), load: int = 1
+    edges: DataFrame, layers: Sequence[str] = (), load: int = 1, n_vertices: int = 0
 ) -> Iterator[Adjacency]:
-    """Cache the adjacency of `edges` and hold the loop settings inside a `with` block.
+    """Cache the adjacency of `edges` inside a `with` block.
 
     Whatever is needed after the block must be checkpointed inside it.
 
@@ -79,6 +98,7 @@ def adjacency_of(
             `copies` column makes a row count as that many edges in `degree`.
         layers: columns that tell independent graphs apart, so that one loop serves them all.
         load: about how many numbers an edge carries per iteration; partitions shrink to match.
+        n_vertices: how many vertices have a state whether or not an edge leads to them.
     """
     spark = edges.sparkSession
     keys = [*layers, "id"]
@@ -87,26 +107,36 @@ def adjacency_of(
     degree = F.sum("copies") if "copies" in edges.columns else F.count("*")
 
     counts = KeyCounts(edges, keys)
-    partitions = partitions_for(spark, counts.total * load)
-    fair_share = counts.total / partitions
-    hubs = counts.over(max(MIN_HUB_DEGREE / load, MAX_HUB_SHARE_OF_PARTITION * fair_share))
+    partitions = partitions_for(spark, max(counts.total, n_vertices) * load)
+    hubs = counts.over(hub_degree(spark, counts.total, load))
     list_keys = keys
     if hubs is not None:
+        # This table has the keys of `hubs`, whose size was measured.
         one_row_per_hub = checkpoint_edges(
             hubs.select(edges, keys).groupBy(*keys).agg(degree.alias("hub_degree"))
         )
         edges = hubs.scatter(edges, keys).join(F.broadcast(one_row_per_hub), keys, "left")
         degree, list_keys = F.coalesce(F.max("hub_degree"), degree), [*keys, SHARD]
 
-    with loop_settings(spark, partitions):
-        with held_settings(spark, _GROUP_BY_SORTING):
-            lists = (
-                edges.repartition(partitions, *list_keys)
-                .groupBy(*list_keys)
-                .agg(F.collect_list(edge).alias("edges"), degree.alias("degree"))
-                .persist()
-            )
-        try:
-            yield Adjacency(lists, layers, hubs)
-        finally:
-            lists.unpersist()
+    loop = loop_session(spark, partitions)
+    lists = (
+        moved_to(session_with(loop, _GROUP_BY_SORTING), edges)
+        .repartition(partitions, *list_keys)
+        .groupBy(*list_keys)
+        .agg(F.collect_list(edge).alias("edges"), degree.alias("degree"))
+        .persist()
+    )
+    try:
+        yield Adjacency(moved_to(loop, lists), layers, hubs, spark)
+    finally:
+        lists.unpersist()
+
+
+def hub_degree(spark: SparkSession, n_edges: float, load: int = 1) -> float:
+    """The number of out-edges above which a vertex's list is split.
+
+    A load beyond the width of a row adds rows for all vertices alike, and makes none of them a hub.
+    """
+    width = min(load, MAX_LANES)
+    fair_share = n_edges / partitions_for(spark, n_edges * width)
+    return max(MIN_HUB_DEGREE / width, MAX_HUB_SHARE_OF_PARTITION * fair_share)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 
-from hopwright.plans.settings import held_settings, shared_folder, shuffle_partitions
+from hopwright.plans.settings import moved_to, session_with, shared_folder, shuffle_partitions
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -25,25 +25,15 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFram
     return stored, observation.get
 
 
-def without_layout(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside this block, the checkpoint of a shuffled table records no partitioning.
-
-    Tables that a loop's cached edges derive from need that. Otherwise Spark recognizes the cache
-    only at its first use in a plan.
-    """
-    return held_settings(spark, {"spark.sql.adaptive.enabled": "true"})
-
-
 def checkpoint_edges(edges: DataFrame) -> DataFrame:
-    """Checkpoint edges that a loop is going to cache."""
-    with without_layout(edges.sparkSession):
-        return checkpoint(edges)
-
+    """Checkpoint a table that a loop's cached edges derive from.
 
-def cheap_to_reread(rows: DataFrame) -> DataFrame:
-    """`rows` as they are if producing them takes only a scan, and their checkpoint otherwise."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return checkpoint_edges(rows) if "Exchange " in plan else rows
+    Under adaptive execution the checkpoint records no partitioning. With one, Spark would
+    recognize the cache only at its first use in a plan.
+    """
+    spark = edges.sparkSession
+    adaptive = session_with(spark, {"spark.sql.adaptive.enabled": "true"})
+    return moved_to(spark, checkpoint(moved_to(adaptive, edges)))
 
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -64,7 +54,7 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def cached_by_key(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Checkpoint `rows`, and cache them inside a `with` block, ready for joins on `keys`."""
     partitions = shuffle_partitions(rows.sparkSession)
-    # Coalescing moves no row here, but the checkpoint forgets its layout; see `without_layout`.
+    # Coalescing moves no row here, but the checkpoint forgets its layout; see `checkpoint_edges`.
     stored = checkpoint(rows.coalesce(2 * partitions))
     cached = stored.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:

@@ -53,7 +53,8 @@ class Numbering:
     def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the numbers in `columns` by the ids that they stand for; nulls stay."""
         for column in columns:
-            joined = self._lookup.attach(rows, {column: _NUMBER}, "left", _new="id")
+            costly = column != columns[0]
+            joined = self._lookup.attach(rows, {column: _NUMBER}, "left", costly, _new="id")
             rows = joined.withColumn(column, F.col("_new")).select(*rows.columns)
         return rows
 

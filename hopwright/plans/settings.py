@@ -1,16 +1,16 @@
-"""Session settings that the library reads, and the ones it holds while a loop runs."""
+"""The session settings that the library reads, and the private sessions that its loops run in."""
 
 from __future__ import annotations
 
 import math
 import posixpath
 import re
-import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
+from functools import lru_cache
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MIN_ROWS_PER_PARTITION = 8_000
 MAX_ROWS_PER_PARTITION = 8_000_000
@@ -28,26 +28,33 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
+# Otherwise executors would load and compile all generated code anew for each private session.
+_SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
 
-@contextmanager
-def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a `with` block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the SQL settings of `spark`, overridden by `settings`.
+
+    No session is ever changed, so jobs can overlap with each other and with the caller's queries.
+    """
+    if all(spark.conf.get(key) == value for key, value in settings.items()):
+        return spark
+    wanted = {**spark.conf.getAll, **_SHARED_CLASSES, **settings}
+    return _private_session(spark, frozenset(wanted.items()))
+
+
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session with one fixed partitioning, in which iterations shuffle messages but not edges."""
+    return session_with(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
 
-def loop_settings(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Hold one fixed partitioning, so that an iteration shuffles messages but never edges."""
-    return held_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of another session."""
+    if rows.sparkSession is spark:
+        return rows
+    # A union belongs to the session of its first input, which the optimizer drops as empty.
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return spark.range(0).select(*nulls).where("false").union(rows)
 
 
 def partitions_for(spark: SparkSession, n_rows: float) -> int:
@@ -72,8 +79,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    A local session without one is given a temporary folder. On a cluster that folder would be
-    private to one machine, so a missing setting is an error there.
+    Without that setting it lies in the session's warehouse. On a cluster, a warehouse on a local
+    disk would be private to one machine, and is refused.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -81,7 +88,17 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or posixpath.normpath(urlparse(named).path or "/") not in in_use:
             context.setCheckpointDir(named)
     elif in_use is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        is_local_disk = urlparse(warehouse).scheme in ("", "file")
+        if is_local_disk and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hopwright-"))
+        context.setCheckpointDir(f"{warehouse}/_checkpoints")
     return context.getCheckpointDir()
+
+
+@lru_cache(maxsize=32)
+def _private_session(parent: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = parent.newSession()
+    for key, value in settings - set(session.conf.getAll.items()):
+        session.conf.set(key, value)
+    return session

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopwright.plans.lineage import cheap_to_reread, checkpoint_and_measure, without_layout
+from hopwright.plans.lineage import checkpoint_and_measure, checkpoint_edges
 from hopwright.plans.settings import broadcast_limit, shuffle_partitions
 
 SHARD = "_shard"
@@ -20,9 +20,15 @@ MIN_HOT_ROWS = 50_000
 
 PROBE_FRACTION = 0.01
 
+# Hot keys are broadcast. If they measure more than this, only the hottest of them are split.
+MAX_HOT_KEY_BYTES = 8 << 20
+
 # Shards are placed by hash, so they have to be small for partitions to come out even.
 _SHARDS_PER_LIMIT = 4
 
+# Coalescing also makes the stored keys forget their layout; see `checkpoint_edges`.
+_HOT_KEY_FILES = 64
+
 # Floating-point values stay out of a salt: a recomputed sum can differ in its last bits.
 _HASHED_TYPES = (T.IntegralType, T.StringType)
 
@@ -41,28 +47,30 @@ class KeyCounts:
         estimates = sampled.select(
             F.struct(*keys).alias("_hot_key"), (F.col("count") / PROBE_FRACTION).alias("rows")
         )
-        with without_layout(rows.sparkSession):
-            self.table, seen = checkpoint_and_measure(
-                estimates, total=F.sum("rows"), largest=F.max("rows")
-            )
+        self.table, seen = checkpoint_and_measure(
+            estimates, total=F.sum("rows"), largest=F.max("rows")
+        )
         self.total: float = seen["total"] or 0
         self.largest: float = seen["largest"] or 0
 
     def over(self, limit: float) -> HotKeys | None:
         """The keys with more than `limit` rows, if there are any."""
-        return HotKeys(self.table, limit) if self.largest > limit else None
+        size = F.sum(_bytes_of(F.col("_hot_key"), self.table.schema["_hot_key"].dataType))
+        while self.largest > limit:
+            shards = F.ceil(F.col("rows") / limit * _SHARDS_PER_LIMIT).alias("_shards")
+            hot = self.table.where(F.col("rows") > limit).select("_hot_key", shards)
+            stored, seen = checkpoint_and_measure(hot.coalesce(_HOT_KEY_FILES), size=size)
+            if seen["size"] <= MAX_HOT_KEY_BYTES:
+                return HotKeys(stored)
+            limit *= 2
+        return None
 
 
 class HotKeys:
-    """The keys with more than `limit` rows, each split into shards well below that size.
-
-    `limit` is a share of a partition, so the hot keys number at most a small multiple of the
-    partition count and are safe to broadcast.
-    """
+    """Keys with many rows, each split into `_shards`. Their stored table is known to be small."""
 
-    def __init__(self, counts: DataFrame, limit: float) -> None:
-        shards = F.ceil(F.col("rows") / limit * _SHARDS_PER_LIMIT).alias("_shards")
-        self._table = F.broadcast(counts.where(F.col("rows") > limit).select("_hot_key", shards))
+    def __init__(self, table: DataFrame) -> None:
+        self._table = F.broadcast(table)
 
     @staticmethod
     def probe(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -107,33 +115,42 @@ def salted_join(
 
 
 def skewed_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
-    """A `salted_join` that finds the hot keys of `rows` by itself."""
-    rows = cheap_to_reread(rows)
+    """A `salted_join` that finds the hot keys of `rows` by itself.
+
+    It reads `rows` twice. If they are `costly`, as after a shuffle, it stores them first.
+    """
+    rows = checkpoint_edges(rows) if costly else rows
     return salted_join(rows, table, keys, how, HotKeys.probe(rows, keys))
 
 
 class Lookup:
     """A table with one row per key, ready to be joined to rows of any skew.
 
-    The table is computed once and measured. A join broadcasts the columns it needs if they fit
-    the session's broadcast threshold, and is a salted shuffle join otherwise. Further aggregates
-    given as keywords are evaluated in the same pass and kept in `measures`.
+    The table is measured, and checkpointed unless it is `stored` already. A join broadcasts the
+    columns it needs if they fit the session's broadcast threshold, and is a `skewed_join`
+    otherwise. Further aggregates given as keywords are evaluated too and kept in `measures`.
     """
 
-    def __init__(self, table: DataFrame, **metrics: Column) -> None:
-        sizes = {
-            f"bytes_{field.name}": F.sum(_bytes_of(F.col(field.name), field.dataType))
-            for field in table.schema
-        }
-        self.table, self.measures = checkpoint_and_measure(
-            table, n_rows=F.count("*"), **sizes, **metrics
-        )
+    def __init__(self, table: DataFrame, stored: bool = False, **metrics: Column) -> None:
+        metrics["n_rows"] = F.count("*")
+        for field in table.schema:
+            metrics[f"bytes_{field.name}"] = F.sum(_bytes_of(F.col(field.name), field.dataType))
+        if stored:
+            measured = table.agg(*metrics.values()).first()
+            self.table, self.measures = table, dict(zip(metrics, measured))
+        else:
+            self.table, self.measures = checkpoint_and_measure(table, **metrics)
         self.n_rows: int = self.measures["n_rows"]
 
     def attach(
-        self, rows: DataFrame, on: Mapping[str, str], how: str = "inner", **columns: str
+        self,
+        rows: DataFrame,
+        on: Mapping[str, str],
+        how: str = "inner",
+        costly: bool = False,
+        **columns: str,
     ) -> DataFrame:
         """Join the table to `rows`.
 
@@ -141,14 +158,16 @@ class Lookup:
         and the table column that fills it: `attach(edges, {"dst": "id"}, dst_age="age")`.
         """
         side = self._renamed({**on, **columns})
-        if self._fits_broadcast(*on.values(), *columns.values()):
+        if self.fits_broadcast(*on.values(), *columns.values()):
             return rows.join(F.broadcast(side), list(on), how)
-        return skewed_join(rows, side.hint("merge"), list(on), how)
+        return skewed_join(rows, side.hint("merge"), list(on), how, costly)
 
-    def attach_to_ends(self, edges: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    def attach_to_ends(
+        self, edges: DataFrame, *columns: str, how: str = "inner", costly: bool = False
+    ) -> DataFrame:
         """Join a table keyed by `id` to both ends of `edges`, as `src_<name>` and `dst_<name>`."""
-        fits = self._fits_broadcast("id", *columns)
-        joined = edges = edges if fits else cheap_to_reread(edges)
+        fits = self.fits_broadcast("id", *columns)
+        joined = edges = checkpoint_edges(edges) if costly and not fits else edges
         for end in ("dst", "src"):
             side = self._renamed({end: "id", **{f"{end}_{column}": column for column in columns}})
             if fits:
@@ -159,7 +178,8 @@ class Lookup:
         added = [name for name in joined.columns if name not in edges.columns]
         return joined.select(*edges.columns, *added)
 
-    def _fits_broadcast(self, *columns: str) -> bool:
+    def fits_broadcast(self, *columns: str) -> bool:
+        """Whether these columns of the table are within the session's broadcast threshold."""
         size = sum(self.measures[f"bytes_{column}"] or 0 for column in columns)
         return size <= broadcast_limit(self.table.sparkSession)
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job's loops generate more classes than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Sessions then share the generated classes, instead of each compiling its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -38,7 +38,8 @@ def offending_lines(vertex_lines: DataFrame, edge_lines: DataFrame) -> DataFrame
     vertex_id, src, dst = F.col("id"), F.col("src"), F.col("dst")
     vertices = _tally(vertex_lines, id=field(1))
     ids = Lookup(parse_vertices(vertex_lines).select("id", F.lit(True).alias("known")).distinct())
-    edges = ids.attach_to_ends(_tally(edge_lines, src=field(1), dst=field(2)), "known", how="left")
+    tallied = _tally(edge_lines, src=field(1), dst=field(2))
+    edges = ids.attach_to_ends(tallied, "known", how="left", costly=True)
     return _findings(vertices, "vertices", empty_id=vertex_id == "").unionByName(
         _findings(
             edges,

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from hopwright import Graph
 from hopwright.operators import relaxation
 from hopwright.plans import adjacency, skew
-from hopwright.plans.settings import held_settings
 from hopwright.sources.tables import SCHEMAS, table_path
 
 Rows = Iterable[Sequence[Any]]
@@ -30,6 +29,22 @@ LARGE_SETTINGS = {
 }
 
 
+@contextmanager
+def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a `with` block and put the earlier values back after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Nothing fits a broadcast, a few rows make a key hot, and loops set rows aside early."""

@@ -6,20 +6,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hopwright.graph import both_ways
+from hopwright.graph import Graph, both_ways
 from hopwright.operators.degrees import end_degrees
+from hopwright.operators.maximum import propagate_maximum
 from hopwright.operators.pagerank import advance, pagerank, start_ranks
 from hopwright.operators.relaxation import KeepBest, activated, relaxation
-from hopwright.plans.adjacency import adjacency_of
+from hopwright.plans import skew
+from hopwright.plans.adjacency import adjacency_of, hub_degree
 from hopwright.plans.lanes import Lanes
-from hopwright.plans.lineage import cheap_to_reread, checkpoint
+from hopwright.plans.lineage import checkpoint
 from hopwright.plans.loops import repeat
 from hopwright.plans.numbering import Numbering
 from hopwright.plans.ordering import top_per_group, with_rows_before, with_standing
-from hopwright.plans.settings import broadcast_limit, held_settings, partitions_for, shared_folder
-from hopwright.plans.skew import Lookup, skewed_join
+from hopwright.plans.settings import broadcast_limit, partitions_for, shared_folder
+from hopwright.plans.skew import KeyCounts, Lookup, skewed_join
 from hopwright.sources.tables import read_table
-from tests.build import graph_of, random_edges, table
+from tests.build import graph_of, held_settings, random_edges, table
 from tests.compare import assert_rows, keyed
 
 
@@ -96,10 +98,12 @@ def test_a_scan_reads_only_the_columns_it_needs(spark, small_data, plan_of):
     assert plan.count("Exchange") == 1
 
 
-def test_only_rows_that_took_a_shuffle_are_stored_for_rereading(spark, small_data, plan_of):
-    scanned = read_table(spark, small_data, "arcs").where("weight > 0")
-    assert cheap_to_reread(scanned) is scanned
-    assert "Exchange" not in plan_of(cheap_to_reread(scanned.distinct()))
+def test_only_costly_rows_are_stored_for_rereading(spark, small_data, plan_of):
+    arcs, ids = read_table(spark, small_data, "arcs"), spark.range(5).toDF("src")
+    assert "FileScan" in plan_of(skewed_join(arcs, ids, ["src"]))
+    assert "FileScan" not in plan_of(skewed_join(arcs.distinct(), ids, ["src"], costly=True))
+    measured = Lookup(arcs, stored=True)
+    assert measured.table is arcs and measured.n_rows == arcs.count()
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
@@ -136,6 +140,37 @@ def test_partitions_grow_with_the_graph(spark):
     assert partitions_for(spark, 10**12) >= 10**5
 
 
+def test_many_vertices_with_few_edges_use_all_cores(spark):
+    vertices = spark.range(2_000_000).selectExpr("id", "int(id % 7) AS value")
+    edges = spark.range(100).selectExpr("id AS src", "id + 1000 AS dst")
+    values = propagate_maximum(Graph(vertices, edges, closed=True))
+    assert largest_partition_share(values) < 1.1 / spark.sparkContext.defaultParallelism
+
+
+def test_many_sources_make_no_ordinary_vertex_a_hub(spark):
+    assert hub_degree(spark, 10**10, load=30_000) == hub_degree(spark, 10**10, load=16) > 100_000
+    assert hub_degree(spark, 10**4, load=30_000) > 3_000
+
+
+def test_only_as_many_hot_keys_are_broadcast_as_fit(spark, large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEY_BYTES", 100)
+    rows = spark.range(1000).selectExpr("if(id < 500, -1, id % 50) AS id")
+    hot = KeyCounts(rows, ["id"]).over(5)
+    assert_rows(hot.select(rows, ["id"]).distinct(), [(-1,)])
+
+
+def test_overlapping_loops_never_change_the_session(spark):
+    before, edges = spark.conf.getAll, graph_of(spark, [(1, 2)]).edges
+    loops = [adjacency_of(edges), adjacency_of(edges, n_vertices=10**9)]
+    for loop in loops:
+        own = loop.__enter__().follow(spark.range(3)).sparkSession
+        assert own.conf.get("spark.sql.adaptive.enabled") == "false"
+        assert spark.conf.getAll == before
+    for loop in loops:
+        loop.__exit__(None, None, None)
+    assert spark.conf.getAll == before
+
+
 def test_a_loop_leaves_the_session_as_it_found_it(spark):
     before = spark.conf.getAll
     pagerank(graph_of(spark, [(1, 2)]), iterations=1)
@@ -166,8 +201,18 @@ def test_checkpoints_go_to_the_folder_that_the_session_names():
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    local_warehouse = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf=local_warehouse))
+
+
+def test_without_a_named_folder_checkpoints_go_to_a_shared_warehouse():
+    folders = [None]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append, master="yarn"
+    )
+    spark = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    assert shared_folder(spark) == "hdfs:///w/_checkpoints"
 
 
 def test_edges_from_files_are_cached_for_every_iteration(spark, small_data, large, plan_of):

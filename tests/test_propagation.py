@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopwright import Graph
-from hopwright.operators.maximum import graph_maximum, maximum_origins, propagate_maximum
+from hopwright.operators.maximum import (
+    graph_maximum,
+    maximum_origins,
+    maximum_with_default,
+    propagate_maximum,
+)
 from hopwright.operators.messages import aggregate_messages, propagate
 from hopwright.sources.tables import valued_graph
 from tests.build import graph_of, table
@@ -29,6 +34,14 @@ def test_a_maximum_at_a_sink_stays_there_and_is_still_reported(spark):
     assert graph_maximum(values).first()["max_value"] == 2**31 - 1
 
 
+@pytest.mark.parametrize(
+    "value, end, expected", [(5, 9, 5), (-3, 9, 1), (-3, 1, -3), (None, 9, 1), (None, 1, None)]
+)
+def test_the_default_counts_only_if_an_end_is_unlisted(spark, value, end, expected):
+    listed = Graph(table(spark, "nodes", [(1, value)]), table(spark, "arcs", [(1, end)]))
+    assert maximum_with_default(listed, 1).first()["max_value"] == expected
+
+
 def test_the_nearest_origin_wins_and_then_the_smallest(spark):
     graph = valued(spark, {1: 5, 2: 5, 3: 5, 4: 0, 5: 0}, [(1, 4), (4, 5), (3, 5), (2, 5), (1, 2)])
     origins = keyed(maximum_origins(graph))
@@ -77,3 +90,24 @@ def test_edges_may_have_an_id_of_their_own(spark):
         Graph.from_edges(edges), F.lit(""), lambda src, edge, dst: edge["id"], F.max, F.greatest, 1
     )
     assert keyed(last_edges) == {1: "", 2: "y", 3: "z"}
+
+
+def test_a_state_may_hold_a_cost_and_a_path(spark):
+    def extend(src, edge, dst):
+        cost = src["state"]["cost"] + edge["weight"]
+        path = F.array_append(src["state"]["path"], dst["id"])
+        is_better = dst["state"].isNull() | (cost < dst["state"]["cost"])
+        offer = F.struct(cost.alias("cost"), path.alias("path"))
+        return F.when(cost.isNotNull() & is_better, offer)
+
+    roads = [(1, 2, 4), (1, 3, 2), (2, 3, 5), (2, 4, 10), (3, 5, 3), (5, 4, 4), (4, 6, 11)]
+    start = F.expr("if(id = 1, struct(0L AS cost, array(id) AS path), NULL)")
+    routes = propagate(graph_of(spark, roads), start, extend, F.min, F.least)
+    assert keyed(routes.select("id", "state.*")) == {
+        1: (0, [1]),
+        2: (4, [1, 2]),
+        3: (2, [1, 3]),
+        4: (9, [1, 3, 5, 4]),
+        5: (5, [1, 3, 5]),
+        6: (20, [1, 3, 5, 4, 6]),
+    }

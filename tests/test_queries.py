@@ -124,7 +124,9 @@ def comparisons(request, spark, small_data, tmp_path_factory):
         for key, value in LARGE_SETTINGS.items() if is_odd else ():
             session.conf.set(key, value)
         noise = 1e-10 if query in DIFFERENCES else 0.0
-        assert_matches_sql(query(session, data_dir), SQL[query], data_dir, noise)
+        result = query(session, data_dir)
+        assert result.sparkSession is session
+        assert_matches_sql(result, SQL[query], data_dir, noise)
 
     items = request.session.items
     cases = [item.callspec.params for item in items if item.module is request.module]

@@ -70,6 +70,12 @@ def test_a_negative_cycle_fails_the_search(spark, search):
         search(graph)
 
 
+def test_no_cycle_is_searched_for_without_a_negative_weight(spark, monkeypatch):
+    monkeypatch.setattr(costs, "refuse_negative_cycles", lambda *_: pytest.fail("searched"))
+    chain = graph_of(spark, [(n, n + 1, 1) for n in range(25)])
+    assert keyed(costs.shortest_costs(chain, 0)) == {n: n for n in range(26)}
+
+
 def test_hop_distances_along_a_long_chain(spark, large):
     graph = graph_of(spark, [(n, n + 1, -1) for n in range(33)] + [(33, 0, None)], isolated=[50])
     distances = costs.hop_distances(graph, table(spark, "depots", [(0,), (404,)]))
