@@ -1,10 +1,14 @@
-"""The streaming jobs, each built up from a stored table in several micro-batches."""
+"""The streaming jobs, each built up from a stored table in several micro-batches.
+
+A job keeps its tables, its quarantine and its offsets in `output_dir`. Run again on that folder, it
+goes on where it stopped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopwright.sources.outputs import new_folder
+from hopwright.sources.outputs import output_folder
 from hopwright.sources.tables import (
     DEFAULT_VALUE,
     SOURCE,
@@ -15,58 +19,71 @@ from hopwright.sources.tables import (
 )
 from hopwright.streaming.backfill import backfill
 from hopwright.streaming.edges import EdgeFileIngest, LiveDegrees, LiveTriplets
-from hopwright.streaming.fixpoints import LiveMaximum, LiveRanks, LiveShortestCosts
+from hopwright.streaming.fixpoints import LiveMaximum, LiveShortestCosts
 from hopwright.streaming.link_events import DailyLinkActivity, LiveLinkState
+from hopwright.streaming.ranks import LiveRanks
 
 
-def stream_edge_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edge_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The edge table after the edge file's lines have landed as several text files."""
-    job = EdgeFileIngest(spark, new_folder(spark, "edge-ingest"))
+    job = EdgeFileIngest(spark, output_folder(spark, output_dir, "edge-ingest"))
     return backfill(job, read_table(spark, data_dir, "link_lines"), as_text=True)
 
 
-def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The degree table after all arcs have streamed in."""
-    job = LiveDegrees(spark, new_folder(spark, "live-degrees"))
+    job = LiveDegrees(spark, output_folder(spark, output_dir, "live-degrees"))
     return backfill(job, read_table(spark, data_dir, "arcs"))
 
 
-def stream_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_triplets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The streamed relations between persons, with the name and age of both."""
     persons = read_social_graph(spark, data_dir, attributes=True).vertices
-    job = LiveTriplets(persons, new_folder(spark, "live-triplets"))
+    job = LiveTriplets(persons, output_folder(spark, output_dir, "live-triplets"))
     return backfill(job, read_table(spark, data_dir, "relations"))
 
 
-def stream_link_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether each changed link is present after all events have streamed in."""
-    job = LiveLinkState(spark, new_folder(spark, "live-link-state"))
+    job = LiveLinkState(spark, output_folder(spark, output_dir, "live-link-state"))
     states = backfill(job, read_table(spark, data_dir, "link_events"))
     return states.select("src", "dst", "present", "last_event_id")
 
 
-def stream_daily_link_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_link_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The links that each article gained and lost per day, without repeated and late events."""
-    job = DailyLinkActivity(spark, new_folder(spark, "daily-link-activity"))
+    job = DailyLinkActivity(spark, output_folder(spark, output_dir, "daily-link-activity"))
     return backfill(job, read_table(spark, data_dir, "link_events"))
 
 
-def stream_shortest_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shortest_costs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The minimum costs from the source, kept current while the arcs stream in."""
-    job = LiveShortestCosts(spark, new_folder(spark, "live-costs"), SOURCE)
+    job = LiveShortestCosts(spark, output_folder(spark, output_dir, "live-costs"), SOURCE)
     return backfill(job, read_table(spark, data_dir, "arcs"))
 
 
-def stream_max_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_max_propagation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The propagated maximum, kept current while the arcs stream in."""
     listed = largest_values(read_table(spark, data_dir, "nodes"))
-    job = LiveMaximum(listed, new_folder(spark, "live-maximum"), DEFAULT_VALUE)
+    job = LiveMaximum(listed, output_folder(spark, output_dir, "live-maximum"), DEFAULT_VALUE)
     return backfill(job, read_table(spark, data_dir, "arcs"))
 
 
-def stream_rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rank_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The articles' PageRank, kept within 1% while link files stream in."""
     articles = read_link_graph(spark, data_dir).vertices
-    job = LiveRanks(articles, new_folder(spark, "live-ranks"), tolerance=0.01)
+    job = LiveRanks(articles, output_folder(spark, output_dir, "live-ranks"), tolerance=0.01)
     ranks = backfill(job, read_table(spark, data_dir, "link_lines"), as_text=True)
     return ranks.select("id", "pagerank")

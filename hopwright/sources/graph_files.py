@@ -37,11 +37,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Add the column `line` to a folder as text files that `read_lines` reads back unchanged."""
+    file_lines(lines).write.mode("append").text(path)
+
+
+def file_lines(lines: DataFrame) -> DataFrame:
+    """The column `line` as it must be written, one file per partition, to be read back as it is."""
     # A reader drops a byte order mark at the start of a file, so one that is data is doubled.
     line = F.col("line")
     starts_file = F.monotonically_increasing_id() % _SERIALS_PER_PARTITION == 0
     guard = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    lines.select(F.concat(guard, line)).write.mode("append").text(path)
+    return lines.select(F.concat(guard, line).alias("line"))
 
 
 def parse_vertices(lines: DataFrame) -> DataFrame:

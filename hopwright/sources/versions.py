@@ -6,6 +6,7 @@ way. Nothing complete is ever changed, so a writer that stops halfway harms no r
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,22 @@ class Versions:
         """The newest complete version, if there is one."""
         return max(self.numbers(), default=None)
 
-    def write(self, rows: DataFrame, number: int) -> None:
+    def has(self, number: int) -> bool:
+        """Whether a version is complete."""
+        return bool(self._complete(str(number)))
+
+    def count(self) -> int:
+        """How many versions there are, if they are numbered without gaps. It lists no folder."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self.has(n))
+
+    def write(self, rows: DataFrame, number: int, file_format: str = "parquet") -> None:
         """Store a version, unless it is complete already. A half-written one is replaced."""
-        if not self._complete(str(number)):
-            rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self.folder(number))
+        if not self.has(number):
+            writer = rows.write.option(_MARK_SUCCESS, "true")
+            writer.save(self.folder(number), file_format, "overwrite")
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next version and return the stored table."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.sources.graph_files import write_lines
+from hopwright.sources.graph_files import file_lines
+from hopwright.sources.versions import Versions
 from hopwright.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -17,21 +18,21 @@ def backfill(
     """Land `table` in the job's folder in several deliveries and return the job's final table.
 
     The job is started from its stored offsets for each delivery and stops after it, as under a
-    scheduler.
+    scheduler. A delivery lands once, as a numbered version. So a backfill that was stopped can be
+    called again with the same table and folder, and one that has ended changes nothing.
 
     Args:
-        job: a job whose folder is new.
+        job: a job whose folder is new, or was left by a backfill of the same table.
         table: a plain scan of Parquet files. Rows are dealt out by their place in their file.
         deliveries: the number of micro-batches.
         as_text: deliver the column `line` as text files instead of Parquet.
     """
-    landing = f"{job.folder}/landing"
-    reader = job.spark.readStream.format("text" if as_text else "parquet").schema(table.schema)
-    for delivery in range(deliveries):
+    file_format = "text" if as_text else "parquet"
+    landing = Versions(job.spark, f"{job.folder}/landing")
+    reader = job.spark.readStream.format(file_format).schema(table.schema)
+    # A half-written delivery is completed before the job starts and could see its files.
+    for delivery in range(min(landing.count(), deliveries - 1), deliveries):
         rows = table.where(F.col("_metadata.row_index") % deliveries == delivery)
-        if as_text:
-            write_lines(rows, landing)
-        else:
-            rows.write.mode("append").parquet(landing)
-        job.start(reader.load(landing)).awaitTermination()
+        landing.write(file_lines(rows) if as_text else rows, delivery, file_format)
+        job.start(reader.load(f"{job.folder}/landing/v*")).awaitTermination()
     return job.table()

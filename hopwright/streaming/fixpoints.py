@@ -1,60 +1,151 @@
 """Jobs that keep the result of an iterative algorithm current while edges are inserted.
 
-Each batch adds its edges to a stored edge table and continues from the previous batch's result,
-so the smaller a batch is, the less is left to do. It then publishes a complete new result.
+Edges are stored once, and of the vertex states only what a batch changes. A small batch is applied
+locally: its edges make their offers, and each step reads just the states and out-edges of the
+vertices that change. Stored edges are then neither shuffled nor converted again. All edges are
+grouped anew only for a batch that adds a good share of them, or whose effect reaches far.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
 from hopwright.operators.costs import at_zero_cost, cost_relaxation, plus_weight
 from hopwright.operators.maximum import keep_largest_value
 from hopwright.operators.negative_cycles import usable_arcs
-from hopwright.operators.pagerank import RANK, RESET_PROB, converge, rescaled
 from hopwright.operators.relaxation import KeepBest, outcome, relaxation
-from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.numbering import Numbering, count_copies
-from hopwright.sources.graph_files import malformed, parse_edges
+from hopwright.plans.adjacency import Adjacency, adjacency_of
+from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
+from hopwright.plans.settings import moved_to
+from hopwright.sources.runs import FewVertices, Runs, Snapshot, TooManyVertices
 from hopwright.streaming.base import StreamJob
 
+# Regrouping all edges for a batch of this share of them or more is linear work over a whole stream.
+LARGE_BATCH_SHARE = 0.1
+MAX_LOCAL_STEPS = 32
+
 
 class FixpointJob(StreamJob):
-    """Stores all edges so far, and one full result per batch."""
+    """Stores edges by source, and changes of state by vertex."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._edges = self._versions("edges")
+        self._edges = Runs(self._versions("edges"), "src", self.combine_edges)
+        self._states = Runs(self._versions("states"), "id", self.combine)
 
     @abstractmethod
     def edges_of(self, batch: DataFrame) -> DataFrame:
         """The edges that a batch inserts."""
 
     @abstractmethod
-    def refresh(self, previous: DataFrame | None, new: DataFrame, edges: DataFrame) -> DataFrame:
-        """The result over all `edges`, given the one from before the `new` ones among them."""
+    def combine_edges(self, edges: DataFrame) -> DataFrame:
+        """Reduce parallel edges to one row."""
+
+    @abstractmethod
+    def combine(self, changes: DataFrame) -> DataFrame:
+        """Reduce states and changes of state, in any order, to one row per `id`."""
+
+    @abstractmethod
+    def first_offers(self, new: DataFrame, edges: Snapshot, states: Snapshot) -> DataFrame:
+        """The changes that the `new` edges, which are among `edges`, propose at once."""
+
+    @abstractmethod
+    def react(self, offers: DataFrame, current: DataFrame) -> DataFrame:
+        """The changes that offers make to `current` states, with what each vertex `sends` on."""
+
+    @abstractmethod
+    def send(self, out_edges: DataFrame) -> DataFrame:
+        """The offers along all out-edges of some vertices, given what each of those `sends`."""
+
+    @abstractmethod
+    def settle(self, new: DataFrame, edges: DataFrame, states: DataFrame | None) -> DataFrame:
+        """The changes that lead from the `states` so far, if any, to the result for all `edges`."""
 
     def process(self, batch: DataFrame, number: int) -> None:
-        latest = self._output.latest()
-        if latest == number:
+        if self._states.versions.has(number):
             return
-        self._edges.write(self.edges_of(batch), number)
-        previous = None if latest is None else self._output.read([latest])
-        result = self.refresh(previous, self._edges.read([number]), self._edges.read_all())
-        self._output.write(result, number)
+        inserted = self.combine_edges(self.edges_of(moved_to(self.spark, batch)))
+        new, seen = checkpoint_and_measure(inserted, n_edges=F.count("*"))
+        self._edges.append(new, number)
+        edges, states = self._edges.read(), self._states.read() if number else None
+        changes = None
+        if states and seen["n_edges"] < LARGE_BATCH_SHARE * edges.rows.count():
+            with suppress(TooManyVertices):
+                changes = self._apply_locally(new, edges, states)
+        if changes is None:
+            changes = checkpoint(self.settle(new, edges.rows, states and self.combine(states.rows)))
+        self._states.append(changes, number)
 
     def table(self) -> DataFrame:
-        return self._output.read_latest()
+        return self.combine(self._states.read().rows)
+
+    def _apply_locally(self, new: DataFrame, edges: Snapshot, states: Snapshot) -> DataFrame | None:
+        """The changes that spread from the `new` edges, or None if they do not die out soon."""
+        offers, changes = self.first_offers(new, edges, states), states.rows.limit(0)
+        for _ in range(MAX_LOCAL_STEPS):
+            receivers = FewVertices(self.combine(offers))
+            current = self.combine(states.of(receivers).unionByName(changes))
+            accepted = checkpoint(self.react(receivers.rows, current))
+            changes = changes.unionByName(accepted.drop("sends"))
+            senders = FewVertices(accepted.select("id", "sends").dropna())
+            if not senders:
+                return checkpoint(self.combine(changes))
+            sent = F.broadcast(senders.rows.withColumnRenamed("id", "src"))
+            offers = self.send(edges.of(senders).join(sent, "src"))
+        return None
+
+
+class _KeepBestJob(FixpointJob):
+    """A job whose vertices each keep the `best` number that they are offered, in `column`."""
+
+    column: str
+    best: Callable[[str], Column]
 
+    @abstractmethod
+    def start_states(self, new: DataFrame, states: DataFrame | None) -> DataFrame:
+        """The `states`, with those of the vertices that have one before any offer reaches them."""
 
-class LiveShortestCosts(FixpointJob):
+    @abstractmethod
+    def relax(self, adjacency: Adjacency, states: DataFrame) -> DataFrame:
+        """Go on from a state table until no row is active."""
+
+    def combine(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy("id").agg(self.best(self.column).alias(self.column))
+
+    def first_offers(self, new: DataFrame, edges: Snapshot, states: Snapshot) -> DataFrame:
+        ends = FewVertices(Graph.from_edges(new).vertices)
+        known = self.start_states(new, self.combine(states.of(ends)))
+        sources = known.select(F.col("id").alias("src"), F.col(self.column).alias("sends"))
+        return known.unionByName(self.send(new.join(F.broadcast(sources), "src")))
+
+    def react(self, offers: DataFrame, current: DataFrame) -> DataFrame:
+        improved = self.combine(offers.unionByName(current)).subtract(current)
+        return improved.withColumn("sends", F.col(self.column))
+
+    def settle(self, new: DataFrame, edges: DataFrame, states: DataFrame | None) -> DataFrame:
+        # Only the vertices that a new edge leaves have offers yet to make.
+        sources = new.select(F.col("src").alias("id"), F.lit(True).alias("active")).distinct()
+        woken, size = checkpoint_and_measure(
+            self.start_states(new, states).join(sources, "id", "left").fillna({"active": False}),
+            n_vertices=F.count("*"),
+        )
+        with adjacency_of(edges, **size) as adjacency:
+            settled = self.relax(adjacency, woken).drop("active")
+        return settled if states is None else settled.subtract(states)
+
+
+class LiveShortestCosts(_KeepBestJob):
     """Keeps `id` and `cost` of every vertex that `source` reaches over weighted arcs."""
 
+    column, best = "cost", staticmethod(F.min)
+
     def __init__(self, spark: SparkSession, folder: str, source: Any) -> None:
         super().__init__(spark, folder)
         self._source = source
@@ -62,18 +153,27 @@ class LiveShortestCosts(FixpointJob):
     def edges_of(self, batch: DataFrame) -> DataFrame:
         return usable_arcs(batch.dropna(subset=["src", "dst"]))
 
-    def refresh(self, previous: DataFrame | None, new: DataFrame, edges: DataFrame) -> DataFrame:
-        if previous is None:
-            previous = at_zero_cost(Graph.from_edges(edges).id_table(self._source))
-        with adjacency_of(edges) as adjacency:
-            rule = KeepBest(adjacency, plus_weight("cost"))
-            run = cost_relaxation(rule, _wake_sources(previous, new), warm=True)
-            return outcome(run).states.drop("active")
+    def combine_edges(self, edges: DataFrame) -> DataFrame:
+        return edges.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
+
+    def send(self, out_edges: DataFrame) -> DataFrame:
+        return out_edges.selectExpr("dst AS id", "sends + weight AS cost")
 
+    def start_states(self, new: DataFrame, states: DataFrame | None) -> DataFrame:
+        if states is None:
+            return at_zero_cost(Graph.from_edges(new).id_table(self._source))
+        return states
 
-class LiveMaximum(FixpointJob):
+    def relax(self, adjacency: Adjacency, states: DataFrame) -> DataFrame:
+        rule = KeepBest(adjacency, plus_weight("cost"))
+        return outcome(cost_relaxation(rule, states, warm=True)).states
+
+
+class LiveMaximum(_KeepBestJob):
     """Keeps `id` and the largest `value` upstream. Ends not in `vertices` start at `default`."""
 
+    column, best = "value", staticmethod(F.max)
+
     def __init__(self, vertices: DataFrame, folder: str, default: Any) -> None:
         super().__init__(vertices.sparkSession, folder)
         self._vertices = vertices
@@ -82,50 +182,15 @@ class LiveMaximum(FixpointJob):
     def edges_of(self, batch: DataFrame) -> DataFrame:
         return batch.select("src", "dst").dropna()
 
-    def refresh(self, previous: DataFrame | None, new: DataFrame, edges: DataFrame) -> DataFrame:
-        known = self._vertices if previous is None else previous
-        vertices = Graph(known, new).with_default_vertices(value=self._default).vertices
-        states = _wake_sources(vertices.select("id", "value"), new)
-        with adjacency_of(edges) as adjacency:
-            run = relaxation(keep_largest_value(adjacency), states, warm=True)
-            return outcome(run).states.drop("active")
+    def combine_edges(self, edges: DataFrame) -> DataFrame:
+        return edges.distinct()
 
+    def send(self, out_edges: DataFrame) -> DataFrame:
+        return out_edges.selectExpr("dst AS id", "sends AS value")
 
-class LiveRanks(FixpointJob):
-    """Keeps `id` and `pagerank` within a relative `tolerance` while edge file lines arrive.
+    def start_states(self, new: DataFrame, states: DataFrame | None) -> DataFrame:
+        known = Graph(self._vertices if states is None else states, new)
+        return known.with_default_vertices(value=self._default).vertices.select("id", "value")
 
-    The stored table also has the `unscaled` ranks that the next batch starts from.
-    """
-
-    def __init__(
-        self, ids: DataFrame, folder: str, tolerance: float, reset_prob: float = RESET_PROB
-    ) -> None:
-        super().__init__(ids.sparkSession, folder)
-        self._numbering = Numbering(ids.select("id"))
-        self._tolerance = tolerance
-        self._reset_prob = reset_prob
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        self._rejects.write(malformed(batch), number)
-        super().process(batch, number)
-
-    def edges_of(self, batch: DataFrame) -> DataFrame:
-        return parse_edges(batch).select("src", "dst")
-
-    def refresh(self, previous: DataFrame | None, new: DataFrame, edges: DataFrame) -> DataFrame:
-        numbering = self._numbering
-        start = numbering.ids.withColumn(RANK, F.lit(1.0))
-        if previous is not None:
-            earlier = numbering.encode(previous.select("id", "unscaled"))
-            start = start.join(earlier, "id", "left").select(
-                "id", F.coalesce("unscaled", RANK).alias(RANK)
-            )
-        links = count_copies(numbering.encode_edges(edges))
-        ranks = converge(links, start, self._tolerance, self._reset_prob)
-        return numbering.restore(rescaled(ranks.withColumn("unscaled", F.col(RANK))))
-
-
-def _wake_sources(states: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """Mark as `active` the vertices that a new edge leaves; all others have made their offers."""
-    sources = new_edges.select(F.col("src").alias("id"), F.lit(True).alias("active")).distinct()
-    return states.join(sources, "id", "left").fillna({"active": False})
+    def relax(self, adjacency: Adjacency, states: DataFrame) -> DataFrame:
+        return outcome(relaxation(keep_largest_value(adjacency), states, warm=True)).states

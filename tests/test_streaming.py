@@ -5,13 +5,18 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hopwright.queries.streams import stream_rank_refresh
+from hopwright.plans.numbering import Numbering
+from hopwright.queries import loading_sql, streams, streams_sql
+from hopwright.sources.runs import FewVertices, Runs, live_runs
+from hopwright.sources.versions import Versions
 from hopwright.streaming.edges import EdgeFileIngest, LiveDegrees, LiveTriplets
 from hopwright.streaming.fixpoints import LiveMaximum, LiveShortestCosts
 from hopwright.streaming.link_events import DailyLinkActivity, LiveLinkState
+from hopwright.streaming.ranks import LiveRanks
 from tests import brute_force
-from tests.build import table
-from tests.compare import assert_rows, keyed
+from tests.build import data_folder, random_edges, table
+from tests.compare import assert_matches_sql, assert_rows, keyed
+from tests.odd_rows import ODD_TABLES
 
 
 def deliver(job, schema, rows, crash=False):
@@ -98,6 +103,95 @@ def test_the_maximum_follows_new_arcs(spark, large, tmp_path):
 
 def test_refreshed_ranks_are_within_a_percent(spark, small_data):
     expected = brute_force.limit_ranks(*brute_force.link_graph(small_data))
-    ranks = keyed(stream_rank_refresh(spark, small_data))
+    ranks = keyed(streams.stream_rank_refresh(spark, small_data))
     assert ranks == pytest.approx(expected, rel=0.01)
     assert sum(ranks.values()) == pytest.approx(len(ranks))
+
+
+@pytest.mark.parametrize(
+    "query, sql, stop_at",
+    [
+        (streams.stream_degrees, streams_sql.ARC_END_DEGREES, "table/v1"),
+        (streams.stream_edge_file_ingest, loading_sql.EDGE_TABLE, "landing/v1"),
+        (streams.stream_shortest_costs, streams_sql.REACHED_COSTS, "states/v1"),
+    ],
+    ids=["in a batch", "while landing", "between edges and states"],
+)
+def test_a_stopped_query_goes_on_in_its_folder(spark, tmp_path, monkeypatch, query, sql, stop_at):
+    data_dir, output = data_folder(tmp_path / "data", ODD_TABLES), tmp_path / "out"
+    write = Versions.write
+
+    def write_half_then_fail(versions, rows, number, *options):
+        write(versions, rows, number, *options)
+        if versions.folder(number).endswith(stop_at):
+            (output / stop_at / "_SUCCESS").unlink()
+            raise RuntimeError("stopped halfway")
+
+    def stored_files():
+        return {file: file.stat().st_mtime_ns for file in output.rglob("part-*")}
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped halfway"):
+        patch.setattr(Versions, "write", write_half_then_fail)
+        query(spark, data_dir, str(output))
+    assert_matches_sql(query(spark, data_dir, str(output)), sql, data_dir)
+    finished = stored_files()
+    assert_matches_sql(query(spark, data_dir, str(output)), sql, data_dir)
+    assert stored_files() == finished
+
+
+def forbid_regrouping(job, monkeypatch):
+    monkeypatch.setattr(job, "settle", lambda *_: pytest.fail("all edges were regrouped"))
+
+
+def test_small_batches_lower_costs_without_regrouping_the_old_arcs(spark, tmp_path, monkeypatch):
+    job, arcs = LiveShortestCosts(spark, str(tmp_path), 1), random_edges(1, 60, 300, range(5, 30))
+    job.process(table(spark, "arcs", arcs), 0)
+    forbid_regrouping(job, monkeypatch)
+    batches = [random_edges(2, 70, 10, range(3)), [], [(1, 99, 0), (99, 7, -1), (98, 1, 1)]]
+    for number, batch in enumerate(batches, 1):
+        job.process(table(spark, "arcs", batch), number)
+        arcs += batch
+        assert keyed(job.table()) == {v: r[0] for v, r in brute_force.routes(arcs, 1).items()}
+    assert spark.read.parquet(f"{tmp_path}/states/v2").isEmpty()
+
+
+def test_a_small_batch_spreads_values_and_adds_its_new_ends(spark, tmp_path, monkeypatch):
+    job = LiveMaximum(table(spark, "nodes", [(1, 9), (2, None), (3, -4)]), str(tmp_path), default=1)
+    job.process(table(spark, "arcs", [(2, 3), *((n, 10) for n in range(11, 99))]), 0)
+    forbid_regrouping(job, monkeypatch)
+    job.process(table(spark, "arcs", [(1, 4), (4, 2), (5, 6)]), 1)
+    assert keyed(job.table().where("id <= 10")) == {1: 9, 2: 9, 3: 9, 4: 9, 5: 1, 6: 1, 10: 1}
+
+
+def test_ranks_are_right_after_every_batch_and_a_crash(spark, tmp_path, monkeypatch):
+    ids, links, n_encoded = [f"a{n}" for n in range(60)], [], []
+    job = LiveRanks(table(spark, "id STRING", zip(ids)), str(tmp_path), 0.01, reset_prob=0.3)
+    encode = Numbering.encode_edges
+
+    def count_and_encode(numbering, edges):
+        n_encoded.append(edges.count())
+        return encode(numbering, edges)
+
+    monkeypatch.setattr(Numbering, "encode_edges", count_and_encode)
+    for number, size in enumerate([150, 150, 10]):
+        batch = [(ids[src], ids[dst]) for src, dst, _ in random_edges(number, 60, size)]
+        if size == 10:
+            forbid_regrouping(job, monkeypatch)
+        deliver(job, "link_lines", zip(map("\t".join, batch)), crash=number > 0)
+        links += batch
+        expected = brute_force.limit_ranks(ids, links, reset_prob=0.3)
+        assert keyed(job.table()) == pytest.approx(expected, rel=0.01)
+    assert n_encoded == [150, 150, 10]
+
+
+def test_compaction_bounds_the_folders_and_lookups_shuffle_nothing(spark, tmp_path, capsys):
+    assert max(len(live_runs(n_batches)) for n_batches in range(4**5)) == 15
+    runs = Runs(Versions(spark, str(tmp_path)), "id", lambda rows: rows.distinct())
+    for number in range(6):
+        runs.append(spark.range(number, number + 2), number)
+    assert (runs.versions.count(), live_runs(6)) == (6, [5, 4, 3])
+    found = runs.read().of(FewVertices(table(spark, "depots", [(1,), (5,)])))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(_bucket" in plan and "hashpartitioning" not in plan
+    assert_rows(found, [(1,), (5,), (5,)])
