@@ -19,8 +19,12 @@ class Evaluation:
     n_held_out: int
     score: float | None
     baseline: float | None = None
+    caveat: str | None = None
 
     def __str__(self) -> str:
+        return self._outcome() if self.caveat is None else f"{self._outcome()}; {self.caveat}"
+
+    def _outcome(self) -> str:
         if self.score is None:
             return f"Held-out {self.metric}: nothing to test on"
         beside = "" if self.baseline is None else f", baseline {self.baseline:.3f}"

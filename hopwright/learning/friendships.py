@@ -6,46 +6,98 @@ logistic regression that tells those from the other friends of friends.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.functions.scores import comparable
 from hopwright.graph import Graph
 from hopwright.learning.evaluation import Evaluation
 from hopwright.operators.degrees import tie_degrees
-from hopwright.operators.suggestions import best_candidates
+from hopwright.operators.suggestions import Ranking, contenders
 from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
 from hopwright.plans.ordering import top_per_group
 from hopwright.plans.skew import Lookup
 
-# The model reorders this many times `k` candidates, chosen by their number of common friends.
-SHORTLIST_FACTOR = 2
+UNKNOWN_AGE = -1
+LARGE_AGE_GAP = 20
+
+# Log-odds are counted in whole millionths, so that their sums and their ties are exact.
+POINTS = 1_000_000
 
 _ONE_PRACTICE_TIE_IN = 8
-_LARGE_AGE_GAP = 20
-_FEATURES = ("log_common", "cosine", "log_degrees", "age_gap", "age_unknown")
 
 
-def predict_friendships(graph: Graph, k: int = 10) -> DataFrame:
-    """`id`, `candidate`, `position` and `score` of each person's `k` likeliest new friends.
+@dataclass(frozen=True)
+class FriendshipModel(Ranking):
+    """The weights in the log-odds of a friendship. The defaults rank by plain cosine similarity."""
+
+    log_common: float = 1.0
+    log_degree: float = -0.5
+    age_gap: float = 0.0
+    age_unknown: float = 0.0
+    intercept: float = 0.0
+
+    def of_common(self, n_common: Column) -> Column:
+        return _points(self.log_common * F.log(n_common))
+
+    def of_degree(self, degree: Column) -> Column:
+        return _points(self.log_degree * F.log(degree))
+
+    def of_kinds(self, own: Column, other: Column) -> Column:
+        gap, is_unknown = _age_features(own, other)
+        return _points(self.age_gap * gap + self.age_unknown * is_unknown)
 
-    The graph's vertices have an `age`, which may be null, and its edges are friendships.
+
+def fit_friendships(graph: Graph, k: int = 10) -> FriendshipModel | None:
+    """Learn the weights, or return None if there is no example of either class.
+
+    The examples are all pairs with an ordinary friend in common, and for each person about `k` of
+    those who share only hubs with them.
     """
-    ties, ages = graph.ties, graph.numbering.vertices.select("id", "age")
     pair_hash = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
     set_aside = F.pmod(pair_hash, F.lit(_ONE_PRACTICE_TIE_IN)) == 0
-    practice = (
-        _shortlist(ties.where(~set_aside), ages, k)
-        .join(ties.where(set_aside).withColumn("label", F.lit(1.0)), ["src", "dst"], "left")
-        .fillna({"label": 0.0})
+    features = F.array(
+        F.log("n_common"),
+        F.log("src_degree") + F.log("dst_degree"),
+        *_age_features(F.col("src_kind"), F.col("dst_kind")),
+    )
+    examples, seen = checkpoint_and_measure(
+        _described_pairs(graph, graph.ties.where(~set_aside), k, Ranking())
+        .join(graph.ties.where(set_aside).withColumn("label", F.lit(1.0)), ["src", "dst"], "left")
+        .select(F.zeroifnull("label").alias("label"), features.alias("features")),
+        positive_share=F.avg("label"),
     )
-    score = comparable(_fit(practice)).alias("score")
-    scored = _shortlist(ties, ages, k).select("src", "dst", score)
-    best = top_per_group(scored, ["src"], [F.desc("score"), "dst"], k)
-    named = best.selectExpr("src AS id", "dst AS candidate", "position", "score")
-    return graph.numbering.decode(checkpoint(named), "id", "candidate")
+    if seen["positive_share"] in (None, 0.0, 1.0):
+        return None
+    examples = examples.withColumn("features", array_to_vector(F.col("features")))
+    fitted = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(examples)
+    log_common, *others = (round(float(w), 4) for w in (*fitted.coefficients, fitted.intercept))
+    # A ranking must never hold a common friend against a candidate.
+    return FriendshipModel(max(log_common, 0.0), *others)
+
+
+def predict_friendships(graph: Graph, model: FriendshipModel, k: int = 10) -> DataFrame:
+    """`id`, `candidate`, `position` and `score` of each person's `k` likeliest new friends.
+
+    These are the best of all friends of friends; ids decide only between equal scores. The graph's
+    vertices have an `age`, which may be null, and its edges are friendships.
+    """
+    points = (
+        model.of_common(F.col("n_common"))
+        + model.of_degree(F.col("src_degree"))
+        + model.of_degree(F.col("dst_degree"))
+        + model.of_kinds(F.col("src_kind"), F.col("dst_kind"))
+    )
+    pairs = _described_pairs(graph, graph.ties, k, model)
+    scored = pairs.select(F.col("src").alias("id"), F.col("dst").alias("candidate"), points)
+    order = [F.desc("points"), "candidate"]
+    best = top_per_group(scored.toDF("id", "candidate", "points"), ["id"], order, k)
+    score = 1 / (1 + F.exp(-model.intercept - F.col("points") / POINTS))
+    named = checkpoint(best.select("id", "candidate", "position", score.alias("score")))
+    return graph.numbering.decode(named, "id", "candidate")
 
 
 def learn_friendships(graph: Graph, hidden: Column, k: int = 10) -> Evaluation:
@@ -62,8 +114,10 @@ def learn_friendships(graph: Graph, hidden: Column, k: int = 10) -> Evaluation:
         .distinct(),
         n_hidden=F.count("*"),
     )
+    visible = graph.where_edges(~hidden)
+    model = fit_friendships(visible, k)
     predictions = checkpoint(
-        predict_friendships(graph.where_edges(~hidden), k)
+        predict_friendships(visible, model or FriendshipModel(), k)
         .withColumns(pair)
         .join(hidden_pairs, list(pair), "left")
         .fillna({"is_hidden_friend": False})
@@ -71,33 +125,26 @@ def learn_friendships(graph: Graph, hidden: Column, k: int = 10) -> Evaluation:
     n_found = predictions.where("is_hidden_friend").select(*pair).distinct().count()
     n_hidden = seen["n_hidden"]
     recall = n_found / n_hidden if n_hidden else None
-    return Evaluation(predictions.drop(*pair), "share of friendships found", n_hidden, recall)
-
-
-def _shortlist(ties: DataFrame, ages: DataFrame, k: int) -> DataFrame:
-    """`src`, `dst` and the features of each person's most promising candidates."""
-    candidates = checkpoint(best_candidates(ties, SHORTLIST_FACTOR * k))
-    pairs = Lookup(tie_degrees(ties).join(ages, "id")).attach_to_ends(candidates, "degree", "age")
-    degree_product = F.col("src_degree").cast("double") * F.col("dst_degree")
-    age_gap = F.abs(F.col("src_age") - F.col("dst_age"))
-    features = {
-        "log_common": F.log("n_common"),
-        "cosine": F.col("n_common") / F.sqrt(degree_product),
-        "log_degrees": F.log(degree_product),
-        "age_gap": F.least(F.zeroifnull(age_gap), F.lit(_LARGE_AGE_GAP)),
-        "age_unknown": age_gap.isNull().cast("int"),
-    }
-    return pairs.withColumns(features).select("src", "dst", *_FEATURES)
-
-
-def _fit(practice: DataFrame) -> Column:
-    """The learned probability as an expression; plain cosine if a class has no example."""
-    examples, seen = checkpoint_and_measure(
-        practice.select("label", *_FEATURES), positive_share=F.avg("label")
-    )
-    if seen["positive_share"] in (None, 0.0, 1.0):
-        return F.col("cosine")
-    assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(assembled)
-    terms = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    caveat = None if model else "nothing could be learned, so candidates are ranked by cosine"
+    metric = "share of friendships found"
+    return Evaluation(predictions.drop(*pair), metric, n_hidden, recall, caveat=caveat)
+
+
+def _described_pairs(graph: Graph, ties: DataFrame, k: int, ranking: Ranking) -> DataFrame:
+    """The `contenders` over `ties`, with the degree of both persons and their age as `kind`."""
+    age = F.coalesce("age", F.lit(UNKNOWN_AGE))
+    ages = graph.numbering.vertices.select("id", age.alias("kind"))
+    persons = Lookup(tie_degrees(ties).join(ages, "id"))
+    pairs = contenders(ties, persons.table, k, ranking)
+    return persons.attach_to_ends(pairs, "degree", "kind", costly=True)
+
+
+def _age_features(own: Column, other: Column) -> tuple[Column, Column]:
+    """The gap between two ages, and whether one of them is unknown."""
+    is_unknown = F.least(own, other) == UNKNOWN_AGE
+    gap = F.when(is_unknown, 0).otherwise(F.least(F.abs(own - other), F.lit(LARGE_AGE_GAP)))
+    return gap, is_unknown.cast("int")
+
+
+def _points(log_odds: Column) -> Column:
+    return F.floor(log_odds * POINTS + 0.5)

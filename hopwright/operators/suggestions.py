@@ -1,14 +1,16 @@
-"""The non-neighbours with whom a vertex shares the most neighbours, exactly and despite hubs.
+"""The best non-neighbours of each vertex by their shared neighbours, exactly and despite hubs.
 
 The neighbours of an ordinary vertex are few, and are paired up directly. The neighbours of a hub
-are not. A candidate that shares nothing but a set of hubs with a vertex can only make its list by
-being among the smallest ids that have those hubs, so just the heads of those id lists are offered.
-Every offered pair is then counted exactly.
+are not. Instead, vertices are put on shelves: one for every subset of their largest hubs, and one
+for their circle, which is all vertices with exactly the same hubs. A candidate that shares nothing
+but hubs with a vertex can only make its list from the head of a shelf, so just those heads are
+offered. Further hubs connect circles and not vertices, so fans that share any number of hubs cost
+no more than one of them. Every offered pair is then counted exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways
@@ -24,24 +26,68 @@ HUB_DEGREE = 256
 # A vertex is listed under every subset of this many of its hubs, the largest ones.
 MAX_LISTED_HUBS = 6
 
+# One row asks for at most this many places of a list.
+_PLACES_PER_ROW = 1024
+
+
+class Ranking:
+    """The merit of a candidate, as a sum of three whole numbers. Here only the first counts."""
+
+    def of_common(self, n_common: Column) -> Column:
+        """For the number of shared neighbours. It must not fall as that number grows."""
+        return n_common
+
+    def of_degree(self, degree: Column) -> Column:
+        """For the candidate's degree."""
+        return F.lit(0)
+
+    def of_kinds(self, own: Column, other: Column) -> Column:
+        """For the `kind` of the vertex and that of the candidate."""
+        return F.lit(0)
+
 
 def suggest_neighbours(graph: Graph, k: int = 10) -> DataFrame:
     """`id`, `position`, `candidate` and `n_common` for the best `k` candidates of each vertex.
 
     Edges count in both directions. Ties go to the smallest candidate id.
     """
-    best = best_candidates(graph.ties, k).selectExpr(
+    vertices = tie_degrees(graph.ties).withColumn("kind", F.lit(0))
+    pairs = contenders(graph.ties, vertices, k, Ranking())
+    best = top_per_group(pairs, ["src"], [F.desc("n_common"), "dst"], k).selectExpr(
         "src AS id", "position", "dst AS candidate", "n_common"
     )
     return graph.numbering.decode(checkpoint(best), "id", "candidate")
 
 
-def best_candidates(ties: DataFrame, k: int) -> DataFrame:
-    """`src`, `dst`, `n_common` and `position` over checkpointed, numbered two-way `ties`."""
-    degrees = Lookup(tie_degrees(ties), n_hubs=F.count_if(F.col("degree") > HUB_DEGREE))
-    has_hubs = degrees.measures["n_hubs"] > 0
-    scored = _score_with_hubs(ties, degrees, k) if has_hubs else _count(_pair_up(ties), ties)
-    return top_per_group(scored, ["src"], [F.desc("n_common"), "dst"], k)
+def contenders(ties: DataFrame, vertices: DataFrame, k: int, ranking: Ranking) -> DataFrame:
+    """`src`, `dst` and `n_common` of non-neighbours that share a neighbour.
+
+    A pair is left out only if `k` other candidates of `src` are sure to come before `dst`, by
+    higher merit or by equal merit and a smaller id.
+
+    Args:
+        ties: checkpointed two-way edges between vertex numbers.
+        vertices: `id`, `degree`, and a non-null `kind` that has few different values.
+    """
+    profiles = Lookup(vertices, n_hubs=F.count_if(F.col("degree") > HUB_DEGREE))
+    if not profiles.measures["n_hubs"]:
+        return _count(_pair_up(ties), ties)
+
+    sized = checkpoint(profiles.attach_to_ends(ties, "degree", "kind"))
+    from_hub = F.col("src_degree") > HUB_DEGREE
+    spokes = sized.where(from_hub).selectExpr(
+        "src AS hub", "src_degree", "dst AS id", "dst_degree AS degree", "dst_kind AS kind"
+    )
+    fans = Lookup(_fans(spokes), n_wide=F.count_if("is_wide"))
+    overlaps = _circle_overlaps(spokes, fans) if fans.measures["n_wide"] else None
+    offered = _shelf_heads(fans.table, overlaps, k, ranking).withColumn("shared", F.lit(0))
+    counted = checkpoint(_count(_pair_up(sized.where(~from_hub)).unionByName(offered), ties))
+
+    pairs, n_hubs = fans.attach_to_ends(counted, "hubs", "circle", how="left"), _listed_in_common()
+    if overlaps is not None:
+        pairs = skewed_join(pairs, overlaps, ["src_circle", "dst_circle"], "left", costly=True)
+        n_hubs = F.coalesce("n_hubs", n_hubs)
+    return pairs.select("src", "dst", (F.col("n_common") + n_hubs).alias("n_common"))
 
 
 def _pair_up(ties: DataFrame) -> DataFrame:
@@ -49,9 +95,9 @@ def _pair_up(ties: DataFrame) -> DataFrame:
     return (
         ties.repartition(shuffle_partitions(ties.sparkSession), "src")
         .groupBy("src")
-        .agg(F.collect_list("dst").alias("circle"))
-        .select(F.explode("circle").alias("src"), "circle")
-        .select("src", F.explode("circle").alias("dst"), F.lit(1).alias("shared"))
+        .agg(F.collect_list("dst").alias("around"))
+        .select(F.explode("around").alias("src"), "around")
+        .select("src", F.explode("around").alias("dst"), F.lit(1).alias("shared"))
     )
 
 
@@ -67,51 +113,139 @@ def _count(pairs: DataFrame, ties: DataFrame) -> DataFrame:
     )
 
 
-def _score_with_hubs(ties: DataFrame, degrees: Lookup, k: int) -> DataFrame:
-    sized = checkpoint(degrees.attach_to_ends(ties, "degree"))
-    from_hub = F.col("src_degree") > HUB_DEGREE
-    spokes = sized.where(from_hub).selectExpr(
-        "src AS hub", "src_degree AS hub_degree", "dst AS id", "dst_degree AS degree"
-    )
-    listed = Lookup(
-        top_per_group(spokes, ["id"], [F.desc("hub_degree"), "hub"], MAX_LISTED_HUBS)
-        .groupBy("id", "degree")
+def _fans(spokes: DataFrame) -> DataFrame:
+    """Per neighbour of a hub: its listed `hubs`, whether it `is_wide` (has more), and its `circle`.
+
+    A circle is named by the digest of its hubs, after a -1 that no subset of hubs has.
+    """
+    listed = (
+        top_per_group(spokes, ["id"], [F.desc("src_degree"), "hub"], MAX_LISTED_HUBS)
+        .groupBy("id", "degree", "kind")
         .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
     )
-    pairs = (
-        _pair_up(sized.where(~from_hub))
-        .unionByName(_list_heads(listed.table, k))
-        .unionByName(_through_unlisted_hubs(listed.attach(spokes, {"id": "id"}, hubs="hubs")))
-    )
-    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("src_hubs", "dst_hubs")))
-    return listed.attach_to_ends(checkpoint(_count(pairs, ties)), "hubs", how="left").select(
-        "src", "dst", (F.col("n_common") + shared_hubs).alias("n_common")
+    whole = spokes.groupBy("id").agg(
+        F.array_prepend(_set_digest("hub"), -1).alias("circle"),
+        (F.count("*") > MAX_LISTED_HUBS).alias("is_wide"),
     )
+    return listed.join(whole, "id")
 
 
-def _list_heads(listed: DataFrame, k: int) -> DataFrame:
-    """Offer each listed vertex the smallest ids under every subset of its hubs, with `shared` = 0.
+def _set_digest(column: str) -> Column:
+    """An aggregate: 128 bits that stand for the set of a column's values, which are distinct."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (0, 1)))
 
-    It needs `k` of them besides itself and its own neighbours.
-    """
-    subsets = listed.selectExpr(
-        "*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS mask"
-    ).selectExpr("id", "degree", "filter(hubs, (hub, bit) -> getbit(mask, bit) = 1) AS subset")
-    members = checkpoint(with_rows_before(subsets, ["id"], by=["subset"]))
-    lengths = Lookup(members.groupBy("subset").agg(F.max("n_before").alias("last")))
-    places = F.sequence(F.lit(0), F.least(F.col("degree") + k, F.col("last")))
-    requests = lengths.attach(members, {"subset": "subset"}, last="last").select(
-        F.col("id").alias("src"), "subset", F.explode(places).alias("n_before")
+
+def _useful_subsets(fans: DataFrame) -> Lookup:
+    """For each list of `hubs`, those `subsets` whose shelf no larger subset has too."""
+    every_subset = (
+        "explode(transform(sequence(1, shiftleft(1, size(hubs)) - 1),"
+        " mask -> filter(hubs, (hub, bit) -> getbit(mask, bit) = 1))) AS subset"
+    )
+    subsets = checkpoint(fans.select("hubs").distinct().selectExpr("hubs", every_subset))
+    largest = (
+        subsets.groupBy("subset")
+        .agg(_set_digest("hubs").alias("holders"))
+        .groupBy("holders")
+        .agg(F.max_by("subset", F.size("subset")).alias("subset"))
     )
-    entry = ["subset", "n_before"]
-    offered = skewed_join(requests, members.select(*entry, F.col("id").alias("dst")), entry)
-    return offered.select("src", "dst", F.lit(0).alias("shared"))
+    useful = skewed_join(subsets, largest.select("subset"), ["subset"], "semi")
+    return Lookup(useful.groupBy("hubs").agg(F.collect_list("subset").alias("subsets")))
 
 
-def _through_unlisted_hubs(spokes: DataFrame) -> DataFrame:
-    """One row with `shared` = 1 for each pair and common hub that either is not listed under."""
-    spokes = checkpoint(spokes.selectExpr("hub", "id", "array_contains(hubs, hub) AS is_listed"))
+def _listed_in_common() -> Column:
+    return F.zeroifnull(F.array_size(F.array_intersect("src_hubs", "dst_hubs")))
+
+
+def _circle_overlaps(spokes: DataFrame, fans: Lookup) -> DataFrame:
+    """`src_circle`, `dst_circle` and their `n_hubs` in common, if either does not list one of them.
+
+    The smallest member of each circle stands for it.
+    """
+    smallest = F.min(F.struct("id", "hubs")).alias("first")
+    firsts = Lookup(fans.table.groupBy("circle").agg(smallest).select("first.*", "circle"))
+    spokes = checkpoint(
+        firsts.attach(spokes.select("hub", "id"), {"id": "id"}, hubs="hubs").selectExpr(
+            "hub", "id", "array_contains(hubs, hub) AS is_listed"
+        )
+    )
     unlisted = spokes.where("NOT is_listed").selectExpr("hub", "id AS src")
     pairs = skewed_join(spokes.withColumnRenamed("id", "dst"), unlisted, ["hub"])
-    once_each = pairs.where("is_listed OR src < dst")
-    return both_ways(once_each.selectExpr("src", "dst", "1 AS shared"))
+    counts = (
+        both_ways(pairs.where("is_listed OR src < dst").select("src", "dst"))
+        .unionByName(unlisted.selectExpr("src", "src AS dst"))
+        .groupBy("src", "dst")
+        .count()
+    )
+    return checkpoint(
+        firsts.attach_to_ends(counts, "hubs", "circle", costly=True).select(
+            "src_circle", "dst_circle", (F.col("count") + _listed_in_common()).alias("n_hubs")
+        )
+    )
+
+
+def _shelf_heads(
+    fans: DataFrame, overlaps: DataFrame | None, k: int, ranking: Ranking
+) -> DataFrame:
+    """`src` and `dst`: for each fan, the best candidates that each of its shelves leads to.
+
+    A subset of hubs leads to its own shelf, and a circle to those of the circles that it overlaps.
+    A fan needs `k` candidates besides itself and its own neighbours.
+    """
+    shelves = "subsets" if overlaps is None else F.array_append("subsets", F.col("circle"))
+    listed = _useful_subsets(fans).attach(fans, {"hubs": "hubs"}, subsets="subsets")
+    shelved = listed.select(
+        "id",
+        "kind",
+        (F.col("degree") + k).alias("need"),
+        ranking.of_degree(F.col("degree")).alias("merit"),
+        F.explode(shelves).alias("shelf"),
+    )
+    members = checkpoint(with_rows_before(shelved, [F.desc("merit"), "id"], by=["shelf", "kind"]))
+    lists = _merged_lists(members, overlaps, ranking)
+
+    own = {"shelf": "shelf", "kind": "kind"}
+    lengths = Lookup(lists.groupBy(*own).agg(F.max("n_before").alias("last")))
+    askers = lengths.attach(members.selectExpr("id AS src", *own, "need"), own, last="last")
+    requests = _places(askers, F.least("need", "last"))
+    return skewed_join(requests, lists, [*own, "n_before"]).select("src", "dst")
+
+
+def _merged_lists(members: DataFrame, overlaps: DataFrame | None, ranking: Ranking) -> DataFrame:
+    """Per `shelf` and `kind` of fan: as many candidates `dst` as it needs, in order of merit.
+
+    The members of one kind on one shelf are a stack, which is in the same order for everybody.
+    A stack whose head comes after `n` other heads can fill `n` places fewer, and most fill none.
+    """
+    head = F.min_by(F.struct("merit", "id"), "n_before").alias("head")
+    stacks = checkpoint(
+        members.groupBy("shelf", "kind").agg(
+            F.max("need").alias("need"), F.max("n_before").alias("last"), head
+        )
+    )
+    subsets = stacks.where("shelf[0] >= 0").select("shelf").distinct()
+    leads = subsets.selectExpr("shelf AS own_shelf", "shelf", "size(shelf) AS n_hubs")
+    if overlaps is not None:
+        leads = leads.union(overlaps)
+    askers = stacks.selectExpr("shelf AS own_shelf", "kind AS own_kind", "need")
+    asked = skewed_join(leads, askers, ["own_shelf"], costly=True)
+    bonus = ranking.of_common(F.col("n_hubs")) + ranking.of_kinds(F.col("own_kind"), F.col("kind"))
+    options = skewed_join(asked, stacks.drop("need"), ["shelf"]).withColumn("bonus", bonus)
+
+    own = ["own_shelf", "own_kind"]
+    by_head = [(F.col("bonus") + F.col("head.merit")).desc(), F.col("head.id")]
+    in_reach = with_rows_before(options, by_head, own).where("n_before <= need")
+    taken = _places(in_reach, F.least(F.col("need") - F.col("n_before"), "last"))
+    entries = skewed_join(taken, members.drop("need"), ["shelf", "kind", "n_before"]).selectExpr(
+        *own, "id AS dst", "bonus + merit AS merit"
+    )
+    ordered = with_rows_before(entries, [F.desc("merit"), "dst"], own)
+    return checkpoint(ordered.drop("merit").withColumnsRenamed(dict(zip(own, ("shelf", "kind")))))
+
+
+def _places(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every `n_before` from 0 to `last`. Long ranges are spread over tasks."""
+    firsts = F.explode(F.sequence(F.lit(0), F.col("_last"), F.lit(_PLACES_PER_ROW)))
+    blocks = rows.withColumn("_last", last).withColumn("_first", firsts)
+    spread = checkpoint(blocks.repartition(shuffle_partitions(rows.sparkSession)))
+    places = F.sequence("_first", F.least("_last", F.col("_first") + _PLACES_PER_ROW - 1))
+    return spread.withColumn("n_before", F.explode(places)).drop("_first", "_last")

@@ -27,6 +27,12 @@ def targets_of(edges):
     return targets
 
 
+def neighbours_of(edges):
+    """Each vertex's neighbours, ignoring direction, repeats and self-loops."""
+    simple = [edge[:2] for edge in edges if edge[0] != edge[1]]
+    return targets_of([*simple, *(edge[::-1] for edge in simple)])
+
+
 def distances(targets, source):
     """The fewest edges from `source` to each vertex that it reaches, in order of distance."""
     found, queue = {source: 0}, [source]
@@ -119,8 +125,7 @@ def betweenness(ids, edges):
 
 def suggestions(edges, k):
     """`(id, position, candidate, n_common)` of each vertex's best `k` non-neighbours."""
-    simple = [edge[:2] for edge in edges if edge[0] != edge[1]]
-    friends = targets_of([*simple, *(edge[::-1] for edge in simple)])
+    friends = neighbours_of(edges)
     for vertex, own in friends.items():
         shared = Counter(other for friend in own for other in friends[friend] - own - {vertex})
         best = sorted(shared, key=lambda other: (-shared[other], other))[:k]
@@ -129,8 +134,7 @@ def suggestions(edges, k):
 
 def core_numbers(ids, edges):
     """Core numbers by removing a vertex of least degree until none is left."""
-    simple = [edge[:2] for edge in edges if edge[0] != edge[1]]
-    neighbours = targets_of([*simple, *(edge[::-1] for edge in simple)])
+    neighbours = neighbours_of(edges)
     left, cores, core = set(ids), {}, 0
     while left:
         degree, vertex = min((len(neighbours[v] & left), v) for v in left)

@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from hopwright import Graph
 from hopwright.operators import suggestions
 from hopwright.operators.communities import core_numbers
 from hopwright.operators.components import connected_components, strong_components
+from hopwright.plans.lineage import checkpoint
 from hopwright.queries import connectivity
 from tests import brute_force
 from tests.build import graph_of, random_edges
@@ -64,9 +66,21 @@ def test_suggestions_are_exact_around_hubs(spark, large, monkeypatch, max_listed
     assert_rows(found, brute_force.suggestions(edges, k=5))
 
 
-def test_the_friends_of_a_hub_are_not_paired_with_each_other(spark):
-    n_fans = 50_000
-    found = suggestions.suggest_neighbours(graph_of(spark, [(-1, n) for n in range(n_fans)]), k=2)
-    assert found.count() == 2 * n_fans
-    assert_rows(found.where("id = 1"), [(1, 1, 0, 1), (1, 2, 2, 1)])
-    assert_rows(found.where("id = 999"), [(999, 1, 0, 1), (999, 2, 1, 1)])
+@pytest.mark.parametrize("n_hubs", [1, 7, 12])
+def test_the_friends_of_hubs_are_not_paired_with_each_other(spark, monkeypatch, n_hubs):
+    n_fans, sizes, join = 50_000, [], suggestions.skewed_join
+
+    def measured_join(*arguments, **options):
+        joined = checkpoint(join(*arguments, **options))
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(suggestions, "skewed_join", measured_join)
+    spokes = spark.range(n_hubs * n_fans).selectExpr(
+        f"-1 - id % {n_hubs} AS src", f"id DIV {n_hubs} AS dst"
+    )
+    found = suggestions.suggest_neighbours(Graph.from_edges(spokes), k=2)
+    assert found.where("id >= 0").count() == 2 * n_fans
+    assert_rows(found.where("id = 1"), [(1, 1, 0, n_hubs), (1, 2, 2, n_hubs)])
+    assert_rows(found.where("id = 999"), [(999, 1, 0, n_hubs), (999, 2, 1, n_hubs)])
+    assert max(sizes) <= 2 * (n_hubs + 3) * n_fans

@@ -1,16 +1,21 @@
 """The learned models beat their baselines on held-out rows, and never look at those rows."""
 
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hopwright import Graph
 from hopwright.learning.embeddings import embed_vertices
+from hopwright.learning.friendships import FriendshipModel, learn_friendships, predict_friendships
+from hopwright.operators import suggestions
 from hopwright.queries import models
 from hopwright.sources.tables import SCHEMAS, read_link_graph
 from hopwright.sources.tables_sql import SOCIAL_GRAPH
-from tests.build import data_folder, text_of
+from tests import brute_force
+from tests.build import data_folder, random_edges, table, text_of
 from tests.compare import assert_rows, keyed, run_sql
 
 
@@ -88,6 +93,52 @@ def test_hidden_relations_change_no_candidate(spark, small_data, tmp_path):
     assert_rows(altered.drop("is_hidden_friend"), original.drop("is_hidden_friend").collect())
 
 
+def best_by_brute_force(ages, edges, model, k):
+    """Score every friend of a friend, and keep each person's best."""
+    friends = brute_force.neighbours_of(edges)
+
+    def score(person, other):
+        age, other_age = ages[person], ages[other]
+        is_known = None not in (age, other_age)
+        terms = [
+            model.log_common * math.log(len(friends[person] & friends[other])),
+            *(model.log_degree * math.log(len(friends[one])) for one in (person, other)),
+            model.age_gap * min(abs(age - other_age), 20) if is_known else model.age_unknown,
+        ]
+        return 1 / (1 + math.exp(-model.intercept - sum(round(1e6 * term) for term in terms) / 1e6))
+
+    for person, own in friends.items():
+        others = set().union(*(friends[friend] for friend in own)) - own - {person}
+        best = sorted(others, key=lambda other: (-score(person, other), other))[:k]
+        yield from ((person, other, n, score(person, other)) for n, other in enumerate(best, 1))
+
+
+def test_all_friends_of_friends_compete_however_ids_are_spelled(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "HUB_DEGREE", 12)
+    monkeypatch.setattr(suggestions, "MAX_LISTED_HUBS", 2)
+    rng, model = random.Random(5), FriendshipModel(0.8, -0.3, -0.1, -0.5, -1.0)
+    ages = {person: rng.choice([None, 20, 21, 30, 60]) for person in range(120)}
+    edges = [edge[:2] for edge in random_edges(5, 120, 60)]
+    edges += [(hub, n) for hub in (3, 40, 77, 119) for n in range(120) if rng.random() < 0.5]
+    scores = []
+    for spell in (lambda n: f"p{n:03}", lambda n: f"q{n * 37 % 120}"):
+        persons = {spell(person): age for person, age in ages.items()}
+        pairs = [tuple(map(spell, edge)) for edge in edges]
+        vertices = table(spark, "id STRING, age INT", persons.items())
+        graph = Graph(vertices, table(spark, "relations", pairs))
+        found = predict_friendships(graph, model, k=3).checkpoint()
+        assert_rows(found, best_by_brute_force(persons, pairs, model, k=3))
+        by_place = keyed(found.drop("candidate"), "id", "position")
+        scores.append([by_place.get((spell(n), place)) for n in ages for place in (1, 2, 3)])
+    assert scores[0] == scores[1]
+
+
+def test_the_summary_says_when_nothing_could_be_learned(spark):
+    persons = table(spark, "id STRING, age INT", zip("ab"))
+    result = learn_friendships(Graph(persons, table(spark, "relations", ["ab"])), F.lit(False))
+    assert "ranked by cosine" in str(result)
+
+
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, medium_data):
     graph = read_link_graph(spark, medium_data).where_edges(F.col("src") != F.col("dst"))
     held_out = F.pmod(F.hash(F.least("src", "dst"), F.greatest("src", "dst")), F.lit(10)) == 0
