@@ -34,6 +34,7 @@ _OPTIONS = {
     "vertex_path": ("--vertices", {"required": True, "help": "text file of id<TAB>name lines"}),
     "edge_path": ("--edges", {"required": True, "help": "text file of src<TAB>dst lines"}),
     "source": ("--source", {"type": int, "default": SOURCE, "help": "vertex that paths start at"}),
+    "time_budget_ms": ("--time-budget-ms", {"type": int, "help": "time that a ranking may take"}),
 }
 
 
@@ -47,12 +48,21 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+def run_query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str,
+    time_budget_ms: int | None = None,
+) -> DataFrame:
     """Run a ready-made query and store what it returns as the table `result`."""
     query = named_queries()[name]
-    writes_files = "output_dir" in inspect.signature(query).parameters
-    rows = query(spark, data_dir, output_dir) if writes_files else query(spark, data_dir)
-    return write_table(rows, f"{output_dir}/result")
+    accepted = inspect.signature(query).parameters
+    if time_budget_ms is not None and "time_budget_ms" not in accepted:
+        raise ValueError(f"{name} takes no time budget")
+    offered = {"output_dir": output_dir, "time_budget_ms": time_budget_ms}
+    options = {key: value for key, value in offered.items() if key in accepted}
+    return write_table(query(spark, data_dir, **options), f"{output_dir}/result")
 
 
 COMMANDS = {

@@ -16,13 +16,13 @@ from hopwright.operators.pagerank import (
     RANK,
     RESET_PROB,
     advance,
+    link_adjacency,
     numbered_ranks,
     rescaled,
     run,
     start_ranks,
 )
-from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint_and_measure
+from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
 from hopwright.plans.ordering import top_per_group
 
 # The standard sweep: the probabilities, the iterations per budget, the number of budgets, and the
@@ -72,7 +72,7 @@ def sweep(
     ranks = start_ranks(graph.numbering.ids, columns)
     trace, settled = [], {}
 
-    with adjacency_of(graph.links, load=len(columns)) as adjacency:
+    with link_adjacency(graph, load=len(columns)) as adjacency:
         began = time.monotonic()
         for budget in range(max_budgets):
             running = {name: p for name, p in columns.items() if name not in settled}
@@ -101,6 +101,42 @@ def sweep(
     return graph.spark.createDataFrame(log, LOG_SCHEMA)
 
 
+def timed_sweep(
+    graph: Graph,
+    reset_probs: Sequence[float] = RESET_PROBS,
+    step: int = BUDGET_STEP,
+    max_budgets: int = MAX_BUDGETS,
+    epsilon: float = EPSILON,
+) -> DataFrame:
+    """The rows of `sweep`, with an `elapsed_ms` that tells what one ranking at that setting costs.
+
+    Each probability runs alone, and its clock runs only while it iterates: not while the graph is
+    loaded, nor while distances are measured. So this takes longer than `sweep`.
+    """
+    n_vertices, log = graph.numbering.n_vertices, []
+    start = start_ranks(graph.numbering.ids, [RANK])
+    baseline = start.withColumn(RANK, F.lit(0.0))
+    with link_adjacency(graph) as adjacency:
+        # This fills the cache of edges, which the first probability would otherwise pay for.
+        checkpoint(advance(adjacency, start, {RANK: 1.0}, step))
+        for p in sorted(map(float, set(reset_probs)), reverse=True):
+            ranks, seconds = start, 0.0
+            for budget in range(max_budgets):
+                began, before = time.monotonic(), RANK if budget else "0D"
+                ranks = checkpoint(advance(adjacency, ranks, {RANK: p}, step, before=before))
+                seconds += time.monotonic() - began
+                moments = ranks.agg(_moments(RANK, "before")).first()[0]
+                delta = _rescaled_distance(moments, n_vertices)
+                row = (p, budget, step * (budget + 1), math.ceil(1000 * seconds), delta)
+                if delta < epsilon:
+                    settled = rescaled(ranks)
+                    log.append((*row, l2_distance(settled, baseline).first()[0], True))
+                    baseline = settled
+                    break
+                log.append((*row, 0.0, False))
+    return graph.spark.createDataFrame(log, LOG_SCHEMA)
+
+
 def sweep_and_rank(
     graph: Graph, reset_prob: float = RESET_PROB, iterations: int = ITERATIONS
 ) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +150,7 @@ def sweep_and_rank(
 
     log = sweep(graph, on_ranks=remember)
     if done < iterations:
-        with adjacency_of(graph.links) as adjacency:
+        with link_adjacency(graph) as adjacency:
             ranks = run(adjacency, ranks, {RANK: reset_prob}, iterations - done)
     return log, graph.numbering.restore(rescaled(ranks))
 
@@ -124,18 +160,17 @@ def choose_settings(log: DataFrame, time_budget_ms: int | None = None) -> DataFr
 
     A lower probability lets the links count for more, but takes longer to converge. `shift` is
     the share of the whole movement of the ranks that a probability achieves, and `effort` its
-    share of the extra run time. The recommendation is the knee of that curve: the converged
-    probability within the time budget whose shift exceeds its effort the most. If there is none,
-    it is the one whose ranks were closest to converging.
+    share of the extra time that was measured. The recommendation is the knee of that curve: the
+    converged probability whose shift exceeds its effort the most.
 
-    `estimated_ms` prices a probability's iterations at the sweep's mean time per iteration, so a
-    slow moment on the cluster cannot move the knee. The log is small, and so are these windows.
+    Only settings that were reached within the time budget qualify, and each probability is shown
+    at the last of those, or else at its first. If none of them has converged, the one closest to
+    it is recommended; if none is `in_time`, the fastest. The log is small, and so are the windows.
     """
     in_sweep_order, overall = Window.orderBy(F.desc("reset_prob")), Window.partitionBy()
-    budget = F.col("max_iter")
-    ms_per_iteration = F.max("elapsed_ms").over(overall) / F.max(budget).over(overall)
+    elapsed, in_time = F.col("elapsed_ms"), F.col("in_time")
     has_baseline = F.count_if("converged").over(in_sweep_order) > 1
-    in_time = F.lit(True) if time_budget_ms is None else F.col("estimated_ms") <= time_budget_ms
+    log = log.withColumn("in_time", F.coalesce(elapsed <= F.lit(time_budget_ms), F.lit(True)))
 
     def part_of_range(value: Column) -> Column:
         value = F.when(F.col("converged"), value)
@@ -143,16 +178,16 @@ def choose_settings(log: DataFrame, time_budget_ms: int | None = None) -> DataFr
         return F.when(F.col("converged"), F.zeroifnull(F.try_divide(value - least, most - least)))
 
     merit = F.when(in_time, F.col("shift") - F.col("effort"))
-    unsettled = F.when(merit.isNull(), F.col("delta_iter"))
-    preference = Window.orderBy(merit.desc_nulls_last(), unsettled, "reset_prob")
+    shortfall = F.when(in_time, F.when(merit.isNull(), F.col("delta_iter"))).otherwise(elapsed)
+    preference = Window.orderBy(merit.desc_nulls_last(), ~in_time, shortfall, "reset_prob")
+    furthest = [F.when(in_time, F.col("iter")).desc_nulls_last(), "iter"]
     return (
-        top_per_group(log, ["reset_prob"], [F.desc("iter")], 1)
-        .withColumn("estimated_ms", F.ceil(budget * ms_per_iteration))
+        top_per_group(log, ["reset_prob"], furthest, 1)
         .withColumn("moved", F.when(has_baseline, F.col("delta_reset")).otherwise(0.0))
         .withColumn("moved", F.sum("moved").over(in_sweep_order))
-        .withColumns({"shift": part_of_range(F.col("moved")), "effort": part_of_range(budget)})
+        .withColumns({"shift": part_of_range(F.col("moved")), "effort": part_of_range(elapsed)})
         .withColumn("recommended", F.row_number().over(preference) == 1)
-        .drop("iter", "elapsed_ms", "position", "moved")
+        .drop("iter", "position", "moved")
         .orderBy(F.desc("reset_prob"))
     )
 

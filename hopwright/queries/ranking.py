@@ -122,9 +122,18 @@ def pagerank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.sweep(read_link_graph(spark, data_dir)).drop("elapsed_ms")
 
 
-def sweep_parameter_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured time of one ranking at each reset probability and number of iterations."""
+    log = sweep.timed_sweep(read_link_graph(spark, data_dir))
+    return log.select("reset_prob", "max_iter", "elapsed_ms", "delta_iter")
+
+
+def sweep_parameter_choice(
+    spark: SparkSession, data_dir: str, time_budget_ms: int | None = None
+) -> DataFrame:
     """Each reset probability's iterations, time and effect, with one row marked as recommended."""
-    return sweep.choose_settings(sweep.sweep(read_link_graph(spark, data_dir)))
+    log = sweep.timed_sweep(read_link_graph(spark, data_dir))
+    return sweep.choose_settings(log, time_budget_ms)
 
 
 def sweep_top_stability(spark: SparkSession, data_dir: str) -> DataFrame:

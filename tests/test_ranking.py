@@ -1,11 +1,14 @@
 """PageRank, its sweep, and its personalized forms."""
 
+import itertools
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from hopwright.operators.pagerank import pagerank, pagerank_to_tolerance
 from hopwright.operators.personalized import all_sources_pagerank, personalized_pagerank
-from hopwright.operators.sweep import LOG_SCHEMA, choose_settings, l2_distance, sweep
+from hopwright.operators.sweep import LOG_SCHEMA, choose_settings, l2_distance, sweep, timed_sweep
 from hopwright.queries import ranking
 from tests import brute_force
 from tests.build import graph_of, random_edges, table
@@ -56,6 +59,20 @@ def test_the_recommended_settings_are_the_knee_of_effect_against_time(spark):
     assert_rows(recommended(log), [(0.1, 20)])
     assert_rows(recommended(log, time_budget_ms=350), [(0.3, 15)])
     assert_rows(recommended(log.where(~F.col("converged"))), [(0.01, 75)])
+    assert_rows(recommended(log, time_budget_ms=150), [(0.7, 5)])
+    slower = log.withColumn("elapsed_ms", F.expr("if(reset_prob = 0.1, 90000, elapsed_ms)"))
+    assert_rows(recommended(slower), [(0.05, 50)])
+
+
+def test_a_timed_sweep_has_the_rows_of_the_shared_one_and_a_clock_per_probability(spark):
+    graph, settings = graph_of(spark, ACQUAINTANCES, isolated="g"), ([0.5, 0.01, 0.7], 5, 3)
+    expected = sweep(graph, *settings).drop("elapsed_ms").collect()
+    with pytest.MonkeyPatch.context() as patch:
+        clock = SimpleNamespace(monotonic=itertools.count().__next__)
+        patch.setattr("hopwright.operators.sweep.time", clock)
+        timed = timed_sweep(graph, *settings)
+    assert_rows(timed.drop("elapsed_ms"), expected, noise=1e-10)
+    assert timed.where("elapsed_ms != 1000 * (iter + 1)").isEmpty()
 
 
 def test_the_tolerance_holds_on_the_sample_graph(spark, small_data):
