@@ -32,3 +32,8 @@ def bracketed(text: Column) -> Column:
 def plain_decimal(number: Column) -> Column:
     """A number without exponent, grouping or trailing zeros, to at most 28 fraction digits."""
     return F.call_function("format_number", number, F.lit(PLAIN_DECIMAL))
+
+
+def comma_separated(values: Column) -> Column:
+    """An array of ids or numbers as `1,2,3`."""
+    return F.array_join(values.cast("array<string>"), ",")

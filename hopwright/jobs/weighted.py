@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopwright.functions.text import comma_separated
 from hopwright.graph import Graph
 from hopwright.operators.costs import shortest_costs
 from hopwright.operators.maximum import graph_maximum, propagate_maximum
@@ -55,7 +56,7 @@ def shortest_path_report(
     graph = _routable_graph(spark, data_dir, output_dir)
     labels = read_table(spark, data_dir, "node_labels")
     routes = route_report(shortest_paths(graph, source), labels, source).withColumn(
-        "path", F.array_join(F.col("path").cast("array<string>"), ",")
+        "path", comma_separated(F.col("path"))
     )
     table = write_table(graph.per_vertex(routes), f"{output_dir}/routes")
     write_report(table, f"{output_dir}/report", order="id")

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopwright.functions.text import comma_separated
+from hopwright.graph import Graph
 from hopwright.operators import maximum, messages
-from hopwright.sources.tables import read_weighted_graph
+from hopwright.sources.tables import DEFAULT_VALUE, read_table, read_weighted_graph
 
 
 def graph_max_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vertex value, as a number and as a sentence."""
-    return maximum.graph_maximum(read_weighted_graph(spark, data_dir).vertices)
+    listed = Graph(read_table(spark, data_dir, "nodes"), read_table(spark, data_dir, "arcs"))
+    return maximum.maximum_with_default(listed, DEFAULT_VALUE)
 
 
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,35 @@ def custom_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compound_state_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller-defined rules on a compound state: each vertex learns its best route from a depot."""
+
+    def send_if_better(src: Column, edge: Column, dst: Column) -> Column:
+        route = src["state"]
+        longer = F.struct(
+            (route["cost"] + edge["weight"]).alias("cost"),
+            (route["hops"] + 1).alias("hops"),
+            F.array_append(route["path"], dst["id"]).alias("path"),
+        )
+        # A route can better a vertex that it has passed before only by way of a negative cycle.
+        failure = F.raise_error(F.format_string("Negative cycle through vertex %s", dst["id"]))
+        offer = F.when(F.array_contains(route["path"], dst["id"]), failure).otherwise(longer)
+        return F.when(route.isNotNull() & (dst["state"].isNull() | (longer < dst["state"])), offer)
+
+    graph = read_weighted_graph(spark, data_dir)
+    depots = read_table(spark, data_dir, "depots").distinct()
+    starts = depots.selectExpr("id", "struct(0L AS cost, 0 AS hops, array(id) AS path) AS start")
+    vertices = graph.vertices.select("id").join(starts, "id", "full")
+    routes = messages.propagate(
+        Graph(vertices, graph.edges.dropna(subset="weight"), closed=True),
+        start=F.col("start"),
+        send=send_if_better,
+        merge=F.min,
+        update=F.least,
+    )
+    return routes.select("id", "state.cost", comma_separated(F.col("state.path")).alias("path"))
+
+
 def max_value_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The propagated maximum, with the vertex that it came from and how far it travelled."""
     return maximum.maximum_origins(read_weighted_graph(spark, data_dir))

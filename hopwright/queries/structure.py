@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopwright.jobs.property_graph import store_graph
 from hopwright.operators import audit, degrees, neighbours
+from hopwright.operators.motifs import Edge, find_motifs
 from hopwright.sources.outputs import output_folder, write_table
 from hopwright.sources.tables import (
     FOLLOW,
@@ -99,3 +100,15 @@ def neighbour_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def relation_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each kind of relation is returned."""
     return neighbours.reciprocity(read_table(spark, data_dir, "relations"))
+
+
+def motif_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller-defined pattern: older persons whom a friend follows and to whom one has no edge."""
+    matches = find_motifs(
+        read_social_graph(spark, data_dir, attributes=True),
+        required=[Edge("a", "b", is_relationship(FRIEND)), Edge("b", "c", is_relationship(FOLLOW))],
+        forbidden=[Edge("a", "c")],
+        condition="c.age > a.age",
+    )
+    ids = (f"{name}.id AS {name}" for name in "abc")
+    return matches.selectExpr(*ids, "a.age AS a_age", "c.age AS c_age")
