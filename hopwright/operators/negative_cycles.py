@@ -38,11 +38,16 @@ def unbounded_vertices(graph: Graph) -> DataFrame:
     arcs = usable_arcs(graph.known_edges)
     starts = arcs.where(F.col("weight") < 0).select(F.col("src").alias("id"))
     with adjacency_of(arcs) as adjacency:
-        *_, (walks, _) = _search(adjacency, starts)
-    flagged = walks.select("id", (~F.col("walk.bounded")).alias("unbounded"))
+        flagged = unbounded_among(adjacency, starts).withColumn("unbounded", F.lit(True))
     return graph.per_vertex(flagged).fillna({"unbounded": False})
 
 
+def unbounded_among(adjacency: Adjacency, starts: DataFrame) -> DataFrame:
+    """The `id` of every vertex that a negative cycle among the `starts` reaches."""
+    *_, (walks, _) = _search(adjacency, starts)
+    return adjacency.hand_back(walks).where("NOT walk.bounded").select("id")
+
+
 def refuse_negative_cycles(adjacency: Adjacency, reached: DataFrame) -> None:
     """Raise `NegativeCycleError` if there is a negative cycle among the `reached` vertices."""
     for _, witness in _search(adjacency, reached):

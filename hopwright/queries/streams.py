@@ -18,6 +18,7 @@ from hopwright.sources.tables import (
     read_table,
 )
 from hopwright.streaming.backfill import backfill
+from hopwright.streaming.changing_costs import LiveChangingCosts
 from hopwright.streaming.edges import EdgeFileIngest, LiveDegrees, LiveTriplets
 from hopwright.streaming.fixpoints import LiveMaximum, LiveShortestCosts
 from hopwright.streaming.link_events import DailyLinkActivity, LiveLinkState
@@ -70,6 +71,15 @@ def stream_shortest_costs(
     return backfill(job, read_table(spark, data_dir, "arcs"))
 
 
+def stream_costs_with_removals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The minimum costs from the source, kept current while arcs come, go and change weight."""
+    folder = output_folder(spark, output_dir, "live-changing-costs")
+    job = LiveChangingCosts(read_table(spark, data_dir, "arcs"), folder, SOURCE)
+    return backfill(job, read_table(spark, data_dir, "arc_events"))
+
+
 def stream_max_propagation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -58,9 +58,10 @@ class Runs:
         bucketed = rows.withColumn(_BUCKET, _bucket_of(self._key))
         self.versions.write(bucketed.orderBy(*order), number)
 
-    def read(self) -> Snapshot:
-        """The table as it is now."""
-        return Snapshot(self.versions.read(live_runs(self.versions.count())), self._key)
+    def read(self, n_batches: int | None = None) -> Snapshot:
+        """The table as it is now, or as it was after its first `n_batches`."""
+        runs = live_runs(self.versions.count() if n_batches is None else n_batches)
+        return Snapshot(self.versions.read(runs), self._key)
 
 
 class Snapshot:

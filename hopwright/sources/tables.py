@@ -14,6 +14,10 @@ SCHEMAS = {
     "node_labels": "id BIGINT, label STRING",
     "depots": "id BIGINT",
     "trip_stops": "trip_id BIGINT, seq INT, node_id BIGINT",
+    "arc_events": (
+        "event_id BIGINT, event_ts TIMESTAMP_NTZ, received_ts TIMESTAMP_NTZ,"
+        " op STRING, src BIGINT, dst BIGINT, weight INT"
+    ),
     "article_lines": "line STRING",
     "link_lines": "line STRING",
     "link_events": (

@@ -27,14 +27,15 @@ from hopwright.plans.settings import moved_to
 from hopwright.sources.runs import FewVertices, Runs, Snapshot, TooManyVertices
 from hopwright.streaming.base import StreamJob
 
-# Regrouping all edges for a batch of this share of them or more is linear work over a whole stream.
-LARGE_BATCH_SHARE = 0.1
 MAX_LOCAL_STEPS = 32
 
 
 class FixpointJob(StreamJob):
     """Stores edges by source, and changes of state by vertex."""
 
+    # Regrouping all edges for each batch of this share of them is linear work over a whole stream.
+    large_batch_share = 0.1
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._edges = Runs(self._versions("edges"), "src", self.combine_edges)
@@ -76,7 +77,7 @@ class FixpointJob(StreamJob):
         self._edges.append(new, number)
         edges, states = self._edges.read(), self._states.read() if number else None
         changes = None
-        if states and seen["n_edges"] < LARGE_BATCH_SHARE * edges.rows.count():
+        if states and seen["n_edges"] < self.large_batch_share * edges.rows.count():
             with suppress(TooManyVertices):
                 changes = self._apply_locally(new, edges, states)
         if changes is None:
@@ -98,7 +99,7 @@ class FixpointJob(StreamJob):
             if not senders:
                 return checkpoint(self.combine(changes))
             sent = F.broadcast(senders.rows.withColumnRenamed("id", "src"))
-            offers = self.send(edges.of(senders).join(sent, "src"))
+            offers = self.send(self.combine_edges(edges.of(senders)).join(sent, "src"))
         return None
 
 

@@ -9,13 +9,14 @@ from hopwright.plans.numbering import Numbering
 from hopwright.queries import loading_sql, streams, streams_sql
 from hopwright.sources.runs import FewVertices, Runs, live_runs
 from hopwright.sources.versions import Versions
+from hopwright.streaming.changing_costs import LiveChangingCosts
 from hopwright.streaming.edges import EdgeFileIngest, LiveDegrees, LiveTriplets
 from hopwright.streaming.fixpoints import LiveMaximum, LiveShortestCosts
 from hopwright.streaming.link_events import DailyLinkActivity, LiveLinkState
 from hopwright.streaming.ranks import LiveRanks
 from tests import brute_force
 from tests.build import data_folder, random_edges, table
-from tests.compare import assert_matches_sql, assert_rows, keyed
+from tests.compare import assert_matches_sql, assert_rows, keyed, run_sql
 from tests.odd_rows import ODD_TABLES
 
 
@@ -195,3 +196,46 @@ def test_compaction_bounds_the_folders_and_lookups_shuffle_nothing(spark, tmp_pa
     plan = capsys.readouterr().out
     assert "In(_bucket" in plan and "hashpartitioning" not in plan
     assert_rows(found, [(1,), (5,), (5,)])
+
+
+def costs_after(arcs, events):
+    """The costs from vertex 1 once all valid events are applied in order; None if unbounded."""
+    usable = sorted((arc for arc in arcs if arc[2] is not None), reverse=True)
+    weights = {(src, dst): weight for src, dst, weight in usable}
+    valid = [e for e in events if e[3] in ("add", "remove") and None not in (e[1], e[4], e[5])]
+    for *_, op, src, dst, weight in sorted(valid, key=lambda event: (event[1], event[0])):
+        weights[src, dst] = weight if op == "add" else None
+    present = [(*pair, weight) for pair, weight in weights.items() if weight is not None]
+    reached = brute_force.distances(brute_force.targets_of(present), 1)
+    sunk = brute_force.unbounded([arc for arc in present if arc[0] in reached])
+    routes = brute_force.routes([arc for arc in present if arc[1] not in sunk], 1)
+    return {vertex: route[0] for vertex, route in routes.items()} | dict.fromkeys(sunk)
+
+
+def test_small_batches_raise_sink_and_restore_costs(spark, tmp_path, monkeypatch):
+    arcs = [(1, 2, 1), (1, 2, 3), (2, 3, 0), (3, 2, 0), (3, 4, 1), (1, 4, 9), (4, 5, 1)]
+    job, events = LiveChangingCosts(table(spark, "arcs", arcs), str(tmp_path), source=1), []
+    job.large_batch_share = 1
+    batches = [
+        [(5, "add", 1, 6, 2)],
+        [(5, "remove", 1, 2, None), (1, "remove", 1, 6, None)],
+        [(6, "add", 6, 3, -1), (6, "add", 1, 4, 20), (9, "touch", 4, 5, 7)],
+        [(7, "add", 3, 2, -1)],
+        [(8, "add", 6, 3, None)],
+    ]
+    for number, batch in enumerate(batches):
+        rows = [(number, datetime(2025, 3, day), None, *change) for day, *change in batch]
+        events += rows
+        with monkeypatch.context() as patch:
+            patch.setattr("hopwright.streaming.fixpoints.MAX_LOCAL_STEPS", 5)
+            if number not in (0, 3):
+                forbid_regrouping(job, patch)
+            job.process(table(spark, "arc_events", rows), number)
+        assert keyed(job.table()) == costs_after(arcs, events)
+
+
+def test_costs_under_the_sample_feed_of_changes(spark, small_data):
+    columns = "event_id, event_ts, received_ts, op, src, dst, weight"
+    _, events = run_sql(f"SELECT {columns} FROM arc_events", small_data)
+    expected = costs_after(run_sql("FROM arcs", small_data)[1], events)
+    assert keyed(streams.stream_costs_with_removals(spark, small_data)) == expected
