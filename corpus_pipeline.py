@@ -6,6 +6,8 @@ return the documents that go on, with the columns that they came with.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hopwright.llm.packing import place_pieces
 from hopwright.llm.quality import drop_low_quality
 from hopwright.llm.queries import checked_pieces
 from hopwright.llm.tables import read_table
+from hopwright.session import start_session
 from hopwright.sources.outputs import output_folder
 from hopwright.sources.versions import Versions
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             results.write(stage(spark, docs, sf_dir), number)
         docs = results.read([number])
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how many sequences it has filled."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    pieces = run(start_session("corpus pipeline"), options.data, options.output)
+    pieces.selectExpr("count_if(offset = 0) AS n_sequences", "sum(length) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
