@@ -61,7 +61,8 @@ def likeliest_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     promise = (100 + similarity.percent) * F.col("rest") - similarity.percent * F.col("size")
     best = F.max(F.struct(promise.alias("promise"), "node", "size", "rest", "component"))
     leaders = _as_smaller(entries, similarity).groupBy("shingle").agg(best.alias("other"))
-    return _pairs(skewed_join(entries, leaders, ["shingle"]).where(_may_match(similarity)))
+    met = skewed_join(entries, stored(leaders, "shingle-leaders"), ["shingle"])
+    return _pairs(met.where(_may_match(similarity)))
 
 
 def remaining_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -73,7 +74,7 @@ def remaining_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     best_case = F.struct("component", F.min("size").alias("size"), F.max("rest").alias("rest"))
     components = smaller.groupBy("shingle", "component").agg(best_case.alias("other"))
     open_cases = (
-        skewed_join(entries, components.drop("component"), ["shingle"])
+        skewed_join(entries, stored(components.drop("component"), "best-cases"), ["shingle"])
         .where(_may_match(similarity))
         .select(*entries.columns, F.col("other.component").alias("target"))
     )
