@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,7 @@ _ROUND_ENDS = (1, 4, 16)
 _ROUND_RATES = (0.03, 0.02, 0.01)
 
 _AVERAGED_TOGETHER = 512
+_BANDS_PER_DOUBLING = 8
 _TALLY_SLICE_BYTES = 1 << 22
 
 _PARTIAL_SCORES = """
@@ -71,8 +72,8 @@ def train_language_model(
 
     Args:
         width: the size of the embeddings and of the state.
-        own_symbols: how many words the network tells apart.
-        broadcast_words: the most counts that are broadcast; it has no effect on the scores.
+        own_symbols: how many of the broadcast words the network tells apart.
+        broadcast_words: the most counts that are broadcast; all others are joined.
     """
     if not 0 <= own_symbols <= min(broadcast_words, (1 << 16) - FIRST_WORD):
         raise ValueError(f"{own_symbols} words cannot have a symbol of their own")
@@ -125,9 +126,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _vocabulary(counts: DataFrame, n_texts: int, own_symbols: int, size: int) -> Vocabulary:
     by_shape = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(size)
-    head = stored(commonest, "common-words").toArrow().to_pandas()
-    head = head.sort_values(["count", "word"], ascending=[False, True])
+    head = _commonest(counts, size).sort_values(["count", "word"], ascending=[False, True])
     own = head[:own_symbols]
     frequencies = np.concatenate([np.ones(FIRST_WORD), own["count"] + 1.0])
     frequencies[END] += n_texts
@@ -145,6 +144,18 @@ def _vocabulary(counts: DataFrame, n_texts: int, own_symbols: int, size: int) ->
     )
 
 
+def _commonest(counts: DataFrame, size: int) -> pd.DataFrame:
+    """The words of as many of the highest count bands as hold at most `size` together.
+
+    A top-k would instead bring that many rows from every partition into one task.
+    """
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    widths = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(width for _, width in widths)
+    fitting = [number for (number, _), total in zip(widths, totals) if total <= size]
+    return counts.where(band.isin(fitting)).toArrow().to_pandas()
+
+
 def _train_round(
     network: GatedRecurrentNetwork, texts: DataFrame, vocabulary: Broadcast[Vocabulary], rate: float
 ) -> None:
