@@ -94,9 +94,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def per_text(
-    compute: Callable[..., Mapping[str, Any]], schema: str, *others: Column, size: int = SLICE_BYTES
-) -> Column:
+def per_text(compute: Callable[..., Mapping[str, Any]], schema: str, *others: Column) -> Column:
     """A struct column that is computed in Python from `text`, one slice of texts at a time.
 
     `compute` gets a list of UTF-8 texts and an Arrow array for each of `others`. It returns, for
@@ -113,7 +111,7 @@ def per_text(
         texts, *rest = columns
         parts = [
             as_struct(compute(texts[part].to_pylist(), *(column[part] for column in rest)))
-            for part in slices(texts, size)
+            for part in slices(texts)
         ]
         return pa.concat_arrays(parts or [pa.array([], pa.struct(fields))])
 

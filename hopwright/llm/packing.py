@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hopwright.llm.bin_completion import pack
-from hopwright.llm.frames import broadcast, numbered, per_text
+from hopwright.llm.frames import broadcast, numbered, slices, text_bytes
 from hopwright.llm.tokens import TextEncoder
 
 SEQUENCE_TOKENS = 4096
@@ -28,8 +29,16 @@ POOL_PIECES = 20_000
 SEARCH_STEPS_PER_PIECE = 10
 
 _MIN_SEARCH_STEPS = 20_000
-_ENCODING_SLICE_BYTES = 1 << 22
-_PIECES = "pieces ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>"
+_ENCODING_SLICE_BYTES = 1 << 21
+_PIECES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "ids": pa.binary(),
+    }
+)
 
 
 def cut_pieces(
@@ -46,9 +55,9 @@ def cut_pieces(
         little-endian unsigned 32-bit numbers.
     """
     encoder = broadcast(docs.sparkSession, TextEncoder(tokenizer_path))
-    cut = partial(_cut_texts, encoder=encoder, end_id=end_id, capacity=capacity)
-    pieces = per_text(cut, _PIECES, size=_ENCODING_SLICE_BYTES)["pieces"]
-    return docs.select("doc_id", F.inline_outer(pieces))
+    cut = partial(_cut_batches, encoder=encoder, end_id=end_id, capacity=capacity)
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def place_pieces(
@@ -95,16 +104,20 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut_texts(
-    texts: list[bytes], encoder: Broadcast[TextEncoder], end_id: int, capacity: int
-) -> dict[str, Any]:
-    def cut(ids: np.ndarray) -> list[tuple[int, int, int, bytes]]:
-        parts = (ids[start : start + capacity] for start in range(0, len(ids), capacity))
-        return [(n, n * capacity, len(part), part.tobytes()) for n, part in enumerate(parts)]
-
+def _cut_batches(
+    batches: Iterable[pa.RecordBatch], encoder: Broadcast[TextEncoder], end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Ids outweigh their text, so they are handed on slice by slice and not batch by batch."""
     end = np.array([end_id], "<u4")
-    encoded = encoder.value.encode(texts)
-    return {"pieces": [cut(np.concatenate([ids, end], dtype="<u4")) for ids in encoded]}
+    for batch in batches:
+        for part in slices(batch["text"], _ENCODING_SLICE_BYTES):
+            encoded, pieces = encoder.value.encode(batch["text"][part].to_pylist()), []
+            for doc_id, own in zip(batch["doc_id"][part].to_pylist(), encoded):
+                ids = np.concatenate([own, end], dtype="<u4")
+                for number, start in enumerate(range(0, len(ids), capacity)):
+                    piece = ids[start : start + capacity]
+                    pieces.append((doc_id, number, start, len(piece), piece.tobytes()))
+            yield pa.record_batch(list(zip(*pieces)), _PIECES)
 
 
 def _place_pool(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:

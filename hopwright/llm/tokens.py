@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -11,10 +11,11 @@ from tokenizers import Tokenizer
 
 from hopwright.llm.words import Words, ranges
 
-# The ids of this many distinct words are remembered, in about 80 MB. Then all are forgotten.
+# This many distinct words and ids are remembered, in about 70 MB. Then all are forgotten.
 MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_IDS = 10_000_000
 
-_WORDS_PER_CALL = 2_000
+_TEXTS_PER_CALL = 256
 _SPACING_PROBE = " One two,  three's\n\n4 5\t(é) .\r\nend "
 
 
@@ -48,7 +49,7 @@ class TextEncoder:
 
     def _slots(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Number the distinct words. Returns each word's number, and where each number is kept."""
-        if len(self._hashes) > MAX_REMEMBERED_WORDS:
+        if len(self._hashes) > MAX_REMEMBERED_WORDS or len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
         codes, distinct = pd.factorize(words.hashes(), sort=True)
         slots = np.searchsorted(self._hashes, distinct)
@@ -70,17 +71,17 @@ class TextEncoder:
         """The ids of all texts together, and how many each text has."""
         # Spark already runs a task on every core, and threads of the tokenizer would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids: list[list[int]] = []
-        decoded = [text.decode(errors="replace") for text in texts]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            part = decoded[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        counts = np.fromiter(map(len, ids), np.int32)
-        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
+        ids, counts = array("I"), array("i")
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            part = texts[first : first + _TEXTS_PER_CALL]
+            decoded = [text.decode(errors="replace") for text in part]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                counts.append(len(encoding))
+        return np.array(ids, np.uint32), np.array(counts, np.int32)
 
     def _forget(self) -> None:
         self._hashes = np.empty(0, np.uint64)
-        self._starts = np.empty(0, np.int64)
+        self._starts = np.empty(0, np.uint32)
         self._counts = np.empty(0, np.int32)
         self._ids = np.empty(0, np.uint32)
