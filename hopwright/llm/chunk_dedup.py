@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopwright.llm.frames import document_key, per_text, slices, stored, text_bytes, with_findings
+from hopwright.llm.batches import per_text, slices
+from hopwright.llm.frames import document_key, stored, text_bytes, with_findings
 from hopwright.llm.words import hash_spans, join_texts, ranges, scramble
 
 MIN_PASSAGE_BYTES = 100

@@ -20,14 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.llm.frames import (
-    document_key,
-    lists_by_owner,
-    numbered,
-    per_text,
-    private_name,
-    stored,
-)
+from hopwright.llm.batches import lists_by_owner, per_text
+from hopwright.llm.frames import document_key, numbered, private_name, stored
 from hopwright.llm.key_filter import broadcast_filter, may_contain
 from hopwright.llm.words import ALPHANUMERIC, Words, hash_grams
 from hopwright.plans.skew import skewed_join

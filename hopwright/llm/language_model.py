@@ -25,7 +25,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.llm.frames import broadcast, lists_by_owner, numbered, slices, stored, text_bytes
+from hopwright.llm.batches import broadcast, lists_by_owner, slices
+from hopwright.llm.frames import numbered, stored, text_bytes
 from hopwright.llm.gru import END, GatedRecurrentNetwork
 from hopwright.llm.vocabulary import FIRST_SHAPE, FIRST_WORD, Vocabulary, shapes_of
 from hopwright.llm.words import Words

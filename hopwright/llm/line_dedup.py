@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.llm.frames import document_key, per_text, stored, with_findings
+from hopwright.llm.batches import per_text
+from hopwright.llm.frames import document_key, stored, with_findings
 from hopwright.llm.line_index import LineIndex
 from hopwright.plans.skew import skewed_join
 from hopwright.sources.outputs import new_folder

@@ -47,7 +47,7 @@ class LineIndex:
     @property
     def n_batches(self) -> int:
         """How many batches have been added completely."""
-        return len(self._repeats.numbers())
+        return self._repeats.count()
 
     def runs(self) -> list[tuple[int, int]]:
         """The level and the serial number of each live run: the digits of `n_batches` tell them."""

@@ -20,15 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.llm.frames import (
-    document_key,
-    numbered,
-    per_text,
-    private_name,
-    slices,
-    stored,
-    text_bytes,
-)
+from hopwright.llm.batches import per_text, slices
+from hopwright.llm.frames import document_key, numbered, private_name, stored, text_bytes
 from hopwright.llm.key_filter import broadcast_filter, may_contain
 from hopwright.llm.link_groups import merge_links, with_component
 from hopwright.llm.lsh_forest import candidate_pairs, neighbours, signatures

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hopwright.llm.batches import broadcast, slices
 from hopwright.llm.bin_completion import pack
-from hopwright.llm.frames import broadcast, numbered, slices, text_bytes
+from hopwright.llm.frames import numbered, text_bytes
 from hopwright.llm.tokens import TextEncoder
 
 SEQUENCE_TOKENS = 4096

@@ -14,8 +14,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopwright.llm.batches import per_text
 from hopwright.llm.feistel import Feistel
-from hopwright.llm.frames import per_text, with_fields
+from hopwright.llm.frames import with_fields
 from hopwright.llm.identifiers import IDENTIFIER, KINDS
 from hopwright.llm.words import byte_set
 

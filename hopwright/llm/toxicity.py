@@ -20,7 +20,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.llm.frames import per_text, slices, stored, text_bytes
+from hopwright.llm.batches import per_text, slices
+from hopwright.llm.frames import stored, text_bytes
 from hopwright.llm.toxicity_features import FEATURES, Lexicon, Terms, features_of
 
 MAX_EXAMPLES = 50_000

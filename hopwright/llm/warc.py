@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hopwright.llm.frames import slices, stored, text_bytes
+from hopwright.llm.batches import slices
+from hopwright.llm.frames import stored, text_bytes
 from hopwright.llm.warc_records import RESPONSE, REVISIT, info_record, page_record, parse_record
 from hopwright.plans.skew import Lookup, skewed_join
 
