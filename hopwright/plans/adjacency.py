@@ -38,17 +38,23 @@ class Adjacency:
     """
 
     def __init__(
-        self, lists: DataFrame, layers: Sequence[str], hubs: HotKeys | None, caller: SparkSession
+        self,
+        lists: DataFrame,
+        layers: Sequence[str],
+        hubs: HotKeys | None,
+        loop: SparkSession,
+        caller: SparkSession,
     ) -> None:
         self.layers = list(layers)
         self.keys = [*layers, "id"]
         self._lists = lists.hint("merge")
         self._hubs = hubs
+        self._loop = loop
         self._caller = caller
 
     def adopt(self, rows: DataFrame) -> DataFrame:
         """`rows` under the loop's settings."""
-        return moved_to(self._lists.sparkSession, rows)
+        return moved_to(self._loop, rows)
 
     def hand_back(self, rows: DataFrame) -> DataFrame:
         """Checkpointed `rows` of the loop, in the session that the edges came from."""
@@ -56,11 +62,11 @@ class Adjacency:
 
     def has_edge(self, condition: Column) -> bool:
         """Whether any `edge` meets the condition."""
-        return not self._lists.selectExpr(_EACH_EDGE).where(condition).isEmpty()
+        return not self.adopt(self._lists).selectExpr(_EACH_EDGE).where(condition).isEmpty()
 
     def sources(self) -> DataFrame:
         """The keys of the vertices that have out-edges."""
-        return self._lists.select(*self.keys).distinct()
+        return self.adopt(self._lists).select(*self.keys).distinct()
 
     def follow(self, states: DataFrame) -> DataFrame:
         """One row for each state row and out-edge of its vertex."""
@@ -127,7 +133,7 @@ def adjacency_of(
         .persist()
     )
     try:
-        yield Adjacency(moved_to(loop, lists), layers, hubs, spark)
+        yield Adjacency(lists, layers, hubs, loop, spark)
     finally:
         lists.unpersist()
 

@@ -6,9 +6,11 @@ import math
 import posixpath
 import re
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import lru_cache
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,5 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
 def _private_session(parent: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     session = parent.newSession()
     for key, value in settings - set(session.conf.getAll.items()):
-        session.conf.set(key, value)
+        # A setting of the whole application cannot be copied, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session

@@ -50,6 +50,14 @@ def test_the_catalogue_lists_every_query():
     assert [name for name in named_queries() if f"| `{name}` |" not in catalogue] == []
 
 
+def test_the_time_budget_reaches_the_query_that_takes_one(spark, run):
+    output = run("query", "sweep_parameter_choice", "--time-budget-ms", "0")
+    chosen = spark.read.parquet(str(output / "result")).where("recommended")
+    assert_rows(chosen.select("in_time"), [(False,)])
+    with pytest.raises(ValueError, match="no time budget"):
+        run("query", "in_degrees", "--time-budget-ms", "5")
+
+
 def test_the_max_value_command(run):
     assert text_of(run("max-value") / "summary") == ["6 is the maximum value in the graph"]
 

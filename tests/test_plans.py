@@ -18,8 +18,9 @@ from hopwright.plans.lineage import checkpoint
 from hopwright.plans.loops import repeat
 from hopwright.plans.numbering import Numbering
 from hopwright.plans.ordering import top_per_group, with_rows_before, with_standing
-from hopwright.plans.settings import broadcast_limit, partitions_for, shared_folder
+from hopwright.plans.settings import broadcast_limit, loop_session, partitions_for, shared_folder
 from hopwright.plans.skew import KeyCounts, Lookup, skewed_join
+from hopwright.session import start_session
 from hopwright.sources.tables import read_table
 from tests.build import graph_of, held_settings, random_edges, table
 from tests.compare import assert_rows, keyed
@@ -171,6 +172,12 @@ def test_overlapping_loops_never_change_the_session(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_private_session_has_the_sql_settings_of_its_parent(spark):
+    start_session("settings that come too late", {"spark.executor.memory": "2g"})
+    with held_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert loop_session(spark, 5).conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_a_loop_leaves_the_session_as_it_found_it(spark):
     before = spark.conf.getAll
     pagerank(graph_of(spark, [(1, 2)]), iterations=1)
