@@ -53,9 +53,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each document that `find_near_duplicates` keeps, with its columns unchanged."""
     key = private_name()
-    keepers = _group(docs, similarity).select(F.col("keeper").alias(key)).distinct()
-    one_row_each = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return one_row_each.join(stored(keepers, "keepers"), key).drop(key)
+    named = _group(docs, similarity).select(F.col("keeper").alias(key))
+    keepers = stored(named.distinct(), "keepers")
+    # With exactly the stored type of the key, the join reuses the shuffle that drops repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers, key).drop(key)
 
 
 def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:

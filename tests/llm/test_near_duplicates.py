@@ -20,7 +20,7 @@ def crowds(n_each):
     return list(enumerate([*variants, *framed]))
 
 
-def test_odd_rows_chains_and_the_exact_threshold(spark):
+def test_odd_rows_chains_and_the_exact_threshold(spark, large, capsys):
     words = prose("chain", 200).split()
     rows = [
         *ODD_DOCUMENTS,
@@ -39,6 +39,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert {(2, 40, 1, False), (4, 39, 4, True), (20, 96, 13, False)} <= set(expected)
     assert_rows(find_near_duplicates(docs), expected)
     kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), {r for r, found in zip(rows, expected) if found[3]})
 
