@@ -6,7 +6,7 @@ Operators take a table of `doc_id` and `text`, and share these rules:
 - A document is a `doc_id` with its text. Rows that agree in both are one document, and each of them
   gets that document's result. A null `doc_id` is an id like any other, except that it loses ties.
 - An operator that hands its input columns on replaces those that are named like one of its results.
-  No other input column is read, whatever its name.
+  Columns that its docstring does not name have no effect, whatever they are called.
 - An empty table gives an empty result with the usual columns.
 """
 
