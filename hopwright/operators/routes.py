@@ -83,7 +83,7 @@ def _route_levels(graph: Graph, source: Any) -> list[DataFrame]:
     """
     arcs, start = usable_arcs(graph.known_edges), empty_walks(graph.id_table(source))
     walks = settle_costs(arcs, start, {"walk": longer_walk()}).select("id", "walk.*")
-    best = Lookup(walks, stored=True, depth=F.max("hops"))
+    best = Lookup(walks, depth=F.max("hops"))
     tight_arcs = checkpoint_edges(
         best.attach_to_ends(arcs, "cost", "hops")
         .where("src_cost + weight = dst_cost AND src_hops + 1 = dst_hops")
