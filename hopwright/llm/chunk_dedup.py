@@ -1,8 +1,10 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear rolling hash (Xia et al., 2014) cuts texts where their last few bytes say so. A passage thus
-falls into the same chunks wherever it stands, and an insertion changes only the chunks around it.
-Chunks are compared by digest, and long runs of chunks that occurred before are cut out.
+A text is cut wherever its gear rolling hash (Xia et al., 2014) is the smallest of a window of
+bytes. A passage thus falls into the same chunks wherever it stands, from its first window to its
+last, and an insertion changes only the chunks around it. Unlike a threshold on the hash, that rule
+leaves no long stretch uncut by chance. Chunks are compared by digest, and long runs of chunks that
+occurred before are cut out.
 """
 
 from __future__ import annotations
@@ -23,14 +25,21 @@ from hopwright.llm.words import hash_spans, join_texts, ranges, scramble
 
 MIN_PASSAGE_BYTES = 100
 
-# A 16-bit gear hash depends on the last 16 bytes. It proposes a cut at one byte in 16, and a cut
-# is made if no other was proposed within the smallest chunk size. Chunks average 44 bytes.
-MIN_CHUNK_BYTES = 16
-MAX_CHUNK_BYTES = 256
+# A 16-bit gear hash depends on the last 16 bytes.
 _HASH_BITS = 16
-_CUT_BELOW = 1 << 12
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
+# A power of two. Chunks average half of it.
+_WINDOW_BYTES = 64
+
+# At most this much of a passage, at both ends together, falls into chunks with its surroundings.
+MAX_MARGIN_BYTES = _HASH_BITS + 2 * _WINDOW_BYTES
+
+# A shorter pattern that goes on and on is not cut at every turn, but into chunks of a fixed size.
+# Every such period divides that size, so these chunks repeat each other.
+_MIN_PERIOD_BYTES = 7
+MAX_CHUNK_BYTES = 60
+
 # A cut is moved inwards by up to this many bytes, so that it splits no word.
 _WORD_BYTES = 24
 _REST_OF_WORD = re.compile(rb"\S{0,%d}(?=\s)" % _WORD_BYTES)
@@ -53,9 +62,11 @@ def dedup_passages(docs: DataFrame, min_passage_bytes: int = MIN_PASSAGE_BYTES)
 
     The first occurrence of a chunk always stays: the one in the smallest `doc_id` (null last), and
     there the earliest. A run of later occurrences goes if it has `min_passage_bytes`, which spares
-    stock phrases. The ends of a passage, about 45 bytes each, fall into chunks with their
-    surroundings and stay; so do words and characters that a cut would split. `removed` lists the
-    spans from `start` up to `end`, in bytes of the original UTF-8 text.
+    stock phrases. The ends of a passage, about 35 bytes each, fall into chunks with their
+    surroundings and stay; so do words and characters that a cut would split. Every passage of
+    `min_passage_bytes + MAX_MARGIN_BYTES` is found, unless it begins or ends by repeating a pattern
+    of under seven bytes. `removed` lists the spans from `start` up to `end`, in bytes of the
+    original UTF-8 text.
 
     A null or empty text stays as it is, and a later copy of a whole text becomes empty. Rows with
     the same id and text are one document and are not copies of each other. Input columns named
@@ -83,22 +94,22 @@ def dedup_passages(docs: DataFrame, min_passage_bytes: int = MIN_PASSAGE_BYTES)
 
 
 def chunk_texts(texts: list[bytes]) -> Chunks:
-    """Cut each text into chunks that cover it, whatever texts stand beside it."""
-    data, text_starts = join_texts(texts)
-    proposed = np.flatnonzero(gear_hashes(data) < _CUT_BELOW) + 1
-    proposed = proposed[proposed < text_starts[-1]]
-    own_start = np.repeat(text_starts[:-1], np.diff(np.searchsorted(proposed, text_starts)))
-    proposed = proposed[proposed - own_start >= _HASH_BITS]
-    cuts = proposed[np.diff(proposed, prepend=0) >= MIN_CHUNK_BYTES]
+    """Cut each text into chunks that cover it, whatever texts stand beside it.
 
-    edges = np.sort(np.concatenate([cuts, text_starts]))
+    A digest also covers the bytes that decided the cut before its chunk, so that even the shortest
+    chunks do not agree by chance.
+    """
+    data, text_starts = join_texts(texts)
+    edges = np.sort(np.concatenate([_cuts(gear_hashes(data), text_starts), text_starts]))
     owners = np.searchsorted(text_starts, edges[:-1], "right") - 1
     ends = np.minimum(edges[1:], text_starts[owners + 1] - 1)
     n_parts = -((edges[:-1] - ends) // MAX_CHUNK_BYTES)
     owners, ends = np.repeat(owners, n_parts), np.repeat(ends, n_parts)
     starts = np.repeat(edges[:-1], n_parts) + MAX_CHUNK_BYTES * ranges(0 * n_parts, n_parts)
     lengths = np.minimum(ends - starts, MAX_CHUNK_BYTES)
-    return Chunks(owners, starts - text_starts[owners], lengths, hash_spans(data, starts, lengths))
+    places = starts - text_starts[owners]
+    lead = np.minimum(places, _HASH_BITS)
+    return Chunks(owners, places, lengths, hash_spans(data, starts - lead, lengths + lead))
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -111,6 +122,28 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
+def _cuts(hashes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The place after the smallest hash of every window that depends on one text alone."""
+    firsts = text_starts[:-1] + _HASH_BITS - 1
+    windows = ranges(firsts, np.maximum(text_starts[1:] - firsts - _WINDOW_BYTES, 0))
+    is_smallest = np.zeros(len(hashes), np.bool_)
+    is_smallest[windows + _smallest_offsets(hashes)[windows]] = True
+    chosen = np.flatnonzero(is_smallest)
+    next_turn = (np.diff(chosen) < _MIN_PERIOD_BYTES) & (np.diff(hashes[chosen]) == 0)
+    return np.delete(chosen, np.flatnonzero(next_turn) + 1) + 1
+
+
+def _smallest_offsets(hashes: np.ndarray) -> np.ndarray:
+    """How far into the window at each place its first smallest hash lies, by doubling."""
+    hash_then_offset = hashes.astype(np.uint32) * _WINDOW_BYTES
+    covered = 1
+    while covered < _WINDOW_BYTES:
+        earlier, later = hash_then_offset[:-covered], hash_then_offset[covered:]
+        hash_then_offset = np.minimum(earlier, later + covered)
+        covered *= 2
+    return hash_then_offset & (_WINDOW_BYTES - 1)
+
+
 def _repeated_chunks(docs: DataFrame) -> DataFrame:
     """Every occurrence of a chunk but its first, found in one shuffle.
 

@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from hopwright.llm.chunk_dedup import MAX_CHUNK_BYTES, chunk_texts, dedup_passages, gear_hashes
+from hopwright.llm.chunk_dedup import (
+    MAX_CHUNK_BYTES,
+    MAX_MARGIN_BYTES,
+    MIN_PASSAGE_BYTES,
+    chunk_texts,
+    dedup_passages,
+    gear_hashes,
+)
 from tests.compare import keyed
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
@@ -38,6 +45,24 @@ def test_an_insertion_changes_only_the_chunks_around_it(place):
     assert len(set(chunks_of(text)) - set(chunks_of(text[:place] + b"new" + text[place:]))) <= 3
 
 
+@pytest.mark.parametrize("n_words", [3, 80], ids=["a repeated phrase", "prose"])
+def test_every_passage_of_the_promised_length_shares_a_long_run_of_chunks(n_words):
+    for seed in range(1000):
+        passage = f"{prose(seed, n_words)} {seed:04} ".encode() * 30
+        passage = passage[: MIN_PASSAGE_BYTES + MAX_MARGIN_BYTES]
+        around = (prose(f"{side} {seed}", seed % 29).encode() for side in ("first", "second"))
+        first, second = (chunk_texts([other + passage + other]) for other in around)
+        is_new = ~np.isin(second.digests, first.digests)
+        runs = np.bincount(np.cumsum(is_new), np.where(is_new, 0, second.lengths))
+        assert runs.max() >= MIN_PASSAGE_BYTES
+
+
+@pytest.mark.parametrize("pattern", [b"x", b"-=", b"again "])
+def test_a_short_pattern_does_not_fall_into_tiny_chunks(pattern):
+    text = pattern * 5000
+    assert len(chunks_of(text)) <= len(text) / MAX_CHUNK_BYTES + 2
+
+
 def test_planted_passages_go_and_everything_else_stays(spark):
     passages = [prose(f"passage {number}", 51) for number in range(60)]
     rows = [(n, f"{prose(n, n % 23)} {passages[n % 60]} {prose(n + 0.5, 30)}") for n in range(180)]
