@@ -69,7 +69,7 @@ def settle_costs(
     layers: Sequence[str] = (),
 ) -> DataFrame:
     """Start from `seeds` and relax over stored `arcs` until no cost can be lowered."""
-    with adjacency_of(arcs, layers, load) as adjacency:
+    with adjacency_of(arcs, layers, load, least="weight") as adjacency:
         run = cost_relaxation(KeepBest(adjacency, offers, by=by), activated(seeds))
         return outcome(run).states.drop("active")
 
@@ -151,7 +151,8 @@ def bottlenecks(graph: Graph, source: Any) -> DataFrame:
         "bottleneck", F.lit(None).cast(graph.edges.schema["weight"].dataType)
     )
     heaviest = F.greatest("bottleneck", "edge.weight")
-    with adjacency_of(usable_arcs(graph.known_edges).where(F.col("dst") != source)) as adjacency:
+    arcs = usable_arcs(graph.known_edges).where(F.col("dst") != source)
+    with adjacency_of(arcs, least="weight") as adjacency:
         limits = relax(KeepBest(adjacency, {"bottleneck": heaviest}), seeds)
     return limits.where(F.col("id") != source)
 

@@ -37,7 +37,7 @@ def unbounded_vertices(graph: Graph) -> DataFrame:
     """`id` and `unbounded`: whether the vertex is on a negative cycle or reachable from one."""
     arcs = usable_arcs(graph.known_edges)
     starts = arcs.where(F.col("weight") < 0).select(F.col("src").alias("id"))
-    with adjacency_of(arcs) as adjacency:
+    with adjacency_of(arcs, least="weight") as adjacency:
         flagged = unbounded_among(adjacency, starts).withColumn("unbounded", F.lit(True))
     return graph.per_vertex(flagged).fillna({"unbounded": False})
 

@@ -93,7 +93,11 @@ class Adjacency:
 
 @contextmanager
 def adjacency_of(
-    edges: DataFrame, layers: Sequence[str] = (), load: int = 1, n_vertices: int = 0
+    edges: DataFrame,
+    layers: Sequence[str] = (),
+    load: int = 1,
+    n_vertices: int = 0,
+    least: str | None = None,
 ) -> Iterator[Adjacency]:
     """Cache the adjacency of `edges` inside a `with` block.
 
@@ -105,6 +109,8 @@ def adjacency_of(
         layers: columns that tell independent graphs apart, so that one loop serves them all.
         load: about how many numbers an edge carries per iteration; partitions shrink to match.
         n_vertices: how many vertices have a state whether or not an edge leads to them.
+        least: an attribute of which only the smallest value among parallel edges matters. They
+            are collapsed without a further shuffle, and `degree` is then no longer exact.
     """
     spark = edges.sparkSession
     keys = [*layers, "id"]
@@ -125,10 +131,12 @@ def adjacency_of(
         degree, list_keys = F.coalesce(F.max("hub_degree"), degree), [*keys, SHARD]
 
     loop = loop_session(spark, partitions)
+    dealt = moved_to(session_with(loop, _GROUP_BY_SORTING), edges)
+    dealt = dealt.repartition(partitions, *list_keys)
+    if least is not None:
+        dealt = dealt.groupBy(*dealt.drop(least).columns).agg(F.min(least).alias(least))
     lists = (
-        moved_to(session_with(loop, _GROUP_BY_SORTING), edges)
-        .repartition(partitions, *list_keys)
-        .groupBy(*list_keys)
+        dealt.groupBy(*list_keys)
         .agg(F.collect_list(edge).alias("edges"), degree.alias("degree"))
         .persist()
     )

@@ -71,6 +71,14 @@ def test_the_edges_of_a_hub_are_walked_by_many_tasks(spark, plan_of):
         assert plan_of(twice).count("InMemoryTableScan") == 2
 
 
+def test_parallel_arcs_collapse_in_the_shuffle_that_groups_them(spark, plan_of):
+    arcs = spark.range(600).selectExpr("id % 2 AS src", "id % 3 AS dst", "id - 2 AS weight")
+    with adjacency_of(arcs, least="weight") as adjacency:
+        walked = adjacency.follow(spark.range(2)).select("id", "edge.*")
+        assert plan_of(walked).count("Exchange hashpartitioning") == 2
+        assert_rows(walked, [(n % 2, n % 3, n - 2) for n in range(6)])
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_copies_of_one_row_are_spread_over_a_join(spark, large, hot_key):
     rows = spark.range(0, 9000, numPartitions=24).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS id")
