@@ -50,13 +50,16 @@ def longer_walk() -> Column:
 
 
 def cost_relaxation(rule: KeepBest, states: DataFrame, warm: bool = False) -> Iterator[Progress]:
-    """A relaxation that raises on a negative cycle instead of circling it forever."""
+    """A relaxation that raises on a negative cycle instead of circling it forever.
+
+    The search waits while the run is dying out: a run that ends has met no such cycle.
+    """
     has_negative_weight = cache(partial(rule.adjacency.has_edge, F.col("edge.weight") < 0))
     next_check = FIRST_CYCLE_CHECK
     for progress in relaxation(rule, states, warm=warm):
-        if progress.n_active and progress.iterations >= next_check and has_negative_weight():
+        if not progress.dying_out and progress.iterations >= next_check and has_negative_weight():
             refuse_negative_cycles(rule.adjacency, progress.states)
-            next_check *= 2
+            next_check = 2 * progress.iterations
         yield progress
 
 

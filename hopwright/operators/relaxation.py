@@ -90,11 +90,16 @@ class KeepBest:
 
 @dataclass(frozen=True)
 class Progress:
-    """A whole state table that reads only checkpoints, and how far the loop has come."""
+    """A whole state table that reads only checkpoints, and how far the loop has come.
+
+    A run is `dying_out` if its last stride at least halved the active rows. That can happen only
+    a logarithmic number of times in a row.
+    """
 
     states: DataFrame
     iterations: int
     n_active: int
+    dying_out: bool
 
 
 def activated(seeds: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def relaxation(
     With `warm`, the states are an earlier result, and may be set aside before the first iteration.
     """
     step, moving, resting = rule, rule.adjacency.adopt(states), None
-    iterations, stride = 0, 0 if warm else SHORT_STRIDE
+    iterations, n_active, stride = 0, 0, 0 if warm else SHORT_STRIDE
     with ExitStack() as cache:
         while True:
             if max_iterations is not None:
@@ -120,13 +125,14 @@ def relaxation(
             )
             iterations += stride
             states = moving if resting is None else _overlaid(resting, moving, rule.keys)
-            finished = seen["n_active"] == 0 or iterations == max_iterations
+            dying_out, n_active = 2 * seen["n_active"] <= n_active, seen["n_active"]
+            finished = n_active == 0 or iterations == max_iterations
             if stride or finished:
-                yield Progress(rule.adjacency.hand_back(states), iterations, seen["n_active"])
+                yield Progress(rule.adjacency.hand_back(states), iterations, n_active, dying_out)
             if finished:
                 return
 
-            stride = SHORT_STRIDE if iterations < 2 * LONG_STRIDE else LONG_STRIDE
+            stride = SHORT_STRIDE if dying_out or iterations < 2 * LONG_STRIDE else LONG_STRIDE
             if _mostly_at_rest(**seen):
                 cache.close()
                 resting = cache.enter_context(cached_by_key(states.drop("active"), rule.keys))

@@ -1,6 +1,7 @@
 """Costs, routes and negative cycles."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -76,6 +77,26 @@ def test_no_cycle_is_searched_for_without_a_negative_weight(spark, monkeypatch):
     assert keyed(costs.shortest_costs(chain, 0)) == {n: n for n in range(26)}
 
 
+def ever_fewer_branches():
+    """Chains from vertex 0 that end after 17, 22 and 27 arcs. The longest ends in vertex 127."""
+    lengths = enumerate([27, 22, 22, *[17] * 4], 1)
+    chains = [[0, *range(100 * n + 1, 100 * n + length + 1)] for n, length in lengths]
+    return [(src, dst, -1) for chain in chains for src, dst in pairwise(chain)]
+
+
+def test_no_cycle_is_searched_for_while_a_run_is_dying_out(spark, monkeypatch):
+    monkeypatch.setattr(costs, "refuse_negative_cycles", lambda *_: pytest.fail("searched"))
+    arcs = ever_fewer_branches()
+    expected = {vertex: -(vertex % 100) for vertex in brute_force.ends_of(arcs)}
+    assert keyed(costs.shortest_costs(graph_of(spark, arcs), 0)) == expected
+
+
+def test_a_negative_cycle_is_found_after_a_run_seemed_to_die_out(spark):
+    graph = graph_of(spark, [*ever_fewer_branches(), (127, 126, 0)])
+    with pytest.raises(NegativeCycleError, match="near 12[67]$"):
+        costs.shortest_costs(graph, 0)
+
+
 def test_hop_distances_along_a_long_chain(spark, large):
     graph = graph_of(spark, [(n, n + 1, -1) for n in range(33)] + [(33, 0, None)], isolated=[50])
     distances = costs.hop_distances(graph, table(spark, "depots", [(0,), (404,)]))
