@@ -107,11 +107,13 @@ def timed_sweep(
     step: int = BUDGET_STEP,
     max_budgets: int = MAX_BUDGETS,
     epsilon: float = EPSILON,
+    time_budget_ms: int | None = None,
 ) -> DataFrame:
     """The rows of `sweep`, with an `elapsed_ms` that tells what one ranking at that setting costs.
 
     Each probability runs alone, and its clock runs only while it iterates: not while the graph is
-    loaded, nor while distances are measured. So this takes longer than `sweep`.
+    loaded, nor while distances are measured. So this takes longer than `sweep`. With a
+    `time_budget_ms`, the first row that exceeds it is the last of its probability.
     """
     n_vertices, log = graph.numbering.n_vertices, []
     start = start_ranks(graph.numbering.ids, [RANK])
@@ -127,13 +129,16 @@ def timed_sweep(
                 seconds += time.monotonic() - began
                 moments = ranks.agg(_moments(RANK, "before")).first()[0]
                 delta = _rescaled_distance(moments, n_vertices)
-                row = (p, budget, step * (budget + 1), math.ceil(1000 * seconds), delta)
+                elapsed_ms = math.ceil(1000 * seconds)
+                row = (p, budget, step * (budget + 1), elapsed_ms, delta)
                 if delta < epsilon:
                     settled = rescaled(ranks)
                     log.append((*row, l2_distance(settled, baseline).first()[0], True))
                     baseline = settled
                     break
                 log.append((*row, 0.0, False))
+                if time_budget_ms is not None and elapsed_ms > time_budget_ms:
+                    break
     return graph.spark.createDataFrame(log, LOG_SCHEMA)
 
 

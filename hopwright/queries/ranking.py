@@ -132,7 +132,7 @@ def sweep_parameter_choice(
     spark: SparkSession, data_dir: str, time_budget_ms: int | None = None
 ) -> DataFrame:
     """Each reset probability's iterations, time and effect, with one row marked as recommended."""
-    log = sweep.timed_sweep(read_link_graph(spark, data_dir))
+    log = sweep.timed_sweep(read_link_graph(spark, data_dir), time_budget_ms=time_budget_ms)
     return sweep.choose_settings(log, time_budget_ms)
 
 

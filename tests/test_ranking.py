@@ -75,6 +75,16 @@ def test_a_timed_sweep_has_the_rows_of_the_shared_one_and_a_clock_per_probabilit
     assert timed.where("elapsed_ms != 1000 * (iter + 1)").isEmpty()
 
 
+def test_a_timed_sweep_gives_a_probability_up_once_it_is_over_the_time_budget(spark, monkeypatch):
+    one_second_per_budget = SimpleNamespace(monotonic=itertools.count().__next__)
+    monkeypatch.setattr("hopwright.operators.sweep.time", one_second_per_budget)
+    graph = graph_of(spark, ACQUAINTANCES, isolated="g")
+    log = timed_sweep(graph, [0.7, 0.01], time_budget_ms=2000)
+    assert keyed(log.groupBy("reset_prob").max("max_iter"), "reset_prob") == {0.7: 10, 0.01: 15}
+    chosen = choose_settings(log, time_budget_ms=2000).where("recommended")
+    assert_rows(chosen.select("reset_prob", "max_iter"), [(0.7, 10)])
+
+
 def test_the_tolerance_holds_on_the_sample_graph(spark, small_data):
     expected = brute_force.limit_ranks(*brute_force.link_graph(small_data))
     ranks = ranking.pagerank_to_tolerance(spark, small_data)
