@@ -5,7 +5,8 @@ are not. Instead, vertices are put on shelves: one for every subset of their lar
 for their circle, which is all vertices with exactly the same hubs. A candidate that shares nothing
 but hubs with a vertex can only make its list from the head of a shelf, so just those heads are
 offered. Further hubs connect circles and not vertices, so fans that share any number of hubs cost
-no more than one of them. Every offered pair is then counted exactly.
+no more than one of them. Where that would pair up many circles, more hubs are listed instead.
+Every offered pair is then counted exactly.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from hopwright.plans.skew import Lookup, skewed_join
 # A vertex with more neighbours than this is a hub.
 HUB_DEGREE = 256
 
-# A vertex is listed under every subset of this many of its hubs, the largest ones.
-MAX_LISTED_HUBS = 6
+# A vertex is listed under every subset of its largest hubs. Their number affects only the plan; at
+# the maximum, one vertex's subsets take about 300 KB.
+MIN_LISTED_HUBS = 6
+MAX_LISTED_HUBS = 12
+
+# Two circles that overlap pass twice as many shuffles as an offered pair, and in both directions.
+_OFFERS_PER_OVERLAP = 4
 
 # One row asks for at most this many places of a list.
 _PLACES_PER_ROW = 1024
@@ -78,8 +84,11 @@ def contenders(ties: DataFrame, vertices: DataFrame, k: int, ranking: Ranking) -
     spokes = sized.where(from_hub).selectExpr(
         "src AS hub", "src_degree", "dst AS id", "dst_degree AS degree", "dst_kind AS kind"
     )
-    fans = Lookup(_fans(spokes), n_wide=F.count_if("is_wide"))
-    overlaps = _circle_overlaps(spokes, fans) if fans.measures["n_wide"] else None
+    fans, overlaps = Lookup(_fans(spokes), widest=F.max("width")), None
+    n_listed = _hubs_to_list(spokes, fans, k)
+    if n_listed < fans.measures["widest"]:
+        fans = Lookup(fans.table.withColumn("hubs", F.slice("hubs", 1, n_listed)))
+        overlaps = _circle_overlaps(spokes, fans)
     offered = _shelf_heads(fans.table, overlaps, k, ranking).withColumn("shared", F.lit(0))
     counted = checkpoint(_count(_pair_up(sized.where(~from_hub)).unionByName(offered), ties))
 
@@ -114,22 +123,57 @@ def _count(pairs: DataFrame, ties: DataFrame) -> DataFrame:
 
 
 def _fans(spokes: DataFrame) -> DataFrame:
-    """Per neighbour of a hub: its listed `hubs`, whether it `is_wide` (has more), and its `circle`.
+    """Per neighbour of a hub: the largest `hubs` in order, how many it has (`width`), and `circle`.
 
     A circle is named by the digest of its hubs, after a -1 that no subset of hubs has.
     """
     listed = (
         top_per_group(spokes, ["id"], [F.desc("src_degree"), "hub"], MAX_LISTED_HUBS)
         .groupBy("id", "degree", "kind")
-        .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "hub")))["hub"].alias("hubs"))
     )
     whole = spokes.groupBy("id").agg(
-        F.array_prepend(_set_digest("hub"), -1).alias("circle"),
-        (F.count("*") > MAX_LISTED_HUBS).alias("is_wide"),
+        F.array_prepend(_set_digest("hub"), -1).alias("circle"), F.count("*").alias("width")
     )
     return listed.join(whole, "id")
 
 
+def _hubs_to_list(spokes: DataFrame, fans: Lookup, k: int) -> int:
+    """The number of listed hubs with the least work.
+
+    One more doubles the shelves of a fan that has it, and spares its circle the comparison with
+    all circles around that hub. Listing all hubs is linear in the fans, and so bounds the work.
+    """
+    most = min(fans.measures["widest"], MAX_LISTED_HUBS)
+    if most <= MIN_LISTED_HUBS:
+        return most
+    choices = range(MIN_LISTED_HUBS, most + 1)
+    place, n_circles = F.array_position("hubs", F.col("hub")), F.count("*").cast("double")
+    compared = {f"pairs_{n}": n_circles * F.count_if(~place.between(1, n)) for n in choices}
+    n_pairs = (
+        _own_spokes(_first_members(fans), spokes)
+        .groupBy("hub")
+        .agg(*(pairs.alias(name) for name, pairs in compared.items()))
+        .agg(*map(F.sum, compared))
+        .first()
+    )
+    offers = ((F.col("degree") + k) * 2 ** F.least("width", F.lit(n)) for n in choices)
+    n_offers = fans.table.agg(*map(F.sum, offers)).first()
+    work = [_OFFERS_PER_OVERLAP * pairs + offered for pairs, offered in zip(n_pairs, n_offers)]
+    return choices[work.index(min(work))]
+
+
+def _first_members(fans: Lookup) -> Lookup:
+    """`id` and `hubs` of the smallest member of each `circle`, which stands for it."""
+    smallest = F.min(F.struct("id", "hubs")).alias("first")
+    return Lookup(fans.table.groupBy("circle").agg(smallest).select("first.*", "circle"))
+
+
+def _own_spokes(members: Lookup, spokes: DataFrame) -> DataFrame:
+    """`id`, its listed `hubs`, and one row for each `hub` that it has."""
+    return members.attach(spokes.select("hub", "id"), {"id": "id"}, hubs="hubs")
+
+
 def _set_digest(column: str) -> Column:
     """An aggregate: 128 bits that stand for the set of a column's values, which are distinct."""
     return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (0, 1)))
@@ -157,17 +201,9 @@ def _listed_in_common() -> Column:
 
 
 def _circle_overlaps(spokes: DataFrame, fans: Lookup) -> DataFrame:
-    """`src_circle`, `dst_circle` and their `n_hubs` in common, if either does not list one of them.
-
-    The smallest member of each circle stands for it.
-    """
-    smallest = F.min(F.struct("id", "hubs")).alias("first")
-    firsts = Lookup(fans.table.groupBy("circle").agg(smallest).select("first.*", "circle"))
-    spokes = checkpoint(
-        firsts.attach(spokes.select("hub", "id"), {"id": "id"}, hubs="hubs").selectExpr(
-            "hub", "id", "array_contains(hubs, hub) AS is_listed"
-        )
-    )
+    """`src_circle`, `dst_circle` and their `n_hubs` in common, if either does not list them all."""
+    firsts, is_listed = _first_members(fans), "array_contains(hubs, hub) AS is_listed"
+    spokes = checkpoint(_own_spokes(firsts, spokes).selectExpr("hub", "id", is_listed))
     unlisted = spokes.where("NOT is_listed").selectExpr("hub", "id AS src")
     pairs = skewed_join(spokes.withColumnRenamed("id", "dst"), unlisted, ["hub"])
     counts = (

@@ -66,6 +66,14 @@ def test_suggestions_are_exact_around_hubs(spark, large, monkeypatch, max_listed
     assert_rows(found, brute_force.suggestions(edges, k=5))
 
 
+def test_fans_whose_sets_of_hubs_all_differ_are_not_paired_either(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_circle_overlaps", lambda *_: pytest.fail("paired"))
+    pick = random.Random(2).sample
+    edges = [(hub, fan, 1) for fan in range(700) for hub in pick(range(-16, 0), 7)]
+    found = suggestions.suggest_neighbours(graph_of(spark, edges), k=2)
+    assert_rows(found, brute_force.suggestions(edges, k=2))
+
+
 @pytest.mark.parametrize("n_hubs", [1, 7, 12])
 def test_the_friends_of_hubs_are_not_paired_with_each_other(spark, monkeypatch, n_hubs):
     n_fans, sizes, join = 50_000, [], suggestions.skewed_join
