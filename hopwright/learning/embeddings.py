@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
-from hopwright.plans.adjacency import adjacency_of
+from hopwright.plans.blocks import Vectors, link_matrix, picked
 from hopwright.plans.lineage import checkpoint_and_measure
-from hopwright.plans.loops import repeat
 
 
 def embed_vertices(
@@ -30,19 +29,24 @@ def embed_vertices(
     vectors = numbering.ids.selectExpr(
         "id", *(f"hash({seed}, '{axis}', id) / 2147483648D AS {axis}" for axis in axes)
     )
-    receiver = F.col("edge.dst").alias("id")
     themselves = numbering.ids.selectExpr("id AS src", "id AS dst")
-
-    with adjacency_of(graph.ties.unionByName(themselves), load=dimensions) as adjacency:
-
-        def spread(states: DataFrame, divisor: str = "degree") -> DataFrame:
-            sums = (F.expr(f"sum({axis} / {divisor}) AS {axis}") for axis in axes)
-            return adjacency.follow(states).groupBy(receiver).agg(*sums)
-
-        # The square roots of the symmetric normalization pair up between iterations.
-        vectors = repeat(spread, spread(vectors, "sqrt(degree)"), iterations - 1)
-        means = F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)})")
-        vectors, seen = checkpoint_and_measure(_unit_length(vectors, axes), means=means)
+    links = graph.ties.unionByName(themselves).withColumn("copies", F.lit(1))
+
+    # The square roots of the symmetric normalization pair up between iterations.
+    def weighted(given: Vectors) -> Vectors:
+        return {axis: given[axis] * given["degree"] ** 0.5 for axis in axes}
+
+    with link_matrix(links, numbering.n_vertices, dimensions) as matrix:
+        start = matrix.combine(weighted, matrix.pack(vectors), matrix.degrees)
+        # Axes are independent, so only a few of them need to be on their way at a time.
+        parts = [
+            matrix.spread(picked(start, axes[first : first + matrix.max_width]), max(iterations, 1))
+            for first in range(0, dimensions, matrix.max_width)
+        ]
+    means = F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)})")
+    vectors, seen = checkpoint_and_measure(
+        _unit_length(matrix.unpack(axes, *parts), axes), means=means
+    )
 
     # What all vertices have in common says nothing about which of them are related.
     centred = vectors.selectExpr(
