@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopwright.learning.embeddings import embed_vertices
+from hopwright.operators import pagerank, sweep
 from hopwright.plans import blocks
 from hopwright.plans.blocks import link_matrix
 from tests.build import graph_of, random_edges, table
@@ -50,3 +51,23 @@ def test_embedding_iterations_shuffle_no_row_per_vertex(spark, graph):
     with shuffled(spark) as long:
         embed_vertices(graph, dimensions=4, iterations=5)
     assert 0 < long.rows - short.rows < N_VERTICES
+
+
+def test_further_probabilities_add_no_traffic_to_an_iteration(spark, graph):
+    def bytes_of_two_iterations(reset_probs):
+        resets = {f"rank_{index}": p for index, p in enumerate(reset_probs)}
+        with shuffled(spark) as short:
+            pagerank.numbered_ranks(graph, resets, 3)
+        with shuffled(spark) as long:
+            pagerank.numbered_ranks(graph, resets, 5)
+        return long.bytes - short.bytes
+
+    assert bytes_of_two_iterations(sweep.RESET_PROBS) < 1.5 * bytes_of_two_iterations([0.5, 0.1])
+
+
+def test_shared_iterations_give_the_ranks_of_separate_ones(graph):
+    resets = {"low": 0.01, "high": 0.7, "always": 1.0}
+    shared = pagerank.numbered_ranks(graph, resets, 4)
+    for name, p in resets.items():
+        (alone,) = pagerank.pagerank_snapshots(graph, p, [4])
+        assert_rows(shared.select("id", name), alone.collect())
