@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.operators.pagerank import RANK, RESET_PROB, advance, rescaled, start_ranks
-from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
+from hopwright.operators.pagerank import RANK, RESET_PROB, iterate_ranks, rescaled
+from hopwright.plans.blocks import link_matrix, picked
+from hopwright.plans.lineage import checkpoint
 from hopwright.plans.loops import MAX_STRIDE
 from hopwright.plans.numbering import Numbering
 from hopwright.sources.graph_files import malformed, parse_edges
@@ -83,19 +83,21 @@ class LiveRanks(FixpointJob):
         )
 
     def settle(self, new: DataFrame, edges: DataFrame, states: DataFrame | None) -> DataFrame:
-        resets, residual = {RANK: self._reset_prob}, F.col(RANK) - F.col("before")
-        ranks = start_ranks(self._numbering.ids, resets) if states is None else states
-        with adjacency_of(edges, n_vertices=self._numbering.n_vertices) as adjacency:
+        before = f"{RANK}_before"
+        with link_matrix(edges, self._numbering.n_vertices) as matrix:
+            if states is None:
+                ranks = matrix.constant({RANK: 1.0})
+            else:
+                ranks = matrix.pack(checkpoint(states.select("id", RANK)))
             while True:
-                ranks = checkpoint(advance(adjacency, ranks, resets, MAX_STRIDE))
-                ranks, seen = checkpoint_and_measure(
-                    advance(adjacency, ranks, resets, 1, before=RANK), worst=F.max(F.abs(residual))
+                earlier = iterate_ranks(matrix, ranks, self._reset_prob, MAX_STRIDE)
+                ranks = iterate_ranks(matrix, earlier, self._reset_prob, 1)
+                both = matrix.unpack([before, RANK], picked(earlier, [RANK], "_before"), ranks)
+                settled = both.selectExpr(
+                    "id", f"{before} AS {RANK}", f"{RANK} - {before} AS residual"
                 )
-                if (seen["worst"] or 0) <= self._max_residual:
+                if (settled.agg(F.max(F.abs("residual"))).first()[0] or 0) <= self._max_residual:
                     break
-        settled = adjacency.hand_back(ranks).select(
-            "id", F.col("before").alias(RANK), residual.alias("residual")
-        )
         if states is None:
             return settled
         return self.combine(settled.union(states.selectExpr("id", f"-{RANK}", "-residual")))

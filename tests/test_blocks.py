@@ -10,6 +10,7 @@ from hopwright.learning.embeddings import embed_vertices
 from hopwright.operators import pagerank, sweep
 from hopwright.plans import blocks
 from hopwright.plans.blocks import link_matrix
+from hopwright.streaming.ranks import LiveRanks
 from tests.build import graph_of, random_edges, table
 from tests.compare import assert_rows
 from tests.usage import shuffled
@@ -17,6 +18,9 @@ from tests.usage import shuffled
 N_VERTICES = 600
 EDGES = random_edges(5, N_VERTICES, 1500)
 
+# Enough to arrange the links, but not for a row per vertex in each of twenty iterations.
+FEW_ROWS = 4 * len(EDGES)
+
 
 @pytest.fixture(scope="module")
 def graph(spark):
@@ -71,3 +75,11 @@ def test_shared_iterations_give_the_ranks_of_separate_ones(graph):
     for name, p in resets.items():
         (alone,) = pagerank.pagerank_snapshots(graph, p, [4])
         assert_rows(shared.select("id", name), alone.collect())
+
+
+def test_live_ranks_settle_without_a_row_per_vertex_and_iteration(spark, graph, tmp_path):
+    job = LiveRanks(graph.vertices, str(tmp_path), tolerance=0.01)
+    with shuffled(spark) as usage:
+        settled = job.settle(graph.links, graph.links, None)
+    assert usage.rows < FEW_ROWS
+    assert settled.where("abs(residual) < 0.0005").count() == N_VERTICES
