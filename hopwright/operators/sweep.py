@@ -15,14 +15,16 @@ from hopwright.operators.pagerank import (
     ITERATIONS,
     RANK,
     RESET_PROB,
+    RankRuns,
     advance,
+    iterate_ranks,
     link_adjacency,
     numbered_ranks,
     rescaled,
-    run,
     start_ranks,
 )
-from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
+from hopwright.plans.blocks import link_matrix, picked
+from hopwright.plans.lineage import checkpoint
 from hopwright.plans.ordering import top_per_group
 
 # The standard sweep: the probabilities, the iterations per budget, the number of budgets, and the
@@ -56,9 +58,9 @@ def sweep(
 ) -> DataFrame:
     """Trace the convergence of each reset probability, one row per probability and budget.
 
-    All probabilities are columns of one run that is never restarted, and a column stops travelling
-    along the edges once it has converged. `on_ranks` is told each row's probability, iterations
-    and unscaled ranks by vertex number.
+    All probabilities share one run that is never restarted, and each leaves it once it has
+    converged. `on_ranks` is told each row's probability, iterations and unscaled ranks by vertex
+    number.
 
     Returns:
         `reset_prob`; `iter`, the budget's index; `max_iter`, its iterations; `elapsed_ms` since
@@ -69,31 +71,35 @@ def sweep(
     descending = sorted(map(float, set(reset_probs)), reverse=True)
     columns = {f"rank_{index}": p for index, p in enumerate(descending)}
     n_vertices = graph.numbering.n_vertices
-    ranks = start_ranks(graph.numbering.ids, columns)
-    trace, settled = [], {}
+    trace, settled, last_ranks = [], {}, []
 
-    with link_adjacency(graph, load=len(columns)) as adjacency:
-        began = time.monotonic()
+    with link_matrix(graph.links, n_vertices, len(columns)) as matrix:
+        runs, began = RankRuns(matrix, columns), time.monotonic()
         for budget in range(max_budgets):
-            running = {name: p for name, p in columns.items() if name not in settled}
+            running = [name for name in columns if name not in settled]
             if not running:
                 break
-            carried = {name: name for name in settled}
-            carried |= {f"{name}_before": name if budget else "0D" for name in running}
-            ranks, moments = checkpoint_and_measure(
-                advance(adjacency, ranks, running, step, **carried),
-                **{name: _moments(name, f"{name}_before") for name in running},
-            )
+            before, ranks = picked(runs.ranks, running, "_before"), runs.advance(step)
+            both = matrix.unpack([*running, *(f"{name}_before" for name in running)], ranks, before)
+            moments = both.agg(
+                *(_moments(name, f"{name}_before" if budget else "0D") for name in running)
+            ).first()
             iterations, elapsed_ms = step * (budget + 1), int(1000 * (time.monotonic() - began))
-            for name, p in running.items():
-                delta = _rescaled_distance(moments[name], n_vertices)
-                trace.append((p, budget, iterations, elapsed_ms, delta))
+            for name, sums in zip(running, moments):
+                delta = _rescaled_distance(sums, n_vertices)
+                trace.append((columns[name], budget, iterations, elapsed_ms, delta))
                 if delta < epsilon:
-                    settled[name] = F.col(name) * (n_vertices / (moments[name].total or 1))
+                    settled[name] = F.col(name) * (n_vertices / (sums.total or 1))
+                    last_ranks.append(picked(ranks, [name]))
+                    runs.stop(name)
                 if on_ranks:
-                    on_ranks(p, iterations, ranks.selectExpr("id", f"{name} AS {RANK}"))
+                    snapshot = matrix.unpack([name], picked(ranks, [name]))
+                    on_ranks(columns[name], iterations, snapshot.toDF("id", RANK))
 
-    gaps = _gaps(ranks, {p: settled[name] for name, p in columns.items() if name in settled})
+    gaps = {}
+    if settled:
+        vectors = {p: settled[name] for name, p in columns.items() if name in settled}
+        gaps = _gaps(matrix.unpack(list(settled), *last_ranks), vectors)
     log = [
         (p, *rest, delta, gaps[p] if delta < epsilon else 0.0, delta < epsilon)
         for p, *rest, delta in sorted(trace, key=lambda entry: -entry[0])
@@ -155,8 +161,9 @@ def sweep_and_rank(
 
     log = sweep(graph, on_ranks=remember)
     if done < iterations:
-        with link_adjacency(graph) as adjacency:
-            ranks = run(adjacency, ranks, {RANK: reset_prob}, iterations - done)
+        with link_matrix(graph.links, graph.numbering.n_vertices) as matrix:
+            ranks = iterate_ranks(matrix, matrix.pack(ranks), reset_prob, iterations - done)
+        ranks = matrix.unpack([RANK], ranks)
     return log, graph.numbering.restore(rescaled(ranks))
 
 
@@ -264,7 +271,5 @@ def _rescaled_distance(sums: Row, n_vertices: int) -> float:
 
 def _gaps(ranks: DataFrame, vectors: Mapping[float, Column]) -> dict[float, float]:
     """The distance of each vector to the one before it, and of the first to zeros."""
-    if not vectors:
-        return {}
     distances = map(euclidean_distance, vectors.values(), [F.lit(0.0), *vectors.values()])
     return dict(zip(vectors, ranks.agg(*distances).first()))

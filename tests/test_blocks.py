@@ -83,3 +83,10 @@ def test_live_ranks_settle_without_a_row_per_vertex_and_iteration(spark, graph,
         settled = job.settle(graph.links, graph.links, None)
     assert usage.rows < FEW_ROWS
     assert settled.where("abs(residual) < 0.0005").count() == N_VERTICES
+
+
+def test_a_sweep_shuffles_no_row_per_vertex_and_iteration(spark, graph):
+    with shuffled(spark) as usage:
+        log = sweep.sweep(graph, [0.7, 0.01], max_budgets=4, epsilon=0.01)
+    assert usage.rows < FEW_ROWS
+    assert_rows(log.where("converged").select("reset_prob"), [(0.7,)])
