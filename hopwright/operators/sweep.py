@@ -16,15 +16,12 @@ from hopwright.operators.pagerank import (
     RANK,
     RESET_PROB,
     RankRuns,
-    advance,
     iterate_ranks,
-    link_adjacency,
     numbered_ranks,
     rescaled,
     start_ranks,
 )
 from hopwright.plans.blocks import link_matrix, picked
-from hopwright.plans.lineage import checkpoint
 from hopwright.plans.ordering import top_per_group
 
 # The standard sweep: the probabilities, the iterations per budget, the number of budgets, and the
@@ -122,25 +119,32 @@ def timed_sweep(
     `time_budget_ms`, the first row that exceeds it is the last of its probability.
     """
     n_vertices, log = graph.numbering.n_vertices, []
-    start = start_ranks(graph.numbering.ids, [RANK])
-    baseline = start.withColumn(RANK, F.lit(0.0))
-    with link_adjacency(graph) as adjacency:
+    other = f"{RANK}_other"
+    with link_matrix(graph.links, n_vertices) as matrix:
+
+        def beside(ranks: DataFrame, others: DataFrame) -> DataFrame:
+            return matrix.unpack([RANK, other], ranks, picked(others, [RANK], "_other"))
+
+        start = matrix.constant({RANK: 1.0})
+        baseline, baseline_scale = start, 0.0
         # This fills the cache of edges, which the first probability would otherwise pay for.
-        checkpoint(advance(adjacency, start, {RANK: 1.0}, step))
+        matrix.spread(start, 1)
         for p in sorted(map(float, set(reset_probs)), reverse=True):
             ranks, seconds = start, 0.0
             for budget in range(max_budgets):
-                began, before = time.monotonic(), RANK if budget else "0D"
-                ranks = checkpoint(advance(adjacency, ranks, {RANK: p}, step, before=before))
+                began, before = time.monotonic(), ranks
+                ranks = iterate_ranks(matrix, ranks, p, step)
                 seconds += time.monotonic() - began
-                moments = ranks.agg(_moments(RANK, "before")).first()[0]
+                sums = _moments(RANK, other if budget else "0D")
+                moments = beside(ranks, before).agg(sums).first()[0]
                 delta = _rescaled_distance(moments, n_vertices)
                 elapsed_ms = math.ceil(1000 * seconds)
                 row = (p, budget, step * (budget + 1), elapsed_ms, delta)
                 if delta < epsilon:
-                    settled = rescaled(ranks)
-                    log.append((*row, l2_distance(settled, baseline).first()[0], True))
-                    baseline = settled
+                    scale = n_vertices / (moments.total or 1)
+                    gap = euclidean_distance(F.col(RANK) * scale, F.col(other) * baseline_scale)
+                    log.append((*row, beside(ranks, baseline).agg(gap).first()[0], True))
+                    baseline, baseline_scale = ranks, scale
                     break
                 log.append((*row, 0.0, False))
                 if time_budget_ms is not None and elapsed_ms > time_budget_ms:

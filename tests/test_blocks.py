@@ -90,3 +90,10 @@ def test_a_sweep_shuffles_no_row_per_vertex_and_iteration(spark, graph):
         log = sweep.sweep(graph, [0.7, 0.01], max_budgets=4, epsilon=0.01)
     assert usage.rows < FEW_ROWS
     assert_rows(log.where("converged").select("reset_prob"), [(0.7,)])
+
+
+def test_a_timed_sweep_shuffles_no_row_per_vertex_and_iteration(spark, graph):
+    with shuffled(spark) as usage:
+        log = sweep.timed_sweep(graph, [0.7, 0.01], max_budgets=2)
+    assert usage.rows < FEW_ROWS
+    assert log.count() == 4
