@@ -79,6 +79,14 @@ def test_parallel_arcs_collapse_in_the_shuffle_that_groups_them(spark, plan_of):
         assert_rows(walked, [(n % 2, n % 3, n - 2) for n in range(6)])
 
 
+def test_parallel_arcs_collapse_in_one_sort_without_hash_tables(spark, plan_of):
+    arcs = spark.range(600).selectExpr("id % 2 AS src", "id % 3 AS dst", "id AS weight")
+    with adjacency_of(both_ways(arcs, "backward"), ["backward"], least="weight") as adjacency:
+        grouping = plan_of(adjacency.sources()).partition("InMemoryRelation")[2]
+    assert grouping.count("Sort [") == 1
+    assert "HashAggregate" not in grouping
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_copies_of_one_row_are_spread_over_a_join(spark, large, hot_key):
     rows = spark.range(0, 9000, numPartitions=24).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS id")
