@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
-from hopwright.operators.pagerank import RANK, pagerank_per_layer
+from hopwright.operators.pagerank import RESET_PROB, ranks_over
+from hopwright.plans.lineage import checkpoint_edges
 
 ADD, REMOVE = "add", "remove"
 
@@ -54,12 +55,15 @@ def changed_copies(edges: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def rank_changes(graph: Graph, events: DataFrame) -> DataFrame:
-    """`id`, `rank_before` and `rank_after` the events. Both rankings share one loop."""
-    states = ["before", "after"]
-    edges = changed_copies(graph.edges, events).unpivot(["src", "dst"], states, "state", "copies")
-    layered = Graph(graph.vertices.select("id"), edges.where(F.col("copies") > 0))
-    return (
-        pagerank_per_layer(layered, "state", states, copies="copies")
-        .groupBy("id")
-        .agg(*(F.max(F.when(F.col("state") == s, F.col(RANK))).alias(f"rank_{s}") for s in states))
-    )
+    """`id`, `rank_before` and `rank_after` the events. Both rankings share the numbered links."""
+    numbering = graph.numbering
+    edges = numbering.encode_edges(graph.edges.select("src", "dst"))
+    events = events.where(is_valid_event()).select("event_id", "event_ts", "op", "src", "dst")
+    pairs = checkpoint_edges(changed_copies(edges, numbering.encode_edges(events)))
+
+    def ranks(state: str) -> DataFrame:
+        links = pairs.selectExpr("src", "dst", f"{state} AS copies").where("copies > 0")
+        return ranks_over(links, numbering.n_vertices, {f"rank_{state}": RESET_PROB})
+
+    both = numbering.restore(ranks("before").join(ranks("after"), "id"))
+    return both.select("id", "rank_before", "rank_after")

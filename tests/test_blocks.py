@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopwright.learning.embeddings import embed_vertices
-from hopwright.operators import pagerank, sweep
+from hopwright.operators import link_changes, pagerank, sweep
 from hopwright.plans import blocks
 from hopwright.plans.blocks import link_matrix
 from hopwright.streaming.ranks import LiveRanks
@@ -97,3 +97,10 @@ def test_a_timed_sweep_shuffles_no_row_per_vertex_and_iteration(spark, graph):
         log = sweep.timed_sweep(graph, [0.7, 0.01], max_budgets=2)
     assert usage.rows < FEW_ROWS
     assert log.count() == 4
+
+
+def test_rank_changes_shuffle_no_row_per_vertex_and_iteration(spark, graph):
+    with shuffled(spark) as usage:
+        changes = link_changes.rank_changes(graph, table(spark, "arc_events", []))
+    assert usage.rows < 2 * FEW_ROWS
+    assert changes.where("abs(rank_before - rank_after) < 1e-12").count() == N_VERTICES
