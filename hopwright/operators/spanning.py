@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways
-from hopwright.operators.components import component_labels, connected_components
+from hopwright.operators.components import component_labels
 from hopwright.operators.negative_cycles import usable_arcs
 from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
 from hopwright.plans.skew import Lookup
@@ -25,26 +27,38 @@ def spanning_forest(graph: Graph) -> DataFrame:
     arcs = usable_arcs(graph.known_edges)
     connections = checkpoint_edges(_lightest_between(arcs, "src", "dst", "weight"))
     crossing = connections.select("src", "dst", F.struct("weight", "src", "dst").alias("original"))
-    chosen = connections.limit(0)
+    chosen, merges = connections.limit(0), []
     while not crossing.isEmpty():
         way_out = F.min(F.struct("original", "dst")).alias("way_out")
         taken = checkpoint_edges(both_ways(crossing).groupBy("src").agg(way_out))
         chosen = chosen.unionByName(taken.select("way_out.original.*"))
         trees = Lookup(component_labels(taken.select("src", "way_out.dst")))
+        merges.append(trees.table)
         labelled = trees.attach_to_ends(crossing, "label")
         crossing, _ = checkpoint_and_count(
             _lightest_between(labelled, "src_label", "dst_label", "original")
         )
 
-    pieces = Lookup(connected_components(Graph.from_edges(connections)))
-    forest = checkpoint(
-        pieces.attach(chosen.distinct(), {"src": "id"}, costly=True, component="component")
+    pieces = _final_trees(graph.spark, merges)
+    forest = checkpoint(pieces.attach(chosen.distinct(), {"src": "id"}, costly=True, tree="tree"))
+    totals = Lookup(
+        forest.groupBy("tree").agg(F.min("src").alias("least"), F.sum("weight").alias("total"))
     )
-    totals = Lookup(forest.groupBy("component").agg(F.sum("weight").alias("total")))
-    weighed = totals.attach(forest, {"component": "component"}, tree_weight="total")
+    weighed = totals.attach(forest, {"tree": "tree"}, component="least", tree_weight="total")
     return weighed.select("src", "dst", "weight", "component", "tree_weight")
 
 
+def _final_trees(spark: SparkSession, merges: Sequence[DataFrame]) -> Lookup:
+    """`id` and the `tree` that it ends up in. Each merge labels the labels of the one before."""
+    nothing = spark.range(0).selectExpr("id", "struct(0 AS depth, id AS label) AS tree")
+    later = Lookup(nothing, stored=True)
+    for depth, labels in reversed(list(enumerate(merges))):
+        merged = later.attach(labels, {"label": "id"}, "left", tree="tree")
+        tree = f"coalesce(tree, struct({depth} AS depth, label)) AS tree"
+        later = Lookup(merged.selectExpr("id", tree))
+    return later
+
+
 def _lightest_between(rows: DataFrame, one: str, other: str, weight: str) -> DataFrame:
     """The smallest `weight` for each pair of different ends, the smaller of which becomes `src`."""
     return (
