@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hopwright.jobs.resumable import resumable_pagerank
 from hopwright.learning.embeddings import embed_vertices
 from hopwright.operators import link_changes, pagerank, sweep
 from hopwright.plans import blocks
@@ -104,3 +105,10 @@ def test_rank_changes_shuffle_no_row_per_vertex_and_iteration(spark, graph):
         changes = link_changes.rank_changes(graph, table(spark, "arc_events", []))
     assert usage.rows < 2 * FEW_ROWS
     assert changes.where("abs(rank_before - rank_after) < 1e-12").count() == N_VERTICES
+
+
+def test_resumable_ranks_shuffle_rows_only_to_load_and_save(spark, graph, tmp_path):
+    with shuffled(spark) as usage:
+        ranks = resumable_pagerank(graph, str(tmp_path))
+    assert usage.rows < 2 * FEW_ROWS
+    assert_rows(ranks, pagerank.pagerank_snapshots(graph, 0.1, [35])[0].collect())
