@@ -112,3 +112,9 @@ def test_resumable_ranks_shuffle_rows_only_to_load_and_save(spark, graph, tmp_pa
         ranks = resumable_pagerank(graph, str(tmp_path))
     assert usage.rows < 2 * FEW_ROWS
     assert_rows(ranks, pagerank.pagerank_snapshots(graph, 0.1, [35])[0].collect())
+
+
+def test_ranks_reach_a_tolerance_without_a_row_per_vertex_and_iteration(spark, graph):
+    with shuffled(spark) as usage:
+        pagerank.pagerank_to_tolerance(graph, tolerance=0.001)
+    assert usage.rows < FEW_ROWS
