@@ -40,7 +40,7 @@ def learn_topics(graph: Graph, tags: DataFrame, held_out: Column) -> Evaluation:
     # Logarithms keep the tiny scores of distant vertices apart when they are made comparable.
     strongest = F.min_by("topic", F.struct(comparable(-F.log(RANK)), "topic"))
     reached = (
-        restart_walk(ties, training, "topic", RESET_PROB, ITERATIONS)
+        restart_walk(ties, numbering.n_vertices, training, "topic", RESET_PROB, ITERATIONS)
         .groupBy("id")
         .agg(strongest.alias("predicted_topic"))
     )

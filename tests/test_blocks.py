@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hopwright.jobs.resumable import resumable_pagerank
 from hopwright.learning.embeddings import embed_vertices
-from hopwright.operators import link_changes, pagerank, sweep
+from hopwright.operators import link_changes, pagerank, personalized, sweep
 from hopwright.plans import blocks
 from hopwright.plans.blocks import link_matrix
 from hopwright.streaming.ranks import LiveRanks
@@ -118,3 +118,11 @@ def test_ranks_reach_a_tolerance_without_a_row_per_vertex_and_iteration(spark, g
     with shuffled(spark) as usage:
         pagerank.pagerank_to_tolerance(graph, tolerance=0.001)
     assert usage.rows < FEW_ROWS
+
+
+def test_topic_ranks_shuffle_no_row_per_vertex_and_iteration(spark, graph):
+    tags = graph.vertices.withColumn("topic", F.col("id") % 2)
+    with shuffled(spark) as usage:
+        ranks = personalized.group_pagerank(graph, tags, "topic", iterations=20)
+    assert usage.rows < FEW_ROWS
+    assert_rows(ranks.groupBy("topic").sum("pagerank"), [(0, 1.0), (1, 1.0)])
