@@ -46,3 +46,11 @@ def test_shared_rank_iterations_shuffle_only_their_messages(spark, graph):
         with shuffled(spark) as usage:
             runs.advance(2)
     assert usage.rows == 2 * MESSAGES_PER_ITERATION
+
+
+def test_a_ranking_alone_shuffles_only_its_messages(spark, graph):
+    with link_matrix(graph.links, N_VERTICES) as matrix:
+        ranks = iterate_ranks(matrix, matrix.constant({"rank": 1.0}), 0.1, 1)
+        with shuffled(spark) as usage:
+            iterate_ranks(matrix, ranks, 0.1, 3)
+    assert usage.rows == 3 * MESSAGES_PER_ITERATION
