@@ -2,63 +2,225 @@
 
 Each vertex holds a HyperLogLog sketch of what it reaches and unites it with those of its targets,
 once per hop. A sketch has a fixed largest size, so no pair of vertices is ever listed.
+
+Spark's sketch functions hash the vertices and give the estimates. In between, the sketches travel
+in compressed bundles, at most once to each block. A vertex is a coupon: a register and a value for
+it. A small sketch also lists its coupons, which makes its count exact; a large one lists none.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwright.functions.aggregates import distinct_sketch, sketch_size
-from hopwright.graph import Graph, reverse_edges
-from hopwright.operators.relaxation import activated
-from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint
+from hopwright.functions.aggregates import distinct_sketch
+from hopwright.graph import Graph
+from hopwright.plans.blocks import Arrays
+from hopwright.plans.exchange import OWN, RESTING, Block, exchange_over, expanded, squeezed
+from hopwright.plans.loops import iterate
+from hopwright.plans.sparse import from_message, parts_of, to_message, vectors_of, weighted_sums
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # 1,024 registers: a standard error of about 3% in a kilobyte at most.
 PRECISION = 10
 
+# A task unpacks only this many registers of its sketches at a time.
+_REGISTERS_AT_ONCE = 128
+_FEW_SOURCES = 32
+
+# Spark keeps sketches in the storage format of Apache DataSketches. A sketch of one value has its
+# coupon in its third word, and the estimate for a large one follows from its header.
+_COUPON = "bigint(conv(hex(concat({})), 16, 10)) AS coupon".format(
+    ", ".join(f"substring(sketch, {place}, 1)" for place in (12, 11, 10, 9))
+)
+_ADDRESS_BITS = 26
+_HEADER = np.dtype(
+    {
+        "names": ["preamble", "inverse_sum", "n_zeros"],
+        "formats": ["8u1", "<f8", "<i8"],
+        "offsets": [0, 16, 32],
+    }
+)
+
 
 def reach_counts(graph: Graph, max_hops: int, precision: int = PRECISION) -> DataFrame:
     """The vertices with the estimated `reach` within `max_hops` edges, themselves included."""
-    *_, counts = _reach_by_hops(graph, max_hops, precision)
-    return graph.numbering.restore(counts.drop("hops"))
+    counts = _reach_by_hops(graph, max_hops, precision)
+    return graph.numbering.restore(counts.withColumn("reach", F.col("reach")[max_hops]))
 
 
 def hop_profile(graph: Graph, max_hops: int, precision: int = PRECISION) -> DataFrame:
     """For `hops` from 1 to `max_hops`: the estimated `n_pairs` of vertices within that distance."""
-    counts = reduce(DataFrame.unionByName, _reach_by_hops(graph, max_hops, precision))
+    by_vertex = _reach_by_hops(graph, max_hops, precision)
+    counts = by_vertex.selectExpr("posexplode_outer(reach) AS (hops, reach)")
     distances = graph.spark.range(1, max_hops + 1).selectExpr("int(id) AS hops", "0L AS reach")
     return (
-        distances.unionByName(counts.drop("id").where(F.col("hops") > 0))
+        distances.unionByName(counts.where(F.col("hops") > 0))
         .groupBy("hops")
         .agg(F.sum("reach").alias("n_pairs"))
     )
 
 
-def _reach_by_hops(graph: Graph, max_hops: int, precision: int) -> Iterator[DataFrame]:
-    """Yield `id`, `hops` and `reach` for each distance from 0 to `max_hops`."""
-    stays = F.col("edge").isNull()
-    receiver = F.coalesce("edge.dst", "id").alias("id")
-    united = [
-        F.hll_union_agg("sketch").alias("sketch"),
-        F.max(F.when(stays, F.xxhash64("sketch"))).alias("digest_before"),
-        F.max(F.when(stays, F.col("reach"))).alias("reach"),
-    ]
+def _reach_by_hops(graph: Graph, max_hops: int, precision: int) -> DataFrame:
+    """`id` and `reach`, an array with the estimate for each distance from 0 to `max_hops`."""
+    own = graph.numbering.ids.groupBy("id").agg(distinct_sketch("id", precision).alias("sketch"))
+    backwards = graph.links.selectExpr("dst AS src", "src AS dst", "0Y AS weight")
+    size = max(graph.links.count(), graph.numbering.n_vertices * max(2**precision // 16, 1))
+    with exchange_over(backwards, own.selectExpr("id", _COUPON), size) as exchange:
+        turns = (partial(_hop, precision, hops, hops < max_hops) for hops in range(max_hops + 1))
+
+        def step(inbox: DataFrame) -> DataFrame:
+            return exchange.relay(next(turns), inbox, exchange.seeds)
+
+        summaries = iterate(step, exchange.seeds.limit(0), max_hops + 1)
+
+    distances = range(1, max_hops + 1)
+    schema = ", ".join(["id BIGINT", *(f"listed_{h} BIGINT, header_{h} BINARY" for h in distances)])
+    rows = exchange.rows(partial(_headers, precision, distances), summaries, schema)
+    sketch = f"rpad(header_{{0}}, {_HEADER.itemsize + 2**precision}, x'00')"
+    estimate = f"coalesce(listed_{{0}}, hll_sketch_estimate({sketch})) AS reach_{{0}}"
+    estimates = rows.selectExpr("id", *map(estimate.format, distances))
     # Sets only grow, so an estimate is not allowed to fall when a sketch changes its form.
-    reach = F.greatest("reach", sketch_size(F.col("sketch"))).alias("reach")
-    changed = (F.xxhash64("sketch") != F.col("digest_before")).alias("active")
-
-    own = distinct_sketch("id", precision).alias("sketch")
-    states = activated(graph.numbering.ids.groupBy("id").agg(own, F.count("*").alias("reach")))
-    backwards = reverse_edges(graph.links.drop("copies"))
-    load, n_vertices = max(2**precision // 32, 1), graph.numbering.n_vertices
-    with adjacency_of(backwards, load=load, n_vertices=n_vertices) as adjacency:
-        for hops in range(max_hops + 1):
-            if hops:
-                grown = adjacency.follow_active(states).groupBy(receiver).agg(*united)
-                states = checkpoint(grown.select("id", "sketch", reach, changed))
-            yield adjacency.hand_back(states).select("id", F.lit(hops).alias("hops"), "reach")
+    so_far = (F.greatest(F.lit(1), *estimates.columns[1 : hops + 1]) for hops in distances)
+    return estimates.select("id", F.array(F.lit(1).cast("long"), *so_far).alias("reach"))
+
+
+class _Union:
+    """Unites, for each target, the sketches of its sources. No target is without a source."""
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray) -> None:
+        self._sources, self._targets = sources, targets
+        counts = np.bincount(targets)
+        busiest = np.argsort(-counts, kind="stable")
+        self._places = np.argsort(busiest)
+        grouped = sources[np.argsort(targets, kind="stable")]
+        firsts, counts = (np.cumsum(counts) - counts)[busiest], counts[busiest]
+        self._nth_sources = [grouped[firsts[counts > nth] + nth] for nth in range(_FEW_SOURCES)]
+        many = zip(firsts, counts[counts > _FEW_SOURCES])
+        self._further = [grouped[first + _FEW_SOURCES : first + count] for first, count in many]
+
+    def of_registers(self, registers: np.ndarray) -> np.ndarray:
+        """The largest value of each register."""
+        united = registers.take(self._nth_sources[0], axis=0)
+        for sources in self._nth_sources[1:]:
+            busiest = united[: len(sources)]
+            np.maximum(busiest, registers.take(sources, axis=0), out=busiest)
+        for row, sources in zip(united, self._further):
+            np.maximum(row, registers.take(sources, axis=0).max(axis=0), out=row)
+        return united.take(self._places, axis=0)
+
+    def of_lists(self, lists: pa.Array, longest: int) -> pa.Array:
+        """The distinct coupons, or none if there are more than `longest`."""
+        sources, targets, n_targets = self._sources, self._targets, len(self._places)
+        is_large = lists.value_lengths().to_numpy() == 0
+        small = (np.bincount(targets, is_large[sources]) == 0)[targets]
+        sums = weighted_sums(lists, sources[small], targets[small], small[small], n_targets)
+        lengths, coupons, _ = parts_of(sums)
+        fits = lengths <= longest
+        return _lists_of(lengths * fits, coupons[np.repeat(fits, lengths)])
+
+
+def _lists_of(lengths: np.ndarray, coupons: np.ndarray) -> pa.Array:
+    return vectors_of(lengths, coupons, np.zeros(len(coupons), np.float32))
+
+
+def _hop(precision: int, hops: int, goes_on: bool, block: Block, inbox: Arrays) -> Arrays:
+    """Build one block's sketches for a distance, note their sizes, and pass them on."""
+    coupons, n_registers = expanded(inbox[RESTING]["coupon"]), 2**precision
+    senders = list(block.inward) if hops else []
+    arriving, leaving = _arrivals(block, senders), _departures(block) if goes_on else {}
+
+    # This is where Spark's own sketches turn from a list into registers.
+    longest = 3 * n_registers // 32 if precision >= 8 else 7
+    lists = [_lists_of(np.ones_like(coupons), coupons), *(from_message(inbox[p]) for p in senders)]
+    lists = arriving.of_lists(pa.concat_arrays(lists), longest)
+    outbox = {peer: to_message(union.of_lists(lists, longest)) for peer, union in leaving.items()}
+
+    width, orders = min(_REGISTERS_AT_ONCE, n_registers), {}
+    places = {peer: _places_by(expanded(inbox[peer]["fullness"])) for peer in senders}
+    n_listed = lists.value_lengths().to_numpy()
+    large = np.flatnonzero(n_listed == 0)
+    inverse_sums, n_zeros = np.zeros(len(large)), np.zeros(len(large), np.int64)
+    inverse_of_two = np.add.outer(0.5 ** np.arange(256), 0.5 ** np.arange(256)).ravel()
+    for part in range(n_registers // width):
+        own, name = np.zeros((len(coupons), width), np.uint8), f"registers {part}"
+        here = np.flatnonzero(coupons % n_registers // width == part)
+        own[here, coupons[here] % width] = coupons[here] >> _ADDRESS_BITS
+        bundles = (_unbundled(inbox[peer][name], width, places[peer]) for peer in senders)
+        registers = arriving.of_registers(np.concatenate([own, *bundles]))
+        measured = registers.take(large, axis=0)
+        inverse_sums += inverse_of_two[measured.view(np.uint16)].sum(axis=1)
+        n_zeros += (measured == 0).sum(axis=1, dtype=np.uint8)
+        for peer, union in leaving.items():
+            sketches = union.of_registers(registers)
+            if peer not in orders:
+                fullness = sketches.sum(axis=1, dtype=np.int16)
+                outbox[peer]["fullness"] = squeezed(fullness)
+                orders[peer] = np.argsort(fullness, kind="stable")
+            outbox[peer][name] = _bundled(sketches, orders[peer])
+
+    sizes = {"listed": n_listed, "inverse_sum": inverse_sums, "n_zeros": n_zeros}
+    noted = {f"{name} {hops}": squeezed(values) for name, values in sizes.items()}
+    return outbox | {OWN: inbox.get(OWN, {}) | noted}
+
+
+def _arrivals(block: Block, senders: list[int]) -> _Union:
+    """From a block's own sketches, followed by the messages of the `senders`, to its vertices."""
+    offset = len(block.ids)
+    sources, targets = [np.arange(offset)], [np.arange(offset)]
+    for side in map(block.inward.get, senders):
+        sources += [offset + side.cells, offset + side.n_cells + np.arange(len(side.bare))]
+        targets += [side.slots, side.bare]
+        offset += side.n_cells + len(side.bare)
+    return _Union(np.concatenate(sources), np.concatenate(targets))
+
+
+def _departures(block: Block) -> dict[int, _Union]:
+    """From a block's vertices to its message for each peer."""
+    return {
+        peer: _Union(
+            np.append(side.bare, side.slots),
+            np.append(np.arange(len(side.bare)), len(side.bare) + side.cells),
+        )
+        for peer, side in block.outward.items()
+    }
+
+
+def _bundled(sketches: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Equally full sketches tend to hold the same hubs, so side by side they compress well."""
+    return squeezed(sketches.take(order, axis=0))
+
+
+def _unbundled(bundle: np.ndarray, width: int, places: np.ndarray) -> np.ndarray:
+    return expanded(bundle).reshape(-1, width).take(places, axis=0)
+
+
+def _places_by(fullness: np.ndarray) -> np.ndarray:
+    return np.argsort(np.argsort(fullness, kind="stable"))
+
+
+def _headers(
+    precision: int, distances: range, ids: np.ndarray, kept: Arrays
+) -> Iterator[dict[str, Any]]:
+    """Per distance: the number of coupons `listed` in a small sketch, or a large one's `header`."""
+    columns = {"id": ids}
+    for hops in distances:
+        n_listed, headers = expanded(kept[OWN][f"listed {hops}"]), np.zeros(len(ids), _HEADER)
+        # Ten words, version 1, HyperLogLog; the result of a union; a byte per register.
+        headers["preamble"] = [10, 1, 7, precision, 0, 16, 0, 10]
+        for name in ("inverse_sum", "n_zeros"):
+            headers[name][n_listed == 0] = expanded(kept[OWN][f"{name} {hops}"])
+        buffers = [None, pa.py_buffer(headers.view(np.uint8))]
+        binary = pa.Array.from_buffers(pa.binary(_HEADER.itemsize), len(ids), buffers)
+        columns[f"listed_{hops}"] = pa.array(n_listed, mask=n_listed == 0)
+        columns[f"header_{hops}"] = binary.cast(pa.binary())
+    yield columns

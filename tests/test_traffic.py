@@ -54,3 +54,24 @@ def test_a_ranking_alone_shuffles_only_its_messages(spark, graph):
         with shuffled(spark) as usage:
             iterate_ranks(matrix, ranks, 0.1, 3)
     assert usage.rows == 3 * MESSAGES_PER_ITERATION
+
+
+@pytest.mark.parametrize("precision", [5, 10])
+def test_bundled_sketches_give_sparks_own_estimates(spark, graph, distances, precision):
+    with shuffled(spark) as usage:
+        found = keyed(reach.hop_profile(graph, 5, precision), "hops")
+    assert usage.rows < len(ARCS)
+
+    balls = [
+        (vertex, hops, [other for other, distance in reached.items() if distance <= hops])
+        for vertex, reached in distances.items()
+        for hops in range(1, 6)
+    ]
+    members = table(spark, "id BIGINT, hops INT, ball ARRAY<BIGINT>", balls)
+    grouped = members.withColumn("member", F.explode("ball")).groupBy("id", "hops")
+    size = sketch_size(distinct_sketch("member", precision)).alias("size")
+    sizes = keyed(grouped.agg(size), "id", "hops")
+    assert found == {
+        hops: sum(max(sizes[vertex, h] for h in range(1, hops + 1)) for vertex in distances)
+        for hops in range(1, 6)
+    }
