@@ -75,3 +75,11 @@ def test_bundled_sketches_give_sparks_own_estimates(spark, graph, distances, pre
         hops: sum(max(sizes[vertex, h] for h in range(1, hops + 1)) for vertex in distances)
         for hops in range(1, 6)
     }
+
+
+def test_a_further_budget_of_a_sweep_shuffles_no_ranks(spark, graph):
+    with shuffled(spark) as short:
+        sweep.sweep(graph, step=1, max_budgets=1)
+    with shuffled(spark) as long:
+        sweep.sweep(graph, step=1, max_budgets=2)
+    assert long.rows - short.rows < len(sweep.RESET_PROBS)
