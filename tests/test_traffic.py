@@ -83,3 +83,22 @@ def test_a_further_budget_of_a_sweep_shuffles_no_ranks(spark, graph):
     with shuffled(spark) as long:
         sweep.sweep(graph, step=1, max_budgets=2)
     assert long.rows - short.rows < len(sweep.RESET_PROBS)
+
+
+@pytest.mark.parametrize("hub_degree", [4, 1000])
+def test_related_vertices_are_the_pruned_dense_ones(spark, graph, monkeypatch, hub_degree):
+    monkeypatch.setattr(personalized, "HUB_DEGREE", hub_degree, raising=False)
+    with shuffled(spark) as usage:
+        related = personalized.all_sources_pagerank(graph, 0.0123, 0.0201, iterations=3)
+    assert usage.rows < 2 * len(ARCS)
+
+    links, ranks, totals = np.zeros((N_VERTICES,) * 2), np.eye(N_VERTICES), np.ones(N_VERTICES)
+    for pair, copies in Counter(arc[:2] for arc in ARCS).items():
+        links[pair] = copies
+    shares = 0.5 * links / links.sum(axis=1, keepdims=True).clip(min=1)
+    for floor in [*personalized._pruning_floors(0.0123, 0.5, 2), 0]:
+        ranks, totals = 0.5 * np.eye(N_VERTICES) + shares @ ranks, 0.5 + shares @ totals
+        ranks[ranks < floor] = 0
+    scaled = np.ndenumerate(ranks / totals[:, None])
+    expected = {pair: rank for pair, rank in scaled if rank >= 0.0201}
+    assert keyed(related, "source", "id") == pytest.approx(expected, rel=1e-9)
