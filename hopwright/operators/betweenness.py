@@ -23,11 +23,15 @@ from hopwright.graph import Graph, both_ways, in_both_directions
 from hopwright.operators.degrees import end_degrees
 from hopwright.plans.adjacency import Adjacency, adjacency_of
 from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
+from hopwright.plans.settings import partitions_for
 from hopwright.plans.skew import Lookup
 
 # The standard error of a score s is sqrt(s * (1 - s) / SAMPLES): under 0.005 at s = 0.1.
 SAMPLES = 4096
 
+# Sorting a row of a search, path included, takes the memory of this many numbers.
+_SEARCH_LOAD = 16
+
 
 def betweenness(graph: Graph, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
     """The vertices with their estimated `betweenness`, from 0 to 1, over fewest-edge paths.
@@ -45,16 +49,19 @@ def betweenness(graph: Graph, samples: int = SAMPLES, seed: int = 0) -> DataFram
     )
     # These two have at most one row per sample, however large the graph is.
     turns = ends.where("backward").selectExpr("pair", "backward AS turn")
-    status = turns.selectExpr("*", "NULL::array<bigint> AS path")
+    status = turns.selectExpr("*", "NULL::array<bigint> AS path", "1L AS work", "2L AS n_rows")
+    goes_on, n_rows = "path IS NULL AND turn IS NOT NULL", 3 * samples
     with adjacency_of(_search_edges(graph), ["backward"]) as adjacency:
-        while not turns.isEmpty():
+        while n_rows:
             searching = adjacency.adopt(visited).join(F.broadcast(turns), "pair")
-            visited = checkpoint(_advance(adjacency, searching, seed))
+            partitions = partitions_for(graph.spark, n_rows * _SEARCH_LOAD)
+            visited = checkpoint(_advance(adjacency, searching, seed, partitions))
             finished = status.where("path IS NOT NULL")
             status, _ = checkpoint_and_count(
                 _status(visited, seed).unionByName(finished).repartition("pair")
             )
-            turns = status.where("path IS NULL AND turn IS NOT NULL").drop("path")
+            turns = status.where(goes_on).select("pair", "turn")
+            n_rows = status.where(goes_on).selectExpr("sum(n_rows + work)").first()[0]
 
     inside = status.selectExpr("pair", "explode(path) AS id").join(ends, ["pair", "id"], "anti")
     scores = inside.groupBy("id").agg((F.count("*") / samples).alias("betweenness"))
@@ -86,8 +93,12 @@ def _ticket(seed: int, identity: str) -> str:
     return f"-ln({uniform}) / n_paths"
 
 
-def _advance(adjacency: Adjacency, visited: DataFrame, seed: int) -> DataFrame:
-    """Take one step on the side whose `turn` it is."""
+def _advance(adjacency: Adjacency, visited: DataFrame, seed: int, partitions: int) -> DataFrame:
+    """Take one step on the side whose `turn` it is.
+
+    Rows are shuffled before they are combined. The other way round, the task that holds a hub would
+    sort a row for each of its edges and each search that opens it.
+    """
     staying = visited.selectExpr(
         "pair",
         "id",
@@ -112,6 +123,7 @@ def _advance(adjacency: Adjacency, visited: DataFrame, seed: int) -> DataFrame:
     )"""
     return (
         staying.unionByName(arriving, allowMissingColumns=True)
+        .repartition(partitions, "pair", "id")
         .groupBy("pair", "id")
         .agg(F.expr("any_value(earlier, true) AS earlier"), F.expr(f"{arrived} AS new"))
         .selectExpr("*", "coalesce(earlier.backward != new.backward, false) AS met")
@@ -123,15 +135,14 @@ def _advance(adjacency: Adjacency, visited: DataFrame, seed: int) -> DataFrame:
 def _status(visited: DataFrame, seed: int) -> DataFrame:
     """Per pair: the drawn `path` if the sides have met, and the cheaper side as `turn`.
 
-    The turn is null if one side has nowhere to go, which means that there is no path.
+    The turn is null if one side has nowhere to go, which means that there is no path. The next step
+    combines the `n_rows` of the search so far with a row for each edge of its `work`.
     """
-    ahead, behind = "sum(if(backward, 0, work))", "sum(if(backward, work, 0))"
-    ticket = f"if(met, {_ticket(seed, 'pair, id')}, NULL)"
-    return (
-        visited.where("open")
-        .groupBy("pair")
-        .agg(
-            F.expr(f"if({ahead} > 0 AND {behind} > 0, {behind} < {ahead}, NULL) AS turn"),
-            F.expr(f"min_by(array_append(path, id), {ticket}) AS path"),
-        )
+    ahead, behind = "sum(if(open AND NOT backward, work, 0))", "sum(if(open AND backward, work, 0))"
+    drawn = F.expr(f"min_by(array_append(path, id), {_ticket(seed, 'pair, id')}) AS path")
+    sides = visited.groupBy("pair").agg(
+        F.expr(f"if({ahead} > 0 AND {behind} > 0, {behind} < {ahead}, NULL) AS turn"),
+        F.expr(f"least({ahead}, {behind}) AS work"),
+        F.count("*").alias("n_rows"),
     )
+    return sides.join(visited.where("met").groupBy("pair").agg(drawn), "pair", "left")

@@ -102,3 +102,20 @@ def test_related_vertices_are_the_pruned_dense_ones(spark, graph, monkeypatch, h
     scaled = np.ndenumerate(ranks / totals[:, None])
     expected = {pair: rank for pair, rank in scaled if rank >= 0.0201}
     assert keyed(related, "source", "id") == pytest.approx(expected, rel=1e-9)
+
+
+def test_searches_that_open_hubs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(settings, "MAX_ROWS_PER_PARTITION", 48_000)
+    status, fullest = betweenness._status, []
+
+    def measured_status(visited, seed):
+        sizes = visited.groupBy(F.spark_partition_id()).count()
+        fullest.append(sizes.agg(F.max("count")).first()[0])
+        return status(visited, seed)
+
+    monkeypatch.setattr(betweenness, "_status", measured_status)
+    spokes = [(0, 1), *((leaf % 2, leaf) for leaf in range(2, 200))]
+    two_stars = graph_of(spark, spokes + [spoke[::-1] for spoke in spokes])
+    scores = keyed(betweenness.betweenness(two_stars, samples=400))
+    assert max(fullest) < 4000
+    assert {vertex for vertex, score in scores.items() if score} == {0, 1}
