@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph, both_ways, in_both_directions
+from hopwright.operators.block_relaxation import least_sums
 from hopwright.operators.degrees import end_degrees
 from hopwright.operators.relaxation import KeepBest, activated, outcome, relax, relaxation
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint, checkpoint_and_count, checkpoint_edges
+from hopwright.plans.lineage import (
+    checkpoint,
+    checkpoint_and_count,
+    checkpoint_and_measure,
+    checkpoint_edges,
+)
 from hopwright.plans.skew import Lookup, skewed_join
 
 _ITERATIONS_PER_CONTRACTION = 10
@@ -36,15 +42,13 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A trap is a component that has edges, none of which leaves it.
     """
-    numbering, members = graph.numbering, _strong_members(graph)
-    traps = Lookup(
-        members.attach_to_ends(graph.links, "component")
-        .groupBy(F.col("src_component").alias("component"))
-        .agg(F.every(F.col("src_component") == F.col("dst_component")).alias("is_trap"))
-        .where("is_trap")
-    )
-    flagged = traps.attach(members.table, {"component": "component"}, "left", is_trap="is_trap")
-    return numbering.restore(numbering.decode(flagged.fillna({"is_trap": False}), "component"))
+    if dict(graph.vertices.dtypes)["id"] == "bigint":
+        flagged = _members_and_traps(graph.vertices.select("id"), graph.known_edges)
+        attributes = graph.vertices.drop(*flagged.drop("id").columns)
+        return attributes.join(flagged, "id", "left")
+    numbering = graph.numbering
+    flagged = _members_and_traps(numbering.ids, graph.links)
+    return numbering.restore(numbering.decode(flagged, "component"))
 
 
 def bow_tie(graph: Graph) -> DataFrame:
@@ -54,7 +58,8 @@ def bow_tie(graph: Graph) -> DataFrame:
     `in`, drains from it to `out`, and is exchanged with it in neither direction by `apart`.
     """
     numbering = graph.numbering
-    centre = _strong_members(graph).table.orderBy(F.desc("size"), "id").limit(1)
+    members = _strong_members(numbering.ids, graph.links)
+    centre = members.table.orderBy(F.desc("size"), "id").limit(1)
     seeds = in_both_directions(checkpoint(centre.selectExpr("id", "true AS reached")))
     edges = both_ways(graph.links.drop("copies"), flag="backward")
     with adjacency_of(edges, ["backward"]) as adjacency:
@@ -64,28 +69,39 @@ def bow_tie(graph: Graph) -> DataFrame:
     return numbering.restore(regions).fillna({"region": "apart"})
 
 
-def _strong_members(graph: Graph) -> Lookup:
-    """`id`, `component` and `size` of every vertex, by vertex number.
+def _members_and_traps(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    members = _strong_members(ids, edges)
+    traps = Lookup(
+        members.attach_to_ends(edges.select("src", "dst"), "component")
+        .groupBy(F.col("src_component").alias("component"))
+        .agg(F.every(F.col("src_component") == F.col("dst_component")).alias("is_trap"))
+        .where("is_trap")
+    )
+    flagged = traps.attach(members.table, {"component": "component"}, "left", is_trap="is_trap")
+    return flagged.fillna({"is_trap": False}).select("id", "component", "size", "is_trap")
+
+
+def _strong_members(ids: DataFrame, edges: DataFrame) -> Lookup:
+    """`id`, `component` and `size` for all the 64-bit `ids`.
 
     Each pass gives a vertex the smallest label that reaches it and the smallest that it reaches.
     Where the two agree, the vertex is in that label's component. All members of a component have
     the same two labels, so only edges between such vertices enter the next pass.
     """
-    edges, found = graph.links.where(F.col("src") != F.col("dst")).drop("copies"), []
-    edges, _ = checkpoint_and_count(_without_loose_ends(edges))
+    edges, found = edges.where(F.col("src") != F.col("dst")).select("src", "dst"), []
     while True:
         labels = Lookup(_labels_both_ways(edges, seed=len(found)))
         agree = F.col("upstream") == F.col("downstream")
         label = F.struct(F.lit(len(found)).alias("seed"), "upstream").alias("label")
         found.append(labels.table.where(agree).select("id", label))
-        undecided = labels.attach_to_ends(edges, "upstream", "downstream").where(
+        open_labels = Lookup(labels.table.where(~agree), stored=True)
+        undecided = open_labels.attach_to_ends(edges, "upstream", "downstream").where(
             "src_upstream = dst_upstream AND src_downstream = dst_downstream"
-            " AND src_upstream != src_downstream"
         )
         remaining = _without_loose_ends(checkpoint(undecided.select("src", "dst")))
         edges, n_edges = checkpoint_and_count(remaining)
         if n_edges == 0:
-            return Lookup(_named_groups(graph.numbering.ids, reduce(DataFrame.unionByName, found)))
+            return Lookup(_named_groups(ids, reduce(DataFrame.unionByName, found)))
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -125,10 +141,21 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
 
 
 def _labels_both_ways(edges: DataFrame, seed: int) -> DataFrame:
-    """`id` with the smallest label `upstream` and the smallest `downstream`, its own included."""
-    with adjacency_of(both_ways(edges, flag="backward"), ["backward"]) as adjacency:
-        step = KeepBest(adjacency, {"label": F.col("label")})
-        labels = relax(step, in_both_directions(_own_labels(adjacency.sources(), seed)))
+    """`id` with the smallest label `upstream` and the smallest `downstream`, its own included.
+
+    A vertex that lacks a way in or a way out lies on no cycle, and has no label of its own. The
+    busiest of the others gets the smallest, which as a rule settles the largest component at once.
+    """
+    degrees, seen = checkpoint_and_measure(
+        end_degrees(edges).withColumn("busy", F.least("in_degree", "out_degree")),
+        n_edges=F.zeroifnull(F.sum("out_degree")),
+        busiest=F.max_by("id", F.struct("busy", "id")),
+    )
+    of_busiest = F.xxhash64(F.lit(seed), F.lit(seen["busiest"]).cast("long"))
+    label = F.xxhash64(F.lit(seed), "id").bitwiseXOR(of_busiest).bitwiseXOR(F.lit(-(2**63)))
+    seeds = degrees.where("busy > 0").select("id", label.alias("label"))
+    free_arcs = edges.selectExpr("src", "dst", "0Y AS weight")
+    labels = outcome(least_sums(free_arcs, seeds, two_way=True, n_arcs=seen["n_edges"])).states
     return labels.groupBy("id").agg(
         F.min(F.when(~F.col("backward"), F.col("label"))).alias("upstream"),
         F.min(F.when(F.col("backward"), F.col("label"))).alias("downstream"),

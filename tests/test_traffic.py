@@ -119,3 +119,10 @@ def test_searches_that_open_hubs_get_more_tasks(spark, monkeypatch):
     scores = keyed(betweenness.betweenness(two_stars, samples=400))
     assert max(fullest) < 4000
     assert {vertex for vertex, score in scores.items() if score} == {0, 1}
+
+
+def test_strong_components_shuffle_no_row_per_arc_and_iteration(spark, graph, distances):
+    with shuffled(spark) as usage:
+        found = keyed(components.strong_components(graph).select("id", "component"))
+    assert usage.rows < 5 * len(ARCS)
+    assert found == {v: min(w for w in distances[v] if v in distances[w]) for v in distances}
