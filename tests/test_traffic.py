@@ -126,3 +126,25 @@ def test_strong_components_shuffle_no_row_per_arc_and_iteration(spark, graph, di
         found = keyed(components.strong_components(graph).select("id", "component"))
     assert usage.rows < 5 * len(ARCS)
     assert found == {v: min(w for w in distances[v] if v in distances[w]) for v in distances}
+
+
+def test_costs_of_several_sources_shuffle_no_row_per_arc(spark, graph):
+    sources = [3, 7, 404]
+    with shuffled(spark) as usage:
+        lanes, packed = costs.packed_costs(graph, table(spark, "depots", zip(sources)), True)
+    assert usage.rows < len(ARCS)
+    assert keyed(lanes.unpack(packed, "cost"), "source", "backward", "id") == {
+        (source, backward, vertex): route[0]
+        for backward, arcs in ((False, ARCS), (True, [(b, a, w) for a, b, w in ARCS]))
+        for source in sources
+        for vertex, route in brute_force.routes(arcs, source).items()
+    }
+
+
+def test_costs_of_several_sources_outlast_a_long_chain_but_no_negative_cycle(spark):
+    chain, source = [(n, n + 1, 2**31 - 1) for n in range(23)], table(spark, "depots", [(23,)])
+    _, packed = costs.packed_costs(graph_of(spark, chain), source, two_way=True)
+    expected = {(True, n): (23 - n) * (2**31 - 1) for n in range(24)} | {(False, 23): 0}
+    assert keyed(packed, "backward", "id") == expected
+    with pytest.raises(NegativeCycleError):
+        costs.packed_costs(graph_of(spark, [(1, 1, -1), (1, 23, 5)]), source, two_way=True)
