@@ -148,3 +148,10 @@ def test_costs_of_several_sources_outlast_a_long_chain_but_no_negative_cycle(spa
     assert keyed(packed, "backward", "id") == expected
     with pytest.raises(NegativeCycleError):
         costs.packed_costs(graph_of(spark, [(1, 1, -1), (1, 23, 5)]), source, two_way=True)
+
+
+def test_small_reach_counts_are_exact_without_a_row_per_link(spark, graph, distances):
+    with shuffled(spark) as usage:
+        counts = reach.reach_counts(graph, 2)
+    assert usage.rows < len(ARCS)
+    assert keyed(counts) == {v: sum(d <= 2 for d in distances[v].values()) for v in distances}
