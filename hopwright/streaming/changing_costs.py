@@ -7,25 +7,25 @@ only fall, as they do under insertions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwright.graph import Graph
+from hopwright.operators.block_relaxation import UNBOUNDED, least_sums, suits_blocks
 from hopwright.operators.costs import FIRST_CYCLE_CHECK, at_zero_cost
 from hopwright.operators.link_changes import ADD, is_valid_event
 from hopwright.operators.negative_cycles import unbounded_among, usable_arcs
-from hopwright.operators.relaxation import KeepBest, activated, outcome, relaxation
+from hopwright.operators.relaxation import KeepBest, Progress, activated, outcome, relaxation
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint, checkpoint_edges
+from hopwright.plans.lineage import checkpoint, checkpoint_and_measure, checkpoint_edges
 from hopwright.plans.settings import moved_to
+from hopwright.plans.skew import Lookup
 from hopwright.sources.runs import FewVertices, Runs, Snapshot, TooManyVertices
 from hopwright.streaming.fixpoints import MAX_LOCAL_STEPS, FixpointJob
 
-# The stored cost of a vertex that a negative cycle reaches. That of an unreached one is null.
-_UNBOUNDED = -(2**63)
-
 
 class LiveChangingCosts(FixpointJob):
     """Keeps `id` and `cost` of every vertex that `source` reaches, under a feed of arc events.
@@ -46,18 +46,20 @@ class LiveChangingCosts(FixpointJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         self._rejects.write(batch.where(~is_valid_event()), number)
+        if self._states.versions.has(number):
+            return
         weight = F.when(F.col("op") == ADD, F.col("weight")).alias("weight")
         valid = moved_to(self.spark, batch).where(is_valid_event())
-        decisions = valid.select("src", "dst", "event_ts", "event_id", weight)
+        decisions = self.combine_edges(valid.select("src", "dst", "event_ts", "event_id", weight))
         if number == 0:
-            decisions = decisions.unionByName(self._start_arcs, allowMissingColumns=True)
-        decisions = checkpoint(self.combine_edges(decisions))
+            decisions = _overruled(self._start_arcs, checkpoint(decisions))
+        decisions, seen = checkpoint_and_measure(decisions, n_edges=F.count("*"))
         self._edges_by_target.append(decisions, number)
-        super().process(decisions, number)
+        self._take_in(decisions, seen["n_edges"], number)
 
     def table(self) -> DataFrame:
         reached = super().table().where(F.isnotnull("cost"))
-        return reached.select("id", F.nullif("cost", F.lit(_UNBOUNDED)).alias("cost"))
+        return reached.select("id", F.nullif("cost", F.lit(UNBOUNDED)).alias("cost"))
 
     def edges_of(self, batch: DataFrame) -> DataFrame:
         return batch
@@ -106,23 +108,35 @@ class LiveChangingCosts(FixpointJob):
         return _as_offers(out_edges.select(F.col("dst").alias("id"), cost).dropna())
 
     def settle(self, new: DataFrame, edges: DataFrame, states: DataFrame | None) -> DataFrame:
+        is_event = F.isnotnull("event_ts")
+        decisions = checkpoint(self.combine_edges(edges.where(is_event)))
+        arcs = usable_arcs(_overruled(edges.where(~is_event), decisions))
+        if suits_blocks(arcs) and dict(self._start.dtypes)["id"] == "bigint":
+            watch = _CycleWatch(edges, self.combine_edges)
+            run = least_sums(arcs.dropna(), self._start, n_arcs=edges.count(), only_circling=watch)
+            settled = _as_offers(outcome(run).states)
+        else:
+            settled = _as_offers(self._settle_rows(arcs))
+        if states is None:
+            return settled
+        return _revised(settled, states, "full", ~F.col("cost").eqNullSafe(F.col("earlier")))
+
+    def _settle_rows(self, arcs: DataFrame) -> DataFrame:
+        """The costs for ids and weights of any type."""
         costs, limit = activated(self._start), FIRST_CYCLE_CHECK
-        with adjacency_of(checkpoint_edges(usable_arcs(self.combine_edges(edges)))) as adjacency:
+        with adjacency_of(checkpoint_edges(arcs)) as adjacency:
             rule = KeepBest(adjacency, {"cost": _farther(F.col("cost"), F.col("edge.weight"))})
             while (progress := outcome(relaxation(rule, costs, limit))).n_active:
                 looping = unbounded_among(adjacency, progress.states)
-                sunk = activated(looping.withColumn("cost", F.lit(_UNBOUNDED)))
+                sunk = activated(looping.withColumn("cost", F.lit(UNBOUNDED)))
                 costs = progress.states.join(looping, "id", "anti").unionByName(sunk)
                 limit *= 2
-        settled = _as_offers(progress.states.drop("active"))
-        if states is None:
-            return settled
-        return _revised(settled, states, "full", ~F.col("cost").eqNullSafe(F.col("earlier")))
+        return progress.states.drop("active")
 
     def _resting_on(self, arcs: DataFrame, edges: Snapshot, states: Snapshot) -> FewVertices:
         """The vertices whose cost may rest on one of `arcs`, directly or over further `edges`."""
         is_tight = _farther(F.col("src_cost"), F.col("weight")) == F.col("dst_cost")
-        supports = F.isnotnull("src_cost") & (is_tight | (F.col("dst_cost") == _UNBOUNDED))
+        supports = F.isnotnull("src_cost") & (is_tight | (F.col("dst_cost") == UNBOUNDED))
         found = self._start.select("id").limit(0)
         for _ in range(MAX_LOCAL_STEPS):
             supported = self._with_costs(arcs, states).where(supports).selectExpr("dst AS id")
@@ -145,8 +159,44 @@ class LiveChangingCosts(FixpointJob):
         return arcs
 
 
+class _CycleWatch:
+    """Is shown each checkpoint of a run, and tells when only negative cycles keep it going.
+
+    A cost falls because another fell one iteration earlier. So it is enough to search among the
+    vertices whose cost fell lately, over a span that grows from search to search.
+    """
+
+    def __init__(self, edges: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        self._edges, self._combine = edges, combine
+        self._next_search = FIRST_CYCLE_CHECK
+        self._latest: DataFrame | None = None
+        self._searched: DataFrame | None = None
+
+    def __call__(self, progress: Progress) -> bool:
+        before, self._latest = self._latest, progress.states
+        if progress.dying_out or progress.iterations < self._next_search:
+            return False
+        falling = _fallen(before, progress.states)
+        lately = falling if self._searched is None else _fallen(self._searched, progress.states)
+        self._searched, self._next_search = progress.states, 1.25 * progress.iterations
+        among = self._combine(lately.attach_to_ends(self._edges, how="semi"))
+        with adjacency_of(checkpoint_edges(usable_arcs(among))) as adjacency:
+            looping = unbounded_among(adjacency, lately.table)
+        return falling.table.join(looping, "id", "anti").isEmpty()
+
+
+def _fallen(before: DataFrame, costs: DataFrame) -> Lookup:
+    return Lookup(costs.join(before, ["id", "cost"], "anti").select("id"))
+
+
+def _overruled(start_arcs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The `decisions` of events, and the starting arcs of all other pairs."""
+    untouched = start_arcs.join(decisions, ["src", "dst"], "anti")
+    return decisions.unionByName(untouched, allowMissingColumns=True)
+
+
 def _farther(cost: Column, weight: Column) -> Column:
-    return F.when(weight.isNotNull(), F.when(cost == _UNBOUNDED, cost).otherwise(cost + weight))
+    return F.when(weight.isNotNull(), F.when(cost == UNBOUNDED, cost).otherwise(cost + weight))
 
 
 def _as_offers(costs: DataFrame, withdraws: bool = False) -> DataFrame:

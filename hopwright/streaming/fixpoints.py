@@ -70,14 +70,17 @@ class FixpointJob(StreamJob):
         """The changes that lead from the `states` so far, if any, to the result for all `edges`."""
 
     def process(self, batch: DataFrame, number: int) -> None:
-        if self._states.versions.has(number):
-            return
-        inserted = self.combine_edges(self.edges_of(moved_to(self.spark, batch)))
-        new, seen = checkpoint_and_measure(inserted, n_edges=F.count("*"))
+        if not self._states.versions.has(number):
+            inserted = self.combine_edges(self.edges_of(moved_to(self.spark, batch)))
+            new, seen = checkpoint_and_measure(inserted, n_edges=F.count("*"))
+            self._take_in(new, seen["n_edges"], number)
+
+    def _take_in(self, new: DataFrame, n_edges: int, number: int) -> None:
+        """Store a batch's combined and checkpointed edges, and then the changes that they cause."""
         self._edges.append(new, number)
         edges, states = self._edges.read(), self._states.read() if number else None
         changes = None
-        if states and seen["n_edges"] < self.large_batch_share * edges.rows.count():
+        if states and n_edges < self.large_batch_share * edges.rows.count():
             with suppress(TooManyVertices):
                 changes = self._apply_locally(new, edges, states)
         if changes is None:

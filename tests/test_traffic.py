@@ -155,3 +155,25 @@ def test_small_reach_counts_are_exact_without_a_row_per_link(spark, graph, dista
         counts = reach.reach_counts(graph, 2)
     assert usage.rows < len(ARCS)
     assert keyed(counts) == {v: sum(d <= 2 for d in distances[v].values()) for v in distances}
+
+
+def test_a_large_batch_of_removals_lists_only_the_arcs_near_cycles(spark, tmp_path, monkeypatch):
+    adjacency_of, listed = changing_costs.adjacency_of, []
+
+    def counted_adjacency(arcs):
+        listed.append(arcs.count())
+        return adjacency_of(arcs)
+
+    monkeypatch.setattr(changing_costs, "adjacency_of", counted_adjacency)
+    pocket = [(3, 501, 1), (501, 502, -2), (502, 501, 1), (502, 503, 10**9), (3, 503, 1)]
+    job = changing_costs.LiveChangingCosts(table(spark, "arcs", ARCS + pocket), str(tmp_path), 3)
+    removals = table(spark, "arcs", ARCS[:200]).selectExpr(
+        "1L AS event_id", "TIMESTAMP_NTZ '2025-03-01' AS event_ts", "'remove' AS op", "*"
+    )
+    job.process(removals, 0)
+    assert listed == [2]
+
+    gone = {arc[:2] for arc in ARCS[:200]}
+    routes = brute_force.routes([arc for arc in ARCS if arc[:2] not in gone], 3)
+    bounded = {vertex: route[0] for vertex, route in routes.items()}
+    assert keyed(job.table()) == bounded | dict.fromkeys([501, 502, 503])
