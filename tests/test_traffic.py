@@ -177,3 +177,12 @@ def test_a_large_batch_of_removals_lists_only_the_arcs_near_cycles(spark, tmp_pa
     routes = brute_force.routes([arc for arc in ARCS if arc[:2] not in gone], 3)
     bounded = {vertex: route[0] for vertex, route in routes.items()}
     assert keyed(job.table()) == bounded | dict.fromkeys([501, 502, 503])
+
+
+def test_the_final_cost_table_gets_more_tasks_with_more_arcs(spark, large, tmp_path, monkeypatch):
+    monkeypatch.setattr(settings, "ROWS_PER_SMALL_TASK", 40, raising=False)
+    star = graph_of(spark, [(0, leaf, leaf) for leaf in range(1, 401)])
+    found = resumable_costs(star, 0, str(tmp_path))
+    assert len(list((tmp_path / "costs").glob("part-*"))) == 10
+    assert found.sparkSession is spark
+    assert keyed(found) == {vertex: vertex for vertex in range(401)}
