@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,13 @@ def shuffled(spark: SparkSession) -> Iterator[SimpleNamespace]:
     inner, tracker = context._jsc.sc(), context.statusTracker()
     inner.listenerBus().waitUntilEmpty()
     jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = []
     for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        stage = inner.statusStore().lastStageAttempt(stage_id)
+        # A long session forgets skipped stages first. None that ran may be missing.
+        with suppress(Py4JJavaError):
+            stages.append(inner.statusStore().lastStageAttempt(stage_id))
+    n_ran = sum(inner.statusStore().job(job).numCompletedStages() for job in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in stages) >= n_ran
+    for stage in stages:
         usage.rows += stage.shuffleWriteRecords()
         usage.bytes += stage.shuffleWriteBytes()
