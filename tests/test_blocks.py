@@ -13,7 +13,7 @@ from hopwright.plans import blocks
 from hopwright.plans.blocks import link_matrix
 from hopwright.streaming.ranks import LiveRanks
 from tests.build import graph_of, random_edges, table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, keyed
 from tests.usage import shuffled
 
 N_VERTICES = 600
@@ -50,6 +50,21 @@ def test_a_product_equals_the_dense_one_with_hubs_and_empty_blocks(spark, monkey
     assert_rows(matrix.unpack(["x"], product), enumerate(expected.tolist()))
 
 
+def test_a_number_travels_in_less_than_eight_bytes_and_keeps_every_bit(spark):
+    n_vertices, iterations = 20_000, 3
+    ring = spark.range(n_vertices).selectExpr(
+        "id AS src", f"(id + 1) % {n_vertices} AS dst", "1L AS copies"
+    )
+    values = [0.0, -1e300, 5e-324, *np.random.default_rng(0).random(n_vertices - 3).tolist()]
+    with link_matrix(ring, n_vertices) as matrix:
+        start = matrix.pack(table(spark, "id LONG, x DOUBLE", enumerate(values)))
+        moved = matrix.spread(start, 1)
+        with shuffled(spark) as usage:
+            moved = matrix.spread(moved, iterations)
+    assert usage.bytes < 7.25 * n_vertices * iterations
+    assert keyed(matrix.unpack(["x"], moved)) == dict(enumerate(np.roll(values, 1 + iterations)))
+
+
 def test_embedding_iterations_shuffle_no_row_per_vertex(spark, graph):
     with shuffled(spark) as short:
         embed_vertices(graph, dimensions=4, iterations=1)
