@@ -6,6 +6,7 @@ once per hop. A sketch has a fixed largest size, so no pair of vertices is ever
 Spark's sketch functions hash the vertices and give the estimates. In between, the sketches travel
 in compressed bundles, at most once to each block. A vertex is a coupon: a register and a value for
 it. A small sketch also lists its coupons, which makes its count exact; a large one lists none.
+A small sketch travels as its list alone, from which the receiver fills in the registers.
 """
 
 from __future__ import annotations
@@ -129,6 +130,34 @@ class _Union:
         return _lists_of(lengths * fits, coupons[np.repeat(fits, lengths)])
 
 
+class _ListedRegisters:
+    """The registers that lists of coupons stand for, in parts of `width` registers each."""
+
+    def __init__(self, lists: pa.Array, n_registers: int, width: int) -> None:
+        lengths, coupons, _ = parts_of(lists)
+        self._shape, self._large = (len(lists), width), _large_among(lists)
+        self._owners = np.repeat(np.arange(len(lists), dtype=np.int32), lengths)
+        self._coupons = coupons.astype(np.uint32)
+        self._parts = (self._coupons % n_registers // width).astype(np.uint16)
+
+    def completed(self, part: int, bundles: Iterator[np.ndarray]) -> np.ndarray:
+        """One part of all sketches. The `bundles` have that of the large ones, in their order."""
+        registers, width = np.zeros(self._shape, np.uint8), self._shape[1]
+        here = np.flatnonzero(self._parts == part)
+        owners, coupons = self._owners[here].astype(np.int64), self._coupons[here]
+        values = (coupons >> _ADDRESS_BITS).astype(np.uint8)
+        np.maximum.at(registers.ravel(), owners * width + coupons % width, values)
+        waiting = self._large
+        for bundle in bundles:
+            rows, waiting = np.split(waiting, [len(bundle)])
+            registers[rows] = bundle
+        return registers
+
+
+def _large_among(lists: pa.Array) -> np.ndarray:
+    return np.flatnonzero(lists.value_lengths().to_numpy() == 0)
+
+
 def _lists_of(lengths: np.ndarray, coupons: np.ndarray) -> pa.Array:
     return vectors_of(lengths, coupons, np.zeros(len(coupons), np.float32))
 
@@ -142,30 +171,31 @@ def _hop(precision: int, hops: int, goes_on: bool, block: Block, inbox: Arrays)
     # This is where Spark's own sketches turn from a list into registers.
     longest = 3 * n_registers // 32 if precision >= 8 else 7
     lists = [_lists_of(np.ones_like(coupons), coupons), *(from_message(inbox[p]) for p in senders)]
-    lists = arriving.of_lists(pa.concat_arrays(lists), longest)
-    outbox = {peer: to_message(union.of_lists(lists, longest)) for peer, union in leaving.items()}
+    lists, width = pa.concat_arrays(lists), min(_REGISTERS_AT_ONCE, n_registers)
+    received = _ListedRegisters(lists, n_registers, width)
+    lists = arriving.of_lists(lists, longest)
+    outbox, unlisted, orders = {}, {}, {}
+    for peer, union in leaving.items():
+        sent = union.of_lists(lists, longest)
+        outbox[peer], unlisted[peer] = to_message(sent), _large_among(sent)
 
-    width, orders = min(_REGISTERS_AT_ONCE, n_registers), {}
     places = {peer: _places_by(expanded(inbox[peer]["fullness"])) for peer in senders}
-    n_listed = lists.value_lengths().to_numpy()
-    large = np.flatnonzero(n_listed == 0)
+    n_listed, large = lists.value_lengths().to_numpy(), _large_among(lists)
     inverse_sums, n_zeros = np.zeros(len(large)), np.zeros(len(large), np.int64)
     inverse_of_two = np.add.outer(0.5 ** np.arange(256), 0.5 ** np.arange(256)).ravel()
     for part in range(n_registers // width):
-        own, name = np.zeros((len(coupons), width), np.uint8), f"registers {part}"
-        here = np.flatnonzero(coupons % n_registers // width == part)
-        own[here, coupons[here] % width] = coupons[here] >> _ADDRESS_BITS
+        name = f"registers {part}"
         bundles = (_unbundled(inbox[peer][name], width, places[peer]) for peer in senders)
-        registers = arriving.of_registers(np.concatenate([own, *bundles]))
+        registers = arriving.of_registers(received.completed(part, bundles))
         measured = registers.take(large, axis=0)
         inverse_sums += inverse_of_two[measured.view(np.uint16)].sum(axis=1)
         n_zeros += (measured == 0).sum(axis=1, dtype=np.uint8)
         for peer, union in leaving.items():
             sketches = union.of_registers(registers)
             if peer not in orders:
-                fullness = sketches.sum(axis=1, dtype=np.int16)
+                fullness = sketches[unlisted[peer]].sum(axis=1, dtype=np.int16)
                 outbox[peer]["fullness"] = squeezed(fullness)
-                orders[peer] = np.argsort(fullness, kind="stable")
+                orders[peer] = unlisted[peer][np.argsort(fullness, kind="stable")]
             outbox[peer][name] = _bundled(sketches, orders[peer])
 
     sizes = {"listed": n_listed, "inverse_sum": inverse_sums, "n_zeros": n_zeros}

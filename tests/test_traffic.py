@@ -157,6 +157,19 @@ def test_small_reach_counts_are_exact_without_a_row_per_link(spark, graph, dista
     assert keyed(counts) == {v: sum(d <= 2 for d in distances[v].values()) for v in distances}
 
 
+def test_small_sketches_travel_without_their_registers(graph, distances, monkeypatch):
+    bundled = reach._bundled
+
+    def bundled_if_empty(sketches, order):
+        if len(order):
+            raise ValueError(f"The registers of {len(order)} small sketches were sent")
+        return bundled(sketches, order)
+
+    monkeypatch.setattr(reach, "_bundled", bundled_if_empty)
+    counts = reach.reach_counts(graph, 2)
+    assert keyed(counts) == {v: sum(d <= 2 for d in distances[v].values()) for v in distances}
+
+
 def test_a_large_batch_of_removals_lists_only_the_arcs_near_cycles(spark, tmp_path, monkeypatch):
     adjacency_of, listed = changing_costs.adjacency_of, []
 
