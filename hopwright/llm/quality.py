quality_rules (op2): find common words without shuffling the rare ones

Symptom: Fitting the language references shuffled and stored a count of every distinct word, to keep 20 per language.
Evidence: On 0.51 GB of documents that one aggregation wrote 17.4 million rows, 329 of the query's 330 shuffled MB.
Fix: Count hash buckets first, then only the words of buckets full enough to hold a common word, which gives the same references. To pay for the second pass, the language sizes no longer read the texts and blanks are removed without a pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 745 -> 736 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.42 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 134 -> 34 MB; at 6 GB of input CPU 5357 -> 5196 s, shuffle 1.83 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 24.55 -> 24.15 GB, longest task 64 -> 68 s, peak JVM execution memory of a task 235 -> 36 MB; with hot keys, at 0.6 GB of input CPU 422 -> 433 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.72 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 84 -> 35 MB.

@@ -21,7 +21,13 @@ MAX_LANGUAGES = 64
 MIN_REFERENCE_DOCUMENTS = 10
 REPEAT_WINDOW = 8
 
-_SPACE = r"\x20\x09-\x0D"
+# These steer the cost of finding the common words, never the result. A language opens more buckets
+# than it seeks words, since capitalized words, numbers and symbols fill some of the fullest.
+WORD_BUCKETS = 8192
+_BUCKETS_PER_WORD = 4
+
+_CONTROL_SPACE = r"\x09-\x0D"
+_SPACE = rf"\x20{_CONTROL_SPACE}"
 _SMALL_LETTER = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOL = "#*$%&|<>"
 
@@ -79,7 +85,7 @@ def fit_references(
     beside the others. A class's share is its median over the documents, which junk hardly moves.
     """
     texts = docs.select(F.col("lang").cast("string"), _text().alias("text"))
-    sizes = texts.dropna().groupBy("lang").count().where(F.col("count") >= MIN_REFERENCE_DOCUMENTS)
+    sizes = texts.groupBy("lang").count().dropna().where(F.col("count") >= MIN_REFERENCE_DOCUMENTS)
     named = [row["lang"] for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
     lang = F.when(F.col("lang").isin(named), F.col("lang")).otherwise(_POOLED)
     texts = texts.withColumn("lang", lang).where(F.col("text").rlike(f"[^{_SPACE}]"))
@@ -126,7 +132,9 @@ def drop_low_quality(
 
 
 def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
-    word_chars = F.length(F.regexp_replace("text", f"[{_SPACE}]+", ""))
+    # Blanks are so common that they are cheaper to remove without a pattern.
+    with_blanks = F.regexp_replace("text", f"[{_CONTROL_SPACE}]", "")
+    word_chars = F.length(F.replace(with_blanks, F.lit(" "), F.lit("")))
     counted = texts.select(
         "lang",
         F.length("text").alias("total"),
@@ -142,19 +150,59 @@ def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
 def _common_word_shares(
     texts: DataFrame, languages: Sequence[str], common_words: int
 ) -> tuple[list[str], dict[str, list[float]]]:
-    word = F.col("word")
-    trusted = texts.where(F.col("lang").isin(languages))
-    words = trusted.select("lang", F.explode(_words()).alias("word"))
-    counts = stored(words.groupBy("lang", "word").count(), "word-counts")
-    plain = counts.where(word.rlike(rf"\A[{_SMALL_LETTER}]+\z"))
-    commonest = top_per_group(plain, ["lang"], [F.desc("count"), "word"], common_words)
-    vocabulary = sorted({row["word"] for row in commonest.collect()})
-    binned = counts.groupBy("lang", F.when(word.isin(vocabulary), word)).sum("count").collect()
-    totals = {(lang, common): total for lang, common, total in binned}
-    return vocabulary, {
-        lang: _normalized([totals.get((lang, common), 0) for common in [None, *vocabulary]])
-        for lang in languages
-    }
+    words = (
+        texts.where(F.col("lang").isin(languages))
+        .select("lang", F.explode(_words()).alias("word"))
+        .withColumn("bucket", F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
+    )
+    buckets = stored(words.groupBy("lang", "bucket").count(), "word-buckets")
+    n_words = dict(buckets.groupBy("lang").sum("count").collect())
+    vocabulary, counts = _common_word_counts(words, buckets, common_words)
+    shares = {}
+    for lang in languages:
+        common = [counts.get((lang, word), 0) for word in vocabulary]
+        shares[lang] = _normalized([n_words.get(lang, 0) - sum(common), *common])
+    return vocabulary, shares
+
+
+def _common_word_counts(
+    words: DataFrame, buckets: DataFrame, k: int
+) -> tuple[list[str], dict[tuple[str, str], int]]:
+    """The `k` commonest small-letter words of each language, and their counts in every language.
+
+    No word is commoner than its hash bucket is full. So only the words of the fullest `buckets`
+    are counted, and then those of any bucket that could still hold one of the first `k`. The
+    result is that of counting all words, without shuffling the many rare ones.
+    """
+    lang, word, bucket, count = map(F.col, ("lang", "word", "bucket", "count"))
+
+    def counted(chosen: Column) -> DataFrame:
+        plain = words.where(chosen & word.rlike(rf"\A[{_SMALL_LETTER}]+\z"))
+        return stored(plain.groupBy("lang", "word").count(), "word-counts")
+
+    def leading(counts: DataFrame, key: str, n: int) -> DataFrame:
+        return top_per_group(counts, ["lang"], [count.desc(), key], n)
+
+    opened = bucket.isin(_values(leading(buckets, "bucket", _BUCKETS_PER_WORD * k), "bucket"))
+    counts = counted(opened)
+    commonest = leading(counts, "word", k)
+    vocabulary = _values(commonest, "word")
+
+    last_places = commonest.where(F.col("position") == k).select("lang", count.alias("to_match"))
+    unsure_languages, unsure_buckets = (
+        buckets.join(F.broadcast(last_places), "lang", "left")
+        .where(~opened & (count >= F.zeroifnull("to_match")))
+        .agg(F.collect_set(lang), F.collect_set(bucket))
+        .first()
+    )
+    if unsure_languages:
+        rivals = counted(lang.isin(unsure_languages) & bucket.isin(unsure_buckets))
+        revised = _values(leading(counts.union(rivals), "word", k), "word")
+        if revised != vocabulary:
+            # The other languages have not counted the newcomers yet.
+            vocabulary, counts = revised, counted(word.isin(revised))
+    rows = counts.where(word.isin(vocabulary)).collect()
+    return vocabulary, {(row["lang"], row["word"]): row["count"] for row in rows}
 
 
 def _measures(words: Column, references: References, rules: QualityRules) -> Column:
@@ -301,6 +349,10 @@ def _words() -> Column:
     return F.array_remove(F.split(_text(), f"[{_SPACE}]"), "")
 
 
+def _values(rows: DataFrame, column: str) -> list:
+    return sorted({row[column] for row in rows.collect()})
+
+
 def _normalized(weights: Sequence[float]) -> list[float]:
     total = sum(weights) or 1
     return [weight / total for weight in weights]
