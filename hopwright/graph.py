triangle_counts: shuffle each tie in one direction only

Symptom: Counting triangles shuffled about 15 times the size of people and relations.
Evidence: Of 217 MB on 1.6 million relations, 27 removed repeats from ties that were already doubled, 53 attached degrees to both directions only to drop one, and 51 joined neighbour lists back to the ties that they came from.
Fix: Remove repeats and attach degrees once per tie. Take the ties from the neighbour lists themselves, each with the neighbours above both its ends, which saves one join and one checkpoint. Hot keys are still split and nothing more is broadcast.
Effect: at 1 GB of input CPU 705 -> 601 s, shuffle 2.42 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 373 -> 239 MB; at 6 GB of input CPU 2709 -> 2128 s, shuffle 14.94 -> 10.90 GB, spill 0.34 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 923 -> 654 MB; with hot keys, at 1 GB of input CPU 716 -> 609 s, shuffle 2.35 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 306 -> 239 MB.

@@ -148,7 +148,10 @@ class Graph:
     def ties(self) -> DataFrame:
         """The undirected simple graph by vertex number: `src` and `dst`, once each way."""
         pairs = self.edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-        return checkpoint_edges(both_ways(self.numbering.encode_edges(pairs)).distinct())
+        ascending = self.numbering.encode_edges(pairs).select(
+            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        )
+        return checkpoint_edges(both_ways(ascending.distinct()))
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:

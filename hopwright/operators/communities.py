@@ -9,7 +9,7 @@ from hopwright.functions.scores import share
 from hopwright.graph import Graph
 from hopwright.operators.degrees import tie_degrees
 from hopwright.plans.adjacency import adjacency_of
-from hopwright.plans.lineage import checkpoint, checkpoint_and_measure
+from hopwright.plans.lineage import checkpoint_and_measure
 from hopwright.plans.loops import iterate, repeat
 from hopwright.plans.skew import Lookup
 
@@ -47,19 +47,25 @@ def triangle_counts(graph: Graph) -> DataFrame:
 
     Every tie points to its end of higher degree. A vertex then has at most sqrt(2 * E) higher
     neighbours, however large its degree, and each triangle is found once: as a higher neighbour
-    that the two ends of a tie have in common.
+    that the two ends of a tie have in common. A tie is shuffled in one direction only, and takes
+    along only those neighbours of its lower end that rank above both ends.
     """
     ties = graph.ties
     degrees = Lookup(tie_degrees(ties))
-    upward = checkpoint(
-        degrees.attach_to_ends(ties, "degree")
-        .where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
-        .select("src", "dst")
+    upward = degrees.attach_to_ends(ties.where("src < dst"), "degree").selectExpr(
+        "if(src_degree <= dst_degree, src, dst) AS id",
+        "if(src_degree <= dst_degree, dst, src) AS neighbour",
+        "greatest(src_degree, dst_degree) AS degree",
     )
-    higher = Lookup(
-        upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above"))
+    by_rank = F.sort_array(F.collect_list(F.struct("degree", "neighbour")))["neighbour"]
+    # Lists that are begun before the shuffle take more room than the rows that they hold.
+    higher = Lookup(upward.repartition("id").groupBy("id").agg(by_rank.alias("above")))
+    bases = (
+        higher.table.selectExpr("id AS src", "above", "posexplode(above) AS (place, dst)")
+        .where("place + 1 < size(above)")
+        .selectExpr("src", "dst", "slice(above, place + 2, size(above)) AS src_above")
     )
-    triangles = higher.attach_to_ends(upward, "above").select(
+    triangles = higher.attach(bases, {"dst": "id"}, dst_above="above").select(
         "src", "dst", F.explode(F.array_intersect("src_above", "dst_above")).alias("apex")
     )
     counts = (
