@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,20 @@ class LiveTriplets(StreamJob):
     def __init__(self, vertices: DataFrame, folder: str) -> None:
         super().__init__(vertices.sparkSession, folder)
         self._vertices = Lookup(vertices.withColumn("_found", F.lit(True)))
+        self._broadcasts = self._vertices.fits_broadcast(*self._vertices.table.columns)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        if self._broadcasts:
+            self._append(batch, number)
+            return
+        # The joins first probe each end for hot keys, and each probe would read the source anew.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._append(batch, number)
+        finally:
+            batch.unpersist()
+
+    def _append(self, batch: DataFrame, number: int) -> None:
         markers = ["src__found", "dst__found"]
         matched = F.isnotnull(markers[0]) & F.isnotnull(markers[1])
         joined = with_end_attributes(batch, self._vertices, how="left").persist()

@@ -66,6 +66,21 @@ def test_edges_without_both_ends_are_diverted(spark, tmp_path):
     assert_rows(job.quarantine(), [("a", "x", "friend"), (None, "b", "friend")])
 
 
+def test_a_batch_of_edges_is_read_from_its_source_once(spark, large, tmp_path):
+    persons = table(spark, "people", [("a", None, None), ("", "Bo", 3)])
+    job, landing = LiveTriplets(persons, str(tmp_path / "job")), str(tmp_path / "landing")
+    strays = [("a", "x", "friend"), ("A", "a", None), (None, "", None), *[("a", None, None)] * 5]
+    edges = table(spark, "relations", [*[("a", "", None)] * 9, ("a", "a", "follow"), *strays])
+    edges.write.parquet(landing)
+    query = job.start(spark.readStream.schema(edges.schema).parquet(landing))
+    query.awaitTermination()
+    job.process(edges.limit(0), 1)
+    loop = ("a", None, None, "follow", "a", None, None)
+    assert_rows(job.table(), [*[("a", None, None, None, "", "Bo", 3)] * 9, loop])
+    assert_rows(job.quarantine(), strays)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == edges.count()
+
+
 def test_an_older_event_never_overrides_a_newer_one(spark, tmp_path):
     job = LiveLinkState(spark, str(tmp_path), compact_every=1)
     deliver(job, "link_events", [event(1, 9, "remove"), event(2, 20, "touch")])
